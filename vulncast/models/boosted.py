@@ -82,7 +82,7 @@ class BoostedClassifier:
         self.settings = settings
         self.labels: list[str] = []
         self.training_log_loss: float | None = None
-        self._features: RecordFeatures | None = None
+        self.features: RecordFeatures | None = None
         self._selected: list[int] = []
         self._scaler: StandardScalerModel | None = None
         self._ensembles: list[GBTClassificationModel] = []
@@ -90,7 +90,7 @@ class BoostedClassifier:
     def fit(self, records: DataFrame, stop_words: Sequence[str]) -> BoostedClassifier:
         """Fit features, selection, standardisation and trees on the records that have an ``impact_type``."""
         selection = FeatureSelection.fit(records, stop_words, self.settings.selection)
-        self.labels, self._features, self._selected = selection.labels, selection.features, selection.selected
+        self.labels, self.features, self._selected = selection.labels, selection.features, selection.selected
 
         # Standardising works column by column, so doing it after the selection gives the same values while
         # the wide matrix stays sparse.
@@ -113,7 +113,7 @@ class BoostedClassifier:
         """Add the three most probable labels, a confidence band and the values of the leading features."""
         scored = self._encode_and_score(records).withColumn("_leaders", leading_classes(F.col("probabilities"), 3))
         leading = [name for name, _ in self.importances()[:EXPLAINED_FEATURES]]
-        scored = self._slice(scored, list(map(self._features.names.index, leading)), "_leading").withColumns(
+        scored = self._slice(scored, list(map(self.features.names.index, leading)), "_leading").withColumns(
             {
                 "_names": F.transform("_leaders", lambda position: F.get(strings(self.labels), position)),
                 "_shares": F.transform("_leaders", lambda position: F.get("probabilities", position)),
@@ -133,7 +133,7 @@ class BoostedClassifier:
     def importances(self) -> list[tuple[str, float]]:
         """The selected features with their mean importance over the labels, most important first."""
         self._require_fitted()
-        names = self._features.names
+        names = self.features.names
         shares = np.mean([ensemble.featureImportances.toArray() for ensemble in self._ensembles], axis=0)
         return ranked_importances([names[position] for position in self._selected], shares)
 
@@ -142,7 +142,7 @@ class BoostedClassifier:
         self._require_fitted()
         stages = {"scaler": self._scaler, **{f"label-{at}": trees for at, trees in enumerate(self._ensembles)}}
         for_each(spark, stages, lambda name: stages[name].write().overwrite().save(f"{path}/{name}"))
-        self._features.save(spark, f"{path}/features")
+        self.features.save(spark, f"{path}/features")
         summary = {"labels": self.labels, "selected": self._selected, "training_log_loss": self.training_log_loss}
         save_state(spark, f"{path}/summary", summary)
 
@@ -152,7 +152,7 @@ class BoostedClassifier:
         summary = load_state(spark, f"{path}/summary")
         model.labels, model._selected = summary["labels"], summary["selected"]
         model.training_log_loss = summary["training_log_loss"]
-        model._features = RecordFeatures.load(spark, f"{path}/features")
+        model.features = RecordFeatures.load(spark, f"{path}/features")
         model._scaler = StandardScalerModel.load(f"{path}/scaler")
         folders = [f"{path}/label-{at}" for at in range(len(model.labels))]
         model._ensembles = for_each(spark, folders, GBTClassificationModel.load)
@@ -183,7 +183,7 @@ class BoostedClassifier:
 
     def _encode_and_score(self, records: DataFrame) -> DataFrame:
         self._require_fitted()
-        narrow = self._slice(self._features.transform(records), self._selected, "_selected")
+        narrow = self._slice(self.features.transform(records), self._selected, "_selected")
         return self._with_probabilities(self._scaler.transform(narrow))
 
     def _with_probabilities(self, scaled: DataFrame) -> DataFrame:

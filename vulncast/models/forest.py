@@ -22,7 +22,7 @@ class ForestClassifier:
 
     def __init__(self, settings: ForestSettings = ForestSettings()):
         self.settings = settings
-        self._features: ForecastFeatures | None = None
+        self.features: ForecastFeatures | None = None
         self._forest: RandomForestClassificationModel | None = None
 
     def fit(self, records: DataFrame) -> ForestClassifier:
@@ -30,13 +30,13 @@ class ForestClassifier:
         rows, count = training_rows(weakly_labelled(records.withColumn("category", keyword_category())))
         features = ForecastFeatures.fit(rows)
         matrix = training_matrix(features.transform(rows), F.col("class_idx"), len(CLASS_NAMES), count)
-        self._features, self._forest = features, grow_forest(matrix, self.settings)
+        self.features, self._forest = features, grow_forest(matrix, self.settings)
         return self
 
     def score(self, records: DataFrame, output: str = "probabilities") -> DataFrame:
         """Add the ten probabilities by ``class_idx``. No row is dropped and nothing is shuffled or refitted."""
         self._require_fitted()
-        encoded = self._features.transform(records)
+        encoded = self.features.transform(records)
         outputs = {self._forest.rawPredictionCol: "", self._forest.predictionCol: "", self._forest.probabilityCol: "_p"}
         return self._forest.transform(encoded, outputs).select(*records.columns, vector_to_array("_p").alias(output))
 
@@ -54,18 +54,18 @@ class ForestClassifier:
     def importances(self) -> list[tuple[str, float]]:
         """Every feature with its share of the forest's importance, most important first."""
         self._require_fitted()
-        return ranked_importances(self._features.names, self._forest.featureImportances.toArray())
+        return ranked_importances(self.features.names, self._forest.featureImportances.toArray())
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the forest with its fitted features, which are written last and mark the model as complete."""
         self._require_fitted()
         self._forest.write().overwrite().save(f"{path}/forest")
-        self._features.save(spark, f"{path}/features")
+        self.features.save(spark, f"{path}/features")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ForestClassifier:
         model = cls()
-        model._features = ForecastFeatures.load(spark, f"{path}/features")
+        model.features = ForecastFeatures.load(spark, f"{path}/features")
         model._forest = RandomForestClassificationModel.load(f"{path}/forest")
         return model
 

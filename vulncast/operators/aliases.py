@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +15,22 @@ from vulncast.functions.basic import strings
 from vulncast.operators.dedup import has_id, keep_first, trust_order
 from vulncast.session import materialize
 
+# Arrow batches that a task looks at together: half a million edges at Spark's default batch size.
+BATCHES_PER_CHUNK = 50
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
     """Give every ``node`` of the undirected edges ``(a, b)`` a ``component`` that it shares with all it can reach.
 
-    The graph is contracted until no edge is left: each node joins the group named after the member of its
-    neighbourhood with the lowest hash, and the groups become the nodes of the next step (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020). A chain halves with each step, so the number of
+    The graph is contracted until no edge is left: each node joins the group named after the lowest-hashed node
+    that it is seen to reach, and the groups become the nodes of the next step (after Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). A chain at least halves with each step, so the number of
     steps is logarithmic. No neighbourhood is ever collected, and every join reads two fresh shuffles, which
     adaptive execution can split around a hub.
     """
     steps = []
-    edges = materialize(edges.distinct())
     while not steps or not edges.isEmpty():
-        groups = materialize(_lowest_neighbours(edges, seed=len(steps)))
+        groups = materialize(_lowest_in_reach(edges, len(steps), batches_per_chunk))
         steps.append(groups)
         edges = materialize(_edges_between(groups, edges))
 
@@ -32,15 +40,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
         components = groups.join(merged, "component", "left").select(
             "node", F.coalesce("merged", "component").alias("component")
         )
-    return components
+    return materialize(components) if steps else components
+
+
+def _lowest_in_reach(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
+    """For each node, the lowest-hashed node that it reaches within any one bounded chunk of the edges."""
 
+    def within_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, batches_per_chunk)):
+            links = pa.Table.from_batches(chunk)
+            ends = pa.concat_tables([links.select([end, f"{end}_hash"]).rename_columns(["node", "hash"]) for end in "ab"])
+            nodes = ends.group_by(["node", "hash"]).aggregate([]).sort_by([("hash", "ascending"), ("node", "ascending")])
+            a, b = (pc.index_in(links[end], nodes["node"].combine_chunks()).to_numpy() for end in "ab")
+            lowest = np.arange(len(nodes))
+            while (lowest[a] != lowest[b]).any():
+                np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+                while (lowest[lowest] != lowest).any():
+                    lowest = lowest[lowest]
+            found = nodes.take(lowest)
+            yield from pa.table({"node": nodes["node"], "hash": found["hash"], "lowest": found["node"]}).to_batches()
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"]
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lower_end"))
+        edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in "ab"])
+        .mapInArrow(within_chunks, "node STRING, hash BIGINT, lowest STRING")
         .groupBy("node")
-        .agg(F.min("lower_end")["node"].alias("component"))
+        .agg(F.min(F.struct("hash", "lowest"))["lowest"].alias("component"))
     )
 
 
@@ -57,7 +81,7 @@ def identifier_clusters(advisories: DataFrame) -> DataFrame:
     ids = advisories.select(F.filter(mentioned, lambda value: value != "").alias("ids"))
     # Linking a row's ids to one of them connects them all. The link to itself keeps a lone id in the graph.
     edges = ids.select(F.get("ids", 0).alias("a"), F.explode("ids").alias("b"))
-    components = materialize(connected_components(edges))
+    components = connected_components(edges)
     clusters = components.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )

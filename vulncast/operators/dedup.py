@@ -51,8 +51,10 @@ def unique_records(records: DataFrame, position: Sequence[str] = ("record_id",))
     Rows without an id cannot be matched with others, so each forms a group with nothing but its own copies.
     Every column travels through the shuffle; select or derive what is needed beforehand.
     """
-    alone = F.when(~has_id(), F.struct("source", *position))
-    return keep_first(records.withColumn("_alone", alone), ["vuln_id", "_alone"], trust_order(*position)).drop("_alone")
+    # Spark sorts by the first eight bytes of the first key, which ids such as CVE-2024-... all share.
+    helpers = {"_id_hash": F.xxhash64("vuln_id"), "_alone": F.when(~has_id(), F.struct("source", *position))}
+    keys = ["_id_hash", "vuln_id", "_alone"]
+    return keep_first(records.withColumns(helpers), keys, trust_order(*position)).drop(*helpers)
 
 
 def unique_record_values(records: DataFrame, *values: Column | str) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -10,43 +14,62 @@ from vulncast.operators.skew import collect_if_small
 from vulncast.rules.categories import OTHER
 from vulncast.session import materialize
 
-MAX_INLINE_RULES = 500
+MAX_BROADCAST_RULES = 100_000
 
-_RULE = ("priority", "rule_id", "category")
 _ANCHOR_LENGTH = 6
 
 
-def categorize_with_rules(records: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_INLINE_RULES) -> DataFrame:
+def categorize_with_rules(records: DataFrame, rules: DataFrame, max_broadcast: int = MAX_BROADCAST_RULES) -> DataFrame:
     """Each record's winning rule and the number of categories that match it.
 
     A rule matches if its keyword occurs literally in the description, ignoring case. The lowest priority wins,
-    then the lowest ``rule_id``. A short rule table becomes one expression and needs no shuffle; a longer
-    one is joined to the text.
+    then the lowest ``rule_id``. Rules that are few enough to broadcast need no shuffle; more are joined to the text.
     """
-    usable = rules.where(F.col("keyword") != "").withColumn("keyword", F.lower("keyword"))
-    distinct = keep_first(usable, ["keyword", "category"], ["priority", "rule_id"])
+    usable = rules.where(F.col("keyword") != "").select(
+        "priority", "rule_id", "category", F.lower("keyword").alias("keyword")
+    )
     texts = records.select("record_id", F.lower("description").alias("text"))
+    few = collect_if_small(usable, max_broadcast)
+    return _match_by_automaton(texts, sorted(few)) if few else _match_by_join(texts, usable)
 
-    few = collect_if_small(distinct, max_inline_rules)
-    matched = _match_inline(texts, few) if few else _match_by_join(texts, materialize(distinct))
-    winner = F.array_min("matches")
-    return matched.select(
-        "record_id",
-        F.coalesce(winner["category"], F.lit(OTHER)).alias("category"),
-        winner["rule_id"].alias("rule_id"),
-        F.coalesce(F.array_size(F.array_distinct("matches.category")), F.lit(0)).alias("matched_categories"),
+
+def _match_by_automaton(texts: DataFrame, rules: list[Row]) -> DataFrame:
+    """Find all keywords in one pass over each text, where Spark's ``contains`` would make one pass per rule."""
+    rules_of_keyword: dict[str, list[int]] = {}
+    for precedence, rule in enumerate(rules):
+        rules_of_keyword.setdefault(rule.keyword, []).append(precedence)
+    automaton = ahocorasick.Automaton()
+    for keyword, precedences in rules_of_keyword.items():
+        automaton.add_word(keyword, precedences)
+    automaton.make_automaton()
+    no_match = len(rules)
+    shared = texts.sparkSession.sparkContext.broadcast(
+        (automaton, [*(rule.category for rule in rules), OTHER], [*(rule.rule_id for rule in rules), None])
     )
 
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keywords, categories, rule_ids = shared.value
+        for batch in batches:
+            found = [{rule for _, hit in keywords.iter(text or "") for rule in hit} for text in batch["text"].to_pylist()]
+            winners = [min(matches, default=no_match) for matches in found]
+            yield pa.record_batch(
+                {
+                    "record_id": batch["record_id"],
+                    "category": pa.array([categories[rule] for rule in winners], pa.string()),
+                    "rule_id": pa.array([rule_ids[rule] for rule in winners], pa.int64()),
+                    "matched_categories": pa.array(
+                        [len({categories[rule] for rule in matches}) for matches in found], pa.int32()
+                    ),
+                }
+            )
 
-def _match_inline(texts: DataFrame, rules: list[Row]) -> DataFrame:
-    table = F.arrays_zip(*[F.lit([rule[name] for rule in rules]) for name in (*_RULE, "keyword")])
-    typed = table.cast("array<struct<priority: int, rule_id: bigint, category: string, keyword: string>>")
-    return texts.withColumn("matches", F.filter(typed, lambda rule: F.col("text").contains(rule["keyword"])))
+    return texts.mapInArrow(match, "record_id BIGINT, category STRING, rule_id BIGINT, matched_categories INT")
 
 
 def _match_by_join(texts: DataFrame, rules: DataFrame) -> DataFrame:
     """Join each position of a text to the keywords that begin with the same characters, then check the rest."""
-    anchored = rules.withColumn("anchor", F.substring("keyword", 1, _ANCHOR_LENGTH))
+    distinct = keep_first(rules, ["keyword", "category"], ["priority", "rule_id"])
+    anchored = materialize(distinct.withColumn("anchor", F.substring("keyword", 1, _ANCHOR_LENGTH)))
     longest, anchor_lengths = anchored.agg(F.max(F.length("keyword")), F.collect_set(F.length("anchor"))).first()
     from_each_position = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{longest or 1}}}+))."), 1)
     anchors = F.array(*[F.substring("passage", 1, length) for length in anchor_lengths or [1]])
@@ -56,6 +79,13 @@ def _match_by_join(texts: DataFrame, rules: DataFrame) -> DataFrame:
         .join(anchored, "anchor")
         .where(F.col("passage").startswith(F.col("keyword")))
         .groupBy("record_id")
-        .agg(F.collect_set(F.struct(*_RULE)).alias("matches"))
+        .agg(
+            F.min(F.struct("priority", "rule_id", "category")).alias("winner"),
+            F.size(F.collect_set("category")).alias("matched_categories"),
+        )
+    )
+    return (
+        texts.join(hits, "record_id", "left")
+        .select("record_id", "winner.category", "winner.rule_id", "matched_categories")
+        .fillna({"category": OTHER, "matched_categories": 0})
     )
-    return texts.join(hits, "record_id", "left")

@@ -34,6 +34,15 @@ def ranking_history(editions: DataFrame, aliases: Keywords = RISK_ALIASES) -> Da
     return named.where((without_prefix(printed) != "") | (F.col("vulnerability") != ""))
 
 
+def spellings(history: DataFrame) -> DataFrame:
+    """Each printed name with its canonical one, how often it occurs and in which years."""
+    return history.groupBy("original_name", "vulnerability").agg(
+        F.count("*").alias("mentions"),
+        F.min("edition_year").alias("first_year"),
+        F.max("edition_year").alias("last_year"),
+    )
+
+
 def dedup_history(history: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFrame:
     """Each risk once per edition, at its best rank, with the number of ``mentions`` merged."""
     risk_in_edition = [*keys, "edition_year", "vulnerability"]

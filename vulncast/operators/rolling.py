@@ -2,8 +2,8 @@
 
 A record's period holds the rows of its group that were published in the 720 hours up to it; of those at its
 own instant, only the ones up to its ``record_id``. Instead of sliding a frame, each record is added to a
-running total when it is published and subtracted when it expires. The cost is one sort of narrow rows, however
-many rows a period holds, and a large group is shared among many tasks.
+running total when it is published and subtracted when it expires. Only narrow rows are sorted, the cost is the same
+however many rows a period holds, and a large group is shared among many tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vulncast.functions.scores import bounded_severity, imputed_severity, source_reliability
 from vulncast.functions.time import MICROS_PER_DAY, utc_day
 from vulncast.operators.dedup import stack
-from vulncast.operators.skew import MIN_SLICE_ROWS, running_totals
+from vulncast.operators.skew import running_totals
 
 PERIOD_DAYS = 30
 
@@ -24,9 +24,7 @@ PERIOD_DAYS = 30
 _EXACT_SEVERITY = "decimal(18, 14)"
 
 
-def trailing_statistics(
-    records: DataFrame, keys: Sequence[str], with_previous: bool = False, min_slice_rows: int = MIN_SLICE_ROWS
-) -> DataFrame:
+def trailing_statistics(records: DataFrame, keys: Sequence[str], with_previous: bool = False) -> DataFrame:
     """Add ``severity_30d_avg`` and ``vuln_freq_30d`` to each dated record, per group of ``keys``.
 
     ``severity`` must lie in [0, 10] or be null. The frequency counts rows with a non-null ``vuln_id``.
@@ -56,7 +54,7 @@ def trailing_statistics(
             *[amount.alias(name) for name, amount in amounts.items()],
         )
     )
-    totals = running_totals(events, keys, ["_instant", "_arrives", "record_id"], list(amounts), min_slice_rows)
+    totals = running_totals(events, keys, ["_instant", "_arrives", "record_id"], list(amounts))
     return (
         totals.where("_arrives")
         .withColumn("published_date", F.timestamp_micros("_instant"))

@@ -7,11 +7,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vulncast.functions.basic import lookup
 from vulncast.functions.scores import known
 from vulncast.functions.tagging import category
 from vulncast.functions.time import utc_month
-from vulncast.operators.dedup import has_id
+from vulncast.operators.dedup import has_id, stack
 from vulncast.session import materialize, shuffle_width
 
 # 2 ** 14 registers give a standard error of 0.8%.
@@ -25,15 +24,19 @@ TRACKED_TERMS = 100_000
 
 def approx_distinct_ids(records: DataFrame) -> DataFrame:
     """Exact rows and estimated distinct ids per source and month, per source and overall."""
-    monthly = (
+    monthly = materialize(
         records.where(has_id())
         .groupBy("source", utc_month(F.col("published_date")).alias("published_month"))
         .agg(F.count("*").alias("records"), F.hll_sketch_agg("vuln_id", _HLL_PRECISION).alias("ids"))
     )
-    levels = monthly.rollup("source", "published_month").agg(
-        lookup(F.grouping_id(), {0: "month", 1: "source"}, "all").alias("scope"),
-        F.sum("records").alias("records"),
-        F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("distinct_ids"),
+    scopes = {"month": ("source", "published_month"), "source": ("source",), "all": ()}
+    levels = stack(
+        monthly.groupBy(*keys).agg(
+            F.lit(scope).alias("scope"),
+            F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+            F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("distinct_ids"),
+        )
+        for scope, keys in scopes.items()
     )
     return levels.select("scope", "source", "published_month", "records", "distinct_ids")
 
@@ -61,7 +64,8 @@ def approx_frequent_terms(documents: DataFrame, count: int, tracked: int = TRACK
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"))
     )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    # Spark cannot combine zero sketches. With a constant key, an empty partition has no group to combine.
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
     estimates = materialize(merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {count})"))))
     if estimates.count() < count:
         estimates = terms.groupBy("term").count().orderBy(F.desc("count"), "term").limit(count)

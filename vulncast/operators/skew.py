@@ -12,10 +12,6 @@ from vulncast.session import materialize, shuffle_width
 SMALL_TABLE_ROWS = 10_000
 SMALL_TABLE_CHARACTERS = 4_000_000
 HOT_KEY_SHARE = 0.005
-MIN_SLICE_ROWS = 10_000
-
-_SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 20
 
 
 def collect_if_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list[Row] | None:
@@ -50,21 +46,16 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, c
     return joined.drop("_salt")
 
 
-def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    amounts: Sequence[str],
-    min_slice_rows: int = MIN_SLICE_ROWS,
-) -> DataFrame:
-    """Replace each of the non-null ``amounts`` by its running total per key, in ascending ``order``.
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]) -> DataFrame:
+    """Replace each of the non-null ``amounts`` by its running total per key along ``order``.
 
-    A plain window would sort a whole key in one task. Here the sort order is cut into slices of about equal
-    size, so a large key spans many slices, even if its rows share one timestamp. Each slice is summed alone
-    and then receives the total that its key reached in earlier slices. Only a slice's first key can have
-    such a total, so that table has at most one row per slice and is broadcast.
+    A plain window would sort a whole key in one task. Here range partitioning cuts the sort order into slices
+    of about equal size, so a large key spans many slices, even if its rows share one timestamp. Each slice is
+    summed alone and then receives the total that its key reached in earlier slices. Only a slice's first key
+    can have such a total, so that table has at most one row per slice and is broadcast.
     """
-    sliced = _with_slice(rows, [*keys, *order], min_slice_rows)
+    # The cuts come from a random sample. Storing the sliced rows makes both of their readers see the same ones.
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     group = [*keys, "_slice"]
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = sliced.withColumns({name: F.sum(name).over(so_far) for name in amounts})
@@ -74,9 +65,7 @@ def running_totals(
     carry = (
         sliced.groupBy(*group)
         .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(
-            F.struct(*group).alias("_group"), *[F.sum(name).over(earlier).alias(carried[name]) for name in amounts]
-        )
+        .select(F.struct(*group).alias("_group"), *[F.sum(name).over(earlier).alias(carried[name]) for name in amounts])
         .dropna(subset=list(carried.values()))
     )
     return (
@@ -87,34 +76,6 @@ def running_totals(
     )
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, min_slice_rows: int = MIN_SLICE_ROWS
-) -> DataFrame:
-    """``row_number`` per key in ascending ``order``, for keys of any size."""
-    return running_totals(materialize(rows).withColumn(name, F.lit(1)), keys, order, [name], min_slice_rows)
-
-
-def _with_slice(rows: DataFrame, order: Sequence[str], min_slice_rows: int) -> DataFrame:
-    """Add ``_slice``, which never falls along ``order``, by a binary search among the cut points."""
-    cuts = _cut_points(rows.select(*order), min_slice_rows)
-    sliced = rows.withColumns({"_position": F.struct(*order), "_slice": F.lit(0)})
-    table = F.array(*cuts)
-    for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
-        beyond = F.col("_position") > F.get(table, F.col("_slice") + (step - 1))
-        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(beyond, step).otherwise(0))
-    return sliced.drop("_position")
-
-
-def _cut_points(positions: DataFrame, min_slice_rows: int) -> list[Column]:
-    """Constants that divide ``positions`` about evenly. The sample decides the balance, never a result."""
-    total = positions.count()
-    slices = min(total // min_slice_rows, _SLICES_PER_TASK * shuffle_width(positions.sparkSession))
-    if slices < 2:
-        return []
-    sample = positions.sample(fraction=min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0).collect()
-    sample.sort(key=lambda row: [(value is not None, value) for value in row])
-    stride = max(1, len(sample) // slices)
-    return [
-        F.struct(*[F.lit(row[field.name]).cast(field.dataType).alias(field.name) for field in positions.schema])
-        for row in sample[stride::stride]
-    ]
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """``row_number`` per key along ``order``, for keys of any size."""
+    return running_totals(rows.withColumn(name, F.lit(1)), keys, order, [name])

@@ -15,6 +15,7 @@ from vulncast.functions.time import as_utc, utc_day, utc_month
 from vulncast.operators.dedup import has_id, stack, trust_order, unique_record_values
 from vulncast.operators.skew import number_rows
 from vulncast.rules.categories import OTHER
+from vulncast.session import materialize
 
 MISSING_MEMBER = "(missing)"
 
@@ -109,20 +110,23 @@ def feed_counts(records: DataFrame, advisories: DataFrame) -> DataFrame:
     )
     # At this point an id has one row per source, so no window partition is large.
     wins = F.row_number().over(Window.partitionBy("vuln_id").orderBy(*trust_order())) == 1
-    counted = reports.select(
-        "source",
-        F.col("copies").alias("row_count"),
-        has_id().cast("long").alias("distinct_ids"),
-        F.when(has_id(), wins.cast("long")).otherwise(F.col("copies")).alias("kept"),
-    )
-    per_source = counted.groupBy("source").agg(_total("row_count"), _total("distinct_ids"), _total("kept"))
-    overall = counted.withColumn("distinct_ids", F.col("distinct_ids") * F.col("kept")).agg(
-        _total("row_count"), _total("distinct_ids"), _total("kept")
+    per_source = (
+        reports.withColumn("wins", wins & has_id())
+        .groupBy("source")
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count_if(has_id()).alias("distinct_ids"),
+            F.sum(F.when(has_id(), F.col("wins").cast("long")).otherwise(F.col("copies"))).alias("kept"),
+            F.count_if("wins").alias("ids_won"),
+        )
     )
+    per_source = materialize(per_source)
+    overall = per_source.agg(_total("row_count"), _total("ids_won").alias("distinct_ids"), _total("kept"))
     advisory_rows = advisories.agg(
         F.count("*").alias("row_count"), F.count_distinct(non_empty(F.col("advisory_id"))).alias("distinct_ids")
     )
-    return stack([_scoped(per_source, "source"), _scoped(overall, "records"), _scoped(advisory_rows, "advisories")])
+    scopes = [_scoped(per_source, "source"), _scoped(overall, "records"), _scoped(advisory_rows, "advisories")]
+    return stack(scopes).drop("ids_won")
 
 
 def feed_overlap(records: DataFrame) -> DataFrame:
@@ -162,7 +166,7 @@ def feed_breakdowns(records: DataFrame, advisories: DataFrame) -> DataFrame:
     advisory_dimensions = {"ecosystem": F.col("ecosystem"), "package": F.col("package_name")}
     counts = stack([_member_shares(records, record_dimensions), _member_shares(advisories, advisory_dimensions)])
     # There is no limit to the number of packages, so one task must not rank a whole dimension.
-    ranked = number_rows(counts.withColumn("_rarity", -F.col("row_count")), ["dimension"], ["_rarity", "member"], "place")
+    ranked = number_rows(counts, ["dimension"], [F.desc("row_count"), "member"], "place")
     return ranked.select("dimension", "member", "row_count", "share", F.col("place").cast("int"))
 
 

@@ -71,9 +71,12 @@ def read_history(spark: SparkSession, input_dir: str) -> DataFrame:
     return ranking_history(read_table(spark, input_dir, "ranking_editions"))
 
 
-def collect_history(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Write the rows of `read_history` as ``history``."""
-    return replace_table(read_history(spark, input_dir), f"{output_dir}/history")
+def collect_history(
+    spark: SparkSession, input_dir: str, output_dir: str, editions: DataFrame | None = None
+) -> DataFrame:
+    """Write ``history`` from the input's ranking editions, or from the given ``editions`` in their place."""
+    history = read_history(spark, input_dir) if editions is None else ranking_history(editions)
+    return replace_table(history, f"{output_dir}/history")
 
 
 def collect_bulk_list(

@@ -57,11 +57,16 @@ def forecast_from_feeds(
     output_dir: str,
     as_of: datetime,
     target_years: Sequence[int],
+    editions: DataFrame | None = None,
     scorer: Scorer | None = None,
+    noise: bool = False,
 ) -> DataFrame:
-    """Collect the raw inputs into ``output_dir``, train a classifier and forecast the target years."""
-    forecaster = Forecaster(as_of, target_years)
-    history = collect_history(spark, input_dir, output_dir)
+    """Collect the raw inputs into ``output_dir``, train a classifier and forecast the target years.
+
+    ``editions`` replaces the input's ranking editions, and ``scorer`` supplies the sentiment feature.
+    """
+    forecaster = Forecaster(as_of, target_years, noise)
+    history = collect_history(spark, input_dir, output_dir, editions)
     return forecast_overall(collect_records(spark, input_dir, output_dir), history, forecaster, scorer)
 
 

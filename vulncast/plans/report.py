@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulncast.features.text_scores import Scorer
 from vulncast.functions.text import numbered_list
-from vulncast.operators import compare, lists, rankings, summaries
+from vulncast.operators import compare, lists, rankings, render, summaries
 from vulncast.operators.advisories import advisory_series
 from vulncast.operators.dedup import stack
 from vulncast.operators.forecast import Forecaster
@@ -94,11 +95,12 @@ def report_from_feeds(
     as_of: datetime,
     near_year: int,
     far_year: int,
+    editions: DataFrame | None = None,
     scorer: Scorer | None = None,
 ) -> DataFrame:
     """The full run from raw inputs to a results folder. Returns ``final_lists``, with movement and feed totals."""
     forecaster = Forecaster(as_of, (near_year, far_year))
-    steps = (collect.collect_history, collect.collect_records, collect.collect_advisories)
+    steps = (partial(collect.collect_history, editions=editions), collect.collect_records, collect.collect_advisories)
     history, records, advisories = for_each(spark, steps, lambda step: step(spark, input_dir, output_dir))
     forecast = replace_table(forecast_overall(records, history, forecaster, scorer), f"{output_dir}/forecast")
 
@@ -113,6 +115,12 @@ def report_from_feeds(
     return replace_table(final, f"{output_dir}/final_lists")
 
 
+def write_documents(spark: SparkSession, report_dir: str, near_year: int, far_year: int) -> DataFrame:
+    """Add ``documents``, each segment's report as Markdown, to a folder that holds the report's tables."""
+    tables = {name: spark.read.parquet(f"{report_dir}/{name}") for name in render.TABLES}
+    return replace_table(render.report_documents(tables, near_year, far_year), f"{report_dir}/documents")
+
+
 def _write_all(output_dir: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     spark = next(iter(tables.values())).sparkSession
     return dict(zip(tables, for_each(spark, tables, lambda name: replace_table(tables[name], f"{output_dir}/{name}"))))

@@ -11,7 +11,7 @@ from vulncast.features import encoding, text_scores
 from vulncast.features.matrices import ForecastFeatures, RecordFeatures
 from vulncast.features.scaling import Scaling
 from vulncast.features.tfidf import VOCABULARY_SIZE, Vocabulary, stop_list, with_words, with_words_and_pairs
-from vulncast.functions import text
+from vulncast.functions import text, time
 from vulncast.functions.scores import or_zero
 from vulncast.functions.tagging import topic_flags
 from vulncast.operators import sketches
@@ -73,6 +73,18 @@ PATTERN_FLAGS_SQL = "SELECT record_id, {} FROM vuln_records".format(
 )
 
 
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year, month and day of the week on which each record was published."""
+    parts = time.calendar_features(F.col("published_date"))
+    return _records(spark, data_dir).withColumns(parts).select("record_id", *parts)
+
+
+CALENDAR_FEATURES_SQL = f"""
+    SELECT record_id, CAST(coalesce(year(d), 0) AS INTEGER) AS year, CAST(coalesce(month(d), 0) AS INTEGER) AS month,
+           CAST(coalesce(isodow(d) - 1, 0) AS INTEGER) AS day_of_week
+    FROM (SELECT record_id, {sql.PUBLISHED_DAY} AS d FROM vuln_records)"""
+
+
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that each record's source, attack vector and attack complexity set."""
     return encoding.one_hot(_records(spark, data_dir))
@@ -203,8 +215,8 @@ def _record_features_sql(fitted: str) -> str:
             FROM ({_tfidf_sql(WORDS_AND_PAIRS_SQL, fitted)})
             UNION ALL
             SELECT record_id, unnest(['year', 'month', 'day_of_week', 'severity']),
-                   unnest([year(d), month(d), isodow(d) - 1, {sql.IMPUTED_SEVERITY}])
-            FROM (SELECT *, {sql.PUBLISHED_DAY} AS d FROM vuln_records)
+                   unnest([year, month, day_of_week, {sql.IMPUTED_SEVERITY}])
+            FROM vuln_records JOIN ({CALENDAR_FEATURES_SQL}) USING (record_id)
             UNION ALL
             SELECT record_id, feature, 1 FROM ({_INDICATORS})
             WHERE feature IN (SELECT feature FROM ({_INDICATORS}) WHERE {fitted})

@@ -176,3 +176,13 @@ FORECAST_TOP_TEN_SQL = f"""
            TIMESTAMPTZ '2025-03-01 00:00:00Z' AS prediction_date, factors
     FROM ({_pinned_sql(_RANKED)}) JOIN ({FORECAST_FACTORS_SQL}) USING ({_CLASS_SQL})
     WHERE forecast_rank <= 10"""
+
+
+def pin_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every class's rank by confidence beside its final rank, which shows what the pinned ranks overrode."""
+    ranked = FORECASTER.rank(forecast_confidence(spark, data_dir))
+    pinned = FORECASTER.pin(ranked.withColumn("model_rank", ranked["forecast_rank"]))
+    return pinned.select(*_CLASS, "model_rank", "forecast_rank", "confidence")
+
+
+PIN_POSITIONS_SQL = _pinned_sql(_RANKED)

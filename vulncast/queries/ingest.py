@@ -65,6 +65,15 @@ INGEST_NVD_SQL = f"""
     FROM ({_NVD_ENTRIES})"""
 
 
+def cvss_pick(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which scoring scheme each nvd entry's severity was taken from."""
+    return feeds.chosen_metrics(read_table(spark, data_dir, "nvd_pages"))
+
+
+CVSS_PICK_SQL = f"""
+    SELECT page_id, entry_no, coalesce(entry ->> '$.cve.id', '') AS vuln_id, scheme, severity FROM ({_NVD_ENTRIES})"""
+
+
 def ingest_advisory_cves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advisory feed as common records, with a stable id and attack fields guessed from the text."""
     return feeds.feed_records(read_table(spark, data_dir, "advisory_pages"), feeds.ADVISORIES)

@@ -29,6 +29,17 @@ COLLECT_RANKING_HISTORY_SQL = f"""
     FROM ranking_editions WHERE vulnerability <> ''"""
 
 
+def canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every printed spelling with the name that it is filed under, for checking and extending the aliases."""
+    return rankings.spellings(collect.read_history(spark, data_dir))
+
+
+CANONICAL_NAMES_SQL = f"""
+    SELECT original_name, vulnerability, count(*) AS mentions, min(edition_year) AS first_year,
+           max(edition_year) AS last_year
+    FROM ({COLLECT_RANKING_HISTORY_SQL}) GROUP BY ALL"""
+
+
 def dedup_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each risk once per edition, at its best rank."""
     return rankings.dedup_history(collect.read_history(spark, data_dir)).select(

@@ -153,16 +153,17 @@ FORECAST_DIFF_SQL = f"""
     FROM compared WHERE gap IS NULL"""
 
 
-def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report's tables from submitted proposals and stored records, and return its cover sheet."""
-    proposals = read_table(spark, data_dir, "forecast_candidates")
+def _publish(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    proposals, history = read_table(spark, data_dir, "forecast_candidates"), read_history(spark, data_dir)
     advisories = with_severity(read_table(spark, data_dir, "package_advisories"))
     archive = read_table(spark, data_dir, "vuln_records")
     with cached(unique_record_values(archive, "segment_id", "published_date", "severity")) as records:
-        folder = new_run_folder(spark, "report")
-        return report.publish_report(
-            proposals, read_history(spark, data_dir), records, advisories, folder, NEAR_YEAR, FAR_YEAR
-        )
+        return report.publish_report(proposals, history, records, advisories, folder, NEAR_YEAR, FAR_YEAR)
+
+
+def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report's tables from submitted proposals and stored records, and return its cover sheet."""
+    return _publish(spark, data_dir, new_run_folder(spark, "report"))
 
 
 _LIST_TEXT = "string_agg(forecast_rank || '. ' || vulnerability, chr(10) ORDER BY forecast_rank)"
@@ -182,6 +183,13 @@ PUBLISH_REPORT_SQL = f"""
                FROM ({DEDUP_RECORDS_SQL}) GROUP BY ALL) USING (segment_id)"""
 
 
+def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published report as one Markdown document per segment."""
+    folder = new_run_folder(spark, "report")
+    _publish(spark, data_dir, folder)
+    return report.write_documents(spark, folder, NEAR_YEAR, FAR_YEAR)
+
+
 def report_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full run: collect, train, forecast two years and publish the final lists."""
     return report.report_from_feeds(spark, data_dir, new_run_folder(spark, "report"), AS_OF, NEAR_YEAR, FAR_YEAR)

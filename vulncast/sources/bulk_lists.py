@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vulncast.functions.text import PADDING, or_empty, strip
 from vulncast.functions.time import parse_instant
 from vulncast.sources.schemas import BULK_FIELDS
+from vulncast.sources.tables import constant_table
 
 SOURCE = "mitre"
 LINES_PER_PART = 1_000_000
@@ -66,16 +67,17 @@ def write_gzip_lists(lines: DataFrame, folder: str, lines_per_part: int = LINES_
 
 
 def read_gzip_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of the files under ``file_id=<id>/``, either whole downloads or landed parts."""
-    text = spark.read.schema("value STRING, file_id BIGINT").option("lineSep", "\n").text(folder)
-    first_line = F.col("first_line") if "first_line" in text.columns else F.lit(1)
+    """The numbered lines of the lists in ``folder``: one download under each ``file_id=<id>/``, or its parts."""
+    text = spark.read.option("lineSep", "\n").text(folder)
+    if not text.inputFiles():
+        return constant_table(spark, [], "file_id BIGINT, line_no INT, raw_line STRING")
+    if "first_line" not in text.columns:
+        text = text.withColumn("first_line", F.lit(1))
     # A task reads its share of a file in order, so ids rise with the line number within a block.
-    placed = text.select(
-        "*", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("position")
-    )
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start", "position")
+    placed = text.select("*", "_metadata.file_block_start", F.monotonically_increasing_id().alias("position"))
+    in_file = Window.partitionBy("file_id", "first_line").orderBy("file_block_start", "position")
     return placed.select(
-        "file_id",
-        (first_line + F.row_number().over(in_file) - 1).cast("int").alias("line_no"),
+        F.col("file_id").cast("long"),
+        (F.col("first_line") + F.row_number().over(in_file) - 1).cast("int").alias("line_no"),
         F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
     )

@@ -203,6 +203,13 @@ def feed_records(pages: DataFrame, feed: Feed) -> DataFrame:
     return distinct_entries(read_feed(pages, feed)).select(*ENTRY_KEY, "source", *RECORD_FIELDS)
 
 
+def chosen_metrics(pages: DataFrame) -> DataFrame:
+    """Each nvd entry's severity with the ``scheme`` it comes from, since scores of different schemes differ."""
+    entries = accepted(page_entries(pages, NVD)).withColumns(NVD.record_fields(F.col("entry")))
+    scheme = newest_scheme(F.col("entry.cve.metrics")).alias("scheme")
+    return entries.select(*ENTRY_KEY, "vuln_id", scheme, "severity").distinct()
+
+
 def feed_health(parsed_pages: DataFrame) -> DataFrame:
     """Distinct pages, their further copies and their entries, per source, day of fetching and outcome."""
     group = ("source", "fetched_day", "outcome")

@@ -31,6 +31,8 @@ def replay(
     for name, rows in tables.items():
         in_turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
         rows.withColumn("delivery", in_turn).write.partitionBy("delivery").parquet(staged / name)
+        if not staged.contains(f"{name}/delivery=0"):
+            rows.limit(0).write.parquet(staged / f"{name}/delivery=0")
         inboxes[name].create()
 
     streams = {name: landed_files(spark, inboxes[name].path, rows.schema) for name, rows in tables.items()}
