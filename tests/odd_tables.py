@@ -14,7 +14,7 @@ _random = random.Random(7)
 pick = _random.choice
 
 NAN = float("nan")
-IDS = [None, "", " CVE-1", "cve-1", "CVE-HOT", "CVE-HOT", "CVE-HOT", *(f"CVE-{n}" for n in range(25)), "GHSA-1", "🔥", "ｚ"]
+IDS = [None, "", " CVE-1", "cve-1", *["CVE-HOT"] * 3, *(f"CVE-{n}" for n in range(25)), "GHSA-1", "🔥", "ｚ"]
 SCORES = [None, NAN, -1.0, 0.0, 2.9, 3.0, 5.0, 6.99, 7.0, 9.0, 10.0, 12.0]
 LABELS = [None, "CRITICAL", "HIGH", "high", " HIGH", "MODERATE", "MEDIUM", "Low", ""]
 TEXTS = [
@@ -52,7 +52,9 @@ DATES = [
     "2024-03-01Z",
     "1969-12-31T23:59:59+01:00",
 ]
-RISKS = [*RISK_ALIASES, *PINNED_RANKS, "Vulnerable Components", "Données Mal Protégées", "Data Data Leak", "X", "Logging"]
+OTHER_RISKS = ["Vulnerable Components", "Données Mal Protégées", "Data Data Leak", "X", "Logging"]
+RISKS = [*RISK_ALIASES, *PINNED_RANKS, *OTHER_RISKS]
+KEYWORDS = ["SQL", "sql", "sql p", ".*", "100%", "\\", "c++", "ÉTUDE", "ошибка", "🔥", "tls\ncipher", "?", "y chain"]
 
 
 def _instant():
@@ -136,7 +138,12 @@ def _printed_name():
 
 
 _SCORES = [
-    {"score_id": number, "segment_id": pick([1, 1, 1, *range(12)]), "scored_at": _instant(), "probabilities": _probabilities()}
+    {
+        "score_id": number,
+        "segment_id": pick([1, 1, 1, *range(12)]),
+        "scored_at": _instant(),
+        "probabilities": _probabilities(),
+    }
     for number in range(80)
 ]
 _EDITIONS = [
@@ -210,9 +217,7 @@ ODD_TABLES = {
     ],
     "keyword_rules": [
         {"rule_id": number, "priority": pick([1, 2, 3]), "category": pick("ABCD"), "keyword": keyword}
-        for number, keyword in enumerate(
-            [None, "", "SQL", "sql", "sql p", ".*", "100%", "\\", "c++", "ÉTUDE", "ошибка", "🔥", "tls\ncipher", "?", "y chain"]
-        )
+        for number, keyword in enumerate([None, "", *KEYWORDS])
     ],
     "stop_words": [{"word": word} for word in ("the", "the", "of", "in", "and", "a", "with", "")],
 }

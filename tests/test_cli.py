@@ -46,9 +46,8 @@ def test_report_on_the_built_in_history(spark, sample_dir, tmp_path, capsys):
     names = [name for _, _, name in written("final_lists", "target_year", "forecast_rank", "vulnerability")]
     assert sorted(names[:10]) == sorted(CLASS_NAMES)
     assert names[10:15] == list(RESERVED_RISKS) and len(set(names[15:]) & set(CLASS_NAMES)) == 5
-    totals = f"""
-        SELECT count(*), avg(severity), {sql.HIGH_COUNT}, (SELECT count(*) FROM ({sql_of("collect_package_advisories")}))
-        FROM ({collected})"""
+    advisories = f"SELECT count(*) FROM ({sql_of('collect_package_advisories')})"
+    totals = f"SELECT count(*), avg(severity), {sql.HIGH_COUNT}, ({advisories}) FROM ({collected})"
     (found,) = set(written("final_lists", "records", "mean_severity", "high_count", "advisories"))
     assert found == pytest.approx(rows_of(run_sql(totals, sample_dir))[0])
 

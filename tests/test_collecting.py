@@ -63,12 +63,15 @@ def test_nvd_fields_all_come_from_the_newest_metric(spark):
 
 
 def test_strict_and_lenient_csv(spark):
-    long_text = "word, \\\"" * 30_000
-    raw = ["id,date,text", ' a ,x,"1, \\"2\\" \\\\"', "b,x", "", 'c,x,"open', 'd,x,st"ray', "e,x,y,z", f'f,,"{long_text}"']
-    lines = constant_table(spark, [(1, n, line) for n, line in enumerate(raw, 1)], "file_id LONG, line_no INT, raw_line STRING")
+    good = [' a ,x,"1, \\"2\\" \\\\"', 'f,,"' + 'word, \\"' * 30_000 + '"']
+    bad = ["b,x", "", 'c,x,"open', 'd,x,st"ray']
+    numbered = enumerate(["id,date,text", *good, *bad, "e,x,y,one too many"], start=1)
+    lines = table(spark, "bulk_lines", [{"file_id": 1, "line_no": n, "raw_line": line} for n, line in numbered])
     quoted, long_row = '1, "2" \\', ("f", 'word, "' * 30_000)
-    assert_rows(bulk_lists.parse_lines(lines), [(" a ", quoted), long_row], "vuln_id", "description")
-    assert_rows(bulk_lists.parse_lines(lines, lenient=True), [("a", quoted), ("e", "y"), long_row], "vuln_id", "description")
+
+    strict, lenient = bulk_lists.parse_lines(lines), bulk_lists.parse_lines(lines, lenient=True)
+    assert_rows(strict, [(" a ", quoted), long_row], "vuln_id", "description")
+    assert_rows(lenient, [("a", quoted), ("e", "y"), long_row], "vuln_id", "description")
 
 
 def test_long_lists_land_in_parts_and_keep_their_line_numbers(spark, odd_dir, tmp_path):
@@ -76,7 +79,8 @@ def test_long_lists_land_in_parts_and_keep_their_line_numbers(spark, odd_dir, tm
     bulk_lists.write_gzip_lists(lines, str(tmp_path / "lists"), lines_per_part=20)
     assert len(list(tmp_path.glob("lists/file_id=1/*/*.gz"))) == 4
     not_blank = F.col("raw_line") != ""
-    assert_same_rows(bulk_lists.read_gzip_lists(spark, str(tmp_path / "lists")).where(not_blank), lines.where(not_blank))
+    landed = bulk_lists.read_gzip_lists(spark, str(tmp_path / "lists"))
+    assert_same_rows(landed.where(not_blank), lines.where(not_blank))
 
 
 def test_the_bulk_cache_is_replaced_only_by_a_good_download_after_a_day(spark, tmp_path):
@@ -100,7 +104,8 @@ def test_the_bulk_cache_is_replaced_only_by_a_good_download_after_a_day(spark, t
 
 def test_collecting_reports_what_it_skipped_and_can_be_rerun(spark, tmp_path, caplog):
     osv = page(1, {"vulns": [{"id": "A"}, {"id": "B"}, {}, {}]})
-    inputs = {"nvd_pages": [page(1, {"vulnerabilities": [{"cve": {"id": "A"}}]}), page(2, "", 503)], "osv_pages": [osv, osv]}
+    nvd = page(1, {"vulnerabilities": [{"cve": {"id": "A"}}]})
+    inputs = {"nvd_pages": [nvd, page(2, "", 503)], "osv_pages": [osv, osv]}
     input_dir, output = write_tables(tmp_path / "in", inputs), tmp_path / "out"
     with caplog.at_level(logging.INFO, "vulncast"):
         for _ in range(2):
@@ -152,7 +157,10 @@ def test_a_keyed_table_ignores_repeated_and_unfinished_writes(spark, tmp_path):
     def counts(*rows):
         return constant_table(spark, rows, "key STRING, n LONG")
 
-    totals = KeyedTable(spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), max_pending=2)
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    totals = KeyedTable(spark, str(tmp_path), add_up, max_pending=2)
     with pytest.raises(FileNotFoundError):
         totals.read()
     totals.write(counts(("a", 1), (None, 1), ("c", 1), ("d", 1)), 0)

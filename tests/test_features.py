@@ -37,7 +37,8 @@ def test_vectors_hold_the_values_of_the_long_form(spark, odd_dir):
     archived = read_table(spark, odd_dir, "vuln_records")
     fitted = ForecastFeatures.fit(archived)
     vectors = rows_of(fitted.transform(archived).select("record_id", vector_to_array("features")))
-    expected = [(record, *cell) for record, vector in vectors for cell in zip(fitted.names, vector, strict=True) if cell[1]]
+    cells = [(record, *cell) for record, vector in vectors for cell in zip(fitted.names, vector, strict=True)]
+    expected = [cell for cell in cells if cell[2] != 0]
     assert_rows(fitted.long_form(archived).where("value != 0"), expected)
 
 
@@ -58,7 +59,8 @@ def test_feature_and_label_names_are_in_matrix_order_and_survive_saving(spark, t
 
 
 @pytest.mark.parametrize(
-    "scorer", [lambda texts: [1 / float(text) for text in texts], text_scores.one_at_a_time(lambda text: 1 / float(text))]
+    "scorer",
+    [lambda texts: [1 / float(text) for text in texts], text_scores.one_at_a_time(lambda text: 1 / float(text))],
 )
 def test_a_failing_text_does_not_affect_its_batch(spark, scorer):
     scored = text_scores.score_texts(described(spark, "4", "0", None, "nan", " 10\n").coalesce(1), scorer)
@@ -97,7 +99,8 @@ def write_token_counting_model(folder):
         return encoded
 
     def node(operator, inputs, output, *attributes):
-        return 1, message(*((1, name) for name in inputs), (2, output), (4, operator), *((5, one) for one in attributes))
+        sources, settings = [(1, name) for name in inputs], [(5, attribute) for attribute in attributes]
+        return 1, message(*sources, (2, output), (4, operator), *settings)
 
     def tensor(name, element_type):
         return message((1, name), (2, message((1, message((1, element_type))))))

@@ -102,7 +102,8 @@ def test_worked_forecast(even_base):
             (FORGERY, 0.004661),
         ],
     }
-    result = FORECASTER.top_ten(even_base).select("target_year", "forecast_rank", "vulnerability", F.round("confidence", 6))
+    forecast = FORECASTER.top_ten(even_base)
+    result = forecast.select("target_year", "forecast_rank", "vulnerability", F.round("confidence", 6))
     assert_rows(result, [(year, rank, *row) for year, rows in expected.items() for rank, row in enumerate(rows, 1)])
 
 

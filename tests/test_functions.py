@@ -32,7 +32,7 @@ def test_the_first_category_in_rule_order_wins_even_inside_a_word(check):
 
 
 def test_categories_can_be_replaced(check):
-    check(lambda x: tagging.category(x, {"Memory": ["Heap"]}), "STRING", [("heap overflow", "Memory"), ("sql", "Other")])
+    check(lambda x: tagging.category(x, {"Memory": ["Heap"]}), "STRING", [("heap bug", "Memory"), ("sql", "Other")])
 
 
 def test_canonical_names(check):

@@ -84,7 +84,10 @@ def test_a_saved_forest_scores_odd_records_alike_in_batch_and_stream(spark, fore
     assert len(scores) == 200
     assert all(len(shares) == 10 and sum(shares) == pytest.approx(1) for (shares,) in scores)
 
-    streamed = replay({"in": odd_records}, str(tmp_path), lambda streams, job: classify_stream(streams["in"], loaded, job))
+    def job(streams, folder):
+        return classify_stream(streams["records"], loaded, folder)
+
+    streamed = replay({"records": odd_records}, str(tmp_path), job)
     assert_same_rows(streamed, forest.classify(odd_records).select(*streamed.columns))
 
 
@@ -139,8 +142,8 @@ def test_the_saved_classifier_explains_every_record(spark, boosted, boosted_dir,
         names, top = zip(*sorted(zip(boosted.labels, shares), key=lambda pair: -pair[1])[:3])
         own_values = [values.get((record, name), 0.0) for name in leading]
         expected.append((record, names[0], top[0], list(names[1:]), list(top[1:]), leading, own_values))
-    columns = ("primary_category", "probability", "alternatives", "alternative_probabilities", "top_features", "top_values")
-    assert_rows(result, expected, "record_id", *columns)
+    columns = ("primary_category", "probability", "alternatives", "alternative_probabilities")
+    assert_rows(result, expected, "record_id", *columns, "top_features", "top_values")
     assert_rows(spark.read.parquet(f"{boosted_dir}/top_features"), boosted.importances()[:20])
 
 

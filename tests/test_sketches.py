@@ -16,7 +16,8 @@ def folder(request):
 
 def test_distinct_ids(spark, folder):
     exact = f"""
-        SELECT ['month', 'source', '', 'all'][grouping(source, month) + 1], source, month, count(*), count(DISTINCT vuln_id)
+        SELECT ['month', 'source', '', 'all'][grouping(source, month) + 1], source, month,
+               count(*), count(DISTINCT vuln_id)
         FROM (SELECT *, CAST(date_trunc('month', {sql.PUBLISHED_DAY}) AS DATE) AS month FROM vuln_records)
         WHERE vuln_id <> '' GROUP BY ROLLUP (source, month)"""
     estimates = rows_of(records.approx_distinct_ids(spark, folder))
@@ -37,8 +38,8 @@ def test_severity_quantiles(spark, folder):
 
 
 def test_frequent_terms(spark, folder):
-    statement = f"SELECT term, count(*) FROM (SELECT unnest(terms) AS term FROM ({features.WORDS_AND_PAIRS_SQL})) GROUP BY 1"
-    exact = dict(rows_of(run_sql(statement, folder)))
+    terms = f"SELECT unnest(terms) AS term FROM ({features.WORDS_AND_PAIRS_SQL})"
+    exact = dict(rows_of(run_sql(f"SELECT term, count(*) FROM ({terms}) GROUP BY term", folder)))
     found = dict(rows_of(features.approx_frequent_terms(spark, folder)))
     total = sum(exact.values())
 

@@ -26,8 +26,9 @@ def test_running_totals_share_one_key_among_tasks(spark, configure):
     configure("spark.sql.shuffle.partitions", "24")
     amounts = {key: [n % 7 - 2 for n in range(size)] for key, size in {"hot": 2000, None: 500, "cold": 3}.items()}
     rows = [(key, n, amount) for key, values in amounts.items() for n, amount in enumerate(values)]
-    result = skew.running_totals(constant_table(spark, rows, "key STRING, n INT, amount LONG"), ["key"], ["n"], ["amount"])
-    assert_rows(result, [(key, n, total) for key, values in amounts.items() for n, total in enumerate(accumulate(values))])
+    ledger = constant_table(spark, rows, "key STRING, n INT, amount LONG")
+    result = skew.running_totals(ledger, ["key"], ["n"], ["amount"])
+    assert_rows(result, [(key, *total) for key, values in amounts.items() for total in enumerate(accumulate(values))])
     assert largest_partition_share(result) < 1 / 3
 
 
@@ -49,7 +50,8 @@ def test_a_period_is_open_at_its_start_and_ends_at_the_record_itself(spark):
     days = [(1, 1), (1, 15), (1, 15), (1, 31), (3, 15)]
     rows = [{"vuln_id": "a", "published_date": utc(2024, *day), "severity": 2.0 * n} for n, day in enumerate(days, 1)]
     expected = [(1, 2.0, 1.0), (2, 3.0, 2.0), (3, 4.0, 3.0), (4, 6.0, 3.0), (5, 10.0, 1.0)]
-    assert_rows(rolling.source_trends(records(spark, *rows)), expected, "record_id", "severity_30d_avg", "vuln_freq_30d")
+    result = rolling.source_trends(records(spark, *rows))
+    assert_rows(result, expected, "record_id", "severity_30d_avg", "vuln_freq_30d")
 
 
 def test_a_missing_count_is_filled_with_the_mean_over_rows(spark):
@@ -63,7 +65,7 @@ def test_trailing_statistics_when_a_third_of_the_rows_share_one_instant(spark):
         {
             "record_id": number,
             "vuln_id": choose.choice(["a", "", None]),
-            "published_date": utc(2024, 1, 1) + timedelta(days=choose.choice([30, choose.randrange(99), choose.randrange(99)])),
+            "published_date": utc(2024, 1, 1) + timedelta(days=choose.choice([30] * 50 + list(range(100)))),
             "severity": choose.random() * 10,
         }
         for number in choose.sample(range(10**12), 600)
@@ -71,7 +73,8 @@ def test_trailing_statistics_when_a_third_of_the_rows_share_one_instant(spark):
 
     def brute_force(row):
         age = [((row["published_date"] - other["published_date"]).days, other) for other in rows]
-        period = [other for days, other in age if 0 < days < 30 or (days == 0 and other["record_id"] <= row["record_id"])]
+        tied = [other for days, other in age if days == 0 and other["record_id"] <= row["record_id"]]
+        period = tied + [other for days, other in age if 0 < days < 30]
         return (
             row["record_id"],
             sum(other["severity"] for other in period) / len(period),
@@ -83,7 +86,9 @@ def test_trailing_statistics_when_a_third_of_the_rows_share_one_instant(spark):
     assert_rows(result, map(brute_force, rows), "record_id", "severity_30d_avg", "vuln_freq_30d", "previous_30d")
 
 
-@pytest.mark.parametrize("name", ["trend_annotation", "segment_rolling_severity", "feed_breakdowns", "identifier_clusters"])
+@pytest.mark.parametrize(
+    "name", ["trend_annotation", "segment_rolling_severity", "feed_breakdowns", "identifier_clusters"]
+)
 def test_results_hold_over_many_partitions(spark, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(sql_of(name), odd_dir))
 

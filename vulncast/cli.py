@@ -77,7 +77,7 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="vulncast", description="Vulnerability analytics and risk forecasts on Spark.")
+    parser = argparse.ArgumentParser(prog="vulncast", description="Vulnerability analytics and risk forecasts.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run) -> argparse.ArgumentParser:

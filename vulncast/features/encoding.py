@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vulncast.functions.basic import strings
 from vulncast.operators.skew import SMALL_TABLE_ROWS, collect_if_small, number_rows, salted_lookup
 from vulncast.sources.tables import constant_table
 
@@ -39,6 +40,11 @@ def fit_labels(records: DataFrame, label: str = "impact_type") -> list[str]:
     return _fit_names(records.select(label).dropna())
 
 
+def label_position(labels: Sequence[str], label: str = "impact_type") -> Column:
+    """The zero-based position of a row's label among fitted ``labels``; -1 for another label and null for none."""
+    return (F.array_position(strings(labels), F.col(label)) - 1).cast("int")
+
+
 def one_hot(
     records: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS, max_broadcast: int = SMALL_TABLE_ROWS
 ) -> DataFrame:
@@ -52,7 +58,8 @@ def with_label_index(
     records: DataFrame, label: str = "impact_type", max_broadcast: int = SMALL_TABLE_ROWS
 ) -> DataFrame:
     """Add ``label_idx``, the label's position in code point order, and ``label_name``, its way back."""
-    return _with_index(records, [label], max_broadcast).withColumnsRenamed({"_index": "label_idx", "_name": "label_name"})
+    numbered = _with_index(records, [label], max_broadcast)
+    return numbered.withColumnsRenamed({"_index": "label_idx", "_name": "label_name"})
 
 
 def _with_index(rows: DataFrame, order: Sequence[str], max_broadcast: int) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Saving the fitted state of features and models as one JSON document on shared storage."""
+"""Saving the fitted state of features and models on shared storage."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from vulncast.sources.filesystem import Folder
+from vulncast.sources.store import Versions
 from vulncast.sources.tables import constant_table
 
 
@@ -16,10 +18,28 @@ class NotFittedError(RuntimeError):
 
 
 def save_state(spark: SparkSession, path: str, state: dict[str, Any]) -> None:
+    """Write plain values as one JSON document."""
     constant_table(spark, [(json.dumps(state),)], "value STRING").write.mode("overwrite").text(path)
 
 
 def load_state(spark: SparkSession, path: str) -> dict[str, Any]:
-    if not Folder(spark, path).find("part-*"):
-        raise NotFittedError(f"Nothing fitted has been saved in {path}.")
+    """Read what `save_state` wrote."""
     return json.loads(spark.read.text(path).first().value)
+
+
+@contextmanager
+def new_save(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder below ``path`` for a model's parts. Until all are written, the previous model stays current."""
+    versions = Versions(spark, path)
+    number = versions.latest() + 1
+    yield versions.path(number)
+    versions.commit(number)
+
+
+def latest_save(spark: SparkSession, path: str) -> str:
+    """The folder of the last model that was completely saved below ``path``."""
+    versions = Versions(spark, path)
+    number = versions.latest()
+    if number < 0:
+        raise NotFittedError(f"No trained model has been saved in {path}.")
+    return versions.path(number)

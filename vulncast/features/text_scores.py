@@ -94,11 +94,10 @@ def one_at_a_time(score: Callable[[str], float]) -> Scorer:
     return lambda texts: [score_or_none(text) for text in texts]
 
 
-def letter_share(texts: list[str]) -> np.ndarray:
+def letter_share(texts: list[str]) -> list[float | None]:
     """Scores legibility as the share of ASCII letters; fails on a text without any."""
-    batch = pa.array(texts, pa.string())
-    letters = pc.binary_length(pc.replace_substring_regex(batch, "[^A-Za-z]+", "")).to_numpy()
-    return np.where(letters > 0, letters, np.nan) / pc.utf8_length(batch).to_numpy()
+    other_bytes = bytes(code for code in range(256) if not bytes([code]).isalpha())
+    return [len(text.encode().translate(None, other_bytes)) / len(text) or None for text in texts]
 
 
 def word_list_sentiment(texts: list[str]) -> np.ndarray:

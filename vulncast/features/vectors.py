@@ -17,7 +17,10 @@ def token_counter(known_tokens: Sequence[str], tokens: str, output: str) -> Coun
 
 
 def long_form(rows: DataFrame, vector: str, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns with one ``feature`` and ``value`` per non-zero element of a vector column."""
+    """The ``keep`` columns with one ``feature`` and ``value`` per non-zero element of a vector column.
+
+    The names are broadcast; fitting has bounded their number.
+    """
     legend = constant_table(rows.sparkSession, enumerate(names), "position INT, feature STRING")
     elements = (
         rows.select(*keep, F.unwrap_udt(vector).alias("vector"))
@@ -26,5 +29,5 @@ def long_form(rows: DataFrame, vector: str, names: Sequence[str], keep: Sequence
         .where(F.col("value") != 0)
     )
     # Dense vectors have no indices.
-    position = F.coalesce(F.get("indices", "slot"), "slot")
-    return elements.withColumn("position", position).join(F.broadcast(legend), "position").select(*keep, "feature", "value")
+    placed = elements.withColumn("position", F.coalesce(F.get("indices", "slot"), "slot"))
+    return placed.join(F.broadcast(legend), "position").select(*keep, "feature", "value")

@@ -40,12 +40,13 @@ def model_text(*pieces: Column) -> Column:
 
 def unicode_words(text: Column) -> Column:
     """Lower-case runs of two or more letters, numbers or underscores, in any script."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{N}_]{2,}+"), 0)
+    # Naming a-z first spares most characters the lookup of their Unicode category.
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[a-z\p{L}\p{N}_]{2,}"), 0)
 
 
 def ascii_words(text: Column, stop_words: Collection[str] = ()) -> Column:
     """Lower-case runs of two or more ASCII letters, without the stop words."""
-    words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit("[a-z]{2,}+"), 0)
+    words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit("[a-z]{2,}"), 0)
     return F.filter(words, lambda word: ~word.isin(list(stop_words))) if stop_words else words
 
 

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulncast.features.encoding import fit_labels
+from vulncast.features.encoding import fit_labels, label_position
 from vulncast.features.matrices import RecordFeatures
-from vulncast.features.state import NotFittedError, load_state, save_state
+from vulncast.features.state import NotFittedError, latest_save, load_state, new_save, save_state
 from vulncast.functions.basic import strings
 from vulncast.functions.scores import confidence_band, leading_classes, log_loss, most_probable
 from vulncast.models.trees import SEED, ForestSettings, grow_forest, ranked_importances, training_matrix, training_rows
@@ -100,8 +101,8 @@ class BoostedClassifier:
         matrix = materialize(scaled.coalesce(max(1, selection.rows // _MIN_ROWS_PER_TASK)))
 
         self._ensembles = for_each(records.sparkSession, range(len(self.labels)), lambda at: self._boost(matrix, at))
-        losses = self._with_probabilities(matrix).agg(F.avg(log_loss(F.col("probabilities"), F.col("label").cast("int"))))
-        self.training_log_loss = losses.first()[0]
+        loss = log_loss(F.col("probabilities"), F.col("label").cast("int"))
+        self.training_log_loss = self._with_probabilities(scaled).agg(F.avg(loss)).first()[0]
         return self
 
     def score(self, records: DataFrame) -> DataFrame:
@@ -138,24 +139,26 @@ class BoostedClassifier:
         return ranked_importances([names[position] for position in self._selected], shares)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save the trees with all preprocessing. The summary is written last and marks the model as complete."""
+        """Save the trees with all preprocessing and the label names."""
         self._require_fitted()
         stages = {"scaler": self._scaler, **{f"label-{at}": trees for at, trees in enumerate(self._ensembles)}}
-        for_each(spark, stages, lambda name: stages[name].write().overwrite().save(f"{path}/{name}"))
-        self.features.save(spark, f"{path}/features")
         summary = {"labels": self.labels, "selected": self._selected, "training_log_loss": self.training_log_loss}
-        save_state(spark, f"{path}/summary", summary)
+        with new_save(spark, path) as folder:
+            for_each(spark, stages, lambda name: stages[name].write().overwrite().save(f"{folder}/{name}"))
+            self.features.save(spark, f"{folder}/features")
+            save_state(spark, f"{folder}/summary", summary)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedClassifier:
-        model = cls()
-        summary = load_state(spark, f"{path}/summary")
+        """The classifier last saved in ``path``."""
+        model, folder = cls(), latest_save(spark, path)
+        summary = load_state(spark, f"{folder}/summary")
         model.labels, model._selected = summary["labels"], summary["selected"]
         model.training_log_loss = summary["training_log_loss"]
-        model.features = RecordFeatures.load(spark, f"{path}/features")
-        model._scaler = StandardScalerModel.load(f"{path}/scaler")
-        folders = [f"{path}/label-{at}" for at in range(len(model.labels))]
-        model._ensembles = for_each(spark, folders, GBTClassificationModel.load)
+        model.features = RecordFeatures.load(spark, f"{folder}/features")
+        model._scaler = StandardScalerModel.load(f"{folder}/scaler")
+        ensembles = [f"{folder}/label-{at}" for at in range(len(model.labels))]
+        model._ensembles = for_each(spark, ensembles, GBTClassificationModel.load)
         return model
 
     def _boost(self, matrix: DataFrame, position: int) -> GBTClassificationModel:
@@ -190,8 +193,8 @@ class BoostedClassifier:
         for ensemble in self._ensembles:
             scaled = ensemble.transform(scaled)
         votes = F.array(*[vector_to_array(ensemble.getProbabilityCol())[1] for ensemble in self._ensembles])
-        total = F.aggregate("_votes", F.lit(0.0), lambda a, b: a + b)
-        return scaled.withColumn("_votes", votes).withColumn("probabilities", F.transform("_votes", lambda vote: vote / total))
+        shares = F.aggregate("_votes", F.lit(0.0), add, lambda total: F.transform("_votes", lambda vote: vote / total))
+        return scaled.withColumn("_votes", votes).withColumn("probabilities", shares)
 
     @staticmethod
     def _slice(encoded: DataFrame, positions: list[int], output: str) -> DataFrame:
@@ -202,11 +205,6 @@ class BoostedClassifier:
             raise NotFittedError("Fit or load the classifier first.")
 
 
-def label_position(labels: Sequence[str]) -> Column:
-    """The zero-based position of a row's ``impact_type`` among ``labels``; -1 if it is none of them."""
-    return (F.array_position(strings(labels), F.col("impact_type")) - 1).cast("int")
-
-
 def best_iteration(losses: Sequence[float], patience: int) -> int:
     """How many iterations to keep: up to the best before ``patience`` in a row brought no gain, else all."""
     best = 0

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulncast.features.matrices import ForecastFeatures
-from vulncast.features.state import NotFittedError
+from vulncast.features.state import NotFittedError, latest_save, new_save
 from vulncast.functions.basic import lookup
 from vulncast.functions.scores import confidence_band, most_probable
 from vulncast.models.labels import weakly_labelled
@@ -57,16 +57,18 @@ class ForestClassifier:
         return ranked_importances(self.features.names, self._forest.featureImportances.toArray())
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save the forest with its fitted features, which are written last and mark the model as complete."""
+        """Save the forest with its fitted features."""
         self._require_fitted()
-        self._forest.write().overwrite().save(f"{path}/forest")
-        self.features.save(spark, f"{path}/features")
+        with new_save(spark, path) as folder:
+            self._forest.write().overwrite().save(f"{folder}/forest")
+            self.features.save(spark, f"{folder}/features")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ForestClassifier:
-        model = cls()
-        model.features = ForecastFeatures.load(spark, f"{path}/features")
-        model._forest = RandomForestClassificationModel.load(f"{path}/forest")
+        """The forest last saved in ``path``."""
+        model, folder = cls(), latest_save(spark, path)
+        model.features = ForecastFeatures.load(spark, f"{folder}/features")
+        model._forest = RandomForestClassificationModel.load(f"{folder}/forest")
         return model
 
     def _require_fitted(self) -> None:

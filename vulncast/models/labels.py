@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vulncast.features.encoding import label_position
 from vulncast.functions.basic import strings
 from vulncast.operators.dedup import unique_record_values
 from vulncast.operators.summaries import keyword_category
@@ -17,10 +18,9 @@ def weakly_labelled(categorized: DataFrame) -> DataFrame:
     These labels come from keywords, so accuracy on them says how well a model recovers the rules, not how
     well it would agree with an analyst.
     """
-    position = (F.array_position(strings(CATEGORIES), F.col("category")) - 1).cast("int")
     return (
         categorized.where(F.col("category") != OTHER)
-        .withColumn("class_idx", position)
+        .withColumn("class_idx", label_position(CATEGORIES, "category"))
         .withColumn("class_name", F.get(strings(CLASS_NAMES), "class_idx"))
     )
 

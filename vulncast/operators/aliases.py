@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vulncast.functions.basic import strings
 from vulncast.operators.dedup import has_id, keep_first, trust_order
+from vulncast.operators.skew import common_values, salted_lookup
 from vulncast.session import materialize
 
 # Arrow batches that a task looks at together: half a million edges at Spark's default batch size.
@@ -24,9 +25,8 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
 
     The graph is contracted until no edge is left: each node joins the group named after the lowest-hashed node
     that it is seen to reach, and the groups become the nodes of the next step (after Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020). A chain at least halves with each step, so the number of
-    steps is logarithmic. No neighbourhood is ever collected, and every join reads two fresh shuffles, which
-    adaptive execution can split around a hub.
+    "In-database connected component analysis", 2020). A chain about halves with each step, so the number of
+    steps is logarithmic. No neighbourhood is ever collected, and joins are salted around hubs and large groups.
     """
     steps = []
     while not steps or not edges.isEmpty():
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
     components = steps.pop()
     for groups in reversed(steps):
         merged = components.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        components = groups.join(merged, "component", "left").select(
+        components = salted_lookup(groups, merged, "component", spread_by="node").select(
             "node", F.coalesce("merged", "component").alias("component")
         )
     return materialize(components) if steps else components
@@ -45,13 +45,15 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
 
 def _lowest_in_reach(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
     """For each node, the lowest-hashed node that it reaches within any one bounded chunk of the edges."""
+    by_hash = [("hash", "ascending"), ("node", "ascending")]
 
     def within_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, batches_per_chunk)):
             links = pa.Table.from_batches(chunk)
-            ends = pa.concat_tables([links.select([end, f"{end}_hash"]).rename_columns(["node", "hash"]) for end in "ab"])
-            nodes = ends.group_by(["node", "hash"]).aggregate([]).sort_by([("hash", "ascending"), ("node", "ascending")])
+            ends = [links.select([end, f"{end}_hash"]).rename_columns(["node", "hash"]) for end in "ab"]
+            nodes = pa.concat_tables(ends).group_by(["node", "hash"]).aggregate([]).sort_by(by_hash)
             a, b = (pc.index_in(links[end], nodes["node"].combine_chunks()).to_numpy() for end in "ab")
+            # Hang each group under its lowest neighbouring group and shorten the pointers, until no edge crosses.
             lowest = np.arange(len(nodes))
             while (lowest[a] != lowest[b]).any():
                 np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
@@ -69,10 +71,12 @@ def _lowest_in_reach(edges: DataFrame, seed: int, batches_per_chunk: int) -> Dat
 
 
 def _edges_between(groups: DataFrame, edges: DataFrame) -> DataFrame:
-    for end in "ab":
-        edges = edges.join(groups.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
-    crossing = edges.where(F.col("a") != F.col("b"))
-    return crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    hubs = common_values(edges.select(F.explode(F.array("a", "b")).alias("node")), "node")
+    for end, other in ("ab", "ba"):
+        named = groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+        edges = salted_lookup(edges, named, end, spread_by=other, common=hubs)
+    a, b = F.col("group_a"), F.col("group_b")
+    return edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
 def identifier_clusters(advisories: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ def identifier_clusters(advisories: DataFrame) -> DataFrame:
     clusters = components.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return components.join(materialize(clusters), "component").select(
+    return salted_lookup(components, clusters, "component", spread_by="node").select(
         F.col("node").alias("vuln_id"), "cluster_id", "cluster_size"
     )
 

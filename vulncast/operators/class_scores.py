@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulncast.functions.scores import confidence_band, leading_classes
+from vulncast.operators.dedup import drop_copies
 from vulncast.operators.rankings import SEGMENT
 from vulncast.operators.skew import common_values, salted_lookup
 
@@ -19,7 +20,7 @@ def usable_scores(scores: DataFrame) -> DataFrame:
     valid = (F.size("probabilities") == CLASS_COUNT) & F.forall("probabilities", lambda share: share.between(0, 1))
     # Plain columns in place of the array let Spark drop the copies by hashing rather than sorting.
     shares = {f"_share_{position}": F.get("probabilities", position) for position in range(CLASS_COUNT)}
-    distinct = scores.where(valid).withColumns(shares).drop("probabilities").dropDuplicates(["score_id"])
+    distinct = drop_copies(scores.where(valid).withColumns(shares).drop("probabilities"), "score_id")
     return distinct.withColumn("probabilities", F.array(*shares)).drop(*shares)
 
 
@@ -42,8 +43,10 @@ def base_distribution(means: DataFrame, classes: DataFrame, keys: Sequence[str]
 
 def top_classes(scores: DataFrame, classes: DataFrame, count: int = 3) -> DataFrame:
     """Each usable score's most probable classes, named after its segment's current list where it has one."""
-    names = classes.groupBy("segment_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("class_idx", "vulnerability"))).alias("names")
+    names = (
+        classes.where(F.col("class_idx") < CLASS_COUNT)
+        .groupBy("segment_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("class_idx", "vulnerability"))).alias("names"))
     )
     named = salted_lookup(usable_scores(scores), names, "segment_id", "score_id", common_values(scores, "segment_id"))
     leaders = named.select("*", F.posexplode(leading_classes(F.col("probabilities"), count)).alias("row", "class_idx"))

@@ -61,7 +61,8 @@ def with_movement(forecast: DataFrame, history: DataFrame, keys: Sequence[str] =
         (coming > last, "decreasing"),
         (coming == last, "stable"),
     ]
-    return forecast.join(tracks, [*keys, "vulnerability"], "left").withColumn("movement", first_that_applies(cases, None))
+    with_history = forecast.join(tracks, [*keys, "vulnerability"], "left")
+    return with_history.withColumn("movement", first_that_applies(cases, None))
 
 
 def rank_movement(forecast: DataFrame, history: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,17 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return grouped.select(*keys, "_first.*", *totals).select(*dict.fromkeys([*rows.columns, *totals]))
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, where rows with the same key are copies of each other. Works on streams too."""
+
+    def within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    # On a stream Spark would shuffle every copy to its key's task, so each task first drops those it can see.
+    return (rows.mapInArrow(within_batches, rows.schema) if rows.isStreaming else rows).dropDuplicates([key])
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str = "place"
 ) -> DataFrame:

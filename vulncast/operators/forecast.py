@@ -142,10 +142,8 @@ class Forecaster:
         """
         if not self.rules.pinned_ranks:
             return ranked
-        rank = F.col("forecast_rank")
-        starts = [
-            F.max(F.when(F.col("vulnerability") == risk, rank)).over(self._each_list) for risk in self.rules.pinned_ranks
-        ]
+        name, rank = F.col("vulnerability"), F.col("forecast_rank")
+        starts = [F.max(F.when(name == risk, rank)).over(self._each_list) for risk in self.rules.pinned_ranks]
         rules = [
             F.struct(F.lit(slot).alias("slot"), F.lit(first).alias("first"), F.lit(last).alias("last"))
             for slot, (first, last) in enumerate(self.rules.pinned_ranks.values(), start=1)
@@ -157,8 +155,8 @@ class Forecaster:
             return F.when((F.col("_length") >= first) & ~held.between(first, rule["last"]), swapped).otherwise(ranks)
 
         rows = ranked.withColumns({"_ranks": F.array(rank, *starts), "_length": F.count("*").over(self._each_list)})
-        pinned = F.aggregate(F.array(*rules), "_ranks", apply_rule)[0]
-        return rows.withColumn("forecast_rank", F.when(self._is_long_range, pinned).otherwise(rank)).drop("_ranks", "_length")
+        final = F.when(self._is_long_range, F.aggregate(F.array(*rules), "_ranks", apply_rule)[0]).otherwise(rank)
+        return rows.withColumn("forecast_rank", final).drop("_ranks", "_length")
 
     @property
     def _this_year(self) -> int:

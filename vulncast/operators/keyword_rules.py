@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from vulncast.operators.dedup import keep_first
-from vulncast.operators.skew import collect_if_small
+from vulncast.operators.skew import SMALL_TABLE_ROWS, collect_if_small
 from vulncast.rules.categories import OTHER
 from vulncast.session import materialize
 
-MAX_BROADCAST_RULES = 100_000
-
 _ANCHOR_LENGTH = 6
 
 
-def categorize_with_rules(records: DataFrame, rules: DataFrame, max_broadcast: int = MAX_BROADCAST_RULES) -> DataFrame:
+def categorize_with_rules(records: DataFrame, rules: DataFrame, max_broadcast: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Each record's winning rule and the number of categories that match it.
 
     A rule matches if its keyword occurs literally in the description, ignoring case. The lowest priority wins,
@@ -50,7 +48,8 @@ def _match_by_automaton(texts: DataFrame, rules: list[Row]) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keywords, categories, rule_ids = shared.value
         for batch in batches:
-            found = [{rule for _, hit in keywords.iter(text or "") for rule in hit} for text in batch["text"].to_pylist()]
+            hits = (keywords.iter(text or "") for text in batch["text"].to_pylist())
+            found = [{rule for _, matching in in_text for rule in matching} for in_text in hits]
             winners = [min(matches, default=no_match) for matches in found]
             yield pa.record_batch(
                 {

@@ -2,7 +2,7 @@
 
 Every operator handles all segments in one plan; ``keys`` names the columns that identify a segment. Rows are
 first reduced to one per edition and risk, which absorbs any number of repeats before the shuffle. What is
-left of a segment is its printed lists, so all later steps share one partitioning by segment.
+left of a segment is its printed lists, so steps that compare its risks share one partitioning by segment.
 """
 
 from __future__ import annotations
@@ -50,33 +50,43 @@ def dedup_history(history: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFram
 
 
 def _best_ranks(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    best = history.groupBy(*keys, "edition_year", "vulnerability").agg(F.min("list_rank").alias("list_rank"))
-    return best.repartition(*keys)
+    return history.groupBy(*keys, "edition_year", "vulnerability").agg(F.min("list_rank").alias("list_rank"))
+
+
+def _tracks(best_ranks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    listings = F.sort_array(F.collect_list(F.struct("edition_year", "list_rank")))
+    first, last = F.element_at("listings", 1), F.element_at("listings", -1)
+    return (
+        best_ranks.groupBy(*keys, "vulnerability")
+        .agg(listings.alias("listings"))
+        .withColumns(
+            {
+                "editions": F.size("listings").cast("long"),
+                "first_year": first["edition_year"],
+                "last_year": last["edition_year"],
+                "first_rank": first["list_rank"],
+                "last_rank": last["list_rank"],
+                "trend": _trend(F.col("listings.list_rank")),
+            }
+        )
+    )
 
 
 def risk_tracks(history: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFrame:
-    """One row per segment and risk that sums up its way through the editions.
+    """One row per segment and risk with its ``listings`` in year order, their ends and its ``trend``.
 
-    ``class_idx`` numbers the risks of the segment's latest edition from 0 and is null for the others. ``trend``
-    is the mean change of rank in [-1, 1], later changes weighing more; positive means sliding down the list.
+    The trend is the mean change of rank in [-1, 1], later changes weighing more. A positive trend means
+    sliding down the list.
     """
-    tracks = (
-        _best_ranks(history, keys)
-        .groupBy(*keys, "vulnerability")
-        .agg(
-            F.count("*").alias("editions"),
-            F.min("edition_year").alias("first_year"),
-            F.max("edition_year").alias("last_year"),
-            F.min_by("list_rank", "edition_year").alias("first_rank"),
-            F.max_by("list_rank", "edition_year").alias("last_rank"),
-            F.sort_array(F.collect_list(F.struct("edition_year", "list_rank")))["list_rank"].alias("ranks"),
-        )
-    )
+    return _tracks(_best_ranks(history, keys), keys)
+
+
+def _segment_tracks(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`risk_tracks` partitioned by segment, with ``class_idx`` numbering the latest edition's risks from 0."""
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("last_year"), "last_rank", "vulnerability")
     is_current = F.col("last_year") == F.max("last_year").over(newest_first)
-    return tracks.withColumns(
-        {"trend": _trend(F.col("ranks")), "class_idx": F.when(is_current, F.row_number().over(newest_first) - 1)}
-    )
+    tracks = _tracks(_best_ranks(history, keys).repartition(*keys), keys)
+    return tracks.withColumn("class_idx", F.when(is_current, F.row_number().over(newest_first) - 1))
 
 
 def _trend(ranks: Column) -> Column:
@@ -92,7 +102,7 @@ def _trend(ranks: Column) -> Column:
 def latest_edition(history: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFrame:
     """The risks of each segment's current list, which are the classes to forecast, with their ``trend``."""
     return (
-        risk_tracks(history, keys)
+        _segment_tracks(history, keys)
         .dropna(subset="class_idx")
         .withColumnsRenamed({"last_year": "edition_year", "last_rank": "list_rank"})
         .select(*keys, "class_idx", "vulnerability", "edition_year", "list_rank", "trend")
@@ -102,44 +112,49 @@ def latest_edition(history: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFra
 def persistence(history: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFrame:
     """How many editions list each risk; ``place`` puts a segment's longest-lived risks first."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("editions"), "vulnerability"))
-    return risk_tracks(history, keys).select(
+    return _segment_tracks(history, keys).select(
         *keys, "vulnerability", "editions", "first_year", "last_year", place.alias("place")
     )
 
 
+def _rank_grid(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each risk's ``list_rank`` in every edition of its segment, null in those that do not list it."""
+    years = F.collect_set("edition_year").over(Window.partitionBy(*keys))
+    return (
+        _best_ranks(history, keys)
+        .repartition(*keys)
+        .withColumn("years", F.sort_array(years))
+        .groupBy(*keys, "vulnerability", "years")
+        .agg(F.map_from_entries(F.collect_list(F.struct("edition_year", "list_rank"))).alias("ranks"))
+        .withColumn("edition_year", F.explode("years"))
+        .select(*keys, "edition_year", "vulnerability", F.col("ranks")[F.col("edition_year")].alias("list_rank"))
+    )
+
+
 def rank_pivot(history: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFrame:
     """A year by risk matrix per segment: the header in ``names`` and each edition's row in ``ranks``."""
-    editions = _edition_maps(history, keys)
-    listed = F.collect_list(F.map_keys("ranks")).over(Window.partitionBy(*keys))
-    return editions.withColumn("names", F.sort_array(F.array_distinct(F.flatten(listed)))).select(
-        *keys, "edition_year", "names", F.transform("names", lambda name: F.col("ranks")[name]).alias("ranks")
+    cells = F.sort_array(F.collect_list(F.struct("vulnerability", "list_rank")))
+    return (
+        _rank_grid(history, keys)
+        .groupBy(*keys, "edition_year")
+        .agg(cells["vulnerability"].alias("names"), cells["list_rank"].alias("ranks"))
     )
 
 
 def entries_exits(history: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFrame:
     """The risks that ``entered``, ``left`` or ``stayed`` between each edition and the one before it."""
-    by_year = Window.partitionBy(*keys).orderBy("edition_year")
-    name = F.col("vulnerability")
-    old_rank, new_rank = F.col("old_ranks")[name], F.col("ranks")[name]
-    return (
-        _edition_maps(history, keys)
-        .withColumns({"previous_year": F.lag("edition_year").over(by_year), "old_ranks": F.lag("ranks").over(by_year)})
-        .withColumn("vulnerability", F.explode(F.array_union(F.map_keys("old_ranks"), F.map_keys("ranks"))))
-        .select(
-            *keys,
-            "edition_year",
-            "vulnerability",
-            "previous_year",
-            F.when(old_rank.isNull(), "entered").when(new_rank.isNull(), "left").otherwise("stayed").alias("status"),
-            old_rank.alias("old_rank"),
-            new_rank.alias("new_rank"),
-        )
+    by_year = Window.partitionBy(*keys, "vulnerability").orderBy("edition_year")
+    old_rank, new_rank = F.lag("list_rank").over(by_year), F.col("list_rank")
+    steps = _rank_grid(history, keys).select(
+        *keys,
+        "edition_year",
+        "vulnerability",
+        F.lag("edition_year").over(by_year).alias("previous_year"),
+        F.when(old_rank.isNull(), "entered").when(new_rank.isNull(), "left").otherwise("stayed").alias("status"),
+        old_rank.alias("old_rank"),
+        new_rank.alias("new_rank"),
     )
-
-
-def _edition_maps(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    ranks = F.map_from_entries(F.collect_list(F.struct("vulnerability", "list_rank")))
-    return _best_ranks(history, keys).groupBy(*keys, "edition_year").agg(ranks.alias("ranks"))
+    return steps.dropna(subset="previous_year").dropna(how="all", subset=["old_rank", "new_rank"])
 
 
 def ranked_lists(history: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFrame:
@@ -163,7 +178,7 @@ def nearest_category(history: DataFrame, keys: Sequence[str] = SEGMENT) -> DataF
     segment = Window.partitionBy(*keys)
     name_key = [*keys, "vulnerability", "class_idx", "first_class"]
     counts = (
-        risk_tracks(history, keys)
+        _segment_tracks(history, keys)
         .withColumn("classes", F.count("class_idx").over(segment))
         .withColumn("first_class", F.min_by("vulnerability", "class_idx").over(segment))
         .withColumn("term", F.explode_outer(unicode_words(F.col("vulnerability"))))

@@ -28,7 +28,8 @@ def report_documents(tables: Mapping[str, DataFrame], near_year: int, far_year:
         "emerging": F.format_string("- %s emerges at rank %d", name, "new_rank"),
         "removed": F.format_string("- %s leaves from rank %d", name, "old_rank"),
     }
-    movement = F.format_string("- %s: %s (first %d, last %d, forecast %d)", name, "movement", "first_rank", "last_rank", rank)
+    movement = F.format_string("- %s: %s (first %d, last %d)", name, "movement", "first_rank", "last_rank")
+    edition = F.format_string("### %d\n\n%s\n", "edition_year", "list_text")
     near_movement = tables["rank_movement"].where(F.col("target_year") == near_year)
     sections = {
         f"Forecast for {near_year}": _lines(tables["near_list"], entry, rank),
@@ -36,9 +37,7 @@ def report_documents(tables: Mapping[str, DataFrame], near_year: int, far_year:
         "Changes from the current list": _lines(tables["key_changes"], lookup(kind, changes), rank),
         "Movement against history": _lines(near_movement, movement, rank),
         f"From {near_year} to {far_year}": _lines(tables["forecast_diff"], lookup(kind, evolution), F.col("new_rank")),
-        "Past editions": _lines(
-            tables["past_editions"], F.format_string("### %d\n\n%s\n", "edition_year", "list_text"), F.col("edition_year")
-        ),
+        "Past editions": _lines(tables["past_editions"], edition, F.col("edition_year")),
     }
     lines = stack(
         rows.withColumns({"section": F.lit(number), "heading": F.lit(f"## {heading}\n\n")})

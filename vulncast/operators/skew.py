@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vulncast.session import materialize, shuffle_width
 
-SMALL_TABLE_ROWS = 10_000
+SMALL_TABLE_ROWS = 100_000
 SMALL_TABLE_CHARACTERS = 4_000_000
 HOT_KEY_SHARE = 0.005
 
@@ -46,7 +46,9 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, c
     return joined.drop("_salt")
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]) -> DataFrame:
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
     """Replace each of the non-null ``amounts`` by its running total per key along ``order``.
 
     A plain window would sort a whole key in one task. Here range partitioning cuts the sort order into slices

@@ -6,6 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from vulncast.features.encoding import fit_labels, label_position
+from vulncast.features.matrices import RecordFeatures
 from vulncast.features.tfidf import stop_list
 from vulncast.models.boosted import BoostedClassifier, BoostingSettings
 from vulncast.operators.rolling import trend_annotation
@@ -17,6 +19,18 @@ log = logging.getLogger(__name__)
 REPORTED_FEATURES = 20
 
 
+def labelled_matrix(records: DataFrame, stop_words: DataFrame, legend_dir: str) -> DataFrame:
+    """The classifier's input in long form, with ``label_idx``. Writes the feature and label names by position."""
+    texts = spread(records)
+    features, labels = RecordFeatures.fit(texts, stop_list(stop_words)), fit_labels(records)
+    names = {"feature": features.names, "label": labels}
+    legend = [(kind, position, name) for kind in names for position, name in enumerate(names[kind])]
+    replace_table(constant_table(records.sparkSession, legend, "kind STRING, position INT, name STRING"), legend_dir)
+
+    matrix = features.long_form(texts.withColumn("label_idx", label_position(labels)), ["record_id", "label_idx"])
+    return matrix.select("record_id", "feature", "value", "label_idx")
+
+
 def train_classifier(
     records: DataFrame, stop_words: DataFrame, model_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> BoostedClassifier:

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulncast.features.text_scores import Scorer
@@ -72,15 +72,16 @@ def publish_report(
     """Write the report from submitted proposals and return its ``cover_sheet``, one row per segment."""
     tables = write_report_tables(proposals, history, records, advisories, output_dir, near_year, far_year)
     text = numbered_list(F.col("forecast_rank"), F.col("vulnerability"))
+    new_entries, shifts = (F.count_if(F.col("kind") == kind) for kind in ("new_entry", "shift"))
 
-    def per_segment(name: str, value) -> DataFrame:
+    def per_segment(name: str, value: Column) -> DataFrame:
         return tables[name].groupBy("segment_id").agg(value)
 
     cover = (
         per_segment("near_list", text.alias(f"list_{near_year}"))
         .join(per_segment("far_list", text.alias(f"list_{far_year}")), "segment_id")
-        .join(per_segment("key_changes", F.count_if(F.col("kind") == "new_entry").alias("new_entries")), "segment_id", "left")
-        .join(per_segment("forecast_diff", F.count_if(F.col("kind") == "shift").alias("shifts")), "segment_id", "left")
+        .join(per_segment("key_changes", new_entries.alias("new_entries")), "segment_id", "left")
+        .join(per_segment("forecast_diff", shifts.alias("shifts")), "segment_id", "left")
         .join(records.groupBy("segment_id").agg(*summaries.severity_statistics()), "segment_id", "left")
         .fillna(0, ["new_entries", "shifts", "records", "high_count"])
         .withColumn("advisories", tables["feed_totals"].select("advisories").scalar())
@@ -104,13 +105,15 @@ def report_from_feeds(
     history, records, advisories = for_each(spark, steps, lambda step: step(spark, input_dir, output_dir))
     forecast = replace_table(forecast_overall(records, history, forecaster, scorer), f"{output_dir}/forecast")
 
-    tables = write_report_tables(forecast, history, records, advisories, output_dir, near_year, far_year, "forecast_rank")
+    tables = write_report_tables(
+        forecast, history, records, advisories, output_dir, near_year, far_year, tiebreak="forecast_rank"
+    )
     final = (
         compare.with_movement(stack([tables["near_list"], tables["far_list"]]), history)
+        .select("segment_id", "target_year", "forecast_rank", "vulnerability", "confidence", "origin", "movement")
         .withColumn("totals", tables["feed_totals"].select(F.struct("*")).scalar())
-        .select(
-            "segment_id", "target_year", "forecast_rank", "vulnerability", "confidence", "origin", "movement", "totals.*"
-        )
+        .select("*", "totals.*")
+        .drop("totals")
     )
     return replace_table(final, f"{output_dir}/final_lists")
 

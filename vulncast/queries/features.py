@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +14,13 @@ from vulncast.functions.scores import or_zero
 from vulncast.functions.tagging import topic_flags
 from vulncast.operators import sketches
 from vulncast.operators.skew import spread
+from vulncast.plans import classify
 from vulncast.queries import sql_fragments as sql
 from vulncast.queries.settings import SENTIMENT_MODEL_SETTING, TRAINING_CUTOFF
 from vulncast.rules.categories import TOPIC_PATTERNS
 from vulncast.session import new_run_folder
 from vulncast.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vuln_records")
@@ -156,7 +153,8 @@ def _tfidf_sql(documents: str, fitted: str = "true") -> str:
 
 
 _WORDS = rf"""
-    SELECT *, regexp_extract_all(lower({_model_text_sql("description")}), '[\pL\pN_]{{2,}}') AS terms FROM vuln_records"""
+    SELECT *, regexp_extract_all(lower({_model_text_sql("description")}), '[\pL\pN_]{{2,}}') AS terms
+    FROM vuln_records"""
 
 TFIDF_SQL = _tfidf_sql(_WORDS)
 
@@ -199,13 +197,8 @@ TEXT_NUMERIC_FEATURES_SQL = f"""
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-record classifier's feature matrix in long form, with each record's label number."""
-    records = _records(spark, data_dir)
-    features = RecordFeatures.fit(spread(records), _stop_words(spark, data_dir))
-    if log.isEnabledFor(logging.INFO):
-        log.info("Features in matrix order: %s", features.names)
-        log.info("Labels in index order: %s", encoding.fit_labels(records))
-    labelled = encoding.with_label_index(spread(records))
-    return features.long_form(labelled, ["record_id", "label_idx"]).select("record_id", "feature", "value", "label_idx")
+    stop_words = read_table(spark, data_dir, "stop_words")
+    return classify.labelled_matrix(_records(spark, data_dir), stop_words, new_run_folder(spark, "legend"))
 
 
 def _record_features_sql(fitted: str) -> str:

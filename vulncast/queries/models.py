@@ -20,7 +20,7 @@ from vulncast.queries import sql_fragments as sql
 from vulncast.queries.records import DEDUP_RECORDS_SQL
 from vulncast.rules.categories import CATEGORIES, CLASS_NAMES
 from vulncast.session import materialize, new_run_folder
-from vulncast.sources.tables import constant_table, read_table
+from vulncast.sources.tables import constant_table, published_editions, read_table
 
 _FORECAST_YEARS = (settings.NEAR_YEAR, settings.FAR_YEAR)
 _LIST_ENTRY = ("segment_id", "target_year", "forecast_rank", "vulnerability")
@@ -113,6 +113,13 @@ def forecast_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select(*_LIST_ENTRY, "base_p", "confidence", "prediction_date", "factors")
 
 
+def overall_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One top ten per year for the field as a whole, from the raw feeds and the built-in public editions."""
+    folder, editions = new_run_folder(spark, "forecast"), published_editions(spark)
+    result = forecast.forecast_from_feeds(spark, data_dir, folder, settings.AS_OF, _FORECAST_YEARS, editions)
+    return result.select("target_year", "forecast_rank", "vulnerability", "confidence", "prediction_date", "factors")
+
+
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every engineered feature with its learnt importance, and whether that reaches the mean."""
     training = unique_records(_records(spark, data_dir)).where(~_held_out())
