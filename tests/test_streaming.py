@@ -74,3 +74,14 @@ def test_pages_delivered_again_count_once_and_finished_files_are_not_reread(spar
     rejected = f"SELECT source, outcome, sum(pages) FROM ({sql_of('feed_health')}) WHERE outcome NOT IN ('ok', 'empty')"
     skipped = records.skipped_pages(spark, str(tmp_path / "job")).read().groupBy("source", "outcome").count()
     assert_rows(skipped, rows_of(run_sql(f"{rejected} GROUP BY ALL", odd_dir)))
+
+
+def test_a_small_state_is_not_split_as_finely_as_the_sessions_shuffles(spark, odd_dir, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "5000")
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{odd_dir}/vuln_records.parquet", tmp_path / "inbox")
+    stream = landed_files(spark, str(tmp_path / "inbox"), schemas.VULN_RECORDS)
+    records.category_series(stream, str(tmp_path / "job")).catch_up()
+
+    assert len(list(tmp_path.glob("job/progress/state/0/[0-9]*"))) == 32
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"

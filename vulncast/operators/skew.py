@@ -12,6 +12,7 @@ from vulncast.session import materialize, shuffle_width
 SMALL_TABLE_ROWS = 100_000
 SMALL_TABLE_CHARACTERS = 4_000_000
 HOT_KEY_SHARE = 0.005
+MAX_SALTS = 1000
 
 
 def collect_if_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list[Row] | None:
@@ -38,7 +39,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, c
     Rows with a ``common`` value are scattered by ``spread_by``, and only those values' entries in ``table`` are
     copied. Null keys match nothing and are scattered too.
     """
-    salts = shuffle_width(rows.sparkSession)
+    salts = min(shuffle_width(rows.sparkSession), MAX_SALTS)
     is_common = F.col(key).isin(common_values(rows, key) if common is None else common)
     salt = F.when(is_common | F.col(key).isNull(), F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_common, salts - 1).otherwise(0)))

@@ -15,7 +15,9 @@ QUERIES: dict[str, Query] = {
     name: function
     for module in (ingest, records, advisories, rankings, forecasts, reports, features, models, streams)
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    if function.__module__ == module.__name__
+    and not name.startswith("_")
+    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
 }
 
 

@@ -15,7 +15,7 @@ from vulncast.queries.rankings import DEDUP_HISTORY_SQL, LATEST_EDITION_SQL
 from vulncast.queries.records import DEDUP_RECORDS_SQL
 from vulncast.queries.settings import AS_OF, FAR_YEAR, NEAR_YEAR
 from vulncast.rules.forecast import DEFAULT_LIST_RULES, RESERVED_RISKS
-from vulncast.session import cached, new_run_folder
+from vulncast.session import materialize, new_run_folder
 from vulncast.sources.tables import read_table
 
 
@@ -157,8 +157,8 @@ def _publish(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     proposals, history = read_table(spark, data_dir, "forecast_candidates"), read_history(spark, data_dir)
     advisories = with_severity(read_table(spark, data_dir, "package_advisories"))
     archive = read_table(spark, data_dir, "vuln_records")
-    with cached(unique_record_values(archive, "segment_id", "published_date", "severity")) as records:
-        return report.publish_report(proposals, history, records, advisories, folder, NEAR_YEAR, FAR_YEAR)
+    records = materialize(unique_record_values(archive, "segment_id", "published_date", "severity"))
+    return report.publish_report(proposals, history, records, advisories, folder, NEAR_YEAR, FAR_YEAR)
 
 
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:

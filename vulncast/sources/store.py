@@ -56,6 +56,10 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder.path} yet.")
         return self.folder.spark.read.parquet(self.path(latest))
 
+    def superseded(self) -> list[str]:
+        """The folders of all versions but the current one, for a retention job to expire."""
+        return [self.path(number) for number in self.numbers()[:-1]]
+
 
 class KeyedTable:
     """A table with one row per key that takes inserts and updates at the cost of the changes alone.
@@ -104,8 +108,8 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to expire."""
         full = self._full.latest()
-        old_copies = [self._full.path(number) for number in self._full.numbers() if number < full]
-        return old_copies + [self._changes.path(number) for number in self._changes.numbers() if number <= full]
+        folded_in = [self._changes.path(number) for number in self._changes.numbers() if number <= full]
+        return self._full.superseded() + folded_in
 
     def _current(self) -> tuple[int, list[int]]:
         full = self._full.latest()

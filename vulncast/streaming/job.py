@@ -13,6 +13,9 @@ from vulncast.sources.store import KeyedTable, Versions
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALL_STATE_PARTITIONS = 32
+
 
 def landed_files(spark: SparkSession, inbox: str, schema: str | StructType, batch_bytes: int = 2**40) -> DataFrame:
     """The Parquet files that land anywhere below ``inbox``, as a stream. A backlog is taken in bounded batches."""
@@ -23,15 +26,29 @@ def landed_files(spark: SparkSession, inbox: str, schema: str | StructType, batc
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job whose progress and table both live in ``folder``. Built again on that folder, it resumes."""
+    """A job whose progress and table both live in ``folder``. Built again on that folder, it resumes.
+
+    Spark keeps one state store per shuffle partition. ``max_partitions`` spares a small state that overhead.
+    """
 
+    spark: SparkSession
     writer: DataStreamWriter
     folder: str
     read: Callable[[], DataFrame]
+    max_partitions: int | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start with any trigger of ``DataStreamWriter``, such as ``processingTime="1 minute"``."""
-        return self.writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        writer = self.writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
+        configured = int(self.spark.conf.get(_PARTITIONS))
+        if self.max_partitions is None or configured <= self.max_partitions:
+            return writer.start()
+        # A stream copies the session's settings as it starts.
+        self.spark.conf.set(_PARTITIONS, self.max_partitions)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, configured)
 
     def catch_up(self) -> None:
         """Process everything that has landed since the last run, then stop."""
@@ -48,7 +65,7 @@ def merging_job(rows: DataFrame, folder: str, combine: Transform) -> StreamJob:
     def store(batch: DataFrame, number: int) -> None:
         table.write(combine(batch), number)
 
-    return StreamJob(rows.writeStream.foreachBatch(store), folder, table.read)
+    return StreamJob(rows.sparkSession, rows.writeStream.foreachBatch(store), folder, table.read)
 
 
 def replacing_job(totals: DataFrame, folder: str, publish: Transform = lambda rows: rows) -> StreamJob:
@@ -58,4 +75,5 @@ def replacing_job(totals: DataFrame, folder: str, publish: Transform = lambda ro
     def store(batch: DataFrame, _: int) -> None:
         table.write(publish(batch), table.latest() + 1)
 
-    return StreamJob(totals.writeStream.outputMode("complete").foreachBatch(store), folder, table.read)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
+    return StreamJob(totals.sparkSession, writer, folder, table.read, _SMALL_STATE_PARTITIONS)

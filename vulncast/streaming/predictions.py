@@ -21,9 +21,9 @@ def refresh_forecasts(scores: DataFrame, history: DataFrame, forecaster: Forecas
     The state remembers every ``score_id``, so a copy counts once however late it comes, and each segment's
     running means. A segment's lists are stored as one row, which its next forecast replaces as a whole.
     """
-    keys = list(forecaster.keys)
+    spark, keys = scores.sparkSession, list(forecaster.keys)
     classes = materialize(latest_edition(history, keys))
-    table = KeyedTable(scores.sparkSession, f"{folder}/table", lambda rows: keep_first(rows, keys, [-F.col("scores")]))
+    table = KeyedTable(spark, f"{folder}/table", lambda rows: keep_first(rows, keys, [-F.col("scores")]))
 
     def store(means: DataFrame, number: int) -> None:
         # Spark commits a batch's state only if all of the batch is read, even when its write is a repeat.
@@ -32,12 +32,12 @@ def refresh_forecasts(scores: DataFrame, history: DataFrame, forecaster: Forecas
         table.write(forecast.groupBy(*keys, "scores").agg(F.collect_list(entry).alias("entries")), number)
 
     writer = class_scores.segment_means(scores, keys).writeStream.outputMode("update").foreachBatch(store)
-    return StreamJob(writer, folder, lambda: table.read().select(*keys, F.inline("entries"), "scores"))
+    return StreamJob(spark, writer, folder, lambda: table.read().select(*keys, F.inline("entries"), "scores"))
 
 
 def classify_stream(records: DataFrame, model: ForestClassifier, folder: str) -> StreamJob:
     """Append each record's most probable class to a table. The file sink's own log makes that exactly once."""
     results = model.classify(records).select("record_id", "predicted_idx", "probability", "band")
-    table = f"{folder}/table"
+    spark, table = records.sparkSession, f"{folder}/table"
     writer = results.writeStream.format("parquet").option("path", table)
-    return StreamJob(writer, folder, lambda: records.sparkSession.read.schema(results.schema).parquet(table))
+    return StreamJob(spark, writer, folder, lambda: spark.read.schema(results.schema).parquet(table))

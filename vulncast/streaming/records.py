@@ -34,7 +34,7 @@ def ingest_pages(pages: Mapping[str, DataFrame], folder: str) -> StreamJob:
             records.write(_best_entries(entries), number)
             skipped.write(feeds.rejected_pages(batch), number)
 
-    return StreamJob(rows.writeStream.foreachBatch(store), folder, records.read)
+    return StreamJob(rows.sparkSession, rows.writeStream.foreachBatch(store), folder, records.read)
 
 
 def skipped_pages(spark: SparkSession, folder: str) -> KeyedTable:
