@@ -128,6 +128,6 @@ def test_a_configured_model_gives_its_confidence(spark, configure, odd_dir, tmp_
 
     texts = rows_of(read_table(spark, odd_dir, "vuln_records"), "record_id", "description")
     tokens = np.array([len(((text or "").strip() or "three placeholder words")[:512].split()) for _, text in texts])
-    _, scores, scorers = zip(*rows_of(features.sentiment_score(spark, odd_dir)))
-    assert set(scorers) == {"pretrained"}
+    _, scores, failed, scorers = zip(*rows_of(features.sentiment_score(spark, odd_dir)))
+    assert set(scorers) == {"pretrained"} and not any(failed)
     assert scores == pytest.approx(1 / (1 + np.exp(-2 * tokens)), abs=1e-6)

@@ -7,8 +7,6 @@ import pytest
 from tests.support import plan_of
 from vulncast.queries.catalog import QUERIES
 
-pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
-
 SHUFFLES = {
     "ingest_csv": 0,
     "categorize_records": 0,
@@ -23,6 +21,12 @@ SHUFFLES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def many_splits(as_on_a_cluster, configure):
+    """Cut the sample files into as many splits as a large table would have."""
+    configure("spark.sql.files.maxPartitionBytes", "64")
+
+
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_queries_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, sample_dir, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))

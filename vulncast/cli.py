@@ -77,6 +77,7 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The commands and their options."""
     parser = argparse.ArgumentParser(prog="vulncast", description="Vulnerability analytics and risk forecasts.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -106,6 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, in the active session if there is one."""
     args = build_parser().parse_args(arguments)
     if args.run is None:
         for name, query in QUERIES.items():

@@ -50,14 +50,17 @@ class ForecastFeatures:
 
     @classmethod
     def fit(cls, records: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> ForecastFeatures:
+        """Learn the vocabulary and the scaling from ``records``."""
         return cls(Vocabulary.fit(with_words(records), vocabulary_size), Scaling.fit(records, cls._scores(records)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ForecastFeatures:
+        """The features that `save` wrote to ``path``."""
         state = load_state(spark, path)
         return cls(Vocabulary(**state["vocabulary"]), Scaling(**state["scaling"]))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fitted state to ``path``."""
         save_state(spark, path, asdict(self))
 
     @property
@@ -98,15 +101,18 @@ class RecordFeatures:
     def fit(
         cls, records: DataFrame, stop_words: Sequence[str], vocabulary_size: int = VOCABULARY_SIZE
     ) -> RecordFeatures:
+        """Learn the vocabulary and the indicator levels from ``records``."""
         vocabulary = Vocabulary.fit(with_words_and_pairs(records, stop_words), vocabulary_size)
         return cls(list(stop_words), vocabulary, fit_indicators(records))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RecordFeatures:
+        """The features that `save` wrote to ``path``."""
         state = load_state(spark, path)
         return cls(state["stop_words"], Vocabulary(**state["vocabulary"]), state["indicators"])
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fitted state to ``path``."""
         save_state(spark, path, asdict(self))
 
     @property

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulncast.functions.text import model_text
+from vulncast.rules.feeds import NO_DESCRIPTION
 
 # The functions below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -126,6 +127,8 @@ class OnnxSentiment:
         for name in ("model.onnx", "tokenizer.json"):
             if not os.path.isfile(os.path.join(self.folder, name)):
                 raise FileNotFoundError(f"{self.folder} holds no {name}.")
+        # A model that cannot run must stop the job here rather than fail on every text later.
+        self([NO_DESCRIPTION])
 
     def __call__(self, texts: list[str]) -> np.ndarray:
         starts = range(0, len(texts), self.batch_size)

@@ -56,6 +56,7 @@ class FeatureSelection:
     def fit(
         cls, records: DataFrame, stop_words: Sequence[str], settings: ForestSettings = ForestSettings()
     ) -> FeatureSelection:
+        """Fit on the records that have an ``impact_type``, and keep their ``matrix`` for further training."""
         rows, count = training_rows(records.dropna(subset="impact_type"))
         features, labels = RecordFeatures.fit(rows, stop_words), fit_labels(rows)
         matrix = training_matrix(features.transform(rows), label_position(labels), len(labels), count)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vulncast.features.encoding import label_position
 from vulncast.functions.basic import strings
 from vulncast.operators.dedup import unique_record_values
+from vulncast.operators.relational import where_computed
 from vulncast.operators.summaries import keyword_category
 from vulncast.rules.categories import CATEGORIES, CLASS_NAMES, OTHER
 
@@ -19,7 +20,7 @@ def weakly_labelled(categorized: DataFrame) -> DataFrame:
     well it would agree with an analyst.
     """
     return (
-        categorized.where(F.col("category") != OTHER)
+        where_computed(categorized, F.col("category") != OTHER)
         .withColumn("class_idx", label_position(CATEGORIES, "category"))
         .withColumn("class_name", F.get(strings(CLASS_NAMES), "class_idx"))
     )

@@ -10,7 +10,8 @@ from vulncast.functions.scores import is_high, most_probable, severity_from_labe
 from vulncast.functions.tagging import category, or_unknown, preferred_id
 from vulncast.functions.text import non_empty
 from vulncast.functions.time import utc_day
-from vulncast.operators.dedup import has_id, top_per_group, unique_record_values
+from vulncast.operators.dedup import has_id, unique_record_values
+from vulncast.operators.relational import top_per_group
 from vulncast.operators.skew import salted_lookup
 from vulncast.rules.categories import CATEGORIES
 from vulncast.rules.feeds import UNKNOWN_PACKAGE

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulncast.functions.basic import strings
-from vulncast.operators.dedup import has_id, keep_first, trust_order
-from vulncast.operators.skew import common_values, salted_lookup
+from vulncast.operators.dedup import has_id, trust_order
+from vulncast.operators.relational import keep_first
+from vulncast.operators.skew import salted_lookup
 from vulncast.session import materialize
 
 # Arrow batches that a task looks at together: half a million edges at Spark's default batch size.
@@ -30,9 +31,10 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
     """
     steps = []
     while not steps or not edges.isEmpty():
-        groups = materialize(_lowest_in_reach(edges, len(steps), batches_per_chunk))
+        stars = materialize(_local_stars(edges, len(steps), batches_per_chunk))
+        groups = materialize(stars.groupBy("node").agg(F.min(F.struct("hash", "centre"))["centre"].alias("component")))
         steps.append(groups)
-        edges = materialize(_edges_between(groups, edges))
+        edges = materialize(_edges_between(groups, stars))
 
     components = steps.pop()
     for groups in reversed(steps):
@@ -43,8 +45,11 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
     return materialize(components) if steps else components
 
 
-def _lowest_in_reach(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
-    """For each node, the lowest-hashed node that it reaches within any one bounded chunk of the edges."""
+def _local_stars(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
+    """Link each ``node`` of a bounded chunk of edges to the lowest-hashed ``centre`` that it reaches there.
+
+    The links connect what the edges did, and a node has one per chunk however many edges it had.
+    """
     by_hash = [("hash", "ascending"), ("node", "ascending")]
 
     def within_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,23 +65,17 @@ def _lowest_in_reach(edges: DataFrame, seed: int, batches_per_chunk: int) -> Dat
                 while (lowest[lowest] != lowest).any():
                     lowest = lowest[lowest]
             found = nodes.take(lowest)
-            yield from pa.table({"node": nodes["node"], "hash": found["hash"], "lowest": found["node"]}).to_batches()
+            yield from pa.table({"node": nodes["node"], "hash": found["hash"], "centre": found["node"]}).to_batches()
 
-    return (
-        edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in "ab"])
-        .mapInArrow(within_chunks, "node STRING, hash BIGINT, lowest STRING")
-        .groupBy("node")
-        .agg(F.min(F.struct("hash", "lowest"))["lowest"].alias("component"))
-    )
+    hashed = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in "ab"])
+    return hashed.mapInArrow(within_chunks, "node STRING, hash BIGINT, centre STRING")
 
 
-def _edges_between(groups: DataFrame, edges: DataFrame) -> DataFrame:
-    hubs = common_values(edges.select(F.explode(F.array("a", "b")).alias("node")), "node")
-    for end, other in ("ab", "ba"):
-        named = groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-        edges = salted_lookup(edges, named, end, spread_by=other, common=hubs)
-    a, b = F.col("group_a"), F.col("group_b")
-    return edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+def _edges_between(groups: DataFrame, stars: DataFrame) -> DataFrame:
+    links = stars.where(F.col("node") != F.col("centre"))
+    to_groups = salted_lookup(links, groups.toDF("centre", "a"), "centre", spread_by="node")
+    between = to_groups.join(groups.toDF("node", "b"), "node").where(F.col("a") != F.col("b"))
+    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def identifier_clusters(advisories: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulncast.functions.scores import confidence_band, leading_classes
-from vulncast.operators.dedup import drop_copies
 from vulncast.operators.rankings import SEGMENT
+from vulncast.operators.relational import drop_copies
 from vulncast.operators.skew import common_values, salted_lookup
 
 CLASS_COUNT = 10

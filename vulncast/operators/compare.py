@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulncast.functions.basic import first_that_applies
-from vulncast.operators.dedup import stack
 from vulncast.operators.rankings import SEGMENT, risk_tracks
+from vulncast.operators.relational import stack
 
 BIG_MOVE_PLACES = 3
 BIG_MOVE_WITHIN_TOP = 5

@@ -1,51 +1,14 @@
-"""Stacking feeds and reducing them to one row per key."""
+"""Reducing the reports of several feeds to one record per flaw."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulncast.functions.scores import severity_from_label, source_priority
-
-
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all tables, matched by column name; a column that a table lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
-    """The whole row that comes first per key in ascending ``order``, with any further aggregates.
-
-    As an aggregate, this sends at most one row per key out of each task, however many copies a key has.
-    """
-    others = [name for name in rows.columns if name not in keys and name not in totals]
-    first = F.min_by(F.struct(*others), F.struct(*order)).alias("_first")
-    grouped = rows.groupBy(*keys).agg(first, *[total.alias(name) for name, total in totals.items()])
-    return grouped.select(*keys, "_first.*", *totals).select(*dict.fromkeys([*rows.columns, *totals]))
-
-
-def drop_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``, where rows with the same key are copies of each other. Works on streams too."""
-
-    def within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
-
-    # On a stream Spark would shuffle every copy to its key's task, so each task first drops those it can see.
-    return (rows.mapInArrow(within_batches, rows.schema) if rows.isStreaming else rows).dropDuplicates([key])
-
-
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str = "place"
-) -> DataFrame:
-    """The first ``count`` rows per key, numbered from 1. Spark applies the limit before the shuffle as well."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, place).where(F.col(name) <= count)
+from vulncast.operators.relational import keep_first, stack
 
 
 def has_id(name: str = "vuln_id") -> Column:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from vulncast.operators.dedup import keep_first
+from vulncast.operators.relational import keep_first
 from vulncast.operators.skew import SMALL_TABLE_ROWS, collect_if_small
 from vulncast.rules.categories import OTHER
 from vulncast.session import materialize

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulncast.functions.basic import lookup, strings
-from vulncast.operators.dedup import keep_first, top_per_group
 from vulncast.operators.rankings import SEGMENT
+from vulncast.operators.relational import keep_first, top_per_group
 from vulncast.rules.forecast import DEFAULT_LIST_RULES, LIST_SIZE, ListRules
 
 _ENTRIES = "array<struct<vulnerability: string, confidence: double, factors: array<string>, origin: string>>"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vulncast.functions.basic import clip
 from vulncast.functions.tagging import Keywords, canonical_name, without_prefix
 from vulncast.functions.text import inverse_document_frequency, numbered_list, unicode_words
-from vulncast.operators.dedup import keep_first
+from vulncast.operators.relational import keep_first
 from vulncast.rules.rankings import RISK_ALIASES
 
 SEGMENT = ("segment_id",)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulncast.functions.basic import lookup
-from vulncast.operators.dedup import stack
+from vulncast.operators.relational import stack
 
 TABLES = ("near_list", "far_list", "key_changes", "rank_movement", "forecast_diff", "past_editions", "feed_totals")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vulncast.functions.scores import bounded_severity, imputed_severity, source_reliability
 from vulncast.functions.time import MICROS_PER_DAY, utc_day
-from vulncast.operators.dedup import stack
+from vulncast.operators.relational import stack
 from vulncast.operators.skew import running_totals
 
 PERIOD_DAYS = 30

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from vulncast.functions.scores import known
 from vulncast.functions.tagging import category
 from vulncast.functions.time import utc_month
-from vulncast.operators.dedup import has_id, stack
+from vulncast.operators.dedup import has_id
+from vulncast.operators.relational import stack
 from vulncast.session import materialize, shuffle_width
 
 # 2 ** 14 registers give a standard error of 0.8%.

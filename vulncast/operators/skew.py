@@ -22,12 +22,6 @@ def collect_if_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list[
     return head if len(head) <= max_rows and characters <= SMALL_TABLE_CHARACTERS else None
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for it; larger scans are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
-
-
 def common_values(rows: DataFrame, key: str) -> list:
     """At most ``1 / HOT_KEY_SHARE`` values of ``key``, among them all that exceed that share; needs no shuffle."""
     return rows.where(F.col(key).isNotNull()).freqItems([key], HOT_KEY_SHARE).first()[0]

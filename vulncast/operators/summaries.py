@@ -12,7 +12,8 @@ from vulncast.functions.scores import is_high, known, severity_band
 from vulncast.functions.tagging import category
 from vulncast.functions.text import non_empty
 from vulncast.functions.time import as_utc, utc_day, utc_month
-from vulncast.operators.dedup import has_id, stack, trust_order, unique_record_values
+from vulncast.operators.dedup import has_id, trust_order, unique_record_values
+from vulncast.operators.relational import stack
 from vulncast.operators.skew import number_rows
 from vulncast.rules.categories import OTHER
 from vulncast.session import materialize

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from vulncast.functions.scores import source_priority
 from vulncast.functions.text import or_empty
-from vulncast.operators.dedup import has_id, keep_first, upgrades
+from vulncast.operators.dedup import has_id, upgrades
+from vulncast.operators.relational import keep_first
 from vulncast.sources import schemas
 from vulncast.sources.feeds import RECORD_FIELDS
 from vulncast.sources.store import KeyedTable
@@ -44,6 +45,7 @@ class RecordStore:
         self._table.write(upgrades(self.read(), self._identified(collected)), self._table.latest() + 1)
 
     def read(self) -> DataFrame:
+        """The current record of every id."""
         return self._table.read()
 
     @staticmethod

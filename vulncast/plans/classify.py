@@ -11,8 +11,7 @@ from vulncast.features.matrices import RecordFeatures
 from vulncast.features.tfidf import stop_list
 from vulncast.models.boosted import BoostedClassifier, BoostingSettings
 from vulncast.operators.rolling import trend_annotation
-from vulncast.operators.skew import spread
-from vulncast.sources.tables import constant_table, replace_table
+from vulncast.sources.tables import constant_table, replace_table, spread
 
 log = logging.getLogger(__name__)
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulncast.functions.time import as_utc
-from vulncast.operators.dedup import stack, unique_records
+from vulncast.operators.dedup import unique_records
 from vulncast.operators.rankings import ranking_history
+from vulncast.operators.relational import stack
 from vulncast.session import cached
 from vulncast.sources import bulk_lists, feeds, schemas
 from vulncast.sources.store import Versions

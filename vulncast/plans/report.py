@@ -13,8 +13,8 @@ from vulncast.features.text_scores import Scorer
 from vulncast.functions.text import numbered_list
 from vulncast.operators import compare, lists, rankings, render, summaries
 from vulncast.operators.advisories import advisory_series
-from vulncast.operators.dedup import stack
 from vulncast.operators.forecast import Forecaster
+from vulncast.operators.relational import stack
 from vulncast.plans import collect
 from vulncast.plans.forecast import forecast_overall
 from vulncast.session import for_each

@@ -13,13 +13,12 @@ from vulncast.functions import text, time
 from vulncast.functions.scores import or_zero
 from vulncast.functions.tagging import topic_flags
 from vulncast.operators import sketches
-from vulncast.operators.skew import spread
 from vulncast.plans import classify
 from vulncast.queries import sql_fragments as sql
 from vulncast.queries.settings import SENTIMENT_MODEL_SETTING, TRAINING_CUTOFF
 from vulncast.rules.categories import TOPIC_PATTERNS
 from vulncast.session import new_run_folder
-from vulncast.sources.tables import read_table
+from vulncast.sources.tables import read_table, spread
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,5 +259,6 @@ def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = spark.conf.get(SENTIMENT_MODEL_SETTING, None)
     scorer = text_scores.OnnxSentiment(folder) if folder else text_scores.word_list_sentiment
-    scored = text_scores.with_sentiment(_records(spark, data_dir), scorer)
-    return scored.select("record_id", "sentiment", F.lit("pretrained" if folder else "word lists").alias("scorer"))
+    kind = F.lit("pretrained" if folder else "word lists").alias("scorer")
+    scored = text_scores.score_texts(_records(spark, data_dir), scorer)
+    return scored.select("record_id", F.col("score").alias("sentiment"), "failed", kind)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulncast.functions.text import PADDING, strip
-from vulncast.operators.dedup import stack, unique_records
+from vulncast.operators.dedup import unique_records
+from vulncast.operators.relational import stack, where_computed
 from vulncast.plans import archive, collect
 from vulncast.queries import sql_fragments as sql
 from vulncast.queries.records import DEDUP_RECORDS_SQL
 from vulncast.session import new_run_folder
 from vulncast.sources import bulk_lists, feeds
-from vulncast.sources.tables import read_table
+from vulncast.sources.tables import read_table, spread
 
 
 def _pages_sql(table: str, entries: str) -> str:
@@ -50,7 +51,7 @@ _NVD_ENTRIES = f"""
 
 def ingest_nvd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nvd feed as common records, with the English text and the newest scoring scheme."""
-    return feeds.feed_records(read_table(spark, data_dir, "nvd_pages"), feeds.NVD)
+    return feeds.feed_records(spread(read_table(spark, data_dir, "nvd_pages")), feeds.NVD)
 
 
 INGEST_NVD_SQL = f"""
@@ -76,7 +77,7 @@ CVSS_PICK_SQL = f"""
 
 def ingest_advisory_cves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advisory feed as common records, with a stable id and attack fields guessed from the text."""
-    return feeds.feed_records(read_table(spark, data_dir, "advisory_pages"), feeds.ADVISORIES)
+    return feeds.feed_records(spread(read_table(spark, data_dir, "advisory_pages")), feeds.ADVISORIES)
 
 
 INGEST_ADVISORY_CVES_SQL = f"""
@@ -97,7 +98,7 @@ INGEST_ADVISORY_CVES_SQL = f"""
 
 def ingest_osv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The osv feed as common records, with a severity from the number of affected packages."""
-    return feeds.feed_records(read_table(spark, data_dir, "osv_pages"), feeds.OSV)
+    return feeds.feed_records(spread(read_table(spark, data_dir, "osv_pages")), feeds.OSV)
 
 
 INGEST_OSV_SQL = f"""
@@ -142,10 +143,10 @@ COLLECT_BULK_LIST_SQL = f"""
 
 def clean_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of all feeds that have a readable date, with its text and its instant."""
-    entry = ["source", *collect.ORIGIN]
-    dated = feeds.accepted(collect.read_all_feeds(spark, data_dir)).dropna(subset="published_date")
-    dates = dated.select(*entry, strip(F.col("date_text"), PADDING).alias("date_text"), "published_date")
-    return dates.distinct()
+    entries = feeds.accepted(collect.read_all_feeds(spark, data_dir))
+    dated = where_computed(entries, F.col("published_date").isNotNull())
+    date_text = strip(F.col("date_text"), PADDING).alias("date_text")
+    return dated.select("source", *collect.ORIGIN, date_text, "published_date").distinct()
 
 
 CLEAN_TIMESTAMPS_SQL = f"""

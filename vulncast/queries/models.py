@@ -11,7 +11,6 @@ from vulncast.models.boosted import BoostedClassifier, BoostingSettings, Feature
 from vulncast.models.forest import ForestClassifier
 from vulncast.operators.dedup import unique_record_values, unique_records
 from vulncast.operators.forecast import Forecaster
-from vulncast.operators.skew import spread
 from vulncast.operators.summaries import keyword_category
 from vulncast.plans import classify, forecast
 from vulncast.plans.collect import read_history
@@ -20,7 +19,7 @@ from vulncast.queries import sql_fragments as sql
 from vulncast.queries.records import DEDUP_RECORDS_SQL
 from vulncast.rules.categories import CATEGORIES, CLASS_NAMES
 from vulncast.session import materialize, new_run_folder
-from vulncast.sources.tables import constant_table, published_editions, read_table
+from vulncast.sources.tables import constant_table, published_editions, read_table, spread
 
 _FORECAST_YEARS = (settings.NEAR_YEAR, settings.FAR_YEAR)
 _LIST_ENTRY = ("segment_id", "target_year", "forecast_rank", "vulnerability")
@@ -47,7 +46,7 @@ def _train_boosted(spark: SparkSession, data_dir: str, unique: DataFrame, model_
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unique records that keywords give a forecast class, with that class as a weak label."""
-    labelled = labels.weakly_labelled(unique_record_values(_records(spark, data_dir), keyword_category()))
+    labelled = labels.weakly_labelled(unique_record_values(spread(_records(spark, data_dir)), keyword_category()))
     return labelled.select("record_id", "category", "class_idx", "class_name")
 
 
@@ -60,7 +59,7 @@ TRAINING_SET_SQL = f"""
 
 def keyword_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword categories against analysts' labels, to show where the default rules go wrong."""
-    return labels.keyword_label_agreement(_records(spark, data_dir))
+    return labels.keyword_label_agreement(spread(_records(spark, data_dir)))
 
 
 KEYWORD_LABEL_AGREEMENT_SQL = f"""
@@ -73,10 +72,10 @@ KEYWORD_LABEL_AGREEMENT_SQL = f"""
 
 def forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's class probabilities for every weakly labelled record, held out or not."""
-    unique = materialize(unique_records(_records(spark, data_dir).withColumn("category", keyword_category())))
+    unique = materialize(unique_records(_records(spark, data_dir)))
     return (
         train_forest(unique)
-        .classify(labels.weakly_labelled(unique))
+        .classify(labels.weakly_labelled(unique.withColumn("category", keyword_category())))
         .select("record_id", "class_idx", _held_out().alias("held_out"), "predicted_idx", "probabilities")
     )
 

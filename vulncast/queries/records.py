@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vulncast.operators import dedup, keyword_rules, rolling, sketches, summaries
-from vulncast.operators.skew import spread
 from vulncast.plans import archive
 from vulncast.queries import sql_fragments as sql
 from vulncast.queries.settings import AS_OF
 from vulncast.session import new_run_folder
-from vulncast.sources.tables import read_table
+from vulncast.sources.tables import read_table, spread
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ RECENT_RECORDS_SQL = """
 
 def categorize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's risk category by the default keywords."""
-    return _records(spark, data_dir).select("record_id", "vuln_id", summaries.keyword_category())
+    return spread(_records(spark, data_dir)).select("record_id", "vuln_id", summaries.keyword_category())
 
 
 CATEGORIZE_RECORDS_SQL = f"SELECT record_id, vuln_id, {sql.CATEGORY} AS category FROM vuln_records"
@@ -90,7 +89,7 @@ CATEGORIZE_WITH_RULES_SQL = """
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest risk categories among unique records, and how severe they are."""
-    return summaries.top_categories(_records(spark, data_dir))
+    return summaries.top_categories(spread(_records(spark, data_dir)))
 
 
 TOP_CATEGORIES_SQL = f"""
@@ -155,7 +154,8 @@ SEVERITY_SERIES_SQL = f"""
 
 def feed_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked counts and shares by category, severity, attack vector, ecosystem and package."""
-    return summaries.feed_breakdowns(_records(spark, data_dir), read_table(spark, data_dir, "package_advisories"))
+    advisories = read_table(spark, data_dir, "package_advisories")
+    return summaries.feed_breakdowns(spread(_records(spark, data_dir)), advisories)
 
 
 FEED_BREAKDOWNS_SQL = f"""
@@ -179,7 +179,7 @@ FEED_BREAKDOWNS_SQL = f"""
 
 def category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories gain or lose ground from month to month."""
-    return summaries.category_trends(_records(spark, data_dir))
+    return summaries.category_trends(spread(_records(spark, data_dir)))
 
 
 CATEGORY_TRENDS_SQL = f"""
@@ -262,4 +262,4 @@ def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_severity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper tail of severity per source and category."""
-    return sketches.approx_severity_quantiles(_records(spark, data_dir))
+    return sketches.approx_severity_quantiles(spread(_records(spark, data_dir)))

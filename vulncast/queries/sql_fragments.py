@@ -24,6 +24,7 @@ CATEGORY = "CASE {} ELSE 'Other' END".format(
 
 
 def label_severity(label: str = "severity_label") -> str:
+    """The score of an advisory's severity label."""
     scores = "WHEN 'CRITICAL' THEN 9 WHEN 'HIGH' THEN 7 WHEN 'MODERATE' THEN 5 WHEN 'LOW' THEN 3 ELSE 0"
     return f"CAST(CASE upper({label}) {scores} END AS DOUBLE)"
 

@@ -24,9 +24,11 @@ class Folder:
         return [status.getPath().toString() for status in self._files.globStatus(self._to_path(self / pattern)) or ()]
 
     def contains(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
         return self._files.exists(self._to_path(self / name))
 
     def modified_at(self, name: str) -> datetime:
+        """When a file was last written."""
         millis = self._files.getFileStatus(self._to_path(self / name)).getModificationTime()
         return datetime.fromtimestamp(millis / 1000, timezone.utc)
 
@@ -35,9 +37,11 @@ class Folder:
         return self._files.getContentSummary(self._to_path(self / name)).getLength()
 
     def touch(self, name: str) -> None:
+        """Create an empty file."""
         self._files.createNewFile(self._to_path(self / name))
 
     def create(self) -> None:
+        """Create the folder itself, with any missing parents."""
         self._files.mkdirs(self._to_path(self.path))
 
     def move_in(self, source: str, name: str) -> None:

@@ -31,12 +31,15 @@ class Versions:
         return max(self.numbers(), default=-1)
 
     def path(self, number: int) -> str:
+        """The folder of a version, whether or not it exists yet."""
         return self.folder / str(number)
 
     def size(self, number: int) -> int:
+        """The bytes that a version takes up."""
         return self.folder.size_of(str(number))
 
     def committed_at(self, number: int) -> datetime:
+        """When a version became current."""
         return self.folder.modified_at(f"{number}/{_MARKER}")
 
     def commit(self, number: int) -> None:

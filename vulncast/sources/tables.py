@@ -21,6 +21,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Ahead of costly work on text, give every core a share of a scan that has too few splits for that.
+
+    A table of any real size has enough splits and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path``, replacing an earlier one, and read it back."""
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from vulncast.models.forest import ForestClassifier
 from vulncast.operators import class_scores
-from vulncast.operators.dedup import keep_first
 from vulncast.operators.forecast import Forecaster
 from vulncast.operators.rankings import latest_edition
+from vulncast.operators.relational import keep_first
 from vulncast.session import materialize
 from vulncast.sources.store import KeyedTable
 from vulncast.streaming.job import StreamJob

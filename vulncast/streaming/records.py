@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from vulncast.functions.tagging import or_unknown
 from vulncast.functions.time import utc_day
 from vulncast.operators import rolling
-from vulncast.operators.dedup import has_id, keep_first, stack, trust_order, unique_records
+from vulncast.operators.dedup import has_id, trust_order, unique_records
+from vulncast.operators.relational import keep_first, stack
 from vulncast.operators.summaries import keyword_category, severity_statistics
 from vulncast.session import cached
 from vulncast.sources import feeds
