@@ -56,10 +56,10 @@ def larger_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), ODD_TABLES)
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
+def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 from vulncast.cli import main
 from vulncast.models.trees import NoTrainingDataError
 from vulncast.queries import sql_fragments as sql
@@ -29,6 +29,18 @@ def test_list_and_query(sample_dir, capsys):
     assert "Broken Access Control" in capsys.readouterr().out
 
 
+def test_other_files_in_the_output_folder_survive(spark, odd_dir, tmp_path):
+    (tmp_path / "mine.txt").write_text("kept")
+    for _ in range(2):
+        run("query", odd_dir, tmp_path, "latest_advisories")
+        run("collect", odd_dir, tmp_path)
+    assert (tmp_path / "mine.txt").read_text() == "kept"
+    for table, query in {"latest_advisories": "latest_advisories", "advisories": "collect_package_advisories"}.items():
+        assert_same_rows(spark.read.parquet(str(tmp_path / table)), run_sql(sql_of(query), odd_dir))
+    reasons = rows_of(spark.read.parquet(str(tmp_path / "rejected_advisory_pages")), "outcome")
+    assert set(reasons) == {("failed",), ("malformed",), ("errors",)}
+
+
 def test_report_on_the_built_in_history(spark, sample_dir, tmp_path, capsys):
     run("report", sample_dir, tmp_path, *OUTLOOK, "--built-in-history", "--show", "0")
     assert "### 2021\n\n1. Broken Access Control\n" in capsys.readouterr().out
@@ -61,7 +73,7 @@ def test_a_forecast_needs_records_and_future_years(empty_dir, tmp_path):
 
 def test_train_then_classify(spark, odd_dir, tmp_path):
     run("train", odd_dir, tmp_path / "model", "--iterations", "2")
-    run("classify", odd_dir, tmp_path / "classified", "--model", str(tmp_path / "model"))
+    run("classify", odd_dir, tmp_path, "--model", str(tmp_path / "model"))
     assert spark.read.parquet(str(tmp_path / "classified")).dropna(subset="primary_category").count() == 200
 
 

@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 
-from tests.support import assert_rows, records, rows_of, utc
+from tests.support import assert_rows, records, rows_of, table, utc
 from vulncast.features import encoding, text_scores
 from vulncast.features.matrices import ForecastFeatures, RecordFeatures
 from vulncast.features.tfidf import Vocabulary, with_words
+from vulncast.plans.classify import labelled_matrix
 from vulncast.queries import features
 from vulncast.queries.settings import SENTIMENT_MODEL_SETTING
 from vulncast.rules.categories import TOPIC_PATTERNS
@@ -57,6 +58,9 @@ def test_feature_and_label_names_are_in_matrix_order_and_survive_saving(spark, t
     fitted.save(spark, str(tmp_path))
     assert RecordFeatures.load(spark, str(tmp_path)) == fitted
 
+    labelled_matrix(rows, table(spark, "stop_words", [{"word": "the"}]), str(tmp_path))
+    assert [name for _, _, name in rows_of(spark.read.parquet(str(tmp_path / "legend")))] == [*fitted.names, "C", "b"]
+
 
 @pytest.mark.parametrize(
     "scorer",

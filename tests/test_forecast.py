@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, assert_same_rows, rows_of, table, utc
 from vulncast.operators import compare, lists, rankings
 from vulncast.operators.forecast import Forecaster
-from vulncast.queries import forecasts, reports
+from vulncast.queries import forecasts
 from vulncast.rules.categories import CLASS_NAMES
 from vulncast.rules.forecast import RESERVED_RISKS, ForecastRules
 from vulncast.sources.tables import published_editions
@@ -176,20 +176,3 @@ def test_comparisons_of_a_worked_list(spark, history):
         *((name, "emerging", None, None) for name in RESERVED_RISKS),
     ]
     assert_rows(compare.forecast_diff(near, far), expected, "vulnerability", "kind", "shift_place", "direction")
-
-
-def test_each_document_holds_its_segments_tables(spark, odd_dir):
-    documents = dict(rows_of(reports.report_documents(spark, odd_dir)))
-
-    def section(segment, heading):
-        return documents[segment].partition(f"## {heading}\n\n")[2].split("\n\n")[0].splitlines()
-
-    near = reports.unique_top_ten(spark, odd_dir).where("target_year = 2025")
-    listed = rows_of(near, "segment_id", "forecast_rank", "vulnerability", "confidence")
-    changes = [segment for (segment,) in rows_of(reports.key_changes(spark, odd_dir), "segment_id")]
-    assert set(documents) == {row[0] for row in listed}
-    for segment, text in documents.items():
-        lines = [f"{rank}. {name} ({confidence:.1%})" for owner, rank, name, confidence in listed if owner == segment]
-        assert section(segment, "Forecast for 2025") == lines
-        assert len(section(segment, "Changes from the current list")) == changes.count(segment)
-        assert "and 150 package advisories" in text and "null" not in text

@@ -42,7 +42,7 @@ def run_forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     result = forecast.forecast_from_feeds(
         spark, args.input, args.output, args.as_of, args.years, editions, args.sentiment_model, args.noise
     )
-    replace_table(result, f"{args.output}/forecast")
+    replace_table(result, args.output, "forecast")
 
 
 def run_report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,14 +64,15 @@ def run_train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_classify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Classify every record of the archive with a saved model."""
-    replace_table(classify.classify_records(read_table(spark, args.input, "vuln_records"), args.model), args.output)
+    result = classify.classify_records(read_table(spark, args.input, "vuln_records"), args.model)
+    replace_table(result, args.output, "classified")
 
 
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query; write its result to OUTPUT, or show the first rows."""
+    """Run a ready-made query; write its result to OUTPUT/NAME, or show the first rows."""
     result = QUERIES[args.name](spark, args.input)
     if args.output:
-        replace_table(result, args.output)
+        replace_table(result, args.output, args.name)
     else:
         result.show(truncate=60)
 

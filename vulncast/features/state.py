@@ -18,13 +18,13 @@ class NotFittedError(RuntimeError):
 
 
 def save_state(spark: SparkSession, path: str, state: dict[str, Any]) -> None:
-    """Write plain values as one JSON document."""
-    constant_table(spark, [(json.dumps(state),)], "value STRING").write.mode("overwrite").text(path)
+    """Write plain values as one JSON document below ``path``."""
+    constant_table(spark, [(json.dumps(state),)], "value STRING").write.mode("overwrite").text(f"{path}/state")
 
 
 def load_state(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read what `save_state` wrote."""
-    return json.loads(spark.read.text(path).first().value)
+    return json.loads(spark.read.text(f"{path}/state").first().value)
 
 
 @contextmanager

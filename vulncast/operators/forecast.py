@@ -47,7 +47,7 @@ class Forecaster:
 
     def top_ten(self, base: DataFrame) -> DataFrame:
         """Each list's first ten risks, with ``forecast_rank``, ``confidence``, ``factors`` and ``prediction_date``."""
-        adjusted = self.adjust(base)
+        adjusted = self.adjust(base).drop("multiplier")
         scored = self.with_confidence(self.perturb(adjusted) if self.noise else adjusted)
         leaders = self.pin(self.rank(scored)).where(F.col("forecast_rank") <= LIST_SIZE)
         return self.with_factors(leaders).withColumn("prediction_date", F.lit(as_utc(self.as_of)))

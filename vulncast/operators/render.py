@@ -28,7 +28,8 @@ def report_documents(tables: Mapping[str, DataFrame], near_year: int, far_year:
         "emerging": F.format_string("- %s emerges at rank %d", name, "new_rank"),
         "removed": F.format_string("- %s leaves from rank %d", name, "old_rank"),
     }
-    movement = F.format_string("- %s: %s (first %d, last %d)", name, "movement", "first_rank", "last_rank")
+    ranks = F.format_string("first %d, last %d, forecast %d", "first_rank", "last_rank", rank)
+    movement = F.format_string("- %s: %s (%s)", name, "movement", ranks)
     edition = F.format_string("### %d\n\n%s\n", "edition_year", "list_text")
     near_movement = tables["rank_movement"].where(F.col("target_year") == near_year)
     sections = {

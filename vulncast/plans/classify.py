@@ -17,14 +17,16 @@ log = logging.getLogger(__name__)
 
 REPORTED_FEATURES = 20
 
+_LEGEND = "kind STRING, position INT, name STRING"
 
-def labelled_matrix(records: DataFrame, stop_words: DataFrame, legend_dir: str) -> DataFrame:
-    """The classifier's input in long form, with ``label_idx``. Writes the feature and label names by position."""
+
+def labelled_matrix(records: DataFrame, stop_words: DataFrame, output_dir: str) -> DataFrame:
+    """The classifier's input in long form, with ``label_idx``. Writes a ``legend`` of feature and label names."""
     texts = spread(records)
     features, labels = RecordFeatures.fit(texts, stop_list(stop_words)), fit_labels(records)
     names = {"feature": features.names, "label": labels}
     legend = [(kind, position, name) for kind in names for position, name in enumerate(names[kind])]
-    replace_table(constant_table(records.sparkSession, legend, "kind STRING, position INT, name STRING"), legend_dir)
+    replace_table(constant_table(records.sparkSession, legend, _LEGEND), output_dir, "legend")
 
     matrix = features.long_form(texts.withColumn("label_idx", label_position(labels)), ["record_id", "label_idx"])
     return matrix.select("record_id", "feature", "value", "label_idx")
@@ -39,7 +41,7 @@ def train_classifier(
     model.save(spark, model_dir)
 
     leading = model.importances()[:REPORTED_FEATURES]
-    replace_table(constant_table(spark, leading, "feature STRING, importance DOUBLE"), f"{model_dir}/top_features")
+    replace_table(constant_table(spark, leading, "feature STRING, importance DOUBLE"), model_dir, "top_features")
     log.info("Training log-loss: %.4f", model.training_log_loss)
     log.info("Leading features: %s", ", ".join(f"{name} {share:.4f}" for name, share in leading))
     return model

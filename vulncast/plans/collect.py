@@ -46,11 +46,11 @@ def best_entries(rows: DataFrame) -> DataFrame:
 def collect_records(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write ``records``, one per id and in a folder per source, with ``rejected_pages`` and ``records_per_feed``."""
     with cached(read_all_feeds(spark, input_dir).drop("date_text")) as rows:
-        records = replace_table(best_entries(rows), f"{output_dir}/records", partition_by=["source"])
-        _report_rejected(rows, f"{output_dir}/rejected_pages")
+        records = replace_table(best_entries(rows), output_dir, "records", partition_by=["source"])
+        _report_rejected(rows, output_dir, "rejected_pages")
         delivered = feeds.accepted(rows).groupBy("source").agg(F.count_distinct(*ORIGIN).alias("delivered"))
         kept = records.groupBy("source").agg(F.count("*").alias("kept"))
-        totals = replace_table(delivered.join(kept, "source", "left").fillna(0), f"{output_dir}/records_per_feed")
+        totals = replace_table(delivered.join(kept, "source", "left").fillna(0), output_dir, "records_per_feed")
     per_feed = totals.collect()
     for feed in per_feed:
         log.info("%s delivered %d records, of which %d were kept", feed.source, feed.delivered, feed.kept)
@@ -62,8 +62,8 @@ def collect_advisories(spark: SparkSession, input_dir: str, output_dir: str) ->
     """Write ``advisories``, one row per advisory and package, and ``rejected_advisory_pages``."""
     pages = read_table(spark, input_dir, feeds.ADVISORIES.table)
     with cached(feeds.read_package_advisories(pages)) as rows:
-        advisories = replace_table(feeds.distinct_entries(rows).drop("source"), f"{output_dir}/advisories")
-        _report_rejected(rows, f"{output_dir}/rejected_advisory_pages")
+        advisories = replace_table(feeds.distinct_entries(rows).drop("source"), output_dir, "advisories")
+        _report_rejected(rows, output_dir, "rejected_advisory_pages")
     return advisories
 
 
@@ -77,7 +77,7 @@ def collect_history(
 ) -> DataFrame:
     """Write ``history`` from the input's ranking editions, or from the given ``editions`` in their place."""
     history = read_history(spark, input_dir) if editions is None else ranking_history(editions)
-    return replace_table(history, f"{output_dir}/history")
+    return replace_table(history, output_dir, "history")
 
 
 def collect_bulk_list(
@@ -116,7 +116,7 @@ def collect_bulk_list(
     return fresh
 
 
-def _report_rejected(rows: DataFrame, path: str) -> None:
-    rejected = replace_table(feeds.rejected_pages(rows), path)
+def _report_rejected(rows: DataFrame, output_dir: str, name: str) -> None:
+    rejected = replace_table(feeds.rejected_pages(rows), output_dir, name)
     for source, outcome, pages in rejected.groupBy("source", "outcome").count().collect():
-        log.info("Skipped %d %s pages as %s; they are listed in %s", pages, source, outcome, path)
+        log.info("Skipped %d %s pages as %s; they are listed in %s", pages, source, outcome, name)

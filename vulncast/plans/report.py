@@ -86,7 +86,7 @@ def publish_report(
         .fillna(0, ["new_entries", "shifts", "records", "high_count"])
         .withColumn("advisories", tables["feed_totals"].select("advisories").scalar())
     )
-    return replace_table(cover, f"{output_dir}/cover_sheet")
+    return replace_table(cover, output_dir, "cover_sheet")
 
 
 def report_from_feeds(
@@ -103,7 +103,7 @@ def report_from_feeds(
     forecaster = Forecaster(as_of, (near_year, far_year))
     steps = (partial(collect.collect_history, editions=editions), collect.collect_records, collect.collect_advisories)
     history, records, advisories = for_each(spark, steps, lambda step: step(spark, input_dir, output_dir))
-    forecast = replace_table(forecast_overall(records, history, forecaster, scorer), f"{output_dir}/forecast")
+    forecast = replace_table(forecast_overall(records, history, forecaster, scorer), output_dir, "forecast")
 
     tables = write_report_tables(
         forecast, history, records, advisories, output_dir, near_year, far_year, tiebreak="forecast_rank"
@@ -115,15 +115,15 @@ def report_from_feeds(
         .select("*", "totals.*")
         .drop("totals")
     )
-    return replace_table(final, f"{output_dir}/final_lists")
+    return replace_table(final, output_dir, "final_lists")
 
 
 def write_documents(spark: SparkSession, report_dir: str, near_year: int, far_year: int) -> DataFrame:
     """Add ``documents``, each segment's report as Markdown, to a folder that holds the report's tables."""
     tables = {name: spark.read.parquet(f"{report_dir}/{name}") for name in render.TABLES}
-    return replace_table(render.report_documents(tables, near_year, far_year), f"{report_dir}/documents")
+    return replace_table(render.report_documents(tables, near_year, far_year), report_dir, "documents")
 
 
 def _write_all(output_dir: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, for_each(spark, tables, lambda name: replace_table(tables[name], f"{output_dir}/{name}"))))
+    return dict(zip(tables, for_each(spark, tables, lambda name: replace_table(tables[name], output_dir, name))))

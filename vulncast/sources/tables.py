@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,21 +30,26 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path``, replacing an earlier one, and read it back."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` as the Parquet table ``name`` in ``folder``, in place of an earlier one, and read it back."""
+    _replacing(rows, partition_by).parquet(f"{folder}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}").select(*rows.columns)
 
 
-def write_json_snapshot(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` as JSON lines without loss, replacing an earlier snapshot."""
-    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(timestampFormat=_JSON_TIMESTAMP, timeZone="UTC").json(path)
+def write_json_snapshot(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` to ``folder`` as JSON lines without loss, in place of an earlier snapshot."""
+    _replacing(rows, partition_by).options(timestampFormat=_JSON_TIMESTAMP, timeZone="UTC").json(f"{folder}/snapshot")
 
 
-def read_json_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a JSON snapshot against ``schema``; a damaged line is an error rather than a row of nulls."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path).select(*StructType.fromDDL(schema).names)
+def read_json_snapshot(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read the snapshot in ``folder`` against ``schema``; a damaged line is an error rather than a row of nulls."""
+    rows = spark.read.schema(schema).option("mode", "FAILFAST").json(f"{folder}/snapshot")
+    return rows.select(*StructType.fromDDL(schema).names)
+
+
+def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    # A session set to dynamic overwriting would keep partitions that only the earlier table had.
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
