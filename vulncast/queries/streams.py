@@ -15,14 +15,14 @@ from vulncast.queries.ingest import BEST_PAGE_ENTRIES_SQL
 from vulncast.queries.models import train_forest
 from vulncast.session import new_run_folder
 from vulncast.sources.feeds import JSON_FEEDS
-from vulncast.sources.tables import read_table
+from vulncast.sources.tables import read_table, spread
 from vulncast.streaming import predictions, records
 from vulncast.streaming.job import StreamJob
 from vulncast.streaming.replay import replay
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
-    rows = read_table(spark, data_dir, table)
+    rows = spread(read_table(spark, data_dir, table))
     return replay({table: rows}, new_run_folder(spark, "stream"), lambda streams, folder: job(streams[table], folder))
 
 
