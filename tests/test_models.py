@@ -159,6 +159,14 @@ def test_boosting_keeps_the_best_iteration_once_patience_runs_out():
     assert best_iteration([5, 4, 4, 6, 1], patience=2) == 2
 
 
+def test_boosting_stops_early_when_there_is_nothing_to_learn(spark):
+    alike = records(spark, *({"impact_type": label, "description": "same text"} for label in "AB" * 10))
+    settings = BoostingSettings(max_iterations=6, patience=2, row_sampling=1.0, selection=SMALL_FOREST)
+    model = BoostedClassifier(settings).fit(alike, [])
+    assert model.iterations == {"A": 1, "B": 1}
+    assert model.training_log_loss == pytest.approx(math.log(2))
+
+
 def test_nothing_to_train_on_is_an_error(spark):
     unlabelled = records(spark, {"description": "nothing of note"})
     with pytest.raises(NoTrainingDataError):

@@ -94,10 +94,10 @@ class BoostedClassifier:
         selection = FeatureSelection.fit(records, stop_words, self.settings.selection)
         self.labels, self.features, self._selected = selection.labels, selection.features, selection.selected
 
-        # Standardising works column by column, so doing it after the selection gives the same values while
-        # the wide matrix stays sparse.
+        # Standardising works column by column, so doing it after the selection gives the same values. The means
+        # are left in: they do not move a tree's splits, and removing them would make the matrix dense.
         narrow = self._slice(selection.matrix, self._selected, "_selected")
-        self._scaler = StandardScaler(inputCol="_selected", outputCol="_scaled", withMean=True).fit(narrow)
+        self._scaler = StandardScaler(inputCol="_selected", outputCol="_scaled").fit(narrow)
         scaled = self._scaler.transform(narrow).select("_scaled", "label")
         matrix = materialize(scaled.coalesce(max(1, selection.rows // _MIN_ROWS_PER_TASK)))
 
@@ -132,6 +132,11 @@ class BoostedClassifier:
             vector_to_array("_leading").alias("top_values"),
         )
 
+    @property
+    def iterations(self) -> dict[str, int]:
+        """How many trees each label kept."""
+        return {label: ensemble.getNumTrees for label, ensemble in zip(self.labels, self._ensembles)}
+
     def importances(self) -> list[tuple[str, float]]:
         """The selected features with their mean importance over the labels, most important first."""
         self._require_fitted()

@@ -42,7 +42,7 @@ def train_classifier(
 
     leading = model.importances()[:REPORTED_FEATURES]
     replace_table(constant_table(spark, leading, "feature STRING, importance DOUBLE"), model_dir, "top_features")
-    log.info("Training log-loss: %.4f", model.training_log_loss)
+    log.info("Training log-loss %.4f after these iterations: %s", model.training_log_loss, model.iterations)
     log.info("Leading features: %s", ", ".join(f"{name} {share:.4f}" for name, share in leading))
     return model
 

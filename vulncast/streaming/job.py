@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_PARTITIONS = 32
+_STARTING = threading.Lock()
 
 
 def landed_files(spark: SparkSession, inbox: str, schema: str | StructType, batch_bytes: int = 2**40) -> DataFrame:
@@ -40,15 +42,16 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start with any trigger of ``DataStreamWriter``, such as ``processingTime="1 minute"``."""
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
-        configured = int(self.spark.conf.get(_PARTITIONS))
-        if self.max_partitions is None or configured <= self.max_partitions:
+        if self.max_partitions is None:
             return writer.start()
         # A stream copies the session's settings as it starts.
-        self.spark.conf.set(_PARTITIONS, self.max_partitions)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(_PARTITIONS, configured)
+        with _STARTING:
+            configured = int(self.spark.conf.get(_PARTITIONS))
+            self.spark.conf.set(_PARTITIONS, min(configured, self.max_partitions))
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(_PARTITIONS, configured)
 
     def catch_up(self) -> None:
         """Process everything that has landed since the last run, then stop."""
