@@ -38,10 +38,19 @@ def test_a_page_is_parsed_once(spark, sample_dir):
     assert plan_of(QUERIES["ingest_advisory_cves"](spark, sample_dir)).count('{"response":') == 1
 
 
-def test_the_period_filter_reaches_the_scan(spark, sample_dir, configure):
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("recent_records", "GreaterThanOrEqual(published_date"),
+        ("recent_records", "LessThanOrEqual(published_date"),
+        ("advisory_series", "IsNotNull(published_date)"),
+        ("unique_top_ten", "IsNotNull(confidence)"),
+        ("key_changes", "EqualTo(target_year,2025)"),
+    ],
+)
+def test_filters_reach_the_scan(spark, sample_dir, configure, name, pushed):
     configure("spark.sql.maxMetadataStringLength", "1000")
-    plan = plan_of(QUERIES["recent_records"](spark, sample_dir))
-    assert "GreaterThanOrEqual(published_date" in plan and "LessThanOrEqual(published_date" in plan
+    assert pushed in plan_of(QUERIES[name](spark, sample_dir))
 
 
 @pytest.mark.parametrize("name", ["severity_series", "feed_overlap", "enrich_advisories", "approx_distinct_ids"])

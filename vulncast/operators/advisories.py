@@ -29,7 +29,7 @@ def with_severity(advisories: DataFrame) -> DataFrame:
 def advisory_series(advisories: DataFrame) -> DataFrame:
     """Rows, mean ``severity`` and rows that name an ecosystem, per day of publication."""
     return (
-        advisories.dropna(subset="published_date")
+        advisories.where(F.isnotnull("published_date"))
         .groupBy(utc_day(F.col("published_date")).alias("published_day"))
         .agg(
             F.count("*").alias("advisories"),

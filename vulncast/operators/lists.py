@@ -27,9 +27,11 @@ def unique_top_ten(
     receive any number of proposals.
     """
     list_key = [*keys, "target_year"]
-    valid = proposals.select(*list_key, "vulnerability", "confidence", "factors", F.col(tiebreak).alias("_tiebreak"))
+    valid = proposals.where(F.isnotnull("vulnerability") & F.isnotnull("confidence") & ~F.isnan("confidence")).select(
+        *list_key, "vulnerability", "confidence", "factors", F.col(tiebreak).alias("_tiebreak")
+    )
     order = [-F.col("confidence"), "_tiebreak"]
-    best = keep_first(valid.dropna(subset=["vulnerability", "confidence"]), [*list_key, "vulnerability"], order)
+    best = keep_first(valid, [*list_key, "vulnerability"], order)
     leaders = top_per_group(best, list_key, order, LIST_SIZE, "forecast_rank")
     lists = leaders.groupBy(*list_key).agg(_candidates(F.col("confidence"), F.lit(True)).alias("entries"))
     return _filled(lists, list_key, rules, rules.filler_confidence)

@@ -2,8 +2,8 @@
 
 A record's period holds the rows of its group that were published in the 720 hours up to it; of those at its
 own instant, only the ones up to its ``record_id``. Instead of sliding a frame, each record is added to a
-running total when it is published and subtracted when it expires. Only narrow rows are sorted, the cost is the same
-however many rows a period holds, and a large group is shared among many tasks.
+running total when it is published and subtracted when it expires. Only narrow rows are sorted, the cost is
+the same however many rows a period holds, and a large group is shared among many tasks.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def trailing_statistics(records: DataFrame, keys: Sequence[str], with_previous:
         amounts["previous_30d"] = F.when(age == 1, 1).when(age == 2, -1).otherwise(0) * named
 
     events = (
-        records.dropna(subset="published_date")
+        records.where(F.isnotnull("published_date"))
         .withColumn("_age", F.explode(F.lit([0, 1, 2] if with_previous else [0, 1])))
         .select(
             *keys,
@@ -89,7 +89,7 @@ def source_trends(records: DataFrame, with_previous: bool = False) -> DataFrame:
 
 def segment_trends(records: DataFrame) -> DataFrame:
     """Trailing statistics per segment for its dated records, with missing severities left out of the mean."""
-    in_segment = records.dropna(subset="segment_id").withColumn("severity", bounded_severity(F.col("severity")))
+    in_segment = records.where(F.isnotnull("segment_id")).withColumn("severity", bounded_severity(F.col("severity")))
     return trailing_statistics(in_segment, ["segment_id"]).select(
         "record_id", "segment_id", "published_date", "severity_30d_avg", "vuln_freq_30d"
     )
@@ -115,7 +115,7 @@ def trend_annotation(records: DataFrame) -> DataFrame:
 def daily_source_totals(records: DataFrame) -> DataFrame:
     """The sums per source and day of publication from which `daily_periods` builds its statistics."""
     return (
-        records.dropna(subset="published_date")
+        records.where(F.isnotnull("published_date"))
         .groupBy("source", utc_day(F.col("published_date")).alias("published_day"))
         .agg(
             F.count("*").alias("records"),

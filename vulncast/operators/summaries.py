@@ -79,7 +79,7 @@ def severity_series(records: DataFrame) -> DataFrame:
     """Rows, scored rows and mean severity per day of publication."""
     severity = known(F.col("severity"))
     return (
-        records.dropna(subset="published_date")
+        records.where(F.isnotnull("published_date"))
         .groupBy(utc_day(F.col("published_date")).alias("published_day"))
         .agg(F.count("*").alias("records"), F.count(severity).alias("scored"), F.avg(severity).alias("mean_severity"))
     )

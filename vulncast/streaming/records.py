@@ -98,7 +98,7 @@ def current_advisories(advisories: DataFrame, folder: str) -> StreamJob:
 def category_series(records: DataFrame, folder: str) -> StreamJob:
     """Keep counts and severity per day of publication and category. The state is one row for each such pair."""
     daily = (
-        records.dropna(subset="published_date")
+        records.where(F.isnotnull("published_date"))
         .groupBy(utc_day(F.col("published_date")).alias("published_day"), keyword_category())
         .agg(*severity_statistics())
     )
