@@ -34,7 +34,7 @@ def with_computed(
             yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Spark copies a deterministic function into every filter on its result, and would then run it twice.
-    function = F.arrow_udf(over_slices, schema, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    function = F.arrow_udf(over_slices, schema).asNondeterministic()
     return with_fields(rows, function(values), schema.names)
 
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulncast.llm.expressions import constant_array
+from vulncast.llm.expressions import constant_array, dense_values
 
-# No filter exceeds 16 MB, whatever the number of keys. Beyond about ten million keys it only gets less selective.
-MAX_BITS = 1 << 27
+# No filter exceeds 8 MB, whatever the number of keys. Beyond about five million keys it only gets less selective.
+MAX_BITS = 1 << 26
 BITS_PER_KEY = 12
 _BITS_SET = 4
 
@@ -20,27 +20,26 @@ _BITS_SET = 4
 class BloomFilter:
     """A set of keys that may hold others by mistake. A key's bits lie in one word, so a probe is one look-up."""
 
-    words: np.ndarray
+    words: list[int]
     seed: int
 
     @classmethod
     def of(cls, keys: DataFrame, seed: int = 0, bits_per_key: int = BITS_PER_KEY) -> BloomFilter:
         """The filter of a table whose columns make up the key. The table is read twice."""
-        words = np.zeros(min(keys.count() * bits_per_key, MAX_BITS - 1) // 64 + 1, np.int64)
-        place, mask = _place_and_mask([keys[name] for name in keys.columns], seed, len(words))
-        filled = keys.groupBy(place.alias("place")).agg(F.bit_or(mask).alias("word"))
-        by_page = filled.groupBy(F.shiftright("place", 12)).agg(F.collect_list("place"), F.collect_list("word"))
-        for _, places, values in by_page.collect():
-            words[places] = values
-        return cls(words, seed)
+        count = keys.count()
+        if count == 0 or count > MAX_BITS:
+            return cls([-1 if count else 0], seed)
+        size = min(count * bits_per_key, MAX_BITS - 1) // 64 + 1
+        place, mask = _place_and_mask(keys.columns, seed, size)
+        return cls(dense_values(keys.groupBy(place.alias("place")).agg(F.bit_or(mask).alias("value")), size), seed)
 
     def might_contain(self, *key: Column | str) -> Column:
         """True for every key of the filter, given in the same types, and for few others."""
         place, mask = _place_and_mask(key, self.seed, len(self.words))
-        return constant_array(self.words.tolist(), "bigint")[place].bitwiseAND(mask) == mask
+        return constant_array(self.words, "bigint")[place].bitwiseAND(mask) == mask
 
 
-def _place_and_mask(key, seed: int, words: int) -> tuple[Column, Column]:
+def _place_and_mask(key: Sequence[Column | str], seed: int, words: int) -> tuple[Column, Column]:
     hashed = F.xxhash64(F.lit(seed), *key)
     mask = F.lit(0).cast("long")
     for draw in range(_BITS_SET):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,16 @@ def constant_array(values: Sequence[int], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), f"array<{element_type}>")
 
 
+def dense_values(entries: DataFrame, size: int) -> list[int]:
+    """The ``value`` of each ``place`` below ``size``, or 0. It is fetched in pages, since single rows are slow."""
+    values = [0] * size
+    pages = entries.groupBy(F.col("place") % 64).agg(F.collect_list("place"), F.collect_list("value"))
+    for _, places, found in pages.collect():
+        for place, value in zip(places, found):
+            values[place] = value
+    return values
+
+
 def positions(count: Column) -> Column:
     """0, 1, ... up to but without ``count``; empty if that is zero."""
     return F.slice(F.sequence(F.lit(0), count), 1, count)

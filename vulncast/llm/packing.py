@@ -64,26 +64,15 @@ def cut_pieces(docs: DataFrame, end_id: int, tokenizer: str = DEFAULT_TOKENIZER,
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add the ``sequence_id`` of each piece and its ``offset`` there; both count from 0 without gaps.
 
-    Needs ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``, and carries the other columns along. Pieces of
+    Needs ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; other columns are shuffled only once. Pieces of
     one length are dealt out in order of ``doc_id`` and ``start``, so partitioning does not change the result.
     Repeated pieces each get a place. A length that most pieces share is numbered by many tasks.
     """
     carried = F.struct(pieces.drop("sequence_id", "offset")["*"]).alias("piece")
-    stored = materialize(pieces.select("length", "doc_id", "start", carried))
-    counts = stored.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count()
-    histogram = dict(counts.collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
-
-    slots = constant_table(pieces.sparkSession, _slots(plan_patterns(histogram, capacity)), _SLOTS)
-    ranked = number_rows(stored, ["length"], ["doc_id", "start", F.xxhash64("piece")], "rank")
-    fits = (F.col("length") == F.col("slot_length")) & F.col("rank").between(F.col("first_rank"), F.col("last_rank"))
-    turn = F.col("rank") - F.col("first_rank")
-    return ranked.join(F.broadcast(slots), fits).select(
-        "piece.*",
-        (F.col("first_sequence") + F.call_function("div", turn, F.col("copies"))).alias("sequence_id"),
-        (F.col("lead") + turn % F.col("copies") * F.col("length")).alias("offset"),
-    )
+    stored = materialize(pieces.select(carried, F.monotonically_increasing_id().alias("tag")))
+    sizes = stored.select("tag", "piece.length", "piece.doc_id", "piece.start", F.xxhash64("piece").alias("content"))
+    places = _places(materialize(sizes), capacity)
+    return stored.join(places.hint("shuffle_hash"), "tag").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -144,6 +133,22 @@ def closest_fill(stock: Iterable[tuple[int, int]], room: int) -> Counter[int]:
     return chosen
 
 
+def _places(sizes: DataFrame, capacity: int) -> DataFrame:
+    histogram = dict(sizes.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
+    # The size of this table depends on the capacity alone; see ``plan_patterns``.
+    slots = F.broadcast(constant_table(sizes.sparkSession, _slots(plan_patterns(histogram, capacity)), _SLOTS))
+    ranked = number_rows(sizes, ["length"], ["doc_id", "start", "content", "tag"], "rank")
+    fits = (F.col("length") == F.col("slot_length")) & F.col("rank").between(F.col("first_rank"), F.col("last_rank"))
+    turn = F.col("rank") - F.col("first_rank")
+    return ranked.join(slots, fits).select(
+        "tag",
+        (F.col("first_sequence") + F.call_function("div", turn, F.col("copies"))).alias("sequence_id"),
+        (F.col("lead") + turn % F.col("copies") * F.col("length")).alias("offset"),
+    )
+
+
 def _slots(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern: the ranks of the pieces that it takes, and where the first of them goes."""
     taken, sequence = Counter(), 0

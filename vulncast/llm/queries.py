@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulncast.llm import exact_dedup, packing, secret_scan, sentence_pieces, token_store, url_filter
+from vulncast.llm import (
+    exact_dedup,
+    line_dedup,
+    packing,
+    pseudo_likelihood,
+    quality,
+    secret_scan,
+    sentence_pieces,
+    simhash,
+    token_store,
+    url_filter,
+)
 from vulncast.llm.corpus import read_documents, read_pages
 from vulncast.session import new_run_folder
 from vulncast.sources.tables import constant_table
@@ -51,7 +62,8 @@ decided AS (
         arg_max(r.verdict, length(r.host || r.path)) AS verdict
     FROM parsed p JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
     GROUP BY ALL)
-SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict FROM parsed LEFT JOIN decided USING (host, path)
+SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict
+FROM parsed LEFT JOIN decided USING (host, path)
 """
 
 
@@ -102,10 +114,29 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens."""
-    return packing_layout(read_documents(spark, data_dir))
+    pieces = packing.cut_pieces(read_documents(spark, data_dir), END_ID).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.place_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Pack ``docs``, with a checksum in the place of each piece's ids."""
-    pieces = packing.cut_pieces(docs, END_ID).withColumn("ids_crc32", F.crc32("ids"))
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word statistics and tokeniser fertility, and whether it is good enough to keep."""
+    return quality.judge_quality(read_documents(spark, data_dir)).select(
+        "doc_id", *quality.WordStatistics._fields, "base_failed", "kept", "reason", "script", "fertility"
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier line of the corpus, and which those were."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs).select("doc_id", "n_lines", "removed_lines", "text")
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a masked language model that was trained on all documents predicts the words of each."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return pseudo_likelihood.fit(docs).score(docs)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, its group of near duplicates, and whether it is the one to keep."""
+    return simhash.near_duplicate_groups(read_documents(spark, data_dir))

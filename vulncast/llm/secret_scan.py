@@ -9,7 +9,7 @@ import math
 import operator
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,8 +45,9 @@ class CharacterClass:
     min_bits: float
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 FORMS = (
-    Form("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Form("assign", _ASSIGNMENT, group=2, min_length=12),
     Form("access", "AKIA[A-Z0-9]{14,}"),
     Form("hex", "[0-9a-f]{16,}"),
 )
@@ -123,9 +124,7 @@ def peak_entropy(candidate: Column, kind: CharacterClass) -> Column:
             counts, leaving, entering = before["counts"], symbols[place], symbols[place + width]
             staying = counts[entering] - (leaving == entering).cast("int")
             total = before["total"] - gain[counts[leaving] - 1] + gain[staying]
-            updated = F.transform(
-                counts, lambda n, symbol: F.when(symbol == entering, staying + 1).when(symbol == leaving, n - 1).otherwise(n)
-            )
+            updated = F.transform(counts, lambda n, at: n + (at == entering).cast("int") - (at == leaving).cast("int"))
             return state(updated, total, F.least(before["least"], F.when(place >= width - 1, total)))
 
         # The window starts out full of the filler symbol 0, which the first characters push out.
@@ -154,7 +153,7 @@ def _by_entropy(kind: CharacterClass, rank: int, allow_list: Sequence[str]) -> C
     return _spans(f"[{re.escape(kind.alphabet)}]{{{kind.window},}}", kind.kind, rank, secret_length)
 
 
-def _spans(pattern: str, kind: str, rank: int, secret_length) -> Column:
+def _spans(pattern: str, kind: str, rank: int, secret_length: Callable[[Column], Column]) -> Column:
     """The secrets at the ends of the matches of ``pattern``; ``secret_length`` is null for a match without one.
 
     Spark gives matches but not their places. Those are the running lengths of the matches and of the gaps between.

@@ -15,14 +15,13 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from vulncast.llm.batches import IdLists, binaries, bytes_of, with_computed
 from vulncast.llm.corpus import valid_text
-from vulncast.llm.vocabularies import Shipped, WordCache
+from vulncast.llm.vocabularies import Shipped, WordCache, keeps_marks_apart, with_opening_space
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -141,14 +140,13 @@ class PieceCodec:
         self._continues_character = np.isin(tokens, self._byte_ids[0x80:0xC0])
         self._ids = {model.id_to_piece(token): [token] for token in ordinary}
         self._table = PrefixTable({model.id_to_piece(token): model.get_score(token) for token in ordinary})
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, keeps_marks_apart(self._ids))
         self._surfaces = pa.array(self._surface_bytes(opening=False) + self._surface_bytes(opening=True))
         if self.encode(pa.array([_PROBE]), begin_and_end=False).ids.tolist() != model.encode(_PROBE):
             raise ValueError("Only merge-type models with byte fallback and without normalisation are supported.")
 
     def encode(self, texts: pa.Array, begin_and_end: bool) -> IdLists:
-        opened = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        ids = self._cache.encode(opened)
+        ids = self._cache.encode(with_opening_space(texts))
         return ids.starting_with(self._model.bos_id()).ending_with(self._model.eos_id()) if begin_and_end else ids
 
     def decode(self, lists: IdLists) -> pa.Array:

@@ -20,7 +20,8 @@ from vulncast.session import materialize
 
 RULES = "verdict STRING, host STRING, path STRING"
 VERDICTS = ("allow", "block")
-MAX_CASCADE_BITS = 2 * MAX_BITS
+MAX_CASCADE_BITS = 4 * MAX_BITS
+MAX_LEVELS = 32
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -38,7 +39,7 @@ class Cascade:
         mistaken = materialize(universe.where(levels[0].might_contain("key")).distinct().join(inside, "key", "anti"))
         while not mistaken.isEmpty():
             levels.append(BloomFilter.of(mistaken, len(levels), bits_per_key))
-            if sum(64 * len(level.words) for level in levels) > MAX_CASCADE_BITS:
+            if len(levels) > MAX_LEVELS or sum(64 * len(level.words) for level in levels) > MAX_CASCADE_BITS:
                 raise ValueError("The list is too long for a cascade that is handed to every task; apply it in parts.")
             inside, mistaken = mistaken, materialize(inside.where(levels[-1].might_contain("key")))
         return cls(tuple(levels))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import batched, compress
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +20,7 @@ from vulncast.llm.batches import IdLists, binaries, bytes_of, slices
 
 CACHE_BYTES = 48 << 20
 _NEW_WORD_BYTES = 64 << 10
+_BYTE_SPACE = "Ġ"
 
 # The split rule of word-level vocabularies: contractions, letters, single digits and other marks, but no space.
 _WORD_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -49,19 +52,21 @@ def _built(file: Shipped):
 class WordCache:
     """Encodes texts with a tokenizer whose tokens never reach from a word into the space after it.
 
-    Texts are cut at those places. Only words that the cache does not hold go to ``encode_words``. Once it exceeds
-    ``max_bytes`` it keeps its older half, where the common words are. Its content never changes a result.
+    Texts are cut at those places, and with ``marks_apart`` also between a letter and a full stop or comma. Only words
+    that the cache does not hold go to ``encode_words``. Once it exceeds ``max_bytes`` it keeps its older half, where
+    the common words are. Its content never changes a result.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], IdLists], max_bytes: int = CACHE_BYTES):
+    def __init__(self, encode_words: Callable[[list[str]], IdLists], marks_apart: bool, max_bytes: int = CACHE_BYTES):
         self._encode_words = encode_words
+        self._marks_apart = marks_apart
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> IdLists:
         data, text_offsets = bytes_of(texts)
-        cuts = _word_cuts(data, text_offsets)
+        cuts = _word_cuts(data, text_offsets, self._marks_apart)
         words = binaries(data, cuts).dictionary_encode()
         by_word = IdLists.unpack(self._look_up(words.dictionary).take(words.indices))
         return IdLists(by_word.ids, by_word.offsets[np.searchsorted(cuts, text_offsets)])
@@ -83,7 +88,7 @@ class WordCache:
         return self._ids.take(places)
 
 
-def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+def _word_cuts(data: np.ndarray, text_offsets: np.ndarray, marks_apart: bool) -> np.ndarray:
     """The ends of the texts, and every space that follows a character which cannot be white space."""
     spaces = np.flatnonzero(data == 0x20)
     last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
@@ -92,18 +97,40 @@ def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[~doubtful]] = True
     is_cut[text_offsets] = True
+    if marks_apart:
+        marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        before = data.take(marks - 1, mode="clip")
+        is_cut[marks[(before >= ord("a")) & (before <= ord("z"))]] = True
     return np.flatnonzero(is_cut)
 
 
+def keeps_marks_apart(tokens: Iterable[str]) -> bool:
+    """Whether none of ``tokens`` reaches from a letter into a full stop or comma."""
+    return not any(re.search("[a-z][.,]", token) for token in tokens)
+
+
+def with_opening_space(texts: pa.Array) -> pa.Array:
+    """Put a space before each text that is not empty, as SentencePiece does to treat the first word like the rest."""
+    return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+
+
 class JsonTokenizer:
     """A file of the ``tokenizers`` library, applied to whole texts without adding special tokens."""
 
     def __init__(self, content: bytes):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.size = max(self._tokenizer.get_vocab().values()) + 1
-        self._cache = WordCache(self._encode_each) if _splits_at_spaces(json.loads(content)) else None
+        settings, vocabulary = json.loads(content), self._tokenizer.get_vocab()
+        self.size = max(vocabulary.values()) + 1
+        self._word_end = settings["model"].get("end_of_word_suffix")
+        self._marks_word = np.zeros(self.size, bool)
+        for token, number in vocabulary.items():
+            self._marks_word[number] = token.endswith(self._word_end) if self._word_end else token[:1] == _BYTE_SPACE
+        marks_apart = keeps_marks_apart(token["content"] for token in settings["added_tokens"])
+        self._cache = WordCache(self._encode_words, marks_apart) if _splits_at_spaces(settings) else None
 
     def encode(self, texts: pa.Array) -> IdLists:
         return self._cache.encode(texts) if self._cache else self._encode_each(texts.to_pylist())
@@ -111,6 +138,21 @@ class JsonTokenizer:
     def _encode_each(self, texts: Sequence[str]) -> IdLists:
         return IdLists.of([found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
+    def _encode_words(self, words: list[str]) -> IdLists:
+        is_plain = np.array([word[0] == " " and word[1:].isalpha() for word in words])
+        plain = self._encode_plain(list(compress(words, is_plain)))
+        others = self._encode_each(list(compress(words, ~is_plain)))
+        places = np.argsort(np.argsort(~is_plain, kind="stable"))
+        return IdLists.unpack(pa.concat_arrays([plain.pack(), others.pack()]).take(places))
+
+    def _encode_plain(self, words: list[str]) -> IdLists:
+        """Words of letters are encoded in runs, at half the cost, and told apart by their first or last tokens."""
+        ids = self._encode_each(["".join(run) for run in batched(words, 32)]).ids
+        marked = np.flatnonzero(self._marks_word[ids])
+        if len(marked) != len(words):
+            return self._encode_each(words)
+        return IdLists(ids, np.append(0, marked + 1) if self._word_end else np.append(marked, len(ids)))
+
 
 def _splits_at_spaces(settings: dict) -> bool:
     """Whether a tokenizer's steps are all known to treat a word alike on its own and within a text."""
