@@ -1,8 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from vulncast.session import for_each, new_run_folder, shared_folder
+from vulncast.sources.filesystem import Folder
 
 
 def test_run_folders_are_new_and_lie_in_the_configured_folder(spark, configure, tmp_path):
@@ -13,6 +15,16 @@ def test_run_folders_are_new_and_lie_in_the_configured_folder(spark, configure,
     assert first != second and first.startswith(f"{tmp_path}/")
 
 
+def test_a_scratch_folder_removes_itself_and_nothing_else(spark):
+    with Folder.scratch(spark, "job") as outer:
+        with pytest.raises(ZeroDivisionError), Folder.scratch(spark, "job") as inner:
+            for folder in (inner, outer):
+                folder.touch("a file")
+            raise ZeroDivisionError
+        assert not Path(inner.path).exists() and inner.names() == []
+        assert outer.names() == ["a file"]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     # A stand-in for a session on a cluster.
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

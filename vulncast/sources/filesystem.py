@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from vulncast.session import new_run_folder
+
 
 class Folder:
     """A folder on the cluster's shared storage."""
@@ -16,6 +20,17 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession, purpose: str) -> Iterator[Folder]:
+        """A new folder on shared storage for a job's working tables, which is removed again after the block."""
+        folder = cls(spark, new_run_folder(spark, purpose))
+        folder.create()
+        try:
+            yield folder
+        finally:
+            folder._files.delete(folder._to_path(folder.path), True)
+
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -23,6 +38,15 @@ class Folder:
         """The full paths that match a glob pattern inside the folder."""
         return [status.getPath().toString() for status in self._files.globStatus(self._to_path(self / pattern)) or ()]
 
+    def names(self) -> list[str]:
+        """The files and subfolders directly inside, from a single listing; none if the folder does not exist."""
+        if not self._files.exists(self._to_path(self.path)):
+            return []
+        java = self.spark._jvm
+        paths = java.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._to_path(self.path)))
+        listing = java.org.apache.hadoop.util.StringUtils.join("\n", java.java.util.Arrays.asList(paths))
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
+
     def contains(self, name: str) -> bool:
         """Whether a file or subfolder exists."""
         return self._files.exists(self._to_path(self / name))
