@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from datetime import timedelta
+from itertools import cycle
 
 from tests.support import utc
 from vulncast.rules.forecast import PINNED_RANKS, RESERVED_RISKS
@@ -108,6 +109,8 @@ def _osv_entry():
 def _pages(response):
     whole = [json.dumps(response(), indent=pick([None, 1])) for _ in range(40)]
     damaged = [None, "", "{}", "null", "[]", "<html>", whole[0][:-2], whole[1] + "}", whole[2] + " x", f"[{whole[3]}]"]
+    damaged += [whole[4] + ',"x":1', f"{whole[5]},{whole[5]}"]
+    damaged += [text.replace('"CVE-HOT"', wrong) for text, wrong in zip(whole, cycle(["1", "true", '{"a":1}', "[]"]))]
     statuses = [pick([200] * 8 + [206, None]) for _ in whole] + [200] * len(damaged)
     pages = [
         {"page_id": number, "fetched_at": _instant(), "http_status": status, "body": body}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,45 @@ from vulncast.session import new_run_folder
 from vulncast.sources import bulk_lists, feeds
 from vulncast.sources.tables import read_table, spread
 
+_CVE = "vulnerabilities[*].cve"
+_METRICS = [f"{_CVE}.metrics.cvssMetricV{version}[*]" for version in (31, 30, 2)]
+_NODE = "data.securityVulnerabilities.nodes[*]"
+
+# The documented leaves of each table's responses. They are strings, but for the scores and the affected packages.
+_LEAVES = {
+    "nvd_pages": [
+        *(f"{_CVE}.{leaf}" for leaf in "id published descriptions[*].lang descriptions[*].value".split()),
+        *(f"{metric}.{leaf}" for metric in _METRICS for leaf in "baseScore cvssData.baseScore".split()),
+        *(f"{metric}.cvssData.{leaf}" for metric in _METRICS for leaf in "attackVector attackComplexity".split()),
+    ],
+    "advisory_pages": [
+        "errors[*].message",
+        *(f"{_NODE}.{leaf}" for leaf in "severity vulnerableVersionRange updatedAt".split()),
+        *(f"{_NODE}.package.{leaf}" for leaf in "name ecosystem".split()),
+        *(f"{_NODE}.advisory.{leaf}" for leaf in "ghsaId description summary severity publishedAt".split()),
+        *(f"{_NODE}.advisory.{leaf}" for leaf in "identifiers[*].type identifiers[*].value references[*].url".split()),
+    ],
+    "osv_pages": [f"vulns[*].{leaf}" for leaf in "id published details affected[*]".split()],
+}
+
+
+def _misshapen_sql(table: str) -> str:
+    allowed = {}
+    for leaf in _LEAVES[table]:
+        for step in re.finditer(r"[.\[]", leaf):
+            allowed[leaf[: step.start()]] = ["OBJECT" if step[0] == "." else "ARRAY"]
+        is_score, is_object = leaf.endswith("Score"), leaf.endswith("]")
+        allowed[leaf] = ["DOUBLE", "BIGINT", "UBIGINT"] if is_score else ["OBJECT" if is_object else "VARCHAR"]
+    found = {path: ("{}" if "*" in path else "[{}]").format(f"json_type(doc, '$.{path}')") for path in allowed}
+    return " OR ".join(f"NOT list_has_all({['NULL', *types]}, {found[path]})" for path, types in allowed.items())
+
 
 def _pages_sql(table: str, entries: str) -> str:
     has_errors = "json_type(doc, '$.errors') <> 'NULL'" if table == "advisory_pages" else "false"
     return f"""
         SELECT *, json_extract(doc, '$.{entries}[*]') AS entries,
                CASE WHEN http_status IS DISTINCT FROM 200 THEN 'failed'
-                    WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+                    WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' OR {_misshapen_sql(table)} THEN 'malformed'
                     WHEN {has_errors} THEN 'errors'
                     WHEN len(entries) > 0 THEN 'ok' ELSE 'empty' END AS outcome
         FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM {table})"""

@@ -17,7 +17,9 @@ from vulncast.functions.basic import any_of, first_that_applies, first_where
 from vulncast.functions.scores import severity_from_breadth, severity_from_label
 from vulncast.functions.text import or_empty
 from vulncast.functions.time import parse_instant, utc_day
+from vulncast.rules.categories import CATEGORY_KEYWORDS
 from vulncast.sources import schemas
+from vulncast.sources.strict_json import with_parsed
 
 ENTRY_KEY = ("page_id", "entry_no")
 RECORD_FIELDS = (
@@ -34,8 +36,6 @@ REJECTED_OUTCOMES = ("failed", "malformed", "errors")
 # Scoring schemes, newest first.
 CVSS_SCHEMES = ("cvssMetricV31", "cvssMetricV30", "cvssMetricV2")
 
-_STRICT_JSON = {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def newest_scheme(metrics: Column) -> Column:
     """The name of the newest scoring scheme for which an entry has a metric; null if it has none."""
@@ -124,16 +124,11 @@ JSON_FEEDS = (NVD, ADVISORIES, OSV)
 
 def parse_pages(pages: DataFrame, feed: Feed) -> DataFrame:
     """Give each page an ``outcome`` (failed, malformed, errors, empty or ok) and, if ok, its ``entries``."""
-    # Spark's parser ignores whatever follows the first JSON value. Inside an envelope, such a tail either
-    # breaks the parse or hides the closing field.
     succeeded = F.col("http_status").eqNullSafe(200)
-    envelope = F.when(succeeded, F.concat(F.lit('{"response":'), "body", F.lit(',"complete":true}')))
-    schema = f"response {feed.response_schema}, complete BOOLEAN, damage STRING"
-    parsed = pages.withColumn("page", F.from_json(envelope, schema, _STRICT_JSON))
+    parsed = with_parsed(pages, F.when(succeeded, F.col("body")), feed.response_schema, "response")
 
-    entries = F.col(f"page.response.{feed.entries_field}")
-    malformed = F.col("page.response").isNull() | F.col("page.complete").isNull() | F.col("page.damage").isNotNull()
-    has_errors = F.col(f"page.response.{feed.errors_field}").isNotNull() if feed.errors_field else F.lit(False)
+    entries, malformed = F.col(f"response.{feed.entries_field}"), F.col("response").isNull()
+    has_errors = F.col(f"response.{feed.errors_field}").isNotNull() if feed.errors_field else F.lit(False)
     outcome = first_that_applies(
         [(~succeeded, "failed"), (malformed, "malformed"), (has_errors, "errors"), (F.array_size(entries) > 0, "ok")],
         "empty",
@@ -155,13 +150,13 @@ def page_entries(pages: DataFrame, feed: Feed) -> DataFrame:
     return rows.where(feed.is_usable(F.col("entry")) | F.col("outcome").isin(*REJECTED_OUTCOMES))
 
 
-def read_feed(pages: DataFrame, feed: Feed) -> DataFrame:
+def read_feed(pages: DataFrame, feed: Feed, keywords: tagging.Keywords = CATEGORY_KEYWORDS) -> DataFrame:
     """`page_entries` with each entry as a common record, so that one parse serves records and rejects."""
     return (
         page_entries(pages, feed)
         .withColumns(feed.record_fields(F.col("entry")))
         .withColumn("published_date", parse_instant(F.col("date_text")))
-        .withColumn("impact_type", tagging.category(F.col("description")))
+        .withColumn("impact_type", tagging.category(F.col("description"), keywords))
         .drop("entry")
     )
 
@@ -198,9 +193,9 @@ def rejected_pages(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("entry_no").isNull()).select("source", "page_id", "outcome").distinct()
 
 
-def feed_records(pages: DataFrame, feed: Feed) -> DataFrame:
+def feed_records(pages: DataFrame, feed: Feed, keywords: tagging.Keywords = CATEGORY_KEYWORDS) -> DataFrame:
     """One common record per usable entry of a feed; repeated ids stay."""
-    return distinct_entries(read_feed(pages, feed)).select(*ENTRY_KEY, "source", *RECORD_FIELDS)
+    return distinct_entries(read_feed(pages, feed, keywords)).select(*ENTRY_KEY, "source", *RECORD_FIELDS)
 
 
 def chosen_metrics(pages: DataFrame) -> DataFrame:

@@ -53,17 +53,17 @@ NVD_RESPONSE = f"""STRUCT<vulnerabilities: ARRAY<STRUCT<cve: STRUCT<
 ADVISORY_RESPONSE = """STRUCT<
     errors: ARRAY<STRUCT<message: STRING>>,
     data: STRUCT<securityVulnerabilities: STRUCT<nodes: ARRAY<STRUCT<
-        severity: STRING,
+        severity: STRING, vulnerableVersionRange: STRING, updatedAt: STRING,
         package: STRUCT<name: STRING, ecosystem: STRING>,
         advisory: STRUCT<
-            ghsaId: STRING, description: STRING, summary: STRING, publishedAt: STRING,
-            identifiers: ARRAY<STRUCT<type: STRING, value: STRING>>
+            ghsaId: STRING, description: STRING, summary: STRING, severity: STRING, publishedAt: STRING,
+            identifiers: ARRAY<STRUCT<type: STRING, value: STRING>>, references: ARRAY<STRUCT<url: STRING>>
         >
     >>>>
 >"""
 
-# Only the length of ``affected`` matters, so its elements stay JSON text.
-OSV_RESPONSE = "STRUCT<vulns: ARRAY<STRUCT<id: STRING, published: STRING, details: STRING, affected: ARRAY<STRING>>>>"
+# The elements of ``affected`` may be any objects; only their number matters.
+OSV_RESPONSE = "STRUCT<vulns: ARRAY<STRUCT<id: STRING, published: STRING, details: STRING, affected: ARRAY<STRUCT<>>>>>"
 
 # The fields of a bulk list, by position.
 BULK_FIELDS = ("vuln_id", "date_text", "description")
