@@ -8,9 +8,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, assert_same_rows, records, rows_of, run_sql, utc
+from tests.support import assert_rows, assert_same_rows, plan_of, records, rows_of, run_sql, utc
 from vulncast.features import encoding
-from vulncast.operators import aliases, keyword_rules, rolling, skew
+from vulncast.operators import aliases, keyword_rules, rankings, rolling, skew
 from vulncast.queries.catalog import QUERIES, sql_of
 from vulncast.sources.tables import constant_table, read_table
 
@@ -40,6 +40,27 @@ def test_salted_lookup_scatters_hot_and_null_keys(spark):
     assert largest_partition_share(result) < 0.4
 
 
+def test_a_key_counts_as_hot_sooner_when_shuffles_are_wider(spark, configure):
+    rows = spark.range(0, 400_000, 1, 1).withColumn("key", F.when(F.col("id") < 400, -1).otherwise(F.col("id")))
+    assert -1 not in skew.common_values(rows, "key")
+    configure("spark.sql.shuffle.partitions", "20000")
+    assert -1 in skew.common_values(rows, "key")
+
+
+def test_the_names_of_one_large_segment_are_compared_by_many_tasks(spark):
+    current = [(1, 2024, n + 1, f"shared words current{n} mark{n}") for n in range(700)]
+    retired = [(1, 2020, n + 1, f"shared words retired{n} mark{699 - n}") for n in range(700)]
+    schema = "segment_id BIGINT, edition_year INT, list_rank INT, vulnerability STRING"
+    history, frame, joins = constant_table(spark, current + retired, schema), type(spark.range(0)), []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "join", lambda *sides, join=frame.join: joins.append(join(*sides)) or joins[-1])
+        result = rankings.nearest_category(history)
+    expected = [(row[3], n) for n, row in enumerate(current)] + [(row[3], 699 - n) for n, row in enumerate(retired)]
+    assert_rows(result, expected, "vulnerability", "class_idx")
+    pairs = [rows for _, rows in rows_of(joins[0].groupBy(F.spark_partition_id()).count())]
+    assert max(pairs) < sum(pairs) / 3
+
+
 def test_only_small_tables_are_collected(spark):
     assert len(skew.collect_if_small(spark.range(5), 5)) == 5
     assert skew.collect_if_small(spark.range(6), 5) is None
@@ -112,6 +133,13 @@ def test_rules_too_many_to_broadcast_give_the_same_categories(spark, odd_dir):
     assert_same_rows(joined, run_sql(sql_of("categorize_with_rules"), odd_dir))
 
 
+def test_an_empty_rule_table_needs_no_join(spark, odd_dir):
+    archived, rules = (read_table(spark, odd_dir, name) for name in ("vuln_records", "keyword_rules"))
+    result = keyword_rules.categorize_with_rules(archived, rules.limit(0))
+    assert "Join" not in plan_of(result)
+    assert set(rows_of(result.drop("record_id"))) == {("Other", None, 0)}
+
+
 def test_levels_too_many_to_broadcast_get_the_same_numbers(spark, odd_dir):
     archived = read_table(spark, odd_dir, "vuln_records")
     assert_same_rows(encoding.one_hot(archived, max_broadcast=2), run_sql(sql_of("one_hot"), odd_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vulncast.functions.scores import confidence_band, leading_classes
 from vulncast.operators.rankings import SEGMENT
-from vulncast.operators.relational import drop_copies
+from vulncast.operators.relational import drop_copies, with_group_values
 from vulncast.operators.skew import common_values, salted_lookup
 
 CLASS_COUNT = 10
@@ -38,17 +38,21 @@ def segment_means(scores: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFrame
 def base_distribution(means: DataFrame, classes: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFrame:
     """Give each class of a scored segment the mean probability ``p`` at its position; 0 beyond the tenth."""
     share = F.coalesce(F.get("probabilities", "class_idx"), F.lit(0.0))
-    return classes.join(means, list(keys)).withColumn("p", share).drop("probabilities")
+    scored = with_group_values(classes, means.where(F.col("scores") > 0), keys)
+    return scored.withColumn("p", share).drop("probabilities")
 
 
-def top_classes(scores: DataFrame, classes: DataFrame, count: int = 3) -> DataFrame:
+def top_classes(scores: DataFrame, classes: DataFrame, count: int = 3, keys: Sequence[str] = SEGMENT) -> DataFrame:
     """Each usable score's most probable classes, named after its segment's current list where it has one."""
+    # Salting needs the segment as one plain value.
+    segment = (F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys))).alias("_segment")
     names = (
         classes.where(F.col("class_idx") < CLASS_COUNT)
-        .groupBy("segment_id")
+        .groupBy(segment)
         .agg(F.map_from_entries(F.collect_list(F.struct("class_idx", "vulnerability"))).alias("names"))
     )
-    named = salted_lookup(usable_scores(scores), names, "segment_id", "score_id", common_values(scores, "segment_id"))
+    common = common_values(scores.select(segment), "_segment")
+    named = salted_lookup(usable_scores(scores).select("*", segment), names, "_segment", "score_id", common)
     leaders = named.select("*", F.posexplode(leading_classes(F.col("probabilities"), count)).alias("row", "class_idx"))
     probability = F.get("probabilities", "class_idx")
     return leaders.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vulncast.functions.basic import first_that_applies
 from vulncast.operators.rankings import SEGMENT, risk_tracks
-from vulncast.operators.relational import stack
+from vulncast.operators.relational import clustered, stack
 
 BIG_MOVE_PLACES = 3
 BIG_MOVE_WITHIN_TOP = 5
@@ -24,7 +24,7 @@ def _side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     values = [F.max(name).alias(name) for name in both.columns if name not in risk]
     segment = Window.partitionBy(*keys)
     return (
-        both.repartition(*keys)
+        clustered(both, keys)
         .groupBy(*risk)
         .agg(*values)
         .withColumn("_comparable", F.max("_left").over(segment) & F.max("_right").over(segment))

@@ -2,89 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
 
-import ahocorasick
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from vulncast.operators.relational import keep_first
-from vulncast.operators.skew import SMALL_TABLE_ROWS, collect_if_small
+from vulncast.operators.skew import collect_if_small, sized_lookup
 from vulncast.rules.categories import OTHER
 from vulncast.session import materialize
 
+# Beyond this many rules, looking each piece of a text up is cheaper than searching the text once for every rule.
+MAX_SCANNED_RULES = 1000
+
 _ANCHOR_LENGTH = 6
+_RULES = "array<struct<priority: int, rule_id: bigint, category: string, keyword: string>>"
 
 
-def categorize_with_rules(records: DataFrame, rules: DataFrame, max_broadcast: int = SMALL_TABLE_ROWS) -> DataFrame:
+def categorize_with_rules(records: DataFrame, rules: DataFrame, max_broadcast: int = MAX_SCANNED_RULES) -> DataFrame:
     """Each record's winning rule and the number of categories that match it.
 
     A rule matches if its keyword occurs literally in the description, ignoring case. The lowest priority wins,
-    then the lowest ``rule_id``. Rules that are few enough to broadcast need no shuffle; more are joined to the text.
+    then the lowest ``rule_id``. Up to ``max_broadcast`` rules need no shuffle; more are joined to the text.
     """
     usable = rules.where(F.col("keyword") != "").select(
         "priority", "rule_id", "category", F.lower("keyword").alias("keyword")
     )
     texts = records.select("record_id", F.lower("description").alias("text"))
     few = collect_if_small(usable, max_broadcast)
-    return _match_by_automaton(texts, sorted(few)) if few else _match_by_join(texts, usable)
-
-
-def _match_by_automaton(texts: DataFrame, rules: list[Row]) -> DataFrame:
-    """Find all keywords in one pass over each text, where Spark's ``contains`` would make one pass per rule."""
-    rules_of_keyword: dict[str, list[int]] = {}
-    for precedence, rule in enumerate(rules):
-        rules_of_keyword.setdefault(rule.keyword, []).append(precedence)
-    automaton = ahocorasick.Automaton()
-    for keyword, precedences in rules_of_keyword.items():
-        automaton.add_word(keyword, precedences)
-    automaton.make_automaton()
-    no_match = len(rules)
-    shared = texts.sparkSession.sparkContext.broadcast(
-        (automaton, [*(rule.category for rule in rules), OTHER], [*(rule.rule_id for rule in rules), None])
+    matched = _match_by_join(texts, usable) if few is None else _match_by_scan(texts, sorted(few))
+    found = matched.select("record_id", "winner.category", "winner.rule_id", "matched_categories")
+    return found.fillna({"category": OTHER, "matched_categories": 0})
+
+
+def _match_by_scan(texts: DataFrame, rules: list[Row]) -> DataFrame:
+    """Filter the rules, in order of precedence, by each text."""
+    in_order = F.from_json(F.lit(json.dumps([rule.asDict() for rule in rules])), _RULES)
+    # Binding the text first keeps Spark from lowering it again for every rule.
+    hits = F.transform(F.array("text"), lambda text: F.filter(in_order, lambda rule: text.contains(rule["keyword"])))
+    return texts.withColumn("hits", hits[0]).withColumns(
+        {"winner": F.get("hits", 0), "matched_categories": F.array_size(F.array_distinct("hits.category"))}
     )
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keywords, categories, rule_ids = shared.value
-        for batch in batches:
-            hits = (keywords.iter(text or "") for text in batch["text"].to_pylist())
-            found = [{rule for _, matching in in_text for rule in matching} for in_text in hits]
-            winners = [min(matches, default=no_match) for matches in found]
-            yield pa.record_batch(
-                {
-                    "record_id": batch["record_id"],
-                    "category": pa.array([categories[rule] for rule in winners], pa.string()),
-                    "rule_id": pa.array([rule_ids[rule] for rule in winners], pa.int64()),
-                    "matched_categories": pa.array(
-                        [len({categories[rule] for rule in matches}) for matches in found], pa.int32()
-                    ),
-                }
-            )
-
-    return texts.mapInArrow(match, "record_id BIGINT, category STRING, rule_id BIGINT, matched_categories INT")
-
 
 def _match_by_join(texts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Join each position of a text to the keywords that begin with the same characters, then check the rest."""
+    """Look each distinct piece of a text up among the beginnings of the keywords, then check the rules found."""
     distinct = keep_first(rules, ["keyword", "category"], ["priority", "rule_id"])
     anchored = materialize(distinct.withColumn("anchor", F.substring("keyword", 1, _ANCHOR_LENGTH)))
-    longest, anchor_lengths = anchored.agg(F.max(F.length("keyword")), F.collect_set(F.length("anchor"))).first()
-    from_each_position = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{longest or 1}}}+))."), 1)
-    anchors = F.array(*[F.substring("passage", 1, length) for length in anchor_lengths or [1]])
-    hits = (
-        texts.select("record_id", F.explode(from_each_position).alias("passage"))
-        .withColumn("anchor", F.explode(F.array_distinct(anchors)))
-        .join(anchored, "anchor")
-        .where(F.col("passage").startswith(F.col("keyword")))
-        .groupBy("record_id")
-        .agg(
-            F.min(F.struct("priority", "rule_id", "category")).alias("winner"),
-            F.size(F.collect_set("category")).alias("matched_categories"),
-        )
-    )
+    lengths = anchored.agg(F.collect_set(F.length("anchor"))).first()[0] or [1]
+    pieces = F.concat(*[F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{length}}}))."), 1) for length in lengths])
+    anchors = texts.select(F.col("record_id").alias("holder"), F.explode(F.array_distinct(pieces)).alias("anchor"))
+    candidates = sized_lookup(anchors, anchored, "anchor", spread_by="holder").where(F.col("keyword").isNotNull())
+    occurs = (F.col("record_id") == F.col("holder")) & F.col("text").contains(F.col("keyword"))
+    rule = F.when(F.col("keyword").isNotNull(), F.struct("priority", "rule_id", "category"))
     return (
-        texts.join(hits, "record_id", "left")
-        .select("record_id", "winner.category", "winner.rule_id", "matched_categories")
-        .fillna({"category": OTHER, "matched_categories": 0})
+        texts.join(candidates, occurs, "left")
+        .groupBy("record_id")
+        .agg(F.min(rule).alias("winner"), F.size(F.collect_set("category")).alias("matched_categories"))
     )

@@ -1,8 +1,8 @@
 """The history of published top-risk lists.
 
-Every operator handles all segments in one plan; ``keys`` names the columns that identify a segment. Rows are
-first reduced to one per edition and risk, which absorbs any number of repeats before the shuffle. What is
-left of a segment is its printed lists, so steps that compare its risks share one partitioning by segment.
+Every operator handles all segments in one plan; ``keys`` names the columns that identify a segment, and is empty
+for a single list. Rows are first reduced to one per edition and risk, which absorbs any number of repeats before
+the shuffle. What is left of a segment is its printed lists, so steps that order its risks share one partitioning.
 """
 
 from __future__ import annotations
@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from vulncast.functions.basic import clip
 from vulncast.functions.tagging import Keywords, canonical_name, without_prefix
 from vulncast.functions.text import inverse_document_frequency, numbered_list, unicode_words
-from vulncast.operators.relational import keep_first
+from vulncast.operators.relational import clustered, keep_first
 from vulncast.rules.rankings import RISK_ALIASES
+from vulncast.session import materialize, shuffle_width
 
 SEGMENT = ("segment_id",)
 
 # A mean move of this many places is the strongest trend.
 _FULL_TREND_PLACES = 5
 
+# A segment's names are dealt out to tasks so that each has at most about this many pairs of a name and a class.
+_PAIRS_PER_TASK = 50_000
+
 
 def ranking_history(editions: DataFrame, aliases: Keywords = RISK_ALIASES) -> DataFrame:
     """The editions' rows with a ``vulnerability`` that is comparable across years; nameless rows are left out."""
@@ -85,7 +89,7 @@ def _segment_tracks(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`risk_tracks` partitioned by segment, with ``class_idx`` numbering the latest edition's risks from 0."""
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("last_year"), "last_rank", "vulnerability")
     is_current = F.col("last_year") == F.max("last_year").over(newest_first)
-    tracks = _tracks(_best_ranks(history, keys).repartition(*keys), keys)
+    tracks = _tracks(clustered(_best_ranks(history, keys), keys), keys)
     return tracks.withColumn("class_idx", F.when(is_current, F.row_number().over(newest_first) - 1))
 
 
@@ -121,8 +125,7 @@ def _rank_grid(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each risk's ``list_rank`` in every edition of its segment, null in those that do not list it."""
     years = F.collect_set("edition_year").over(Window.partitionBy(*keys))
     return (
-        _best_ranks(history, keys)
-        .repartition(*keys)
+        clustered(_best_ranks(history, keys), keys)
         .withColumn("years", F.sort_array(years))
         .groupBy(*keys, "vulnerability", "years")
         .agg(F.map_from_entries(F.collect_list(F.struct("edition_year", "list_rank"))).alias("ranks"))
@@ -174,15 +177,45 @@ def nearest_category(history: DataFrame, keys: Sequence[str] = SEGMENT) -> DataF
 
     Similarity is the cosine of TF-IDF weights fitted on the segment's class names. Names meet only through the
     terms that they share. A name that shares none gets class 0 with similarity 0, so callers can filter it out.
+    The names of a large segment are shared among many tasks, each of which gets a copy of its classes' terms.
     """
+    width, is_class = shuffle_width(history.sparkSession), F.col("class_idx").isNotNull()
+    shares = F.least(F.lit(width), F.ceil(F.col("names") * F.col("classes") / _PAIRS_PER_TASK))
+    weights = materialize(_term_weights(history, keys))
+
+    def by_meeting(rows: DataFrame, *columns: Column | str) -> DataFrame:
+        meeting = F.struct(*keys, F.pmod("share", shares).alias("share"), "term").alias("meeting")
+        # With a stated width, Spark does not merge these small partitions, whose joins can be large.
+        return rows.select(meeting, *columns).repartition(width, "meeting")
+
+    own_class = F.struct("class_idx", F.col("vulnerability").alias("class_name"))
+    first_class = F.struct(F.lit(0).alias("class_idx"), F.col("first_class").alias("class_name"))
+    dealt = weights.withColumns({"share": F.xxhash64("vulnerability"), "term": F.when(~is_class, F.col("term"))})
+    class_terms = weights.where(is_class & F.isnotnull("weight"))
+    copied = class_terms.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    fallback = F.when(is_class, own_class).otherwise(first_class).alias("fallback")
+    names = by_meeting(dealt, *keys, "vulnerability", "weight", is_class.alias("is_class"), fallback)
+    postings = by_meeting(copied, own_class.alias("match"), F.col("weight").alias("class_weight"))
+
+    cosine = F.sum(F.col("weight") * F.col("class_weight"))
+    similarities = (
+        names.join(postings.hint("shuffle_hash"), "meeting", "left")
+        .groupBy(*keys, "vulnerability", "is_class", F.coalesce("match", "fallback").alias("match"))
+        .agg(F.coalesce(cosine, F.col("is_class").cast("double")).alias("similarity"))
+        .select(*keys, "vulnerability", "match.*", "similarity")
+    )
+    return keep_first(similarities, [*keys, "vulnerability"], [-F.round("similarity", 9), "class_idx"])
+
+
+def _term_weights(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``term`` of each name with its ``weight``, which is null for terms that no class of the segment has."""
     segment = Window.partitionBy(*keys)
-    name_key = [*keys, "vulnerability", "class_idx", "first_class"]
     counts = (
         _segment_tracks(history, keys)
-        .withColumn("classes", F.count("class_idx").over(segment))
+        .withColumns({"names": F.count("*").over(segment), "classes": F.count("class_idx").over(segment)})
         .withColumn("first_class", F.min_by("vulnerability", "class_idx").over(segment))
         .withColumn("term", F.explode_outer(unicode_words(F.col("vulnerability"))))
-        .groupBy(*name_key, "classes", "term")
+        .groupBy(*keys, "vulnerability", "class_idx", "first_class", "names", "classes", "term")
         .count()
     )
 
@@ -191,19 +224,4 @@ def nearest_category(history: DataFrame, keys: Sequence[str] = SEGMENT) -> DataF
     holders = F.count(F.when(is_class, F.col("term"))).over(same_term)
     weight = F.when(holders > 0, F.col("count") * inverse_document_frequency(F.col("classes"), holders))
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(same_name))
-    weights = counts.withColumn("weight", weight).withColumn("weight", F.col("weight") / length)
-
-    own_class = F.struct("class_idx", F.col("vulnerability").alias("class_name"))
-    posting = F.when(is_class & F.col("weight").isNotNull(), F.struct(own_class.alias("match"), "weight"))
-    fallback = F.when(is_class, own_class).otherwise(
-        F.struct(F.lit(0).alias("class_idx"), F.col("first_class").alias("class_name"))
-    )
-    cosine = F.sum(F.col("weight") * F.col("posting.weight"))
-    similarities = (
-        weights.withColumn("postings", F.collect_list(posting).over(same_term))
-        .withColumn("posting", F.explode_outer(F.when(~is_class, F.col("postings"))))
-        .groupBy(*name_key, F.coalesce("posting.match", fallback).alias("match"))
-        .agg(F.coalesce(cosine, is_class.cast("double")).alias("similarity"))
-        .select(*keys, "vulnerability", "match.*", "similarity")
-    )
-    return keep_first(similarities, [*keys, "vulnerability"], [-F.round("similarity", 9), "class_idx"])
+    return counts.withColumn("weight", weight).withColumn("weight", F.col("weight") / length)

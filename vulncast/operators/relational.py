@@ -16,6 +16,19 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with each key in one partition. Without keys, all rows are one group."""
+    return rows.repartition(*keys) if keys else rows.repartition(1)
+
+
+def with_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key has a row in ``per_group``, with its values. Without keys, that table has one row at most."""
+    if keys:
+        return rows.join(per_group, list(keys))
+    grouped = rows.withColumn("_group", per_group.select(F.struct("*")).scalar())
+    return grouped.where(F.col("_group").isNotNull()).select(*rows.columns, "_group.*")
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
     """The whole row that comes first per key in ascending ``order``, with any further aggregates.
 

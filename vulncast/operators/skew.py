@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulncast.session import materialize, shuffle_width
+from vulncast.sources.tables import constant_table
 
 SMALL_TABLE_ROWS = 100_000
 SMALL_TABLE_CHARACTERS = 4_000_000
-HOT_KEY_SHARE = 0.005
 MAX_SALTS = 1000
 
+# A key is hot once it would fill this many average partitions. Spark's summary sees shares down to 1 in 10,000.
+HOT_KEY_PARTITIONS = 2
+MIN_HOT_SHARE, MAX_HOT_SHARE = 0.0001, 0.005
+
 
 def collect_if_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list[Row] | None:
     """All rows, if they are few and short enough to hand to every task; otherwise None."""
@@ -22,9 +26,14 @@ def collect_if_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list[
     return head if len(head) <= max_rows and characters <= SMALL_TABLE_CHARACTERS else None
 
 
+def hot_key_share(spark: SparkSession) -> float:
+    """The share of all rows from which one key is spread over several tasks; it falls as shuffles get wider."""
+    return min(MAX_HOT_SHARE, max(MIN_HOT_SHARE, HOT_KEY_PARTITIONS / shuffle_width(spark)))
+
+
 def common_values(rows: DataFrame, key: str) -> list:
-    """At most ``1 / HOT_KEY_SHARE`` values of ``key``, among them all that exceed that share; needs no shuffle."""
-    return rows.where(F.col(key).isNotNull()).freqItems([key], HOT_KEY_SHARE).first()[0]
+    """At most 1 / `hot_key_share` values of ``key``, among them all that exceed that share; needs no shuffle."""
+    return rows.where(F.col(key).isNotNull()).freqItems([key], hot_key_share(rows.sparkSession)).first()[0]
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, common: list | None = None) -> DataFrame:
@@ -41,6 +50,16 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, c
     return joined.drop("_salt")
 
 
+def sized_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, max_broadcast: int = SMALL_TABLE_ROWS
+) -> DataFrame:
+    """Left-join ``table`` to ``rows``: as a broadcast if it proves to be small, and else as a `salted_lookup`."""
+    few = collect_if_small(table, max_broadcast)
+    if few is None:
+        return salted_lookup(rows, table, key, spread_by)
+    return rows.join(F.broadcast(constant_table(rows.sparkSession, few, table.schema)), key, "left")
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:

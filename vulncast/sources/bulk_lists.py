@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from vulncast.functions.text import PADDING, or_empty, strip
 from vulncast.functions.time import parse_instant
+from vulncast.operators.skew import sized_lookup
+from vulncast.session import materialize, shuffle_width
 from vulncast.sources.schemas import BULK_FIELDS
 from vulncast.sources.tables import constant_table
 
@@ -67,17 +69,26 @@ def write_gzip_lists(lines: DataFrame, folder: str, lines_per_part: int = LINES_
 
 
 def read_gzip_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of the lists in ``folder``: one download under each ``file_id=<id>/``, or its parts."""
+    """The numbered lines of the lists in ``folder``: one download under each ``file_id=<id>/``, or its parts.
+
+    One task has to unpack a gzip file. It only counts the lines off and deals them out to all other tasks.
+    """
     text = spark.read.option("lineSep", "\n").text(folder)
     if not text.inputFiles():
         return constant_table(spark, [], "file_id BIGINT, line_no INT, raw_line STRING")
     if "first_line" not in text.columns:
         text = text.withColumn("first_line", F.lit(1))
-    # A task reads its share of a file in order, so ids rise with the line number within a block.
-    placed = text.select("*", "_metadata.file_block_start", F.monotonically_increasing_id().alias("position"))
-    in_file = Window.partitionBy("file_id", "first_line").orderBy("file_block_start", "position")
-    return placed.select(
+    # A task reads its share of a file in order, so ids rise by one with each line of a block.
+    place = ["file_id", "first_line", "file_block_start"]
+    read = text.select("*", "_metadata.file_block_start", F.monotonically_increasing_id().alias("position"))
+    lines = materialize(read.repartition(shuffle_width(spark), "position"))
+    lines = lines.withColumn("block", F.concat_ws("/", *place))
+
+    blocks = lines.groupBy("block", *place).agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
+    earlier_lines = F.sum("lines").over(Window.partitionBy(*place[:2]).orderBy(place[2])) - F.col("lines")
+    shifts = blocks.select("block", (F.col("first_line") + earlier_lines - F.col("first_position")).alias("shift"))
+    return sized_lookup(lines, shifts, "block", spread_by="position").select(
         F.col("file_id").cast("long"),
-        (F.col("first_line") + F.row_number().over(in_file) - 1).cast("int").alias("line_no"),
+        (F.col("position") + F.col("shift")).cast("int").alias("line_no"),
         F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
     )
