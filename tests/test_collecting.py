@@ -3,16 +3,17 @@
 import gzip
 import json
 import logging
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, assert_same_rows, records, rows_of, table, utc, write_tables
+from tests.support import assert_rows, assert_same_rows, plan_of, records, rows_of, table, utc, write_tables
 from vulncast.operators.dedup import unique_records
 from vulncast.plans import archive, collect
-from vulncast.sources import bulk_lists, feeds
+from vulncast.sources import bulk_lists, feeds, store
 from vulncast.sources.store import KeyedTable
 from vulncast.sources.tables import constant_table, read_table
 
@@ -50,6 +51,49 @@ def test_page_outcomes(spark):
     assert_rows(feeds.parse_pages(pages, feeds.OSV), expected, "page_id", "outcome")
 
 
+GOOD_ADVISORIES = '{"data":{"securityVulnerabilities":{"nodes":[{"advisory":{"ghsaId":"A"}}]}}}'
+MALFORMED = {
+    feeds.NVD: [
+        '{"vulnerabilities":[{"cve":{"id":{"a":1}}}]}',
+        '{"vulnerabilities":[{"cve":{"id":123}}]}',
+        '{"vulnerabilities":[{"cve":{"id":true}}]}',
+        '{"vulnerabilities":[{"cve":{"id":"A"}},{"cve":{"descriptions":[null,{"lang":"en","value":["a"]}]}}]}',
+        '{"vulnerabilities":[{"cve":{"id":"A","metrics":{"cvssMetricV2":[{"baseScore":"5.0"}]}}}]}',
+        '{"vulnerabilities":[{"cve":{"id":"A"}}]},"x":1',
+        '{"vulnerabilities":[{"cve":{"id":"A"}}]},{}',
+        '{"vulnerabilities":[{"cve":{"id":"A"}}]},{}]}',
+        '{"vulnerabilities":[{"cve":{"id":"A"}}]},{}],"x":[1',
+    ],
+    feeds.OSV: [
+        '{"vulns":[{"id":"A","affected":[1,"x",true]}]}',
+        '{"vulns":[{"id":"A","affected":[""]}]}',
+        '{"vulns":[{"id":"A","published":20240101}]}',
+        '{"vulns":[{"id":{"a":1,"a":2}}]}',
+        '{"vulns":[[]]}',
+    ],
+    feeds.ADVISORIES: [
+        GOOD_ADVISORIES + ',"errors":[{"message":"x"}]',
+        GOOD_ADVISORIES.replace('"A"', '"A","references":[{"url":1}]'),
+        '{"errors":[{"message":429}]}',
+    ],
+}
+
+
+@pytest.mark.parametrize("feed", MALFORMED, ids=lambda feed: feed.source)
+def test_a_tail_or_a_value_of_the_wrong_type_makes_a_page_malformed(spark, feed):
+    pages = table(spark, feed.table, [page(number, body) for number, body in enumerate(MALFORMED[feed])]).repartition(2)
+    expected = [(number, "malformed") for number in range(len(MALFORMED[feed]))]
+    assert_rows(feeds.parse_pages(pages, feed), expected, "page_id", "outcome")
+    assert_rows(feeds.feed_records(pages, feed), [])
+
+
+def test_strings_that_look_like_other_values_and_undeclared_fields_are_fine(spark):
+    ids = ["123", "true", "null", '{"a":1}']
+    entries = [{"id": text, "other": 1, "affected": [{"any": [1]}, None]} for text in ids]
+    result = feeds.feed_records(table(spark, "osv_pages", [page(1, {"vulns": entries, "damage": 1})]), feeds.OSV)
+    assert_rows(result, [(text, 4.0) for text in ids], "vuln_id", "severity")
+
+
 def test_nvd_fields_all_come_from_the_newest_metric(spark):
     metrics = {
         "cvssMetricV31": [],
@@ -83,6 +127,16 @@ def test_long_lists_land_in_parts_and_keep_their_line_numbers(spark, odd_dir, tm
     assert_same_rows(landed.where(not_blank), lines.where(not_blank))
 
 
+@pytest.mark.parametrize("name, pack", [("list.csv.gz", gzip.compress), ("list.csv", bytes)])
+def test_one_large_download_is_numbered_in_order_and_parsed_by_many_tasks(spark, configure, tmp_path, name, pack):
+    configure("spark.sql.files.maxPartitionBytes", "100000")
+    (tmp_path / "file_id=1").mkdir()
+    (tmp_path / "file_id=1" / name).write_bytes(pack("".join(f"{n},,text\n" for n in range(1, 40_001)).encode()))
+    parsed = bulk_lists.parse_lines(bulk_lists.read_gzip_lists(spark, str(tmp_path)))
+    assert_rows(parsed, [(n, str(n)) for n in range(2, 40_001)], "line_no", "vuln_id")
+    assert max(rows for _, rows in rows_of(parsed.groupBy(F.spark_partition_id()).count())) < 8000
+
+
 def test_the_bulk_cache_is_replaced_only_by_a_good_download_after_a_day(spark, tmp_path):
     def ids(lists_dir, now=None):
         return rows_of(collect.collect_bulk_list(spark, lists_dir, str(tmp_path / "cache"), now), "vuln_id")
@@ -138,29 +192,30 @@ def test_deduplication_ignores_row_order_and_is_idempotent(spark, odd_dir):
 def test_a_merge_can_crash_and_be_repeated(spark, tmp_path):
     stored = records(spark, *({"vuln_id": name, "source": "osv", "severity": 5.0} for name in "abc"))
     fresh = records(spark, {"vuln_id": "a"}, {"vuln_id": "b", "source": "osv"}, {"vuln_id": "d"}, {"vuln_id": ""})
-    store = archive.RecordStore(spark, str(tmp_path))
-    store.start(stored)
+    kept = archive.RecordStore(spark, str(tmp_path))
+    kept.start(stored)
 
     with pytest.raises(PySparkException):
-        store.merge(fresh.withColumn("description", F.raise_error(F.col("vuln_id")).cast("string")))
-    assert rows_of(store.read(), "action") == [("kept",)] * 3
+        kept.merge(fresh.withColumn("description", F.raise_error(F.col("vuln_id")).cast("string")))
+    assert rows_of(kept.read(), "action") == [("kept",)] * 3
 
     merged = [("a", None, "replaced"), ("b", 5.0, "kept"), ("c", 5.0, "kept"), ("d", None, "inserted")]
     for _ in range(2):
-        store = archive.RecordStore(spark, str(tmp_path))
-        store.start(stored)
-        store.merge(fresh)
-        assert_rows(store.read(), merged, "vuln_id", "severity", "action")
+        kept = archive.RecordStore(spark, str(tmp_path))
+        kept.start(stored)
+        kept.merge(fresh)
+        assert_rows(kept.read(), merged, "vuln_id", "severity", "action")
+
+
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def test_a_keyed_table_ignores_repeated_and_unfinished_writes(spark, tmp_path):
     def counts(*rows):
-        return constant_table(spark, rows, "key STRING, n LONG")
+        return constant_table(spark, rows, "key STRING, n LONG").coalesce(1)
 
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-    totals = KeyedTable(spark, str(tmp_path), add_up, max_pending=2)
+    totals = KeyedTable(spark, str(tmp_path), ["key"], add_up, max_pending=2)
     with pytest.raises(FileNotFoundError):
         totals.read()
     totals.write(counts(("a", 1), (None, 1), ("c", 1), ("d", 1)), 0)
@@ -174,3 +229,36 @@ def test_a_keyed_table_ignores_repeated_and_unfinished_writes(spark, tmp_path):
     totals.write(counts((None, 5)), 2)
     assert_rows(spark.read.parquet(str(tmp_path / "full" / "2")), [("a", 3), (None, 6), ("c", 1), ("d", 1)])
     assert totals.superseded() == [str(tmp_path / name) for name in ("full/0", "changes/1", "changes/2")]
+
+
+def ones(spark, start, end):
+    return spark.range(start, end, 1, 1).select(F.col("id").alias("key"), F.lit(1).cast("long").alias("n"))
+
+
+def test_a_small_change_does_not_shuffle_the_rest_of_a_keyed_table(spark, tmp_path, as_on_a_cluster, monkeypatch):
+    combined = []
+    totals = KeyedTable(spark, str(tmp_path), ["key"], lambda rows: combined.append(rows.count()) or add_up(rows))
+    totals.write(ones(spark, 0, 5000), 0)
+    totals.write(ones(spark, 4998, 5001), 1)
+    expected = [(key, 2 if key in (4998, 4999) else 1) for key in range(5001)]
+
+    current = totals.read()
+    assert len(re.findall(r"\bExchange ", plan_of(current))) == 1 and combined == [5]
+    assert_rows(current, expected)
+    monkeypatch.setattr(store, "MAX_BROADCAST_KEYS", 2)
+    assert "Broadcast" not in plan_of(totals.read())
+    assert_rows(totals.read(), expected)
+
+
+def test_many_tiny_writes_are_folded_together_and_leave_the_full_copy_alone(spark, tmp_path):
+    totals = KeyedTable(spark, str(tmp_path), ["key"], add_up, max_pending=40)
+    totals.write(ones(spark, 0, 100_000), 0)
+    for number in range(1, 101):
+        totals.write(ones(spark, number % 2, number % 2 + 1), number)
+    assert [folder.name for folder in (tmp_path / "full").iterdir()] == ["0"]
+    assert totals.superseded() == [f"{tmp_path}/folded/40", *(f"{tmp_path}/changes/{n}" for n in range(1, 80))]
+    assert_rows(totals.read().where("n > 1"), [(0, 51), (1, 51)])
+
+    totals.write(ones(spark, 1, 200_000), 101)
+    assert spark.read.parquet(f"{tmp_path}/full/101").agg(F.sum("n")).first()[0] == 100_000 + 100 + 199_999
+    assert f"{tmp_path}/folded/79" in totals.superseded()

@@ -13,8 +13,10 @@ from vulncast.queries.forecasts import FORECASTER
 from vulncast.sources import schemas
 from vulncast.sources.feeds import JSON_FEEDS
 from vulncast.sources.store import Versions
+from vulncast.sources.tables import read_table
 from vulncast.streaming import predictions, records
 from vulncast.streaming.job import landed_files
+from vulncast.streaming.replay import replay
 
 
 def forecast_job(scores, folder, data_dir):
@@ -81,7 +83,16 @@ def test_a_small_state_is_not_split_as_finely_as_the_sessions_shuffles(spark, od
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{odd_dir}/vuln_records.parquet", tmp_path / "inbox")
     stream = landed_files(spark, str(tmp_path / "inbox"), schemas.VULN_RECORDS)
-    records.category_series(stream, str(tmp_path / "job")).catch_up()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"The shared session was changed: {setting}"))
+        records.category_series(stream, str(tmp_path / "job")).catch_up()
 
     assert len(list(tmp_path.glob("job/progress/state/0/[0-9]*"))) == 32
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
+def test_a_small_backfill_does_not_narrow_a_growing_state(spark, odd_dir, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "41")
+    scores = {"scores": read_table(spark, odd_dir, "class_scores")}
+    replay(scores, str(tmp_path), lambda streams, folder: forecast_job(streams["scores"], folder, odd_dir), 1)
+    assert len(list(tmp_path.glob("job/progress/state/0/[0-9]*"))) == 41

@@ -34,7 +34,7 @@ class RecordStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, self._most_trusted)
+        self._table = KeyedTable(spark, path, ["vuln_id"], self._most_trusted)
 
     def start(self, records: DataFrame) -> None:
         """Fill a new store from records with one row per id. A store that exists is left as it is."""

@@ -40,12 +40,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The files and subfolders directly inside, from a single listing; none if the folder does not exist."""
-        if not self._files.exists(self._to_path(self.path)):
+        folder, apache = self._to_path(self.path), self.spark._jvm.org.apache
+        if not self._files.exists(folder):
             return []
-        java = self.spark._jvm
-        paths = java.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._to_path(self.path)))
-        listing = java.org.apache.hadoop.util.StringUtils.join("\n", java.java.util.Arrays.asList(paths))
-        return [path.rpartition("/")[2] for path in listing.splitlines()]
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(folder))
+        # As one text, "{a,b}", the paths take a single call to Java instead of several each.
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:] if len(paths) else []
 
     def contains(self, name: str) -> bool:
         """Whether a file or subfolder exists."""

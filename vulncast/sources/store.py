@@ -6,15 +6,19 @@ therefore leaves the table as it was, and readers never see half a write. Each t
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vulncast.sources.filesystem import Folder
 
 _MARKER = "_COMMITTED"
 
+# The hashes of at most this many changed keys are broadcast, which is 16 MB before Spark's own overhead.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 class Versions:
     """The numbered versions of a table, of which the latest is current."""
@@ -22,13 +26,13 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
 
-    def numbers(self) -> list[int]:
-        """The committed versions, oldest first."""
-        return sorted(int(marker.split("/")[-2]) for marker in self.folder.find(f"[0-9]*/{_MARKER}"))
+    def numbers(self, after: int = -1) -> list[int]:
+        """The committed versions beyond ``after``, oldest first."""
+        return sorted(self._newest_first(after))
 
     def latest(self) -> int:
         """The number of the current version; -1 before the first."""
-        return max(self.numbers(), default=-1)
+        return next(self._newest_first(-1), -1)
 
     def path(self, number: int) -> str:
         """The folder of a version, whether or not it exists yet."""
@@ -63,27 +67,39 @@ class Versions:
         """The folders of all versions but the current one, for a retention job to expire."""
         return [self.path(number) for number in self.numbers()[:-1]]
 
+    def _newest_first(self, after: int) -> Iterator[int]:
+        """One listing gives the names; a version's own folder is looked into only when it is asked for."""
+        numbers = sorted((int(name) for name in self.folder.names() if name.isdigit()), reverse=True)
+        return (number for number in numbers if number > after and self.folder.contains(f"{number}/{_MARKER}"))
+
 
 class KeyedTable:
     """A table with one row per key that takes inserts and updates at the cost of the changes alone.
 
-    ``combine`` reduces rows of the table's own shape to one per key and must not depend on their order or
-    on how they were batched. Changes are stored beside the last full copy and combined with it on reading.
-    A new full copy is written once they outweigh it, or once ``max_pending`` of them have piled up.
+    ``combine`` reduces rows of the table's own shape to one per key, merges only rows that are equal in ``keys``, and
+    must not depend on their order or on how they were batched. Changes are stored beside the last full copy. Every
+    ``max_pending`` of them are folded into one, and a new full copy is written only once they outweigh the old.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], max_pending: int = 100
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        max_pending: int = 100,
     ):
         self._spark = spark
+        self._keys = keys
         self._combine = combine
         self._max_pending = max_pending
         self._full = Versions(spark, f"{path}/full")
+        self._folded = Versions(spark, f"{path}/folded")
         self._changes = Versions(spark, f"{path}/changes")
 
     def latest(self) -> int:
         """The number of the last write; -1 for a new table."""
-        return max(self._full.latest(), self._changes.latest())
+        return max(self._full.latest(), self._folded.latest(), self._changes.latest())
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Merge in ``rows``, one per key, as write ``number``. Repeating a number changes nothing."""
@@ -92,28 +108,44 @@ class KeyedTable:
             return
         (self._full if latest < 0 else self._changes).write(rows, number)
         full, pending = self._current()
-        if len(pending) >= self._max_pending or sum(map(self._changes.size, pending)) > self._full.size(full):
+        if sum(versions.size(version) for versions, version in pending) > self._full.size(full):
             self.compact()
+        elif len(pending) >= self._max_pending:
+            self._folded.write(self._combine(self._rows_of(pending)), number)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current row of every key. Unless very many keys changed, the rows of the others are not shuffled."""
         full, pending = self._current()
         if not pending:
             return self._full.read()
-        return self._combine(self._spark.read.parquet(self._full.path(full), *map(self._changes.path, pending)))
+        base, changes = self._rows_of([(self._full, full)]), self._rows_of(pending)
+        if changes.count() > MAX_BROADCAST_KEYS:
+            return self._combine(base.unionByName(changes))
+        # A row whose key only hashes like a changed one goes through ``combine`` alone, which leaves it as it is.
+        key = F.xxhash64(F.lit(0), *self._keys)
+        changed = F.broadcast(changes.select(key.alias("_changed")))
+        touched, untouched = (base.join(changed, key == F.col("_changed"), how) for how in ("semi", "anti"))
+        return untouched.unionByName(self._combine(touched.unionByName(changes)))
 
     def compact(self) -> None:
         """Fold the pending changes into a new full copy, which any Parquet reader can use as it is."""
         _, pending = self._current()
         if pending:
-            self._full.write(self.read(), pending[-1])
+            self._full.write(self.read(), pending[-1][1])
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to expire."""
         full = self._full.latest()
-        folded_in = [self._changes.path(number) for number in self._changes.numbers() if number <= full]
-        return self._full.superseded() + folded_in
-
-    def _current(self) -> tuple[int, list[int]]:
-        full = self._full.latest()
-        return full, [number for number in self._changes.numbers() if number > full]
+        folded = max(full, self._folded.latest())
+        old_folds = [self._folded.path(number) for number in self._folded.numbers() if number < max(folded, full + 1)]
+        old_changes = [self._changes.path(number) for number in self._changes.numbers() if number <= folded]
+        return self._full.superseded() + old_folds + old_changes
+
+    def _current(self) -> tuple[int, list[tuple[Versions, int]]]:
+        """The number of the full copy, and what has been written since: a fold, if there is one, and changes."""
+        full, folded = self._full.latest(), self._folded.latest()
+        changes = [(self._changes, number) for number in self._changes.numbers(after=max(full, folded))]
+        return full, [(self._folded, folded), *changes] if folded > full else changes
+
+    def _rows_of(self, parts: Sequence[tuple[Versions, int]]) -> DataFrame:
+        return self._spark.read.parquet(*[versions.path(number) for versions, number in parts])

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,6 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_PARTITIONS = 32
-_STARTING = threading.Lock()
 
 
 def landed_files(spark: SparkSession, inbox: str, schema: str | StructType, batch_bytes: int = 2**40) -> DataFrame:
@@ -30,45 +29,34 @@ def landed_files(spark: SparkSession, inbox: str, schema: str | StructType, batc
 class StreamJob:
     """A job whose progress and table both live in ``folder``. Built again on that folder, it resumes.
 
-    Spark keeps one state store per shuffle partition. ``max_partitions`` spares a small state that overhead.
+    Spark keeps one state store for each of ``spark.sql.shuffle.partitions`` and fixes their number at the first start,
+    so set that for the live load even if the job begins with a small backfill.
     """
 
-    spark: SparkSession
     writer: DataStreamWriter
     folder: str
     read: Callable[[], DataFrame]
-    max_partitions: int | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start with any trigger of ``DataStreamWriter``, such as ``processingTime="1 minute"``."""
-        writer = self.writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
-        if self.max_partitions is None:
-            return writer.start()
-        # A stream copies the session's settings as it starts.
-        with _STARTING:
-            configured = int(self.spark.conf.get(_PARTITIONS))
-            self.spark.conf.set(_PARTITIONS, min(configured, self.max_partitions))
-            try:
-                return writer.start()
-            finally:
-                self.spark.conf.set(_PARTITIONS, configured)
+        return self.writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process everything that has landed since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
 
 
-def merging_job(rows: DataFrame, folder: str, combine: Transform) -> StreamJob:
+def merging_job(rows: DataFrame, folder: str, keys: Sequence[str], combine: Transform) -> StreamJob:
     """Merge each batch of a stateless stream into a `KeyedTable`, which is the job's only state.
 
     Writes are numbered by batch, so a batch that Spark runs again after a failure counts once.
     """
-    table = KeyedTable(rows.sparkSession, f"{folder}/table", combine)
+    table = KeyedTable(rows.sparkSession, f"{folder}/table", keys, combine)
 
     def store(batch: DataFrame, number: int) -> None:
         table.write(combine(batch), number)
 
-    return StreamJob(rows.sparkSession, rows.writeStream.foreachBatch(store), folder, table.read)
+    return StreamJob(rows.writeStream.foreachBatch(store), folder, table.read)
 
 
 def replacing_job(totals: DataFrame, folder: str, publish: Transform = lambda rows: rows) -> StreamJob:
@@ -78,5 +66,19 @@ def replacing_job(totals: DataFrame, folder: str, publish: Transform = lambda ro
     def store(batch: DataFrame, _: int) -> None:
         table.write(publish(batch), table.latest() + 1)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
-    return StreamJob(totals.sparkSession, writer, folder, table.read, _SMALL_STATE_PARTITIONS)
+    width = min(int(totals.sparkSession.conf.get(_PARTITIONS)), _SMALL_STATE_PARTITIONS)
+    writer = _in_own_session(totals, width).writeStream.outputMode("complete").foreachBatch(store)
+    return StreamJob(writer, folder, table.read)
+
+
+def _in_own_session(stream: DataFrame, shuffle_partitions: int) -> DataFrame:
+    """``stream`` in a copy of its session with another shuffle width, which no other query can then see."""
+    shared, own, view = stream.sparkSession, stream.sparkSession.newSession(), f"stream_{uuid.uuid4().hex}"
+    for name, value in {**shared.conf.getAll, _PARTITIONS: shuffle_partitions}.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)

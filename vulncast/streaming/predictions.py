@@ -23,7 +23,7 @@ def refresh_forecasts(scores: DataFrame, history: DataFrame, forecaster: Forecas
     """
     spark, keys = scores.sparkSession, list(forecaster.keys)
     classes = materialize(latest_edition(history, keys))
-    table = KeyedTable(spark, f"{folder}/table", lambda rows: keep_first(rows, keys, [-F.col("scores")]))
+    table = KeyedTable(spark, f"{folder}/table", keys, lambda rows: keep_first(rows, keys, [-F.col("scores")]))
 
     def store(means: DataFrame, number: int) -> None:
         # Spark commits a batch's state only if all of the batch is read, even when its write is a repeat.
@@ -32,7 +32,7 @@ def refresh_forecasts(scores: DataFrame, history: DataFrame, forecaster: Forecas
         table.write(forecast.groupBy(*keys, "scores").agg(F.collect_list(entry).alias("entries")), number)
 
     writer = class_scores.segment_means(scores, keys).writeStream.outputMode("update").foreachBatch(store)
-    return StreamJob(spark, writer, folder, lambda: table.read().select(*keys, F.inline("entries"), "scores"))
+    return StreamJob(writer, folder, lambda: table.read().select(*keys, F.inline("entries"), "scores"))
 
 
 def classify_stream(records: DataFrame, model: ForestClassifier, folder: str) -> StreamJob:
@@ -40,4 +40,4 @@ def classify_stream(records: DataFrame, model: ForestClassifier, folder: str) ->
     results = model.classify(records).select("record_id", "predicted_idx", "probability", "band")
     spark, table = records.sparkSession, f"{folder}/table"
     writer = results.writeStream.format("parquet").option("path", table)
-    return StreamJob(spark, writer, folder, lambda: spark.read.schema(results.schema).parquet(table))
+    return StreamJob(writer, folder, lambda: spark.read.schema(results.schema).parquet(table))

@@ -11,22 +11,23 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulncast.functions.tagging import or_unknown
+from vulncast.functions.tagging import Keywords, or_unknown
 from vulncast.functions.time import utc_day
 from vulncast.operators import rolling
 from vulncast.operators.dedup import has_id, trust_order, unique_records
 from vulncast.operators.relational import keep_first, stack
 from vulncast.operators.summaries import keyword_category, severity_statistics
+from vulncast.rules.categories import CATEGORY_KEYWORDS
 from vulncast.session import cached
 from vulncast.sources import feeds
 from vulncast.sources.store import KeyedTable
 from vulncast.streaming.job import StreamJob, merging_job, replacing_job
 
 
-def ingest_pages(pages: Mapping[str, DataFrame], folder: str) -> StreamJob:
+def ingest_pages(pages: Mapping[str, DataFrame], folder: str, keywords: Keywords = CATEGORY_KEYWORDS) -> StreamJob:
     """Keep the best record per id from streams of feed pages, given by table name. See also `skipped_pages`."""
-    rows = stack(feeds.read_feed(pages[feed.table], feed) for feed in feeds.JSON_FEEDS if feed.table in pages)
-    records = KeyedTable(rows.sparkSession, f"{folder}/table", _best_entries)
+    rows = stack(feeds.read_feed(pages[feed.table], feed, keywords) for feed in feeds.JSON_FEEDS if feed.table in pages)
+    records = KeyedTable(rows.sparkSession, f"{folder}/table", ["vuln_id"], _best_entries)
     skipped = skipped_pages(rows.sparkSession, folder)
 
     def store(batch: DataFrame, number: int) -> None:
@@ -35,12 +36,12 @@ def ingest_pages(pages: Mapping[str, DataFrame], folder: str) -> StreamJob:
             records.write(_best_entries(entries), number)
             skipped.write(feeds.rejected_pages(batch), number)
 
-    return StreamJob(rows.sparkSession, rows.writeStream.foreachBatch(store), folder, records.read)
+    return StreamJob(rows.writeStream.foreachBatch(store), folder, records.read)
 
 
 def skipped_pages(spark: SparkSession, folder: str) -> KeyedTable:
     """The pages that the `ingest_pages` job in ``folder`` could not use, with the reason."""
-    return KeyedTable(spark, f"{folder}/skipped_pages", lambda rows: rows.distinct())
+    return KeyedTable(spark, f"{folder}/skipped_pages", ["source", "page_id"], lambda rows: rows.distinct())
 
 
 def _best_entries(entries: DataFrame) -> DataFrame:
@@ -71,15 +72,15 @@ def best_records(records: DataFrame, folder: str) -> StreamJob:
         F.col("collected_at").alias("first_collected"),
         F.col("collected_at").alias("last_collected"),
     )
-    return merging_job(reports, folder, combine)
+    return merging_job(reports, folder, ["vuln_id"], combine)
 
 
 def current_advisories(advisories: DataFrame, folder: str) -> StreamJob:
     """Keep the most recently updated version of each advisory and package, and count its deliveries."""
+    key = ["advisory_id", "ecosystem", "package_name"]
 
     def combine(rows: DataFrame) -> DataFrame:
         newest_first = [F.col("updated_at").isNull(), -F.unix_micros("updated_at"), "node_id"]
-        key = ["advisory_id", "ecosystem", "package_name"]
         return keep_first(rows, key, newest_first, deliveries=F.sum("deliveries"))
 
     versions = advisories.where(has_id("advisory_id")).select(
@@ -92,14 +93,14 @@ def current_advisories(advisories: DataFrame, folder: str) -> StreamJob:
         "updated_at",
         F.lit(1).cast("long").alias("deliveries"),
     )
-    return merging_job(versions, folder, combine)
+    return merging_job(versions, folder, key, combine)
 
 
-def category_series(records: DataFrame, folder: str) -> StreamJob:
+def category_series(records: DataFrame, folder: str, keywords: Keywords = CATEGORY_KEYWORDS) -> StreamJob:
     """Keep counts and severity per day of publication and category. The state is one row for each such pair."""
     daily = (
         records.where(F.isnotnull("published_date"))
-        .groupBy(utc_day(F.col("published_date")).alias("published_day"), keyword_category())
+        .groupBy(utc_day(F.col("published_date")).alias("published_day"), keyword_category(keywords))
         .agg(*severity_statistics())
     )
     return replacing_job(daily, folder)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +12,6 @@ from vulncast.streaming.job import StreamJob, landed_files
 
 DELIVERIES = 3
 
-_BYTES_PER_PARTITION = 16 * 2**20
-
 
 def replay(
     tables: Mapping[str, DataFrame],
@@ -40,10 +37,6 @@ def replay(
 
     streams = {name: landed_files(spark, inboxes[name].path, rows.schema) for name, rows in tables.items()}
     job = build_job(streams, f"{folder}/job")
-    if job.max_partitions is None:
-        # Stateful streams lack adaptive execution, so a small backfill would be cut into needless tasks.
-        needed = sum(map(staged.size_of, tables)) // _BYTES_PER_PARTITION
-        job = replace(job, max_partitions=max(needed, spark.sparkContext.defaultParallelism))
     for delivery in range(deliveries):
         for name, inbox in inboxes.items():
             for files in staged.find(f"{name}/delivery={delivery}"):
