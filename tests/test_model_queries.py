@@ -1,5 +1,6 @@
 """The model queries on a small made-up archive whose labels follow from its texts, mixed with odd rows."""
 
+import logging
 from collections import Counter
 
 import pytest
@@ -7,7 +8,6 @@ import pytest
 from tests.odd_tables import ODD_TABLES
 from tests.support import assert_rows, rows_of, utc, write_tables
 from vulncast.queries.catalog import QUERIES
-from vulncast.queries.settings import BOOSTING_ITERATIONS_SETTING
 
 # A text for each label, with the forecast class that its keyword stands for.
 KINDS = [("Weak", "a weak cipher", 1), ("Splice", "a blind sql splice", 2), ("Reach", "ssrf through the proxy", 9)]
@@ -29,8 +29,7 @@ ODD_ROWS = [{**row, "impact_type": None} for row in ODD_TABLES["vuln_records"]]
 
 
 @pytest.fixture
-def run(spark, configure, tmp_path):
-    configure(BOOSTING_ITERATIONS_SETTING, "3")
+def run(spark, tmp_path):
     folder = write_tables(tmp_path, {**ODD_TABLES, "vuln_records": [*CLEAR_ROWS.values(), *ODD_ROWS]})
     return lambda name: QUERIES[name](spark, folder).toArrow()
 
@@ -45,8 +44,10 @@ def test_the_forest_recovers_the_class_of_later_records(run, name):
     ("name", "column", "unlabelled"),
     [("train_boosted_classifier", "predicted", 0), ("classify_records", "primary_category", len(ODD_ROWS))],
 )
-def test_boosted_trees_recover_every_label(run, name, column, unlabelled):
-    answers = dict(rows_of(run(name), "record_id", column))
+def test_boosting_goes_on_while_the_loss_falls_and_recovers_every_label(run, caplog, name, column, unlabelled):
+    with caplog.at_level(logging.INFO, "vulncast"):
+        answers = dict(rows_of(run(name), "record_id", column))
+    assert "after 200 iterations" in caplog.text
     assert len(answers) == len(CLEAR_ROWS) + unlabelled
     assert all(answers[number] == row["impact_type"] for number, row in CLEAR_ROWS.items())
 
@@ -74,3 +75,35 @@ def test_a_forecast_from_odd_feeds_has_one_base_per_name(run):
     classes = rows_of(run("latest_edition"), "segment_id", "class_idx")
     places = [(segment, year, index + 1) for segment, index in classes if index < 10 for year in (2025, 2029)]
     assert_rows(result, places, "segment_id", "target_year", "forecast_rank")
+
+
+def test_a_backtest_sees_nothing_later_than_its_date(spark, tmp_path, caplog):
+    def record(number, segment, year, text, **others):
+        known = {"source": "osv", "collected_at": utc(year, 1, 1), "segment_id": segment, "description": text}
+        return {"record_id": number, "vuln_id": f"ID-{number}", **known, **others}
+
+    def edition(segment, year, *names):
+        listed = enumerate(names, start=1)
+        return [{"segment_id": segment, "edition_year": year, "list_rank": n, "original_name": x} for n, x in listed]
+
+    archive = [record(number, 1, 2022, "sql" if number % 4 else "cipher") for number in range(40)]
+    archive += [record(40, 2, 2022, "sql"), record(41, 3, 2023, "sql")]
+    # These later reports would win the deduplication and move every record of segment 1 elsewhere.
+    archive += [record(100 + n, 9, 2023, "cipher", vuln_id=f"ID-{n}", source="nvd") for n in range(40)]
+    exposure = "Sensitive Data Exposure"
+    editions = edition(1, 2019, "Old") + edition(1, 2022, "Gone", exposure, "Injection") + edition(2, 2022, "Injection")
+    editions += edition(1, 2023, "Injection", "New", exposure, "New") + edition(3, 2022, "A") + edition(3, 2024, "A")
+    folder = write_tables(tmp_path, {"vuln_records": archive, "ranking_editions": editions})
+
+    with caplog.at_level(logging.INFO, "vulncast"):
+        result = QUERIES["backtest_forecast"](spark, folder)
+    expected = [
+        (1, 2023, "Injection", 40, 1, 3, 1, 0, 2),
+        (1, 2023, exposure, 40, 2, 2, 3, 1, 1),
+        (1, 2023, "Gone", 40, 3, 1, None, None, None),
+        (1, 2023, "New", 40, None, None, 2, None, None),
+    ]
+    assert_rows(result.drop("base_p"), expected)
+    bases = {"Injection": 0.75, exposure: 0.25, "Gone": 0, "New": None}
+    assert dict(rows_of(result, "vulnerability", "base_p")) == pytest.approx(bases, abs=0.03)
+    assert "2023: over 2 risks, the forecast was off by 0.50 ranks and the old list by 1.50" in caplog.text

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, assert_same_rows, records, rows_of, utc
@@ -12,7 +13,7 @@ from vulncast.models.boosted import BoostedClassifier, BoostingSettings, best_it
 from vulncast.models.evaluation import evaluate
 from vulncast.models.forest import ForestClassifier
 from vulncast.models.labels import weakly_labelled
-from vulncast.models.trees import ForestSettings, NoTrainingDataError
+from vulncast.models.trees import ForestSettings, NoTrainingDataError, bounded_sample, label_quotas
 from vulncast.operators import rankings
 from vulncast.operators.dedup import unique_records
 from vulncast.operators.forecast import Forecaster
@@ -118,6 +119,9 @@ def test_boosted_trees_beat_the_commonest_label_and_are_measured_correctly(spark
     trained = rows_of(training, "impact_type")
     assert margin_over_commonest(trained, [row[:2] for row in answers]) > 0.3
     assert 0 < boosted.training_log_loss < math.log(len(boosted.labels))
+    fitted = rows_of(boosted.score(training), "impact_type", "probabilities")
+    losses = [-math.log(shares[boosted.labels.index(label)]) for label, shares in fitted]
+    assert boosted.training_log_loss == pytest.approx(sum(losses) / len(losses))
 
     def by_hand(label):
         own = [dict(zip(boosted.labels, shares)).get(label, 1e-15) for truth, _, shares in answers if truth == label]
@@ -159,12 +163,41 @@ def test_boosting_keeps_the_best_iteration_once_patience_runs_out():
     assert best_iteration([5, 4, 4, 6, 1], patience=2) == 2
 
 
-def test_boosting_stops_early_when_there_is_nothing_to_learn(spark):
+def test_boosting_stops_early_when_there_is_nothing_to_learn_and_fits_only_once(spark, monkeypatch, tmp_path):
+    fits, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda booster, rows: fits.append(booster) or fit(booster, rows))
     alike = records(spark, *({"impact_type": label, "description": "same text"} for label in "AB" * 10))
     settings = BoostingSettings(max_iterations=6, patience=2, row_sampling=1.0, selection=SMALL_FOREST)
-    model = BoostedClassifier(settings).fit(alike, [])
-    assert model.iterations == {"A": 1, "B": 1}
+    BoostedClassifier(settings).fit(alike, []).save(spark, str(tmp_path))
+    model = BoostedClassifier.load(spark, str(tmp_path))
+    assert (model.iterations, len(fits)) == (1, len(model.labels))
     assert model.training_log_loss == pytest.approx(math.log(2))
+    assert rows_of(model.score(alike), "probabilities") == [([0.5, 0.5],)] * 20
+
+
+def test_quotas_follow_the_labels_shares_but_keep_rare_labels():
+    assert label_quotas({0: 30, 1: 2}, 1000) == {0: 30, 1: 2}
+    assert label_quotas({0: 3_000_000, 1: 1_000_000, 2: 50, 3: 2}, 1000) == {0: 717, 1: 255, 2: 25, 3: 2}
+    with pytest.raises(ValueError):
+        label_quotas({0: 5, 1: 5, 2: 5}, 2)
+
+
+def test_the_training_sample_is_bounded_and_ignores_the_layout(spark):
+    label = F.when(F.col("id") < 3, 2).otherwise((F.col("id") % 4 == 0).cast("int"))
+    rows = spark.range(100_000).select(F.xxhash64("id").alias("row"), label.alias("label"))
+    sample = bounded_sample(rows, 1000)
+    assert_rows(sample.groupBy("label").count(), [(0, 731), (1, 265), (2, 3)])
+    assert_same_rows(bounded_sample(rows.repartition(5), 1000), sample)
+
+
+def test_only_the_trees_see_a_sample_and_every_row_is_scored(spark):
+    texts = {"Injection": "first kind", "Logging Failures": "second kind", "No class": "neither"}
+    rows = records(spark, *({"impact_type": label, "description": text} for label, text in [*texts.items()] * 100))
+    rows = rows.unionByName(records(spark, {"impact_type": "Injection", "description": "first kind, rarity"}))
+    model = ForestClassifier(ForestSettings(trees=10, max_training_rows=20)).fit(rows, "impact_type")
+    assert model.features.vocabulary.terms == ["first", "kind", "rarity", "second"]
+    answers = Counter(rows_of(model.classify(rows), "impact_type", "predicted_idx"))
+    assert (answers["Injection", 2], answers["Logging Failures", 8], answers.total()) == (101, 100, 301)
 
 
 def test_nothing_to_train_on_is_an_error(spark):

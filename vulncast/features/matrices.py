@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import ClassVar
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulncast.features.encoding import fit_indicators, indicator_names
+from vulncast.features.encoding import CATEGORICAL_COLUMNS, fit_indicators, indicator_names
 from vulncast.features.scaling import Scaling
 from vulncast.features.state import load_state, save_state
 from vulncast.features.text_scores import NEUTRAL_SCORE
@@ -45,6 +46,8 @@ def _assemble(documents: DataFrame, vocabulary: Vocabulary, others: Sequence[Col
 class ForecastFeatures:
     """Word weights and four standardised scores: severity, impact, exploitability and sentiment."""
 
+    inputs: ClassVar = ("description", *_SCORE_DEFAULTS)
+
     vocabulary: Vocabulary
     scaling: Scaling
 
@@ -93,6 +96,8 @@ class ForecastFeatures:
 class RecordFeatures:
     """Weights of words and word pairs, calendar parts, severity, indicators and topic flags, in that order."""
 
+    inputs: ClassVar = ("description", "published_date", "severity", *CATEGORICAL_COLUMNS)
+
     stop_words: Sequence[str]
     vocabulary: Vocabulary
     indicators: Sequence[str]
@@ -118,18 +123,26 @@ class RecordFeatures:
     @property
     def names(self) -> list[str]:
         """The feature names in matrix order."""
-        return [*_text_names(self.vocabulary), *self._numbers(), *self.indicators, *TOPIC_PATTERNS]
+        return [*self.names_before_indicators, *self.indicators, *TOPIC_PATTERNS]
+
+    @property
+    def names_before_indicators(self) -> list[str]:
+        """The names of the terms, the calendar parts and the severity."""
+        return [*_text_names(self.vocabulary), *self._numbers()]
 
     def transform(self, records: DataFrame) -> DataFrame:
         """Add the sparse vector ``features``. Terms and levels that fitting did not see are ignored."""
-        rows = with_words_and_pairs(records, self.stop_words)
+        return self.assemble(with_words_and_pairs(records, self.stop_words), records.columns)
+
+    def assemble(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and the ``features`` of records whose ``terms`` have been found."""
         others = list(self._numbers().values())
         if self.indicators:
             levels = rows.withColumn("_levels", F.array_compact(indicator_names()))
             rows = token_counter(self.indicators, "_levels", "_indicators").transform(levels)
             others.append(F.col("_indicators"))
         others.extend(topic_flags(F.col("description")).values())
-        return _assemble(rows, self.vocabulary, others, records.columns)
+        return _assemble(rows, self.vocabulary, others, list(keep))
 
     def long_form(self, records: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFrame:
         """One row per record and feature whose value is not 0."""

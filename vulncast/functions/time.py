@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vulncast.functions.text import PADDING, strip
 
 MICROS_PER_DAY = 86_400_000_000
+GRAINS = ("instant", "day", "week", "month", "quarter", "year")
 
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
@@ -48,6 +49,18 @@ def utc_month(instant: Column) -> Column:
     return F.trunc(utc_day(instant), "month")
 
 
+def period_start(instant: Column, grain: str) -> Column:
+    """The first day of the instant's day, week (from Monday), month, quarter or year in UTC; or the instant itself."""
+    if grain not in GRAINS:
+        raise ValueError(f"A grain is one of {', '.join(GRAINS)}.")
+    return instant if grain == "instant" else utc_day(instant) if grain == "day" else F.trunc(utc_day(instant), grain)
+
+
+def utc_midnight(day: Column) -> Column:
+    """The instant at which a calendar day begins in UTC."""
+    return F.timestamp_micros(F.unix_date(day) * F.lit(MICROS_PER_DAY))
+
+
 def calendar_features(instant: Column) -> dict[str, Column]:
     """Year, month and day of the week (Monday is 0) by name; all 0 for a missing instant."""
     day = utc_day(instant)

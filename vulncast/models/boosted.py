@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from operator import add
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +16,24 @@ from vulncast.features.encoding import fit_labels, label_position
 from vulncast.features.matrices import RecordFeatures
 from vulncast.features.state import NotFittedError, latest_save, load_state, new_save, save_state
 from vulncast.functions.basic import strings
-from vulncast.functions.scores import confidence_band, leading_classes, log_loss, most_probable
-from vulncast.models.trees import SEED, ForestSettings, grow_forest, ranked_importances, training_matrix, training_rows
-from vulncast.session import for_each, materialize
+from vulncast.functions.scores import confidence_band, leading_classes, most_probable
+from vulncast.models.label_ensemble import LabelEnsemble
+from vulncast.models.trees import (
+    MAX_TRAINING_ROWS,
+    SEED,
+    ForestSettings,
+    grow_forest,
+    ranked_importances,
+    training_matrix,
+    training_rows,
+)
 
 EXPLAINED_FEATURES = 10
 
-# Boosting runs thousands of short jobs, so a partition must be large enough to be worth a task.
-_MIN_ROWS_PER_TASK = 20_000
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How each label's ensemble is grown. ``patience`` is the number of iterations without gain that ends it."""
+    """How the trees are grown. ``patience`` is the number of iterations without a lower log-loss that ends it."""
 
     max_iterations: int = 200
     patience: int = 20
@@ -38,9 +42,21 @@ class BoostingSettings:
     min_rows_per_leaf: int = 20
     row_sampling: float = 0.8
     feature_sampling: float = 0.8
-    bins: int = 8
+    max_training_rows: int = MAX_TRAINING_ROWS
     selection: ForestSettings = ForestSettings()
 
+    def booster(self) -> GBTClassifier:
+        """MLlib's estimator with these settings."""
+        return GBTClassifier(
+            maxIter=self.max_iterations,
+            stepSize=self.learning_rate,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_rows_per_leaf,
+            subsamplingRate=self.row_sampling,
+            featureSubsetStrategy=str(float(self.feature_sampling)),
+            seed=SEED,
+        )
+
 
 @dataclass(frozen=True)
 class FeatureSelection:
@@ -50,21 +66,20 @@ class FeatureSelection:
     labels: list[str]
     importances: list[float]
     matrix: DataFrame
-    rows: int
 
     @classmethod
     def fit(
         cls, records: DataFrame, stop_words: Sequence[str], settings: ForestSettings = ForestSettings()
     ) -> FeatureSelection:
         """Fit on the records that have an ``impact_type``, and keep their ``matrix`` for further training."""
-        rows, count = training_rows(records.dropna(subset="impact_type"))
+        rows = training_rows(records.dropna(subset="impact_type"), [*RecordFeatures.inputs, "impact_type"])
         features, labels = RecordFeatures.fit(rows, stop_words), fit_labels(rows)
-        matrix = training_matrix(features.transform(rows), label_position(labels), len(labels), count)
+        matrix = training_matrix(rows, features, label_position(labels), len(labels), settings.max_training_rows)
         importances = grow_forest(matrix, settings).featureImportances.toArray()
         if not importances.any():
             # Without a single split there is no evidence against any feature.
             importances = np.full(len(importances), 1 / len(importances))
-        return cls(features, labels, importances.tolist(), matrix, count)
+        return cls(features, labels, importances.tolist(), matrix)
 
     @property
     def selected(self) -> list[int]:
@@ -74,11 +89,7 @@ class FeatureSelection:
 
 
 class BoostedClassifier:
-    """Predicts a record's ``impact_type``.
-
-    MLlib boosts two classes at a time, so each label gets its own ensemble and their probabilities are scaled
-    to sum to 1. The ensembles are trained side by side from one stored matrix.
-    """
+    """Predicts a record's ``impact_type`` with one `LabelEnsemble` over all labels."""
 
     def __init__(self, settings: BoostingSettings = BoostingSettings()):
         self.settings = settings
@@ -87,23 +98,26 @@ class BoostedClassifier:
         self.features: RecordFeatures | None = None
         self._selected: list[int] = []
         self._scaler: StandardScalerModel | None = None
-        self._ensembles: list[GBTClassificationModel] = []
+        self._ensemble: LabelEnsemble | None = None
 
     def fit(self, records: DataFrame, stop_words: Sequence[str]) -> BoostedClassifier:
         """Fit features, selection, standardisation and trees on the records that have an ``impact_type``."""
-        selection = FeatureSelection.fit(records, stop_words, self.settings.selection)
+        forest = replace(self.settings.selection, max_training_rows=self.settings.max_training_rows)
+        selection = FeatureSelection.fit(records, stop_words, forest)
         self.labels, self.features, self._selected = selection.labels, selection.features, selection.selected
 
         # Standardising works column by column, so doing it after the selection gives the same values. The means
         # are left in: they do not move a tree's splits, and removing them would make the matrix dense.
         narrow = self._slice(selection.matrix, self._selected, "_selected")
         self._scaler = StandardScaler(inputCol="_selected", outputCol="_scaled").fit(narrow)
-        scaled = self._scaler.transform(narrow).select("_scaled", "label")
-        matrix = materialize(scaled.coalesce(max(1, selection.rows // _MIN_ROWS_PER_TASK)))
-
-        self._ensembles = for_each(records.sparkSession, range(len(self.labels)), lambda at: self._boost(matrix, at))
-        loss = log_loss(F.col("probabilities"), F.col("label").cast("int"))
-        self.training_log_loss = self._with_probabilities(scaled).agg(F.avg(loss)).first()[0]
+        matrix = self._scaler.transform(narrow).select("_scaled", "label")
+
+        # MLlib cannot wait several iterations before it stops. A tree depends only on those before it, so cutting
+        # off the later ones gives what stopping would have.
+        grown = LabelEnsemble.fit(self.settings.booster(), matrix, "_scaled", len(self.labels))
+        losses = grown.staged_log_losses(matrix)
+        self._ensemble = grown.as_after(best_iteration(losses, self.settings.patience))
+        self.training_log_loss = losses[self.iterations - 1]
         return self
 
     def score(self, records: DataFrame) -> DataFrame:
@@ -133,24 +147,24 @@ class BoostedClassifier:
         )
 
     @property
-    def iterations(self) -> dict[str, int]:
-        """How many trees each label kept."""
-        return {label: ensemble.getNumTrees for label, ensemble in zip(self.labels, self._ensembles)}
+    def iterations(self) -> int:
+        """How many iterations were kept."""
+        self._require_fitted()
+        return self._ensemble.iterations
 
     def importances(self) -> list[tuple[str, float]]:
-        """The selected features with their mean importance over the labels, most important first."""
+        """The selected features with their share of the trees' importance, most important first."""
         self._require_fitted()
         names = self.features.names
-        shares = np.mean([ensemble.featureImportances.toArray() for ensemble in self._ensembles], axis=0)
-        return ranked_importances([names[position] for position in self._selected], shares)
+        return ranked_importances([names[position] for position in self._selected], self._ensemble.importances())
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the trees with all preprocessing and the label names."""
         self._require_fitted()
-        stages = {"scaler": self._scaler, **{f"label-{at}": trees for at, trees in enumerate(self._ensembles)}}
         summary = {"labels": self.labels, "selected": self._selected, "training_log_loss": self.training_log_loss}
         with new_save(spark, path) as folder:
-            for_each(spark, stages, lambda name: stages[name].write().overwrite().save(f"{folder}/{name}"))
+            self._scaler.write().overwrite().save(f"{folder}/scaler")
+            self._ensemble.save(spark, folder)
             self.features.save(spark, f"{folder}/features")
             save_state(spark, f"{folder}/summary", summary)
 
@@ -163,51 +177,20 @@ class BoostedClassifier:
         model.training_log_loss = summary["training_log_loss"]
         model.features = RecordFeatures.load(spark, f"{folder}/features")
         model._scaler = StandardScalerModel.load(f"{folder}/scaler")
-        ensembles = [f"{folder}/label-{at}" for at in range(len(model.labels))]
-        model._ensembles = for_each(spark, ensembles, GBTClassificationModel.load)
+        model._ensemble = LabelEnsemble.load(spark, folder, "_scaled", len(model.labels))
         return model
 
-    def _boost(self, matrix: DataFrame, position: int) -> GBTClassificationModel:
-        settings = self.settings
-        one_against_rest = matrix.withColumn("label", (F.col("label") == position).cast("double"))
-        booster = GBTClassifier(
-            featuresCol="_scaled",
-            predictionCol="",
-            maxIter=settings.max_iterations,
-            stepSize=settings.learning_rate,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_rows_per_leaf,
-            subsamplingRate=settings.row_sampling,
-            featureSubsetStrategy=str(float(settings.feature_sampling)),
-            maxBins=settings.bins,
-            seed=SEED,
-        )
-        ensemble = booster.fit(one_against_rest)
-        # MLlib cannot wait several iterations before it stops. The same seed grows the same trees, so
-        # fitting again up to the best iteration gives what stopping there would have.
-        best = best_iteration(ensemble.evaluateEachIteration(one_against_rest), settings.patience)
-        if best < settings.max_iterations:
-            ensemble = booster.setMaxIter(best).fit(one_against_rest)
-        return ensemble.setRawPredictionCol("").setProbabilityCol(f"_label_{position}")
-
     def _encode_and_score(self, records: DataFrame) -> DataFrame:
         self._require_fitted()
         narrow = self._slice(self.features.transform(records), self._selected, "_selected")
-        return self._with_probabilities(self._scaler.transform(narrow))
-
-    def _with_probabilities(self, scaled: DataFrame) -> DataFrame:
-        for ensemble in self._ensembles:
-            scaled = ensemble.transform(scaled)
-        votes = F.array(*[vector_to_array(ensemble.getProbabilityCol())[1] for ensemble in self._ensembles])
-        shares = F.aggregate("_votes", F.lit(0.0), add, lambda total: F.transform("_votes", lambda vote: vote / total))
-        return scaled.withColumn("_votes", votes).withColumn("probabilities", shares)
+        return self._ensemble.with_probabilities(self._scaler.transform(narrow))
 
     @staticmethod
     def _slice(encoded: DataFrame, positions: list[int], output: str) -> DataFrame:
         return VectorSlicer(inputCol="features", outputCol=output, indices=positions).transform(encoded)
 
     def _require_fitted(self) -> None:
-        if not self._ensembles:
+        if self._ensemble is None:
             raise NotFittedError("Fit or load the classifier first.")
 
 

@@ -13,6 +13,7 @@ from vulncast.functions.basic import lookup
 from vulncast.functions.scores import confidence_band, most_probable
 from vulncast.models.labels import weakly_labelled
 from vulncast.models.trees import ForestSettings, grow_forest, ranked_importances, training_matrix, training_rows
+from vulncast.operators.dedup import unique_record_values
 from vulncast.operators.summaries import keyword_category
 from vulncast.rules.categories import CLASS_NAMES
 
@@ -25,11 +26,17 @@ class ForestClassifier:
         self.features: ForecastFeatures | None = None
         self._forest: RandomForestClassificationModel | None = None
 
-    def fit(self, records: DataFrame) -> ForestClassifier:
-        """Fit the features and the forest on those records whose description holds a category keyword."""
-        rows, count = training_rows(weakly_labelled(records.withColumn("category", keyword_category())))
+    def fit(self, records: DataFrame, category: Column | str | None = None) -> ForestClassifier:
+        """Fit the features and the forest on the records whose ``category`` is one of the ten.
+
+        That is a column of the caller's own labels, or an expression such as ``keyword_category(own_keywords)``.
+        By default it is the category that the built-in keywords give.
+        """
+        category = F.col(category) if isinstance(category, str) else category
+        labelled = weakly_labelled(records.withColumn("category", keyword_category() if category is None else category))
+        rows = training_rows(labelled, [*ForecastFeatures.inputs, "class_idx"])
         features = ForecastFeatures.fit(rows)
-        matrix = training_matrix(features.transform(rows), F.col("class_idx"), len(CLASS_NAMES), count)
+        matrix = training_matrix(rows, features, F.col("class_idx"), len(CLASS_NAMES), self.settings.max_training_rows)
         self.features, self._forest = features, grow_forest(matrix, self.settings)
         return self
 
@@ -76,6 +83,12 @@ class ForestClassifier:
             raise NotFittedError("Fit or load the forest first.")
 
 
+def forest_records(archive: DataFrame) -> DataFrame:
+    """The archive's unique records, with only their segment, their time of collection and what the forest reads."""
+    inputs = [name for name in ForecastFeatures.inputs if name in archive.columns]
+    return unique_record_values(archive, "segment_id", "collected_at", *inputs).drop("vuln_id", "source")
+
+
 def class_probability(probabilities: Column, name: Column) -> Column:
     """The forest's probability for the class with exactly that name; 0 for a name that is no class."""
     position = lookup(name, {class_name: index for index, class_name in enumerate(CLASS_NAMES)})

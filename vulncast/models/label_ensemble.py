@@ -1,0 +1,121 @@
+"""Boosting over any number of labels with MLlib's two-class booster.
+
+Each iteration adds one tree for every label, which learns that label against the rest. The labels' answers are
+scaled to sum to 1, and the ensemble is measured and cut as a whole.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+from operator import add
+
+import numpy as np
+import pyarrow as pa
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vulncast.session import for_each, materialize
+
+# Boosting runs thousands of short jobs, so a partition must be large enough to be worth a task.
+_MIN_ROWS_PER_TASK = 20_000
+_OUTPUTS = ("predictionCol", "rawPredictionCol", "probabilityCol", "leafCol")
+_LOSS_SUMS = "iteration BIGINT, loss DOUBLE, rows BIGINT"
+
+
+@dataclass(frozen=True)
+class LabelEnsemble:
+    """One of the ``models`` for each label, all with the same number of trees, over the vector column ``inputs``."""
+
+    models: list[GBTClassificationModel]
+    inputs: str
+
+    @classmethod
+    def fit(cls, booster: GBTClassifier, matrix: DataFrame, inputs: str, labels: int) -> LabelEnsemble:
+        """Run all iterations on a ``matrix`` whose ``label`` counts from 0, for all labels side by side."""
+        stored = materialize(matrix.coalesce(max(1, matrix.count() // _MIN_ROWS_PER_TASK)))
+        boosters = [booster.copy({booster.featuresCol: inputs}) for _ in range(labels)]
+
+        def against_the_rest(label: int) -> GBTClassificationModel:
+            return boosters[label].fit(stored.withColumn("label", (F.col("label") == label).cast("double")))
+
+        return cls(for_each(matrix.sparkSession, range(labels), against_the_rest), inputs)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, inputs: str, labels: int) -> LabelEnsemble:
+        """What `save` wrote to ``folder``."""
+        paths = [f"{folder}/label-{label}" for label in range(labels)]
+        return cls(for_each(spark, paths, GBTClassificationModel.load), inputs)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write each label's trees below ``folder``."""
+        labels = range(len(self.models))
+        for_each(spark, labels, lambda label: self.models[label].write().overwrite().save(f"{folder}/label-{label}"))
+
+    @property
+    def iterations(self) -> int:
+        """The number of trees for each label."""
+        return self.models[0].getNumTrees
+
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        """Add ``probabilities``, one for each label. Nothing is shuffled."""
+        judged, answers = self._with_output(rows, "probabilityCol")
+        votes = F.array(*[vector_to_array(answer)[1] for answer in answers])
+        shares = F.aggregate("_votes", F.lit(0.0), add, lambda total: F.transform("_votes", lambda vote: vote / total))
+        return judged.withColumn("_votes", votes).withColumn("probabilities", shares).drop("_votes", *answers)
+
+    def staged_log_losses(self, matrix: DataFrame) -> list[float]:
+        """The multiclass log-loss on ``matrix`` after each iteration, from one pass that finds every row's leaves."""
+        values_by_iteration = list(zip(*map(_leaf_values, self.models)))
+        judged, leaves = self._with_output(matrix, "leafCol")
+
+        def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                reached = [batch[name].flatten().to_numpy().astype(np.int32).reshape(len(batch), -1) for name in leaves]
+                margins, truth, sums = 0.0, (batch["label"].to_numpy(), np.arange(len(batch))), []
+                for iteration, values in enumerate(values_by_iteration):
+                    margins += np.array([tree[leaf[:, iteration]] for tree, leaf in zip(values, reached)])
+                    votes = 1 / (1 + np.exp(-2 * margins))
+                    loss = np.log(votes.sum(axis=0) / votes[truth]).sum()
+                    sums.append({"iteration": iteration, "loss": loss, "rows": len(batch)})
+                yield pa.RecordBatch.from_pylist(sums)
+
+        arrays = [vector_to_array(name, "float32").alias(name) for name in leaves]
+        by_batch = judged.select(F.col("label").cast("int"), *arrays).mapInArrow(sum_losses, _LOSS_SUMS)
+        return [loss for _, loss in sorted(by_batch.groupBy("iteration").agg(F.sum("loss") / F.sum("rows")).collect())]
+
+    def as_after(self, iterations: int) -> LabelEnsemble:
+        """The ensemble as it stood after that many iterations."""
+        if iterations == self.iterations:
+            return self
+        return LabelEnsemble([_first_trees(model, iterations) for model in self.models], self.inputs)
+
+    def importances(self) -> np.ndarray:
+        """Each input feature's mean importance over the labels."""
+        return np.mean([model.featureImportances.toArray() for model in self.models], axis=0)
+
+    def _with_output(self, rows: DataFrame, output: str) -> tuple[DataFrame, list[str]]:
+        """Add a column with each model's ``output``, and give the names of those columns."""
+        names = [f"_label_{label}" for label in range(len(self.models))]
+        for model, name in zip(self.models, names):
+            columns = {**dict.fromkeys(_OUTPUTS, ""), "featuresCol": self.inputs, output: name}
+            rows = model.transform(rows, {model.getParam(key): value for key, value in columns.items()})
+        return rows, names
+
+
+def _leaf_values(model: GBTClassificationModel) -> list[np.ndarray]:
+    """What each leaf of each tree adds to the margin. MLlib numbers leaves in the order in which it prints them."""
+    trees = model.toDebugString.split("  Tree ")[1:]
+    predictions = (np.array(re.findall(r"Predict: (\S+)", tree), float) for tree in trees)
+    return [weight * values for weight, values in zip(model.treeWeights, predictions, strict=True)]
+
+
+def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """Only MLlib's Java class can be built from given trees."""
+    whole, build = model._java_obj, SparkContext._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
+    return GBTClassificationModel(build(whole.uid(), trees, weights, whole.numFeatures(), whole.numClasses()))

@@ -7,29 +7,30 @@ from pyspark.sql import functions as F
 
 from vulncast.features.encoding import label_position
 from vulncast.functions.basic import strings
+from vulncast.functions.tagging import Keywords
 from vulncast.operators.dedup import unique_record_values
 from vulncast.operators.relational import where_computed
 from vulncast.operators.summaries import keyword_category
-from vulncast.rules.categories import CATEGORIES, CLASS_NAMES, OTHER
+from vulncast.rules.categories import CATEGORIES, CATEGORY_KEYWORDS, CLASS_NAMES
 
 
 def weakly_labelled(categorized: DataFrame) -> DataFrame:
-    """The rows whose ``category`` is not Other, with the ``class_idx`` and ``class_name`` that it stands for.
+    """The rows whose ``category`` is one of the ten, with the ``class_idx`` and ``class_name`` that it stands for.
 
-    These labels come from keywords, so accuracy on them says how well a model recovers the rules, not how
+    Where labels come from keywords, accuracy on them says how well a model recovers the rules, not how
     well it would agree with an analyst.
     """
     return (
-        where_computed(categorized, F.col("category") != OTHER)
+        where_computed(categorized, F.col("category").isin(*CATEGORIES))
         .withColumn("class_idx", label_position(CATEGORIES, "category"))
         .withColumn("class_name", F.get(strings(CLASS_NAMES), "class_idx"))
     )
 
 
-def keyword_label_agreement(records: DataFrame) -> DataFrame:
+def keyword_label_agreement(records: DataFrame, keywords: Keywords = CATEGORY_KEYWORDS) -> DataFrame:
     """The confusion table of analysts' labels and keyword categories over the unique records."""
     pairs = (
-        unique_record_values(records, "impact_type", keyword_category())
+        unique_record_values(records, "impact_type", keyword_category(keywords))
         .dropna(subset="impact_type")
         .groupBy("impact_type", "category")
         .agg(F.count("*").alias("records"))

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from vulncast.functions.basic import strings
 from vulncast.functions.scores import is_high, most_probable, severity_from_label
-from vulncast.functions.tagging import category, or_unknown, preferred_id
+from vulncast.functions.tagging import Keywords, category, or_unknown, preferred_id
 from vulncast.functions.text import non_empty
-from vulncast.functions.time import utc_day
+from vulncast.functions.time import period_start
 from vulncast.operators.dedup import has_id, unique_record_values
 from vulncast.operators.relational import top_per_group
 from vulncast.operators.skew import salted_lookup
-from vulncast.rules.categories import CATEGORIES
+from vulncast.rules.categories import CATEGORY_KEYWORDS
 from vulncast.rules.feeds import UNKNOWN_PACKAGE
 
 
@@ -26,11 +26,11 @@ def with_severity(advisories: DataFrame) -> DataFrame:
     return advisories.withColumn("severity", _severity())
 
 
-def advisory_series(advisories: DataFrame) -> DataFrame:
-    """Rows, mean ``severity`` and rows that name an ecosystem, per day of publication."""
+def advisory_series(advisories: DataFrame, grain: str = "day") -> DataFrame:
+    """Rows, mean ``severity`` and rows that name an ecosystem, per period that starts at ``published_<grain>``."""
     return (
         advisories.where(F.isnotnull("published_date"))
-        .groupBy(utc_day(F.col("published_date")).alias("published_day"))
+        .groupBy(period_start(F.col("published_date"), grain).alias(f"published_{grain}"))
         .agg(
             F.count("*").alias("advisories"),
             F.avg("severity").alias("mean_severity"),
@@ -45,15 +45,15 @@ def latest_advisories(advisories: DataFrame, count: int = 100) -> DataFrame:
     return advisories.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def ecosystem_profile(advisories: DataFrame) -> DataFrame:
+def ecosystem_profile(advisories: DataFrame, keywords: Keywords = CATEGORY_KEYWORDS) -> DataFrame:
     """Volume, severity and the commonest risk category of each package ecosystem."""
-    names = sorted(CATEGORIES)
+    names = sorted(keywords)
     rows = advisories.select(
         or_unknown(F.col("ecosystem")).alias("ecosystem"),
         or_unknown(F.col("package_name")).alias("package_name"),
         non_empty(F.col("advisory_id")).alias("advisory_id"),
         _severity().alias("severity"),
-        category(F.col("description")).alias("category"),
+        category(F.col("description"), keywords).alias("category"),
     )
     profile = rows.groupBy("ecosystem").agg(
         F.count("*").alias("row_count"),

@@ -57,11 +57,12 @@ class Forecaster:
         return self.threat_adjust(self.growth_adjust(self.trend_adjust(base)))
 
     def trend_adjust(self, base: DataFrame) -> DataFrame:
-        """Repeat each row per ``target_year`` and scale ``p`` by the risk's trend.
+        """Repeat each row per ``target_year``, unless it brings its own, and scale ``p`` by the risk's trend.
 
         A positive trend raises ``p``, although it means that the risk has been sliding down the list.
         """
-        yearly = base.withColumn("target_year", F.explode(F.lit(sorted(set(self.target_years)))))
+        years = F.explode(F.lit(sorted(set(self.target_years))))
+        yearly = base if "target_year" in base.columns else base.withColumn("target_year", years)
         return self.normalize(yearly, F.col("p") * (1 + F.col("trend") * self._trend_weight / 5))
 
     def growth_adjust(self, rows: DataFrame) -> DataFrame:

@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulncast.functions.scores import is_high, known, severity_band
-from vulncast.functions.tagging import category
+from vulncast.functions.tagging import Keywords, category
 from vulncast.functions.text import non_empty
-from vulncast.functions.time import as_utc, utc_day, utc_month
+from vulncast.functions.time import as_utc, period_start, utc_midnight, utc_month
 from vulncast.operators.dedup import has_id, trust_order, unique_record_values
 from vulncast.operators.relational import stack
 from vulncast.operators.skew import number_rows
-from vulncast.rules.categories import OTHER
+from vulncast.rules.categories import CATEGORY_KEYWORDS, OTHER
 from vulncast.session import materialize
 
 MISSING_MEMBER = "(missing)"
+RECENT_PERIOD = timedelta(days=30)
 
 
-def keyword_category() -> Column:
-    """The ``category`` that the default keywords give a row's description."""
-    return category(F.col("description")).alias("category")
+def keyword_category(keywords: Keywords = CATEGORY_KEYWORDS) -> Column:
+    """The ``category`` that the keywords give a row's description."""
+    return category(F.col("description"), keywords).alias("category")
 
 
 def severity_statistics() -> list[Column]:
@@ -36,16 +37,16 @@ def severity_statistics() -> list[Column]:
     ]
 
 
-def recent(records: DataFrame, as_of: datetime, period: timedelta = timedelta(days=30)) -> DataFrame:
+def recent(records: DataFrame, as_of: datetime, period: timedelta = RECENT_PERIOD) -> DataFrame:
     """The records published in the ``period`` up to ``as_of``, both ends included."""
     end = as_utc(as_of)
     return records.where(F.col("published_date").between(end - period, end))
 
 
-def top_categories(records: DataFrame) -> DataFrame:
+def top_categories(records: DataFrame, keywords: Keywords = CATEGORY_KEYWORDS) -> DataFrame:
     """The risk categories of the unique records, commonest first, with their severity."""
     per_category = (
-        unique_record_values(records, keyword_category(), "severity")
+        unique_record_values(records, keyword_category(keywords), "severity")
         .where(F.col("category") != OTHER)
         .groupBy("category")
         .agg(*severity_statistics())
@@ -75,21 +76,48 @@ def severity_summary(records: DataFrame) -> DataFrame:
     )
 
 
-def severity_series(records: DataFrame) -> DataFrame:
-    """Rows, scored rows and mean severity per day of publication."""
+def severity_series(records: DataFrame, grain: str = "day") -> DataFrame:
+    """Rows, scored rows and mean severity per period of publication, whose start is in ``published_<grain>``."""
     severity = known(F.col("severity"))
     return (
         records.where(F.isnotnull("published_date"))
-        .groupBy(utc_day(F.col("published_date")).alias("published_day"))
+        .groupBy(period_start(F.col("published_date"), grain).alias(f"published_{grain}"))
         .agg(F.count("*").alias("records"), F.count(severity).alias("scored"), F.avg(severity).alias("mean_severity"))
     )
 
 
-def category_trends(records: DataFrame) -> DataFrame:
+def timeline(records: DataFrame, advisories: DataFrame, grains: Sequence[str]) -> DataFrame:
+    """Volume and mean ``severity`` of both tables per period of publication, at several grains in one shuffle."""
+    published, severity = F.col("published_date"), known(F.col("severity"))
+
+    def period(grain: str) -> Column:
+        start = published if grain == "instant" else utc_midnight(period_start(published, grain))
+        return F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
+
+    rows = stack(
+        [
+            records.select(F.lit("records").alias("feed"), published, "severity"),
+            advisories.select(F.lit("advisories").alias("feed"), published, "severity", "ecosystem"),
+        ]
+    )
+    return (
+        rows.where(published.isNotNull())
+        .select("*", F.inline(F.array(*map(period, dict.fromkeys(grains)))))
+        .groupBy("feed", "grain", "period_start")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count(severity).alias("scored"),
+            F.avg(severity).alias("mean_severity"),
+            F.when(F.col("feed") == "advisories", F.count("ecosystem")).alias("with_ecosystem"),
+        )
+    )
+
+
+def category_trends(records: DataFrame, keywords: Keywords = CATEGORY_KEYWORDS) -> DataFrame:
     """Each category's count and share of a month's unique records, beside those of the month before."""
     month = utc_month(F.col("published_date")).alias("published_month")
     monthly = (
-        unique_record_values(records, month, keyword_category(), "severity")
+        unique_record_values(records, month, keyword_category(keywords), "severity")
         .dropna(subset="published_month")
         .groupBy("published_month", "category")
         .agg(*severity_statistics())
@@ -157,10 +185,10 @@ def feed_overlap(records: DataFrame) -> DataFrame:
     return overlap.where(F.col("source_a") != F.col("source_b"))
 
 
-def feed_breakdowns(records: DataFrame, advisories: DataFrame) -> DataFrame:
+def feed_breakdowns(records: DataFrame, advisories: DataFrame, keywords: Keywords = CATEGORY_KEYWORDS) -> DataFrame:
     """Ranked counts and shares by category, severity band, attack vector, ecosystem and package."""
     record_dimensions = {
-        "category": keyword_category(),
+        "category": keyword_category(keywords),
         "severity": severity_band(F.col("severity")),
         "attack_vector": F.lower("attack_vector"),
     }

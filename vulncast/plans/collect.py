@@ -10,10 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulncast.functions.tagging import Keywords
 from vulncast.functions.time import as_utc
 from vulncast.operators.dedup import unique_records
 from vulncast.operators.rankings import ranking_history
 from vulncast.operators.relational import stack
+from vulncast.rules.categories import CATEGORY_KEYWORDS
 from vulncast.session import cached
 from vulncast.sources import bulk_lists, feeds, schemas
 from vulncast.sources.store import Versions
@@ -25,15 +27,13 @@ ORIGIN = ("origin_id", "entry_no")
 BULK_CACHE_LIFETIME = timedelta(hours=24)
 
 
-def read_all_feeds(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_all_feeds(spark: SparkSession, input_dir: str, keywords: Keywords = CATEGORY_KEYWORDS) -> DataFrame:
     """The entries and rejected pages of all four feeds, copies included; ``origin_id`` is the page or file.
 
     An empty feed adds nothing, but a missing one is an error.
     """
-    pages = [
-        feeds.read_feed(read_table(spark, input_dir, feed.table), feed).withColumn("origin_id", F.col("page_id"))
-        for feed in feeds.JSON_FEEDS
-    ]
+    entries = [feeds.read_feed(read_table(spark, input_dir, feed.table), feed, keywords) for feed in feeds.JSON_FEEDS]
+    pages = [rows.withColumn("origin_id", F.col("page_id")) for rows in entries]
     lines = bulk_lists.parse_lines(read_table(spark, input_dir, "bulk_lines"))
     return stack([*pages, lines.withColumnsRenamed({"file_id": "origin_id", "line_no": "entry_no"})])
 
@@ -43,9 +43,11 @@ def best_entries(rows: DataFrame) -> DataFrame:
     return unique_records(feeds.accepted(rows).select("source", *ORIGIN, *feeds.RECORD_FIELDS), ORIGIN)
 
 
-def collect_records(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def collect_records(
+    spark: SparkSession, input_dir: str, output_dir: str, keywords: Keywords = CATEGORY_KEYWORDS
+) -> DataFrame:
     """Write ``records``, one per id and in a folder per source, with ``rejected_pages`` and ``records_per_feed``."""
-    with cached(read_all_feeds(spark, input_dir).drop("date_text")) as rows:
+    with cached(read_all_feeds(spark, input_dir, keywords).drop("date_text")) as rows:
         records = replace_table(best_entries(rows), output_dir, "records", partition_by=["source"])
         _report_rejected(rows, output_dir, "rejected_pages")
         delivered = feeds.accepted(rows).groupBy("source").agg(F.count_distinct(*ORIGIN).alias("delivered"))

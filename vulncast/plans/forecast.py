@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulncast.features.text_scores import Scorer, with_sentiment
+from vulncast.functions.basic import any_of
+from vulncast.functions.tagging import Keywords
 from vulncast.models.forest import ForestClassifier, class_probability
 from vulncast.operators import class_scores
 from vulncast.operators.forecast import Forecaster
 from vulncast.operators.rankings import latest_edition
+from vulncast.operators.relational import with_group_values
+from vulncast.operators.summaries import keyword_category
 from vulncast.plans.collect import collect_history, collect_records
-from vulncast.session import materialize
+from vulncast.rules.categories import CATEGORY_KEYWORDS
+from vulncast.rules.forecast import DEFAULT_FORECAST_RULES, ForecastRules
 
 
 def forecast_from_scores(scores: DataFrame, history: DataFrame, forecaster: Forecaster) -> DataFrame:
@@ -24,31 +29,40 @@ def forecast_from_scores(scores: DataFrame, history: DataFrame, forecaster: Fore
     return forecaster.top_ten(class_scores.base_distribution(means, latest_edition(history, keys), keys))
 
 
-def forecast_per_segment(
-    model: ForestClassifier, records: DataFrame, history: DataFrame, forecaster: Forecaster
-) -> DataFrame:
-    """Forecast each segment from the model's mean probabilities, ``base_p``, over that segment's ``records``."""
-    keys = list(forecaster.keys)
+def segment_bases(model: ForestClassifier, records: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each segment's classes with ``base_p``: the model's mean probability over that segment's ``records``."""
     means = (
-        model.score(records.dropna(subset=keys))
+        model.score(records.where(~any_of(F.col(key).isNull() for key in keys)))
         .groupBy(*keys)
         .agg(F.count("*").alias("records"), class_scores.mean_probabilities())
     )
-    return _forecast(latest_edition(history, keys).join(means, keys), forecaster)
+    return _with_base(with_group_values(latest_edition(history, keys), means.where(F.col("records") > 0), keys))
+
+
+def forecast_per_segment(
+    model: ForestClassifier, records: DataFrame, history: DataFrame, forecaster: Forecaster
+) -> DataFrame:
+    """Forecast each segment from its own `segment_bases`."""
+    return forecaster.top_ten(segment_bases(model, records, history, forecaster.keys))
 
 
 def forecast_overall(
-    records: DataFrame, history: DataFrame, forecaster: Forecaster, scorer: Scorer | None = None
+    records: DataFrame,
+    history: DataFrame,
+    forecaster: Forecaster,
+    scorer: Scorer | None = None,
+    keywords: Keywords = CATEGORY_KEYWORDS,
 ) -> DataFrame:
     """Train on the records, then forecast every segment from the mean probabilities over all of them.
 
     One model serves all segments and target years; segments differ by their lists and trends.
     """
     if scorer is not None:
-        records = materialize(with_sentiment(records, scorer))
-    model = ForestClassifier().fit(records)
+        records = with_sentiment(records, scorer)
+    model = ForestClassifier().fit(records, keyword_category(keywords))
     means = model.score(records).agg(class_scores.mean_probabilities()).first()[0]
-    return _forecast(latest_edition(history, forecaster.keys).withColumn("probabilities", F.lit(means)), forecaster)
+    classes = latest_edition(history, forecaster.keys).withColumn("probabilities", F.lit(means))
+    return forecaster.top_ten(_with_base(classes))
 
 
 def forecast_from_feeds(
@@ -60,16 +74,19 @@ def forecast_from_feeds(
     editions: DataFrame | None = None,
     scorer: Scorer | None = None,
     noise: bool = False,
+    keywords: Keywords = CATEGORY_KEYWORDS,
+    rules: ForecastRules = DEFAULT_FORECAST_RULES,
 ) -> DataFrame:
     """Collect the raw inputs into ``output_dir``, train a classifier and forecast the target years.
 
     ``editions`` replaces the input's ranking editions, and ``scorer`` supplies the sentiment feature.
     """
-    forecaster = Forecaster(as_of, target_years, noise)
+    forecaster = Forecaster(as_of, target_years, noise, rules)
     history = collect_history(spark, input_dir, output_dir, editions)
-    return forecast_overall(collect_records(spark, input_dir, output_dir), history, forecaster, scorer)
+    records = collect_records(spark, input_dir, output_dir, keywords)
+    return forecast_overall(records, history, forecaster, scorer, keywords)
 
 
-def _forecast(classes: DataFrame, forecaster: Forecaster) -> DataFrame:
+def _with_base(classes: DataFrame) -> DataFrame:
     base = class_probability(F.col("probabilities"), F.col("vulnerability"))
-    return forecaster.top_ten(classes.withColumns({"base_p": base, "p": base}).drop("probabilities"))
+    return classes.withColumns({"base_p": base, "p": base}).drop("probabilities")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulncast.features.text_scores import Scorer
+from vulncast.functions.tagging import Keywords
 from vulncast.functions.text import numbered_list
 from vulncast.operators import compare, lists, rankings, render, summaries
 from vulncast.operators.advisories import advisory_series
@@ -17,6 +18,8 @@ from vulncast.operators.forecast import Forecaster
 from vulncast.operators.relational import stack
 from vulncast.plans import collect
 from vulncast.plans.forecast import forecast_overall
+from vulncast.rules.categories import CATEGORY_KEYWORDS
+from vulncast.rules.forecast import DEFAULT_FORECAST_RULES, ForecastRules
 from vulncast.session import for_each
 from vulncast.sources.tables import replace_table
 
@@ -98,12 +101,18 @@ def report_from_feeds(
     far_year: int,
     editions: DataFrame | None = None,
     scorer: Scorer | None = None,
+    keywords: Keywords = CATEGORY_KEYWORDS,
+    rules: ForecastRules = DEFAULT_FORECAST_RULES,
 ) -> DataFrame:
     """The full run from raw inputs to a results folder. Returns ``final_lists``, with movement and feed totals."""
-    forecaster = Forecaster(as_of, (near_year, far_year))
-    steps = (partial(collect.collect_history, editions=editions), collect.collect_records, collect.collect_advisories)
+    forecaster = Forecaster(as_of, (near_year, far_year), rules=rules)
+    steps = (
+        partial(collect.collect_history, editions=editions),
+        partial(collect.collect_records, keywords=keywords),
+        collect.collect_advisories,
+    )
     history, records, advisories = for_each(spark, steps, lambda step: step(spark, input_dir, output_dir))
-    forecast = replace_table(forecast_overall(records, history, forecaster, scorer), output_dir, "forecast")
+    forecast = replace_table(forecast_overall(records, history, forecaster, scorer, keywords), output_dir, "forecast")
 
     tables = write_report_tables(
         forecast, history, records, advisories, output_dir, near_year, far_year, tiebreak="forecast_rank"

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from vulncast.features.tfidf import stop_list
 from vulncast.models import evaluation, labels
-from vulncast.models.boosted import BoostedClassifier, BoostingSettings, FeatureSelection
-from vulncast.models.forest import ForestClassifier
+from vulncast.models.boosted import BoostedClassifier, FeatureSelection
+from vulncast.models.forest import ForestClassifier, forest_records
 from vulncast.operators.dedup import unique_record_values, unique_records
 from vulncast.operators.forecast import Forecaster
 from vulncast.operators.summaries import keyword_category
-from vulncast.plans import classify, forecast
+from vulncast.plans import backtest, classify, forecast
 from vulncast.plans.collect import read_history
 from vulncast.queries import settings
 from vulncast.queries import sql_fragments as sql
@@ -34,14 +34,13 @@ def _held_out() -> Column:
 
 
 def train_forest(unique: DataFrame) -> ForestClassifier:
-    """The forest trained on the unique records collected before the cutoff."""
+    """The forest trained on those of the `forest_records` that were collected before the cutoff."""
     return ForestClassifier().fit(unique.where(~_held_out()))
 
 
 def _train_boosted(spark: SparkSession, data_dir: str, unique: DataFrame, model_dir: str) -> BoostedClassifier:
-    iterations = int(spark.conf.get(settings.BOOSTING_ITERATIONS_SETTING, str(settings.BOOSTING_ITERATIONS)))
     stop_words = read_table(spark, data_dir, "stop_words")
-    return classify.train_classifier(unique.where(~_held_out()), stop_words, model_dir, BoostingSettings(iterations))
+    return classify.train_classifier(unique.where(~_held_out()), stop_words, model_dir)
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ KEYWORD_LABEL_AGREEMENT_SQL = f"""
 
 def forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's class probabilities for every weakly labelled record, held out or not."""
-    unique = materialize(unique_records(_records(spark, data_dir)))
+    unique = materialize(forest_records(_records(spark, data_dir)))
     return (
         train_forest(unique)
         .classify(labels.weakly_labelled(unique.withColumn("category", keyword_category())))
@@ -82,7 +81,7 @@ def forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty features that matter most to the forest."""
-    leading = train_forest(unique_records(_records(spark, data_dir))).importances()[: classify.REPORTED_FEATURES]
+    leading = train_forest(forest_records(_records(spark, data_dir))).importances()[: classify.REPORTED_FEATURES]
     rows = [(place, *feature) for place, feature in enumerate(leading, start=1)]
     return constant_table(spark, rows, "place INT, feature STRING, importance DOUBLE")
 
@@ -90,7 +89,7 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newer records scored by a forest that was saved and loaded, beside its scores from before saving."""
     records, folder = _records(spark, data_dir), new_run_folder(spark, "forest")
-    original = train_forest(unique_records(records))
+    original = train_forest(forest_records(records))
     original.save(spark, folder)
     newer = original.score(spread(records.where(_held_out())), "original_probabilities")
     scored = ForestClassifier.load(spark, folder).classify(newer)
@@ -99,12 +98,18 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_forecast_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's top ten from its own stored records, scored by one shared forest."""
-    unique = materialize(unique_records(_records(spark, data_dir)))
+    unique = materialize(forest_records(_records(spark, data_dir)))
     forecaster = Forecaster(settings.AS_OF, _FORECAST_YEARS)
     result = forecast.forecast_per_segment(train_forest(unique), unique, read_history(spark, data_dir), forecaster)
     return result.select(*_LIST_ENTRY, "records", "base_p", "confidence")
 
 
+def backtest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forecast as it would have been made at a past date, beside the old list and those published since."""
+    records, history = _records(spark, data_dir), read_history(spark, data_dir)
+    return backtest.backtest_forecast(records, history, settings.BACKTEST_AS_OF, new_run_folder(spark, "backtest"))
+
+
 def forecast_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw feeds and the ranking history to each segment's next top ten."""
     folder = new_run_folder(spark, "forecast")

@@ -6,13 +6,11 @@ AS_OF = datetime(2025, 3, 1, tzinfo=timezone.utc)
 NEAR_YEAR = 2025
 FAR_YEAR = 2029
 TARGET_YEARS = (NEAR_YEAR, FAR_YEAR, 2031)
+BACKTEST_AS_OF = datetime(2023, 1, 1, tzinfo=timezone.utc)
+TIMELINE_GRAINS = ("instant", "week", "month")
 
 # Records collected before this instant are fitted on; later ones are held out.
 TRAINING_CUTOFF = datetime(2024, 7, 1, tzinfo=timezone.utc)
 
 # The session setting that names a folder with a pretrained sentiment model.
 SENTIMENT_MODEL_SETTING = "spark.vulncast.sentimentModel"
-
-# The session setting that limits the boosting iterations of the ready-made queries, and its default.
-BOOSTING_ITERATIONS_SETTING = "spark.vulncast.boostingIterations"
-BOOSTING_ITERATIONS = 40

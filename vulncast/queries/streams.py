@@ -6,8 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulncast.models.forest import ForestClassifier
-from vulncast.operators.dedup import unique_records
+from vulncast.models.forest import ForestClassifier, forest_records
 from vulncast.plans.collect import read_history
 from vulncast.queries import sql_fragments as sql
 from vulncast.queries.forecasts import FORECAST_TOP_TEN_SQL, FORECASTER, MEAN_CLASS_PROBABILITY_SQL
@@ -104,7 +103,7 @@ STREAM_FORECAST_REFRESH_SQL = f"""
 def stream_classify_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records classified as they stream in, by a forest that was saved beforehand."""
     model_dir = new_run_folder(spark, "forest")
-    train_forest(unique_records(read_table(spark, data_dir, "vuln_records"))).save(spark, model_dir)
+    train_forest(forest_records(read_table(spark, data_dir, "vuln_records"))).save(spark, model_dir)
 
     def job(rows: DataFrame, folder: str) -> StreamJob:
         return predictions.classify_stream(rows, ForestClassifier.load(spark, model_dir), folder)
