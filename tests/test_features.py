@@ -3,9 +3,11 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows, records, rows_of, table, utc
+from tests.support import assert_rows, assert_same_rows, records, rows_of, run_sql, table, utc
 from vulncast.features import encoding, text_scores
+from vulncast.features.long_matrix import LongMatrix
 from vulncast.features.matrices import ForecastFeatures, RecordFeatures
 from vulncast.features.tfidf import Vocabulary, with_words
 from vulncast.plans.classify import labelled_matrix
@@ -62,6 +64,33 @@ def test_feature_and_label_names_are_in_matrix_order_and_survive_saving(spark, t
     assert [name for _, _, name in rows_of(spark.read.parquet(str(tmp_path / "legend")))] == [*fitted.names, "C", "b"]
 
 
+def test_more_levels_and_labels_than_a_model_can_hold(spark, tmp_path):
+    count, name = 100_500, F.format_string("%06d", "record_id")
+    numbered = records(spark, {}).withColumn("record_id", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    rows = numbered.repartition(8).withColumns({"attack_vector": name, "impact_type": name})
+    stop_words = table(spark, "stop_words", [])
+
+    matrix = labelled_matrix(rows, stop_words, str(tmp_path))
+    is_own = F.col("feature").isin(F.lit("source_nvd"), F.concat(F.lit("attack_vector_"), name))
+    is_right = is_own & (F.col("label_idx") == F.col("record_id")) & (F.col("value") == 1)
+    assert_rows(matrix.groupBy(is_right).count(), [(True, 2 * count)])
+    legend = spark.read.parquet(str(tmp_path / "legend")).where("name IN ('attack_vector_100499', 'has_cwe', '100499')")
+    expected = [("feature", count + 4, "attack_vector_100499"), ("feature", count + 5, "has_cwe")]
+    assert_rows(legend, [*expected, ("label", count - 1, "100499")])
+
+    LongMatrix.fit(rows, stop_words).save(spark, str(tmp_path))
+    later = records(spark, {"attack_vector": "100499", "source": "new"}, {"attack_vector": "new"})
+    encoded = LongMatrix.load(spark, str(tmp_path)).encode(later)
+    assert_rows(encoded, [(1, "attack_vector_100499", 1.0), (2, "source_nvd", 1.0)])
+
+
+def test_more_stop_words_than_a_model_can_hold(spark, odd_dir, tmp_path):
+    unused = F.concat(F.lit("zz"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"))
+    stop_words = read_table(spark, odd_dir, "stop_words").union(spark.range(100_500).select(unused))
+    matrix = labelled_matrix(read_table(spark, odd_dir, "vuln_records"), stop_words, str(tmp_path))
+    assert_same_rows(matrix, run_sql(features.ENGINEERED_FEATURES_SQL, odd_dir))
+
+
 @pytest.mark.parametrize(
     "scorer",
     [lambda texts: [1 / float(text) for text in texts], text_scores.one_at_a_time(lambda text: 1 / float(text))],
@@ -78,11 +107,22 @@ def test_without_a_scorer_every_text_is_neutral(spark):
     assert_rows(text_scores.score_texts(texts, input_length=None), [(600,)], "scored_length")
 
 
-def test_word_list_sentiment_measures_the_margin_between_the_tones(spark):
-    texts = described(spark, "A weak, flawed check", "The flaw is fixed", "Patched", None)
-    scored = text_scores.with_sentiment(texts, text_scores.word_list_sentiment)
-    expected = [(record, 1 / (1 + math.exp(-margin))) for record, margin in enumerate((2, 0, 1, 0), start=1)]
-    assert_rows(scored, expected, "record_id", "sentiment")
+def test_a_scorer_that_always_raises_is_reported_and_called_about_once_for_each_text(spark, caplog):
+    calls = spark.sparkContext.accumulator(0)
+
+    def broken(texts):
+        calls.add(1)
+        raise RuntimeError("the model is gone")
+
+    scored = text_scores.with_sentiment(described(spark, *["text"] * 400).coalesce(1), broken)
+    assert rows_of(scored, "sentiment") == [(0.5,)] * 400
+    assert "failed on 400 of 400 texts" in caplog.text and "RuntimeError: the model is gone" in caplog.text
+    assert calls.value == 1 + 20 + 400
+
+
+def test_sentiment_needs_a_model(spark, odd_dir):
+    with pytest.raises(ValueError, match=SENTIMENT_MODEL_SETTING):
+        features.sentiment_score(spark, odd_dir)
 
 
 def write_token_counting_model(folder):
@@ -132,6 +172,9 @@ def test_a_configured_model_gives_its_confidence(spark, configure, odd_dir, tmp_
 
     texts = rows_of(read_table(spark, odd_dir, "vuln_records"), "record_id", "description")
     tokens = np.array([len(((text or "").strip() or "three placeholder words")[:512].split()) for _, text in texts])
-    _, scores, failed, scorers = zip(*rows_of(features.sentiment_score(spark, odd_dir)))
-    assert set(scorers) == {"pretrained"} and not any(failed)
+    scored = features.sentiment_score(spark, odd_dir)
+    # Executors do not share this folder, so they must not need it.
+    (tmp_path / "model.onnx").write_bytes(b"")
+    _, scores, failed, _ = zip(*rows_of(scored))
+    assert not any(failed)
     assert scores == pytest.approx(1 / (1 + np.exp(-2 * tokens)), abs=1e-6)

@@ -10,12 +10,15 @@ from vulncast.queries.catalog import QUERIES
 SHUFFLES = {
     "ingest_csv": 0,
     "categorize_records": 0,
+    "categorize_with_rules": 0,
     "one_hot": 0,
     "ingest_nvd": 1,
     "dedup_records": 1,
     "latest_edition": 2,
-    "nearest_category": 2,
+    "nearest_category": 4,
     "entries_exits": 2,
+    "feed_timeline": 2,
+    "emerging_terms": 2,
     "reserved_top_ten": 2,
     "forecast_top_ten": 4,
 }
@@ -35,7 +38,7 @@ def test_queries_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, sample_d
 
 
 def test_a_page_is_parsed_once(spark, sample_dir):
-    assert plan_of(QUERIES["ingest_advisory_cves"](spark, sample_dir)).count('{"response":') == 1
+    assert plan_of(QUERIES["ingest_advisory_cves"](spark, sample_dir)).count("from_json(") == 1
 
 
 @pytest.mark.parametrize(

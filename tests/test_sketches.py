@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import rows_of, run_sql
 from vulncast.operators import sketches
 from vulncast.queries import features, records
 from vulncast.queries import sql_fragments as sql
@@ -55,5 +55,23 @@ def test_frequent_terms_among_far_more_than_the_sketch_can_hold(spark):
 
     estimates = dict(rows_of(sketches.approx_frequent_terms(documents, 2, tracked=200)))
     assert estimates == pytest.approx({"always": 20_000, "often": 10_000}, abs=350)
-    beyond_the_sketch = sketches.approx_frequent_terms(documents, 3, tracked=200)
-    assert_rows(beyond_the_sketch, [("always", 20_000), ("often", 10_000), ("rare 0", 1)])
+    beyond_the_sketch = dict(rows_of(sketches.approx_frequent_terms(documents, 3, tracked=200)))
+    (rare,) = beyond_the_sketch.keys() - estimates.keys()
+    assert beyond_the_sketch.pop(rare) == 1 and int(rare.removeprefix("rare ")) < 20_000
+    assert beyond_the_sketch == pytest.approx({"always": 20_000, "often": 10_000}, abs=350)
+
+
+def test_a_huge_flat_vocabulary_fills_the_list_without_grouping_all_terms(spark, monkeypatch):
+    documents = spark.range(1_200_000).select(F.array((F.col("id") % 600_000).cast("string")).alias("terms"))
+    grouped, group_by = [], type(documents).groupBy
+
+    def counting(rows, *keys):
+        if str(keys[0]) == "term":
+            grouped.append(rows.count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(documents), "groupBy", counting)
+    found = dict(rows_of(sketches.approx_frequent_terms(documents, 1000)))
+    assert len(found) == 1000 and all(int(term) < 600_000 for term in found)
+    assert all(abs(count - 2) <= 1_200_000 / 20_000 for count in found.values())
+    assert 0 < sum(grouped) < 20_000

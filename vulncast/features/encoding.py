@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulncast.functions.basic import strings
-from vulncast.operators.skew import SMALL_TABLE_ROWS, collect_if_small, number_rows, salted_lookup
+from vulncast.operators.skew import SMALL_TABLE_ROWS, collect_if_small, number_rows, sized_lookup
+from vulncast.session import materialize
 from vulncast.sources.tables import constant_table
 
 CATEGORICAL_COLUMNS = ("source", "attack_vector", "attack_complexity")
+NUMBERED_NAMES = "position INT, name STRING"
 
 
 def indicator_names(columns: Sequence[str] = CATEGORICAL_COLUMNS) -> Column:
@@ -19,8 +21,10 @@ def indicator_names(columns: Sequence[str] = CATEGORICAL_COLUMNS) -> Column:
     return F.array(*[F.concat(F.lit(f"{name}_"), name) for name in columns])
 
 
-def _set_indicators(records: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    return records.select(*keep, F.posexplode(indicator_names(columns)).alias("column", "feature")).dropna()
+def set_indicators(records: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """One row per record and indicator that it sets: the ``feature`` and the number of its ``column``."""
+    rows = records.select(*keep, F.posexplode(indicator_names(columns)).alias("column", "feature"))
+    return rows.where(F.col("feature").isNotNull())
 
 
 def _fit_names(ordered: DataFrame) -> list[str]:
@@ -32,7 +36,7 @@ def _fit_names(ordered: DataFrame) -> list[str]:
 
 def fit_indicators(records: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> list[str]:
     """The names of all observed indicators, by column and then by level, as part of a model."""
-    return _fit_names(_set_indicators(records, columns))
+    return _fit_names(set_indicators(records, columns))
 
 
 def fit_labels(records: DataFrame, label: str = "impact_type") -> list[str]:
@@ -49,7 +53,7 @@ def one_hot(
     records: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS, max_broadcast: int = SMALL_TABLE_ROWS
 ) -> DataFrame:
     """One row per record and indicator that it sets, numbered by column and then by level."""
-    indicators = _set_indicators(records, columns, "record_id")
+    indicators = set_indicators(records, columns, "record_id")
     numbered = _with_index(indicators, ["column", "feature"], max_broadcast)
     return numbered.select("record_id", "feature", F.col("_index").alias("feature_idx"))
 
@@ -62,19 +66,17 @@ def with_label_index(
     return numbered.withColumnsRenamed({"_index": "label_idx", "_name": "label_name"})
 
 
-def _with_index(rows: DataFrame, order: Sequence[str], max_broadcast: int) -> DataFrame:
-    """Number the distinct values of the last ``order`` column from 0 and attach the numbers to ``rows``.
-
-    Few values are broadcast. Many are numbered across the cluster and joined with salt, as one may dominate.
-    """
-    key = order[-1]
+def number_values(rows: DataFrame, order: Sequence[str], max_collected: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Each distinct value of the last ``order`` column as a ``name`` with its ``position`` from 0, however many."""
     values = rows.select(*order).dropna().distinct()
-    few = collect_if_small(values, max_broadcast)
+    few = collect_if_small(values, max_collected)
     if few is not None:
-        entries = [(row[key], row[key], index) for index, row in enumerate(sorted(few))]
-        table = constant_table(rows.sparkSession, entries, f"`{key}` STRING, _name STRING, _index INT")
-        return rows.join(F.broadcast(table), key, "left")
-    table = number_rows(values, [], order, "_index").select(
-        key, F.col(key).alias("_name"), (F.col("_index") - 1).cast("int").alias("_index")
-    )
-    return salted_lookup(rows, table, key, spread_by="record_id")
+        return constant_table(rows.sparkSession, enumerate(row[-1] for row in sorted(few)), NUMBERED_NAMES)
+    numbered = number_rows(values, [], order, "_number")
+    return materialize(numbered.select((F.col("_number") - 1).cast("int"), order[-1]).toDF("position", "name"))
+
+
+def _with_index(rows: DataFrame, order: Sequence[str], max_broadcast: int) -> DataFrame:
+    """Attach the `number_values` of the last ``order`` column as ``_index``, and the value again as ``_name``."""
+    table = number_values(rows, order, max_broadcast).select("name", "name", "position")
+    return sized_lookup(rows, table.toDF(order[-1], "_name", "_index"), order[-1], "record_id", max_broadcast)

@@ -7,21 +7,23 @@ text, or raise; either way only that text fails.
 from __future__ import annotations
 
 import functools
-import os
+import logging
+import math
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulncast.functions.text import model_text
 from vulncast.rules.feeds import NO_DESCRIPTION
+from vulncast.session import materialize
+
+log = logging.getLogger(__name__)
 
 # The functions below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,21 +35,13 @@ NEUTRAL_SCORE = 0.5
 # The input length of common sentiment models, in characters.
 MODEL_INPUT_LENGTH = 512
 
-# Word stems that give a security text a negative or a positive tone.
-NEGATIVE_STEMS = (
-    "attack", "bypass", "corrupt", "crash", "defect", "error", "exhaust", "exploit", "expos", "fail", "flaw",
-    "harm", "hostile", "insecure", "leak", "malicious", "overflow", "suffer", "unsafe", "vulnerab", "weak",
-)
-POSITIVE_STEMS = (
-    "avoid", "correct", "fix", "harden", "improv", "mitigat", "patch", "prevent", "protect", "resolved", "safe",
-    "secure", "unaffected",
-)
+_ERROR_LENGTH = 300
 
 
 def score_texts(
     records: DataFrame, scorer: Scorer | None = None, input_length: int | None = MODEL_INPUT_LENGTH
 ) -> DataFrame:
-    """Add the ``score`` of each description, the ``scored_length`` and whether the scorer ``failed``.
+    """Add the ``score`` of each description, the ``scored_length``, whether the scorer ``failed``, and its ``error``.
 
     The scorer sees the first ``input_length`` characters, or the whole text if that is None. Where it fails,
     and everywhere if there is none, the score is neutral.
@@ -55,32 +49,44 @@ def score_texts(
     text = model_text(F.col("description"))
     texts = records.withColumn("_text", text if input_length is None else F.substring(text, 1, input_length))
 
-    def score_batch(batch: pd.Series) -> pd.Series:
-        return pd.Series(_scores_or_nan(scorer, batch.tolist()))
+    def score_batch(batch: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(_answers(scorer, batch.tolist(), math.isqrt(len(batch))), columns=["score", "error"])
 
-    answer = F.lit(NEUTRAL_SCORE) if scorer is None else F.pandas_udf(score_batch, "double")("_text")
+    if scorer is None:
+        answer = F.struct(F.lit(NEUTRAL_SCORE).alias("score"), F.lit(None).cast("string").alias("error"))
+    else:
+        answer = F.pandas_udf(score_batch, "score DOUBLE, error STRING")("_text")
     return texts.withColumn("_answer", answer).select(
         *records.columns,
         F.length("_text").alias("scored_length"),
-        F.coalesce("_answer", F.lit(NEUTRAL_SCORE)).alias("score"),
-        F.col("_answer").isNull().alias("failed"),
+        "_answer.score",
+        F.col("_answer.error").isNotNull().alias("failed"),
+        "_answer.error",
     )
 
 
 def with_sentiment(records: DataFrame, scorer: Scorer | None) -> DataFrame:
-    """Add the ``sentiment`` column that the forecast's features read."""
-    return score_texts(records, scorer).select(*records.columns, F.col("score").alias("sentiment"))
+    """Score once and add the ``sentiment`` that the forecast's features read. Failures are logged as a warning."""
+    scored = materialize(score_texts(records, scorer))
+    failures, texts, error = scored.agg(F.count("error"), F.count("*"), F.first("error", ignorenulls=True)).first()
+    if failures:
+        log.warning("The scorer failed on %d of %d texts, which count as neutral. First: %s", failures, texts, error)
+    return scored.select(*records.columns, F.col("score").alias("sentiment"))
+
 
+def _answers(scorer: Scorer, texts: list[str], part_size: int) -> list[tuple[float, str | None]]:
+    """A score and an error for each text. If the scorer raises, parts of the batch are tried, then single texts.
 
-def _scores_or_nan(scorer: Scorer, texts: list[str]) -> np.ndarray:
-    """Score a batch; if the scorer raises, halve the batch until the texts at fault stand alone."""
+    With parts of √n texts, one bad text costs about 2√n further calls, and a scorer that always raises n + √n.
+    """
     try:
-        return np.asarray(scorer(texts), dtype=float).reshape(len(texts))
-    except Exception:
+        scores = np.asarray(scorer(texts), dtype=float).reshape(len(texts)).tolist()
+    except Exception as error:
         if len(texts) <= 1:
-            return np.full(len(texts), np.nan)
-        half = len(texts) // 2
-        return np.concatenate([_scores_or_nan(scorer, texts[:half]), _scores_or_nan(scorer, texts[half:])])
+            return [(NEUTRAL_SCORE, f"{type(error).__name__}: {error}"[:_ERROR_LENGTH])] * len(texts)
+        parts = (texts[start : start + part_size] for start in range(0, len(texts), part_size))
+        return [answer for part in parts for answer in _answers(scorer, part, 1)]
+    return [(NEUTRAL_SCORE, "No score was given.") if math.isnan(score) else (score, None) for score in scores]
 
 
 def one_at_a_time(score: Callable[[str], float]) -> Scorer:
@@ -101,32 +107,17 @@ def letter_share(texts: list[str]) -> list[float | None]:
     return [len(text.encode().translate(None, other_bytes)) / len(text) or None for text in texts]
 
 
-def word_list_sentiment(texts: list[str]) -> np.ndarray:
-    """Scores how clear a text's tone is, from 0.5 to 1, by counting negative and positive words."""
-    batch = pa.array(texts, pa.string())
-    negative, positive = (
-        pc.count_substring_regex(batch, rf"\b(?:{'|'.join(stems)})\w*", ignore_case=True).to_numpy()
-        for stems in (NEGATIVE_STEMS, POSITIVE_STEMS)
-    )
-    return 1 / (1 + np.exp(-np.abs(positive - negative)))
-
-
-@dataclass(frozen=True)
 class OnnxSentiment:
     """Scores a text with a pretrained classifier's confidence in its answer, whichever label that is.
 
-    ``folder`` holds ``model.onnx`` and ``tokenizer.json`` and must be readable on every machine. Each task
-    loads them once.
+    ``folder`` holds ``model.onnx`` and ``tokenizer.json``. Both are read here and travel with the job, so executors
+    need no copy; the format limits such a file to 2 GB. Each task loads them once.
     """
 
-    folder: str
-    batch_size: int = 32
-    max_tokens: int = 512
-
-    def __post_init__(self) -> None:
-        for name in ("model.onnx", "tokenizer.json"):
-            if not os.path.isfile(os.path.join(self.folder, name)):
-                raise FileNotFoundError(f"{self.folder} holds no {name}.")
+    def __init__(self, folder: str, batch_size: int = 32, max_tokens: int = 512):
+        self.batch_size, self.max_tokens = batch_size, max_tokens
+        self._model = Path(folder, "model.onnx").read_bytes()
+        self._tokenizer = Path(folder, "tokenizer.json").read_bytes()
         # A model that cannot run must stop the job here rather than fail on every text later.
         self([NO_DESCRIPTION])
 
@@ -142,13 +133,13 @@ class OnnxSentiment:
         import onnxruntime
         import tokenizers
 
-        tokenizer = tokenizers.Tokenizer.from_file(os.path.join(self.folder, "tokenizer.json"))
+        tokenizer = tokenizers.Tokenizer.from_buffer(self._tokenizer)
         tokenizer.enable_truncation(self.max_tokens)
         if tokenizer.padding is None:
             tokenizer.enable_padding()
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        return tokenizer, onnxruntime.InferenceSession(os.path.join(self.folder, "model.onnx"), options)
+        return tokenizer, onnxruntime.InferenceSession(self._model, options)
 
     def _confidence(self, texts: list[str]) -> np.ndarray:
         tokenizer, session = self._runtime

@@ -18,28 +18,56 @@ from pyspark.sql import functions as F
 
 from vulncast.features.vectors import long_form, token_counter
 from vulncast.functions import text
-from vulncast.operators.skew import SMALL_TABLE_ROWS, collect_if_small
+from vulncast.functions.basic import strings
+from vulncast.operators.skew import SMALL_TABLE_ROWS, collect_if_small, salted_lookup
 
 VOCABULARY_SIZE = 1000
 
+# The words themselves, or a table of any size with the column ``word``.
+StopWords = Collection[str] | DataFrame
+
 
 def with_words(records: DataFrame) -> DataFrame:
     """Add ``terms``: the words of each description in any script, or of a placeholder if it is blank."""
     return records.withColumn("terms", text.unicode_words(text.model_text(F.col("description"))))
 
 
-def with_words_and_pairs(records: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """Add ``terms``: the ASCII words of each description without stop words, and each pair of neighbours."""
-    words = records.withColumn("terms", text.ascii_words(F.col("description"), stop_words))
+def with_words_and_pairs(records: DataFrame, stop_words: StopWords) -> DataFrame:
+    """Add ``terms``: the ASCII words of each description without stop words, and each pair of neighbours.
+
+    A table of stop words that is too large to hand to every task is joined, which needs the ``record_id``.
+    """
+    listed = _listed_if_few(stop_words) if isinstance(stop_words, DataFrame) else stop_words
+    if listed is None:
+        words = _with_words_not_in(records, _usable(stop_words))
+    else:
+        words = records.withColumn("terms", text.ascii_words(F.col("description"), listed))
     return words.withColumn("terms", text.with_word_pairs(F.col("terms")))
 
 
 def stop_list(stop_words: DataFrame) -> list[str]:
     """The entries of a stop word table that can be a term. The list becomes part of a model, so it is bounded."""
-    rows = collect_if_small(stop_words.where(F.col("word").rlike(r"\A[a-z]{2,}\z")).select("word").distinct())
-    if rows is None:
-        raise ValueError(f"A stop list may hold up to {SMALL_TABLE_ROWS} distinct words.")
-    return sorted(row.word for row in rows)
+    listed = _listed_if_few(stop_words)
+    if listed is None:
+        raise ValueError(f"A model's stop list may hold up to {SMALL_TABLE_ROWS} distinct words.")
+    return listed
+
+
+def _usable(stop_words: DataFrame) -> DataFrame:
+    return stop_words.where(F.col("word").rlike(r"\A[a-z]{2,}\z")).select("word").distinct()
+
+
+def _listed_if_few(stop_words: DataFrame) -> list[str] | None:
+    rows = collect_if_small(_usable(stop_words))
+    return None if rows is None else sorted(row.word for row in rows)
+
+
+def _with_words_not_in(records: DataFrame, stop_words: DataFrame) -> DataFrame:
+    words = records.select("record_id", F.posexplode(text.ascii_words(F.col("description"))).alias("seat", "word"))
+    marked = salted_lookup(words, stop_words.withColumn("stops", F.lit(True)), "word", spread_by="record_id")
+    in_order = F.sort_array(F.collect_list(F.struct("seat", "word")))["word"]
+    remaining = marked.where(F.col("stops").isNull()).groupBy("record_id").agg(in_order.alias("terms"))
+    return records.join(remaining, "record_id", "left").withColumn("terms", F.coalesce("terms", strings([])))
 
 
 @dataclass(frozen=True)

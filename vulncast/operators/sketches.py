@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulncast.functions.scores import known
-from vulncast.functions.tagging import category
+from vulncast.functions.tagging import Keywords, category
 from vulncast.functions.time import utc_month
 from vulncast.operators.dedup import has_id
 from vulncast.operators.relational import stack
+from vulncast.rules.categories import CATEGORY_KEYWORDS
 from vulncast.session import materialize, shuffle_width
+from vulncast.sources.tables import constant_table
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -42,12 +44,12 @@ def approx_distinct_ids(records: DataFrame) -> DataFrame:
     return levels.select("scope", "source", "published_month", "records", "distinct_ids")
 
 
-def approx_severity_quantiles(records: DataFrame) -> DataFrame:
+def approx_severity_quantiles(records: DataFrame, keywords: Keywords = CATEGORY_KEYWORDS) -> DataFrame:
     """The median and upper tail of severity per source and category, to a thousandth of the group's size."""
     quantiles = F.percentile_approx("severity", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         records.where(known(F.col("severity")).isNotNull())
-        .groupBy("source", category(F.col("description")).alias("category"))
+        .groupBy("source", category(F.col("description"), keywords).alias("category"))
         .agg(F.count("*").alias("scored"), *[quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)])
     )
 
@@ -55,19 +57,24 @@ def approx_severity_quantiles(records: DataFrame) -> DataFrame:
 def approx_frequent_terms(documents: DataFrame, count: int, tracked: int = TRACKED_TERMS) -> DataFrame:
     """The ``count`` most frequent of the documents' ``terms``, with estimated occurrences.
 
-    Sketches are merged in two levels, so no task receives one from every partition. A sketch reports only the
-    terms that stand out from its error; if fewer than ``count`` do, the terms are counted exactly instead.
+    Sketches are merged in two levels, so no task receives one from every partition. A sketch reports only the terms
+    that stand out from its error. All others are equal within that error, so free places go to a few of them that
+    are picked by hash and counted exactly. No step groups all terms.
     """
-    terms = documents.select(F.explode_outer("terms").alias("term")).dropna()
-    mergers = math.isqrt(shuffle_width(documents.sparkSession))
+    spark, terms = documents.sparkSession, documents.select(F.explode_outer("terms").alias("term")).dropna()
     sketches = (
-        terms.withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(mergers)))
+        terms.withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(math.isqrt(shuffle_width(spark)))))
         .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"))
+        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("top"), F.hll_sketch_agg("term").alias("all"))
     )
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(top, {tracked}), {count})")
     # Spark cannot combine zero sketches. With a constant key, an empty partition has no group to combine.
-    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-    estimates = materialize(merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {count})"))))
-    if estimates.count() < count:
-        estimates = terms.groupBy("term").count().orderBy(F.desc("count"), "term").limit(count)
-    return estimates.toDF("term", "occurrences")
+    merged = sketches.groupBy(F.lit("one")).agg(leaders, F.hll_sketch_estimate(F.hll_union_agg("all"))).collect()
+    estimates, distinct = (dict(merged[0][1]), merged[0][2]) if merged else ({}, 0)
+    # A sketch that never filled up has reported every term.
+    if len(estimates) < count and distinct > tracked / 2:
+        picked = terms.where(F.pmod(F.xxhash64("term"), F.lit(max(1, distinct // (4 * count + 100)))) == 0)
+        for term, occurrences in picked.groupBy("term").count().orderBy(F.desc("count"), "term").take(count):
+            if len(estimates) < count:
+                estimates.setdefault(term, occurrences)
+    return constant_table(spark, estimates.items(), "term STRING, occurrences BIGINT")

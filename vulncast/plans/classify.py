@@ -5,31 +5,32 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vulncast.features.encoding import fit_labels, label_position
-from vulncast.features.matrices import RecordFeatures
+from vulncast.features.encoding import number_values
+from vulncast.features.long_matrix import LongMatrix
 from vulncast.features.tfidf import stop_list
 from vulncast.models.boosted import BoostedClassifier, BoostingSettings
+from vulncast.operators.relational import stack
 from vulncast.operators.rolling import trend_annotation
+from vulncast.operators.skew import sized_lookup
 from vulncast.sources.tables import constant_table, replace_table, spread
 
 log = logging.getLogger(__name__)
 
 REPORTED_FEATURES = 20
 
-_LEGEND = "kind STRING, position INT, name STRING"
-
 
 def labelled_matrix(records: DataFrame, stop_words: DataFrame, output_dir: str) -> DataFrame:
     """The classifier's input in long form, with ``label_idx``. Writes a ``legend`` of feature and label names."""
     texts = spread(records)
-    features, labels = RecordFeatures.fit(texts, stop_list(stop_words)), fit_labels(records)
-    names = {"feature": features.names, "label": labels}
-    legend = [(kind, position, name) for kind in names for position, name in enumerate(names[kind])]
-    replace_table(constant_table(records.sparkSession, legend, _LEGEND), output_dir, "legend")
+    matrix, labels = LongMatrix.fit(texts, stop_words), number_values(records, ["impact_type"])
+    names = {"feature": matrix.names(), "label": labels}
+    legend = stack(rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in names.items())
+    replace_table(legend, output_dir, "legend")
 
-    matrix = features.long_form(texts.withColumn("label_idx", label_position(labels)), ["record_id", "label_idx"])
-    return matrix.select("record_id", "feature", "value", "label_idx")
+    labelled = sized_lookup(texts, labels.toDF("label_idx", "impact_type"), "impact_type", spread_by="record_id")
+    return matrix.encode(labelled, ["record_id", "label_idx"]).select("record_id", "feature", "value", "label_idx")
 
 
 def train_classifier(
@@ -42,7 +43,7 @@ def train_classifier(
 
     leading = model.importances()[:REPORTED_FEATURES]
     replace_table(constant_table(spark, leading, "feature STRING, importance DOUBLE"), model_dir, "top_features")
-    log.info("Training log-loss %.4f after these iterations: %s", model.training_log_loss, model.iterations)
+    log.info("Training log-loss %.4f after %d iterations", model.training_log_loss, model.iterations)
     log.info("Leading features: %s", ", ".join(f"{name} {share:.4f}" for name, share in leading))
     return model
 

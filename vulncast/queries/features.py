@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulncast.features import encoding, text_scores
-from vulncast.features.matrices import ForecastFeatures, RecordFeatures
+from vulncast.features.long_matrix import LongMatrix
+from vulncast.features.matrices import ForecastFeatures
 from vulncast.features.scaling import Scaling
-from vulncast.features.tfidf import VOCABULARY_SIZE, Vocabulary, stop_list, with_words, with_words_and_pairs
+from vulncast.features.tfidf import VOCABULARY_SIZE, Vocabulary, with_words, with_words_and_pairs
 from vulncast.functions import text, time
 from vulncast.functions.scores import or_zero
 from vulncast.functions.tagging import topic_flags
-from vulncast.operators import sketches
+from vulncast.operators import emerging, sketches
 from vulncast.plans import classify
 from vulncast.queries import sql_fragments as sql
-from vulncast.queries.settings import SENTIMENT_MODEL_SETTING, TRAINING_CUTOFF
+from vulncast.queries.records import DEDUP_RECORDS_SQL
+from vulncast.queries.settings import AS_OF, SENTIMENT_MODEL_SETTING, TRAINING_CUTOFF
 from vulncast.rules.categories import TOPIC_PATTERNS
 from vulncast.session import new_run_folder
 from vulncast.sources.tables import read_table, spread
@@ -25,8 +27,8 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vuln_records")
 
 
-def _stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    return stop_list(read_table(spark, data_dir, "stop_words"))
+def _stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stop_words")
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +182,30 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_frequent_terms(documents, VOCABULARY_SIZE)
 
 
+def emerging_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words and word pairs that became more common in the last 30 days, and whether keywords catch them."""
+    return emerging.emerging_terms(_records(spark, data_dir), _stop_words(spark, data_dir), AS_OF)
+
+
+EMERGING_TERMS_SQL = f"""
+    WITH dated AS (
+        SELECT record_id, published_date, {sql.CATEGORY} AS category,
+               published_date >= TIMESTAMPTZ '2025-01-30 00:00:00Z' AS is_recent
+        FROM ({DEDUP_RECORDS_SQL}) WHERE published_date <= TIMESTAMPTZ '2025-03-01 00:00:00Z'
+    ), counted AS (
+        SELECT term, count(*) FILTER (is_recent) AS recent, count(*) FILTER (NOT is_recent) AS earlier,
+               count(*) FILTER (is_recent AND category = 'Other') AS uncategorized,
+               min(published_date) AS first_published,
+               (SELECT greatest(count(*), 1) FROM dated WHERE is_recent) AS all_recent,
+               (SELECT greatest(count(*), 1) FROM dated WHERE NOT is_recent) AS all_earlier
+        FROM dated JOIN (SELECT DISTINCT record_id, unnest(terms) AS term FROM ({WORDS_AND_PAIRS_SQL}))
+        USING (record_id) GROUP BY term
+    )
+    SELECT term, recent, earlier, recent / all_recent AS recent_share, earlier / all_earlier AS earlier_share,
+           uncategorized, first_published
+    FROM counted WHERE recent * all_earlier > earlier * all_recent"""
+
+
 def text_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast's feature matrix in long form: word weights and four standardised scores."""
     records = spread(_records(spark, data_dir))
@@ -196,7 +222,7 @@ TEXT_NUMERIC_FEATURES_SQL = f"""
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-record classifier's feature matrix in long form, with each record's label number."""
-    stop_words = read_table(spark, data_dir, "stop_words")
+    stop_words = _stop_words(spark, data_dir)
     return classify.labelled_matrix(_records(spark, data_dir), stop_words, new_run_folder(spark, "legend"))
 
 
@@ -226,8 +252,8 @@ def apply_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the features on older records, save them, and encode the newer records with the saved state."""
     records, folder = spread(_records(spark, data_dir)), new_run_folder(spark, "features")
     is_older = F.col("collected_at") < TRAINING_CUTOFF
-    RecordFeatures.fit(records.where(is_older), _stop_words(spark, data_dir)).save(spark, folder)
-    return RecordFeatures.load(spark, folder).long_form(records.where(~is_older))
+    LongMatrix.fit(records.where(is_older), _stop_words(spark, data_dir)).save(spark, folder)
+    return LongMatrix.load(spark, folder).encode(records.where(~is_older))
 
 
 _IS_OLDER = "collected_at < TIMESTAMPTZ '2024-07-01 00:00:00Z'"
@@ -255,10 +281,10 @@ BATCH_TEXT_SCORE_SQL = f"""
 def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sure a sentiment model is of each description's tone, from 0.5 to 1.
 
-    The pretrained model is the one that the session setting names. Without one, word lists stand in for it.
+    No model is included: the session setting ``spark.vulncast.sentimentModel`` must name the folder of one.
     """
     folder = spark.conf.get(SENTIMENT_MODEL_SETTING, None)
-    scorer = text_scores.OnnxSentiment(folder) if folder else text_scores.word_list_sentiment
-    kind = F.lit("pretrained" if folder else "word lists").alias("scorer")
-    scored = text_scores.score_texts(_records(spark, data_dir), scorer)
-    return scored.select("record_id", F.col("score").alias("sentiment"), "failed", kind)
+    if not folder:
+        raise ValueError(f"Set {SENTIMENT_MODEL_SETTING} to a folder with model.onnx and tokenizer.json.")
+    scored = text_scores.score_texts(_records(spark, data_dir), text_scores.OnnxSentiment(folder))
+    return scored.select("record_id", F.col("score").alias("sentiment"), "failed", "error")

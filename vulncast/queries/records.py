@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vulncast.operators import dedup, keyword_rules, rolling, sketches, summaries
+from vulncast.operators.advisories import with_severity
 from vulncast.plans import archive
 from vulncast.queries import sql_fragments as sql
-from vulncast.queries.settings import AS_OF
+from vulncast.queries.settings import AS_OF, TIMELINE_GRAINS
 from vulncast.session import new_run_folder
 from vulncast.sources.tables import read_table, spread
 
@@ -152,6 +153,26 @@ SEVERITY_SERIES_SQL = f"""
     FROM ({DEDUP_RECORDS_SQL}) WHERE published_date IS NOT NULL GROUP BY ALL"""
 
 
+def feed_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and mean severity of unique records and of advisories, per instant, week and month of publication."""
+    unique = dedup.unique_record_values(_records(spark, data_dir), "published_date", "severity")
+    return summaries.timeline(unique, with_severity(read_table(spark, data_dir, "package_advisories")), TIMELINE_GRAINS)
+
+
+FEED_TIMELINE_SQL = f"""
+    SELECT feed, grain,
+           CASE WHEN grain = 'instant' THEN published_date
+                ELSE timezone('UTC', date_trunc(grain, timezone('UTC', published_date))) END AS period_start,
+           count(*) AS row_count, count(severity) AS scored, avg(severity) AS mean_severity,
+           CAST(sum(named) AS BIGINT) AS with_ecosystem
+    FROM (SELECT *, unnest(['instant', 'week', 'month']) AS grain
+          FROM (SELECT 'records', published_date, {sql.KNOWN_SEVERITY}, NULL FROM ({DEDUP_RECORDS_SQL})
+                UNION ALL
+                SELECT 'advisories', published_date, {sql.label_severity()}, CAST(ecosystem IS NOT NULL AS INTEGER)
+                FROM package_advisories) AS both_feeds(feed, published_date, severity, named))
+    WHERE published_date IS NOT NULL GROUP BY ALL"""
+
+
 def feed_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked counts and shares by category, severity, attack vector, ecosystem and package."""
     advisories = read_table(spark, data_dir, "package_advisories")
