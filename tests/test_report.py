@@ -1,10 +1,11 @@
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, record_rows, rows_of, run_sql, write_tables
 from vulncast.operators.advisories import with_severity
 from vulncast.operators.dedup import unique_records
 from vulncast.plans.collect import read_history
 from vulncast.plans.report import publish_report
 from vulncast.queries import reports
 from vulncast.queries.catalog import sql_of
+from vulncast.rules.forecast import RESERVED_RISKS
 from vulncast.sources.tables import read_table
 
 TABLES = {
@@ -39,11 +40,47 @@ def test_each_document_holds_its_segments_tables(spark, odd_dir):
         return documents[segment].partition(f"## {heading}\n\n")[2].split("\n\n")[0].splitlines()
 
     near = reports.unique_top_ten(spark, odd_dir).where("target_year = 2025")
-    listed = rows_of(near, "segment_id", "forecast_rank", "vulnerability", "confidence")
+    listed = rows_of(near, "segment_id", "forecast_rank", "vulnerability", "confidence", "factors")
     changes = [segment for (segment,) in rows_of(reports.key_changes(spark, odd_dir), "segment_id")]
     assert set(documents) == {row[0] for row in listed}
     for segment, text in documents.items():
-        lines = [f"{rank}. {name} ({confidence:.1%})" for owner, rank, name, confidence in listed if owner == segment]
+        lines = [
+            f"{rank}. {name} ({confidence:.1%})" + (f": {factors[0]}" if factors else "")
+            for owner, rank, name, confidence, factors in listed
+            if owner == segment
+        ]
         assert section(segment, "Forecast for 2025") == lines
         assert len(section(segment, "Changes from the current list")) == changes.count(segment)
         assert "and 150 package advisories" in text and "null" not in text
+
+
+def test_a_document_shows_reasons_the_high_share_and_changes_of_confidence_biggest_first(spark, tmp_path):
+    proposed = [
+        (2025, "AI/ML Security Vulnerabilities", 0.5, ["one reason", "another"]),
+        (2025, "Slipping", 0.45, None),
+        (2025, "Quantum Computing Threats", 0.42, []),
+        (2029, "Slipping", 0.25, None),
+    ]
+    fields = ("target_year", "vulnerability", "confidence", "factors")
+    tables = {
+        "forecast_candidates": [
+            {"candidate_id": n, "segment_id": 1, **dict(zip(fields, row))} for n, row in enumerate(proposed)
+        ],
+        "vuln_records": record_rows({"severity": 7.0}, {"severity": 1.0}, {}),
+    }
+    ((_, text),) = rows_of(reports.report_documents(spark, write_tables(tmp_path, tables)))
+    assert "3 records (mean severity 4.00, 1 or 33.3% of high severity)" in text
+    assert "1. AI/ML Security Vulnerabilities (50.0%): one reason; another\n2. Slipping (45.0%)\n" in text
+    assert text.partition("## From 2025 to 2029\n\n")[2].splitlines()[:2] == [
+        "- Slipping goes from rank 2 to 6; confidence 45.0% to 25.0% (-20.0 points)",
+        "- Injection goes from rank 4 to 7; confidence 40.0% to 20.0% (-20.0 points)",
+    ]
+    assert "- Supply Chain Integrity emerges at rank 3 with confidence 85.0%" in text
+
+    tables["forecast_candidates"] = [
+        {"candidate_id": n, "segment_id": 1, "target_year": year, "vulnerability": name, "confidence": 0.7 - n / 100}
+        for year in (2025, 2029)
+        for n, name in enumerate(RESERVED_RISKS)
+    ]
+    ((_, text),) = rows_of(reports.report_documents(spark, write_tables(tmp_path, tables)))
+    assert "- AI/ML Security Vulnerabilities stays at rank 1; confidence 70.0% to 95.0% (+25.0 points)" in text

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulncast.functions.basic import lookup
+from vulncast.functions.text import non_empty
 from vulncast.operators.relational import stack
 
 TABLES = ("near_list", "far_list", "key_changes", "rank_movement", "forecast_diff", "past_editions", "feed_totals")
@@ -16,18 +17,14 @@ TABLES = ("near_list", "far_list", "key_changes", "rank_movement", "forecast_dif
 def report_documents(tables: Mapping[str, DataFrame], near_year: int, far_year: int) -> DataFrame:
     """The ``markdown`` of every segment that has a near list. Sections with nothing to say are left out."""
     name, kind, rank = F.col("vulnerability"), F.col("kind"), F.col("forecast_rank")
-    entry = F.format_string("%d. %s (%.1f%%)", rank, name, 100 * F.col("confidence"))
+    reasons = non_empty(F.array_join("factors", "; "))
+    entry = F.concat_ws(": ", F.format_string("%d. %s (%.1f%%)", rank, name, 100 * F.col("confidence")), reasons)
     changes = {
         "new_number_one": F.format_string("- %s takes the lead", name),
         "new_entry": F.format_string("- %s enters at rank %d", name, rank),
         "big_move": F.format_string("- %s moves from rank %d to %d", name, "current_rank", rank),
         "dropped": F.format_string("- %s drops out from rank %d", name, "current_rank"),
     }
-    evolution = {
-        "shift": F.format_string("- %s goes from rank %d to %d", name, "old_rank", "new_rank"),
-        "emerging": F.format_string("- %s emerges at rank %d", name, "new_rank"),
-        "removed": F.format_string("- %s leaves from rank %d", name, "old_rank"),
-    }
     ranks = F.format_string("first %d, last %d, forecast %d", "first_rank", "last_rank", rank)
     movement = F.format_string("- %s: %s (%s)", name, "movement", ranks)
     edition = F.format_string("### %d\n\n%s\n", "edition_year", "list_text")
@@ -37,7 +34,7 @@ def report_documents(tables: Mapping[str, DataFrame], near_year: int, far_year:
         f"Forecast for {far_year}": _lines(tables["far_list"], entry, rank),
         "Changes from the current list": _lines(tables["key_changes"], lookup(kind, changes), rank),
         "Movement against history": _lines(near_movement, movement, rank),
-        f"From {near_year} to {far_year}": _lines(tables["forecast_diff"], lookup(kind, evolution), F.col("new_rank")),
+        f"From {near_year} to {far_year}": _evolution(tables["forecast_diff"]),
         "Past editions": _lines(tables["past_editions"], edition, F.col("edition_year")),
     }
     lines = stack(
@@ -55,9 +52,28 @@ def report_documents(tables: Mapping[str, DataFrame], near_year: int, far_year:
     )
 
 
-def _lines(rows: DataFrame, line: Column, order: Column) -> DataFrame:
-    nulls_last = F.struct(order.isNull().alias("unranked"), order.alias("rank"))
-    return rows.select("segment_id", nulls_last.alias("order"), line.alias("line"))
+def _evolution(differences: DataFrame) -> DataFrame:
+    """The shifts, biggest first, then the risks that emerge and those that leave."""
+    name, kind = F.col("vulnerability"), F.col("kind")
+    old, new = 100 * F.col("old_confidence"), 100 * F.col("new_confidence")
+    move = F.when(F.col("direction") == "same", F.format_string("stays at rank %d", "new_rank")).otherwise(
+        F.format_string("goes from rank %d to %d", "old_rank", "new_rank")
+    )
+    change = F.format_string("%.1f%% to %.1f%% (%+.1f points)", old, new, new - old)
+    lines = {
+        "shift": F.format_string("- %s %s; confidence %s", name, move, change),
+        "emerging": F.format_string("- %s emerges at rank %d with confidence %.1f%%", name, "new_rank", new),
+        "removed": F.format_string("- %s leaves from rank %d", name, "old_rank"),
+    }
+    part = lookup(kind, {one: number for number, one in enumerate(lines)})
+    return _lines(differences, lookup(kind, lines), F.coalesce("shift_place", "new_rank", "old_rank"), part)
+
+
+def _lines(rows: DataFrame, line: Column, order: Column, part: Column | None = None) -> DataFrame:
+    """A section's lines, to be sorted by ``part`` and ``order``. By default those without an order come last."""
+    part = order.isNull().cast("int") if part is None else part
+    place = F.struct(part.alias("part"), order.alias("rank"))
+    return rows.select("segment_id", place.alias("order"), line.alias("line"))
 
 
 def _joined(text: Column, order: Column, separator: str) -> Column:
@@ -66,6 +82,7 @@ def _joined(text: Column, order: Column, separator: str) -> Column:
 
 def _opening(feed_totals: DataFrame) -> Column:
     mean = F.coalesce(F.format_number("mean_severity", 2), F.lit("unknown"))
-    sentence = "All feeds together hold %d records (mean severity %s, %d of high severity) and %d package advisories."
-    totals = feed_totals.select(F.format_string(sentence, "records", mean, "high_count", "advisories")).scalar()
+    high = F.format_string("%d or %.1f%%", "high_count", 100 * F.col("high_count") / F.greatest("records", F.lit(1)))
+    sentence = "All feeds together hold %d records (mean severity %s, %s of high severity) and %d package advisories."
+    totals = feed_totals.select(F.format_string(sentence, "records", mean, high, "advisories")).scalar()
     return F.format_string("# Top ten risks of segment %d\n\n%s\n\n", "segment_id", totals)
