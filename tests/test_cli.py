@@ -71,6 +71,20 @@ def test_a_forecast_needs_records_and_future_years(empty_dir, tmp_path):
         run("forecast", empty_dir, tmp_path, "--as-of", "2026-01-01", "--years", "2025")
 
 
+def test_own_keywords_tag_the_records_and_train_the_forecast(spark, odd_dir, tmp_path):
+    (tmp_path / "keywords.json").write_text('{"Insecure Design": ["padding", "CATALOG"]}')
+    run("forecast", odd_dir, tmp_path, *OUTLOOK, "--built-in-history", "--keywords", str(tmp_path / "keywords.json"))
+    tags = rows_of(spark.read.parquet(str(tmp_path / "records")), "impact_type")
+    assert set(tags) == {("Insecure Design",), ("Other",), (None,)}
+    bases = rows_of(spark.read.parquet(str(tmp_path / "forecast")).where("base_p > 0"), "vulnerability", "base_p")
+    assert set(bases) == {("Insecure Design", 1.0)}
+
+
+def test_a_backtest_needs_records_from_before_its_date(odd_dir, tmp_path):
+    with pytest.raises(NoTrainingDataError):
+        run("backtest", odd_dir, tmp_path, "--as-of", "2020-01-01")
+
+
 def test_train_then_classify(spark, odd_dir, tmp_path):
     run("train", odd_dir, tmp_path / "model", "--iterations", "2")
     run("classify", odd_dir, tmp_path, "--model", str(tmp_path / "model"))

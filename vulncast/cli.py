@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from vulncast.features.text_scores import OnnxSentiment
+from vulncast.functions.tagging import Keywords
 from vulncast.models.boosted import BoostingSettings
 from vulncast.operators.dedup import unique_records
-from vulncast.plans import classify, collect, forecast, report
+from vulncast.plans import backtest, classify, collect, forecast, report
 from vulncast.queries.catalog import QUERIES
+from vulncast.rules.categories import CATEGORY_KEYWORDS
 from vulncast.session import build_session
 from vulncast.sources import schemas
 from vulncast.sources.feeds import JSON_FEEDS
@@ -26,40 +30,47 @@ from vulncast.streaming.records import ingest_pages
 
 def run_collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect the landed feeds into tables of records and advisories."""
-    collect.collect_records(spark, args.input, args.output)
+    collect.collect_records(spark, args.input, args.output, args.keywords)
     collect.collect_advisories(spark, args.input, args.output)
 
 
 def run_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the records table up to date from the pages that landed in INPUT/<table>/ since the last run."""
     pages = {feed.table: landed_files(spark, f"{args.input}/{feed.table}", schemas.PAGES) for feed in JSON_FEEDS}
-    ingest_pages(pages, args.output).catch_up()
+    ingest_pages(pages, args.output, args.keywords).catch_up()
 
 
 def run_forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect, train and write each segment's top ten for the target years."""
     editions = published_editions(spark) if args.built_in_history else None
-    result = forecast.forecast_from_feeds(
-        spark, args.input, args.output, args.as_of, args.years, editions, args.sentiment_model, args.noise
-    )
+    options = (editions, args.sentiment_model, args.noise, args.keywords)
+    result = forecast.forecast_from_feeds(spark, args.input, args.output, args.as_of, args.years, *options)
     replace_table(result, args.output, "forecast")
 
 
 def run_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect, train, forecast a near and a far year, and write the report's tables and documents."""
     editions = published_editions(spark) if args.built_in_history else None
-    report.report_from_feeds(spark, args.input, args.output, args.as_of, *args.years, editions, args.sentiment_model)
+    options = (editions, args.sentiment_model, args.keywords)
+    report.report_from_feeds(spark, args.input, args.output, args.as_of, *args.years, *options)
     documents = report.write_documents(spark, args.output, *args.years)
     if args.show is not None:
         for document in documents.where(F.col("segment_id") == args.show).take(1):
             print(document.markdown)
 
 
+def run_backtest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train and forecast as at a past date, and compare the forecast with the lists published since."""
+    records, history = read_table(spark, args.input, "vuln_records"), collect.read_history(spark, args.input)
+    backtest.backtest_forecast(records, history, args.as_of, args.output)
+
+
 def run_train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the per-record classifier on the archive's labels and save it in OUTPUT."""
     records = unique_records(read_table(spark, args.input, "vuln_records"))
     stop_words = read_table(spark, args.input, "stop_words")
-    classify.train_classifier(records, stop_words, args.output, BoostingSettings(args.iterations))
+    settings = BoostingSettings(args.iterations, max_training_rows=args.max_training_rows)
+    classify.train_classifier(records, stop_words, args.output, settings)
 
 
 def run_classify(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,6 +88,14 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def keyword_file(path: str) -> Keywords:
+    """A JSON object of categories in order of precedence, each with a list of its keywords."""
+    keywords = json.loads(Path(path).read_text(encoding="utf-8"))
+    if not isinstance(keywords, dict) or not all(isinstance(words, list) for words in keywords.values()):
+        raise ValueError(f"{path} does not map categories to lists of keywords.")
+    return keywords
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="vulncast", description="Vulnerability analytics and risk forecasts.")
@@ -89,18 +108,25 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
+    def tagging(subparser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser.add_argument("--keywords", type=keyword_file, default=CATEGORY_KEYWORDS, help=keyword_file.__doc__)
+        return subparser
+
     def forecasting(subparser: argparse.ArgumentParser, years: int | str) -> argparse.ArgumentParser:
         subparser.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="such as 2025-03-01")
         subparser.add_argument("--years", required=True, type=int, nargs=years, help="the target years")
         subparser.add_argument("--built-in-history", action="store_true", help="use the public editions as segment 0")
         subparser.add_argument("--sentiment-model", type=OnnxSentiment, help="a folder with a pretrained ONNX model")
-        return subparser
+        return tagging(subparser)
 
-    command("collect", run_collect)
-    command("ingest", run_ingest)
+    tagging(command("collect", run_collect))
+    tagging(command("ingest", run_ingest))
     forecasting(command("forecast", run_forecast), "+").add_argument("--noise", action="store_true", help="add noise")
     forecasting(command("report", run_report), 2).add_argument("--show", type=int, help="print this segment's report")
-    command("train", run_train).add_argument("--iterations", type=int, default=BoostingSettings.max_iterations)
+    command("backtest", run_backtest).add_argument("--as-of", required=True, type=datetime.fromisoformat)
+    train = command("train", run_train)
+    train.add_argument("--iterations", type=int, default=BoostingSettings.max_iterations)
+    train.add_argument("--max-training-rows", type=int, default=BoostingSettings.max_training_rows)
     command("classify", run_classify).add_argument("--model", required=True, help="the folder that train wrote")
     command("query", run_query).add_argument("name", choices=QUERIES, metavar="NAME")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
