@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, assert_same_rows, rows_of, table, utc
-from vulncast.operators import compare, lists, rankings
+from vulncast.operators import class_scores, compare, lists, rankings
 from vulncast.operators.forecast import Forecaster
+from vulncast.plans.forecast import forecast_from_scores
 from vulncast.queries import forecasts
 from vulncast.rules.categories import CLASS_NAMES
 from vulncast.rules.forecast import RESERVED_RISKS, ForecastRules
@@ -116,6 +117,27 @@ def test_other_keys_and_rules_can_be_used(history):
     assert_rows(result, expected, "tenant", "vulnerability", "confidence")
 
 
+def test_a_single_list_needs_no_segment_column(spark, history):
+    shares = [{"score_id": n, "segment_id": 0, "probabilities": [0.55 - n / 10] + [0.05] * 9} for n in range(3)]
+    keyed = history, table(spark, "class_scores", shares), top_ten(spark, PROPOSED.items())
+
+    def every_step(history, scores, near, keys):
+        for name in "latest_edition persistence rank_pivot entries_exits ranked_lists nearest_category".split():
+            yield getattr(rankings, name)(history, keys)
+        classes, far = rankings.latest_edition(history, keys), lists.reserved_top_ten(near, keys=keys)
+        yield class_scores.top_classes(scores, classes, keys=keys)
+        yield forecast_from_scores(scores.limit(0), history, replace(FORECASTER, keys=keys))
+        forecast = forecast_from_scores(scores, history, replace(FORECASTER, keys=keys))
+        yield lists.unique_top_ten(forecast, "forecast_rank", keys=keys)
+        yield compare.key_changes(far, classes, keys)
+        yield compare.rank_movement(near, history, keys)
+        yield compare.forecast_diff(near, far, keys)
+
+    unkeyed = every_step(*(rows.drop("segment_id") for rows in keyed), [])
+    for alone, as_segment in zip(unkeyed, every_step(*keyed, ["segment_id"]), strict=True):
+        assert_same_rows(alone, as_segment.drop("segment_id"))
+
+
 def test_a_later_swap_may_undo_an_earlier_one(even_base):
     ranked = even_base.withColumns({"target_year": F.lit(2029), "forecast_rank": F.col("list_rank")})
     assert in_rank_order(FORECASTER.pin(ranked), "class_idx") == [0, 4, 6, 1, 3, 5, 2, 7, 8, 9]

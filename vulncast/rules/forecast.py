@@ -68,7 +68,6 @@ YEAR_MULTIPLIERS = {
 # Reasons given for forecasts more than three years ahead.
 TECHNOLOGY_FACTORS = {
     "Broken Access Control": ("Zero Trust adoption", "Microservices complexity"),
-    "Cryptographic Failures": ("Quantum computing threat", "Increased data protection requirements"),
     "Injection": ("AI-powered attack tools", "Improved framework security"),
     "Insecure Design": ("Complex cloud architectures", "AI system vulnerabilities"),
     "Security Misconfiguration": ("Cloud complexity", "Infrastructure as Code adoption"),
@@ -76,7 +75,6 @@ TECHNOLOGY_FACTORS = {
     "Authentication Failures": ("Passwordless authentication", "Biometric adoption"),
     "Software Integrity Failures": ("Supply chain complexity", "CI/CD security"),
     "Logging Failures": ("Cloud observability", "AI-powered monitoring"),
-    "Server-Side Request Forgery": ("Cloud service complexity", "Zero Trust architecture"),
 }
 
 # Further reasons given from the long-range year on.
