@@ -62,7 +62,12 @@ def test_worked_cases(spark, assert_no_python):
         (3, "a b c d e f\nx y z w"),
         (None, "z y x"),
     ]
-    expected = [(1, "a b c d\n\nx y z", 3, [3]), (2, " \nA B C D", 3, [0, 2]), (3, "x y z w", 2, [0]), (None, "", 1, [0])]
+    expected = [
+        (1, "a b c d\n\nx y z", 3, [3]),
+        (2, " \nA B C D", 3, [0, 2]),
+        (3, "x y z w", 2, [0]),
+        (None, "", 1, [0]),
+    ]
     names = ("row", "lines", "stay", "removed", "document", "content", "id", "place")
     result = remove_repeated_lines(with_extras(documents(spark, rows), "n_lines", *names))
     assert_rows(result, expected, *RESULT)

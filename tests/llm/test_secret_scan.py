@@ -77,7 +77,8 @@ def test_incremental_entropy_equals_recounting_every_window(spark, kind):
 
 def test_mixed_texts_against_brute_force(spark):
     chance = random.Random(2)
-    parts = ["token", "API_KEY", "paſſwd", "secret=", *"=:\"' \né😀", " = ", "AKIA", ACCESS, HEX, HEX[:9], BASE64, "a" * 40]
+    parts = ["token", "API_KEY", "paſſwd", "secret=", *"=:\"' \né😀", " = "]
+    parts += ["AKIA", ACCESS, HEX, HEX[:9], BASE64, "a" * 40]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 40))) for _ in range(300)]
     assert spans_in(spark, texts, allow_list=()) == [in_order(by_form(text) + by_entropy(text)) for text in texts]
 

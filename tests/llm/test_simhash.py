@@ -69,13 +69,14 @@ def test_links_in_dense_clusters_against_brute_force(spark, as_on_a_cluster, dis
     for unstable in (range(12), range(0, 64, 5), range(52, 64)):
         centre = chance.getrandbits(64)
         values |= {centre ^ sum(1 << bit for bit in chance.sample(unstable, chance.randint(0, 6))) for _ in range(250)}
-    expected = [sorted(map(signed, pair)) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    expected = [sorted([signed(a), signed(b)]) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= distance]
     table = constant_table(spark, [[signed(value)] for value in values], "fingerprint BIGINT")
     assert_rows(simhash.near_links(table, distance, crowded=crowded), map(tuple, expected))
 
 
 def test_chains_hot_copies_and_odd_rows_against_brute_force(spark, as_on_a_cluster):
-    rows = odd_rows() + drifting_copies() + [(2000 + n, "The SAME short\ttext" if n % 2 else "two WORDS") for n in range(99)]
+    copies = [(2000 + n, "The SAME short\ttext" if n % 2 else "two WORDS") for n in range(99)]
+    rows = odd_rows() + drifting_copies() + copies
     docs = with_extras(documents(spark, rows), "fingerprint", "tag", "kept", "row")
     expected = groups_by_brute_force(rows)
     assert_rows(simhash.near_duplicate_groups(docs), expected)
