@@ -65,6 +65,14 @@ class Folder:
         """Create an empty file."""
         self._files.createNewFile(self._to_path(self / name))
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a file with ``content``; one that exists is an error."""
+        stream = self._files.create(self._to_path(self / name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create(self) -> None:
         """Create the folder itself, with any missing parents."""
         self._files.mkdirs(self._to_path(self.path))
