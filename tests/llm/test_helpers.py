@@ -1,6 +1,10 @@
 import json
 import operator
+import os
+import subprocess
+import sys
 from itertools import accumulate
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -9,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import vulncast
 from tests.llm.support import ODD_TEXTS, prose, tokenizer_path
 from tests.support import assert_rows, plan_of
 from vulncast.llm import bloom
@@ -72,6 +77,17 @@ def test_a_filter_on_computed_columns_does_not_compute_them_twice(spark):
     assert_rows(sized.where("n > 1"), [("10", 2), ("11", 2)])
 
 
+def test_workers_need_no_installed_copy_of_the_library(tmp_path):
+    job = f"""if True:
+        import sys
+        sys.path.insert(0, {str(Path(vulncast.__file__).parents[1])!r})
+        from vulncast.llm.simhash import with_fingerprints
+        from vulncast.session import build_session
+        assert with_fingerprints(build_session("local[1]").sql("SELECT '' AS text")).first().fingerprint == 0
+    """
+    subprocess.run([sys.executable, "-c", job], cwd=tmp_path, env={**os.environ, "PYTHONPATH": ""}, check=True)
+
+
 @pytest.mark.parametrize("on_columns, on_numbers", [(operator.add, operator.add), (F.greatest, max)])
 def test_running_folds(spark, on_columns, on_numbers):
     lists = [[(7 * place) % 11 for place in range(size)] for size in (*range(11), 99, 100, 101)]

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from vulncast.llm.shipping import ship_library
+
 SLICE_BYTES = 4 << 20
 ID_TYPE = np.dtype("<u4")
 
@@ -25,6 +27,7 @@ def with_computed(
 
     Only ``values`` travels to Python, so the other columns may have any type and can still be pruned.
     """
+    ship_library(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 
@@ -35,13 +38,17 @@ def with_computed(
 
     # Spark copies a deterministic function into every filter on its result, and would then run it twice.
     function = F.arrow_udf(over_slices, schema).asNondeterministic()
-    return with_fields(rows, function(values), schema.names)
+    holder = f"computed_{uuid.uuid4().hex}"
+    computed = rows.withColumn(holder, function(values))
+    return computed.withColumns({name: F.col(holder)[name] for name in schema.names}).drop(holder)
 
 
-def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
-    """Add the named fields of ``struct`` as columns, computing it once."""
-    holder = f"struct_{uuid.uuid4().hex}"
-    return rows.withColumn(holder, struct).withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: str
+) -> DataFrame:
+    """``mapInArrow`` for a function that uses this library."""
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(function, columns)
 
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vulncast.llm.batches import ID_TYPE, SLICE_BYTES, IdLists, bytes_of, offsets_of, runs
+from vulncast.llm.batches import ID_TYPE, SLICE_BYTES, IdLists, bytes_of, map_batches, offsets_of, runs
 from vulncast.llm.corpus import valid_text
 from vulncast.llm.vocabularies import JsonTokenizer, Shipped
 from vulncast.operators.skew import number_rows
@@ -58,7 +58,7 @@ def cut_pieces(docs: DataFrame, end_id: int, tokenizer: str = DEFAULT_TOKENIZER,
                 place = {"doc_id": batch["doc_id"].take(first + owner), "start": starts, "length": pieces.lengths()}
                 yield pa.record_batch({**place, "doc_tokens": whole.lengths()[owner], "ids": pieces.pack()})
 
-    return docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")).mapInArrow(cut, _PIECES)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")), cut, _PIECES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vulncast.llm.batches import bytes_of, offsets_of, slices, with_computed
+from vulncast.llm.batches import bytes_of, map_batches, offsets_of, slices, with_computed
 from vulncast.llm.corpus import valid_text
 from vulncast.llm.window_network import Trainer, WindowNetwork
 from vulncast.session import materialize
@@ -165,7 +165,7 @@ def _count_words(texts: DataFrame, symbols: int) -> DataFrame:
             shapes, counts = _shapes(words.distinct, symbols), np.bincount(words.indices)
             yield pa.record_batch({"word": words.distinct, "shape": shapes, "count": counts})
 
-    by_slice = texts.mapInArrow(count, "word STRING, shape BIGINT, count BIGINT")
+    by_slice = map_batches(texts, count, "word STRING, shape BIGINT, count BIGINT")
     return by_slice.groupBy("word", "shape").agg(F.sum("count").alias("count"))
 
 
@@ -194,7 +194,7 @@ def _train(
             examples = np.full(len(weights), float(trainer.examples))
             yield pa.record_batch({"place": np.arange(len(weights)), "weight": trainer.weights, "examples": examples})
 
-    reached = texts.mapInArrow(train_task, "place BIGINT, weight FLOAT, examples DOUBLE")
+    reached = map_batches(texts, train_task, "place BIGINT, weight FLOAT, examples DOUBLE")
     mean = F.sum(F.col("weight") * F.col("examples")) / F.sum("examples")
     averaged, result = reached.groupBy("place").agg(mean.alias("weight")).toArrow(), weights.copy()
     result[averaged["place"].to_numpy()] = averaged["weight"].to_numpy()

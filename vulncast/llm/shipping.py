@@ -1,0 +1,35 @@
+"""Sending the library's own source to executors, so that it need only be installed where a job is submitted."""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+import vulncast
+from vulncast.session import new_run_folder
+from vulncast.sources.filesystem import Folder
+
+_ARCHIVE = "vulncast-source.zip"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make the library importable in the Python workers of this application; later calls do nothing.
+
+    A library that was itself imported from an archive has come by ``--py-files`` and is there already.
+    """
+    context, package = spark.sparkContext, Path(vulncast.__file__).parent
+    if package.is_dir() and not any(path.endswith(_ARCHIVE) for path in context.listFiles):
+        folder = Folder(spark, new_run_folder(spark, "source"))
+        folder.write(_ARCHIVE, _zipped(package))
+        context.addPyFile(folder / _ARCHIVE)
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return content.getvalue()

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulncast.llm.batches import ID_TYPE, SLICE_BYTES, IdLists, bytes_of, offsets_of, runs
+from vulncast.llm.batches import ID_TYPE, SLICE_BYTES, IdLists, bytes_of, map_batches, offsets_of, runs
 from vulncast.llm.corpus import valid_text
 from vulncast.llm.elias_fano import EliasFano
 from vulncast.llm.vocabularies import JsonTokenizer, Shipped
@@ -38,6 +38,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SHARD_TOKENS = 1 << 26
 SHARD_DOCUMENTS = 1 << 20
 MANIFEST = "part BIGINT, number BIGINT, name STRING, id_bytes BIGINT, documents BIGINT, tokens BIGINT"
+_DOCUMENTS = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY"
 
 
 class _Run(NamedTuple):
@@ -78,7 +79,7 @@ def write_store(
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     in_order = texts.repartitionByRange(shuffle_width(docs.sparkSession), *order).sortWithinPartitions(*order)
-    in_order.mapInArrow(write_part, MANIFEST).write.parquet(f"{folder}/manifest")
+    map_batches(in_order, write_part, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
 def read_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +87,7 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
     folder = _absolute(folder)
     shards = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").withColumn("end", F.col("tokens"))
     placed = running_totals(shards, [], ["part", "number"], ["end"]).repartition(shuffle_width(spark), "name")
-    return placed.mapInArrow(partial(_read_shards, folder), "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")
+    return map_batches(placed, partial(_read_shards, folder), _DOCUMENTS)
 
 
 def read_document(folder: str, shard: dict, index: int) -> np.ndarray:
