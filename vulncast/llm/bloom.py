@@ -8,35 +8,45 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulncast.llm.expressions import constant_array, dense_values
+from vulncast.llm.expressions import constant_array, dense_array
+from vulncast.session import materialize
 
 # No filter exceeds 8 MB, whatever the number of keys. Beyond about five million keys it only gets less selective.
 MAX_BITS = 1 << 26
 BITS_PER_KEY = 12
 _BITS_SET = 4
+_INLINE_WORDS = 256
 
 
 @dataclass(frozen=True)
 class BloomFilter:
     """A set of keys that may hold others by mistake. A key's bits lie in one word, so a probe is one look-up."""
 
-    words: list[int]
+    words: Column
+    size: int
     seed: int
 
     @classmethod
-    def of(cls, keys: DataFrame, seed: int = 0, bits_per_key: int = BITS_PER_KEY) -> BloomFilter:
-        """The filter of a table whose columns make up the key. The table is read twice."""
+    def of(cls, keys: DataFrame, seed: int = 0, bits_per_key: int = BITS_PER_KEY, inline: bool = False) -> BloomFilter:
+        """The filter of a table whose columns make up the key. The table is read twice.
+
+        Its words are a subquery, which keeps them out of every printed plan. Array functions cannot hold a subquery,
+        so a filter that is probed inside one must be ``inline``.
+        """
         count = keys.count()
         if count == 0 or count > MAX_BITS:
-            return cls([-1 if count else 0], seed)
+            return cls(constant_array([-1 if count else 0], "bigint"), 1, seed)
         size = min(count * bits_per_key, MAX_BITS - 1) // 64 + 1
         place, mask = _place_and_mask(keys.columns, seed, size)
-        return cls(dense_values(keys.groupBy(place.alias("place")).agg(F.bit_or(mask).alias("value")), size), seed)
+        words = dense_array(keys.select(place.alias("place"), mask.alias("value")), size, F.bit_or)
+        if inline or size <= _INLINE_WORDS:
+            return cls(constant_array(words.first()[0], "bigint"), size, seed)
+        return cls(materialize(words).scalar(), size, seed)
 
     def might_contain(self, *key: Column | str) -> Column:
         """True for every key of the filter, given in the same types, and for few others."""
-        place, mask = _place_and_mask(key, self.seed, len(self.words))
-        return constant_array(self.words, "bigint")[place].bitwiseAND(mask) == mask
+        place, mask = _place_and_mask(key, self.seed, self.size)
+        return self.words[place].bitwiseAND(mask) == mask
 
 
 def _place_and_mask(key: Sequence[Column | str], seed: int, words: int) -> tuple[Column, Column]:

@@ -19,14 +19,11 @@ def constant_array(values: Sequence[int], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), f"array<{element_type}>")
 
 
-def dense_values(entries: DataFrame, size: int) -> list[int]:
-    """The ``value`` of each ``place`` below ``size``, or 0. It is fetched in pages, since single rows are slow."""
-    values = [0] * size
-    pages = entries.groupBy(F.col("place") % 64).agg(F.collect_list("place"), F.collect_list("value"))
-    for _, places, found in pages.collect():
-        for place, value in zip(places, found):
-            values[place] = value
-    return values
+def dense_array(entries: DataFrame, size: int, combine: Callable[[str], Column]) -> DataFrame:
+    """One row with an array of ``size``: at each ``place``, the aggregate ``combine`` of 0 and its ``value`` rows."""
+    zeros = entries.sparkSession.range(size).select(F.col("id").cast("int").alias("place"), F.lit(0).alias("value"))
+    totals = entries.unionByName(zeros).groupBy("place").agg(combine("value").alias("value"))
+    return totals.agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("values"))
 
 
 def positions(count: Column) -> Column:

@@ -22,7 +22,6 @@ from vulncast.llm import (
 )
 from vulncast.llm.corpus import read_documents, read_pages
 from vulncast.session import new_run_folder
-from vulncast.sources.tables import constant_table
 
 END_ID = 2
 URL_RULES = (
@@ -43,7 +42,9 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ``URL_RULES`` allow or block each page, and by which rule."""
-    judged = url_filter.judge_urls(read_pages(spark, data_dir), constant_table(spark, URL_RULES, url_filter.RULES))
+    listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
+    rules = spark.range(1).select(F.inline(listed)).toDF("verdict", "host", "path")
+    judged = url_filter.judge_urls(read_pages(spark, data_dir), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -22,13 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulncast.llm.bloom import BloomFilter, likely_among, single_bit, without
-from vulncast.llm.expressions import constant_array, dense_values
+from vulncast.llm.expressions import constant_array, dense_array
 from vulncast.operators.skew import salted_lookup
-from vulncast.session import materialize, new_run_folder
+from vulncast.session import materialize
+from vulncast.sources.filesystem import Folder
 
 # Tokens are counted in this many hash buckets, so the table that orders them has a fixed size. Tokens that share a
 # bucket only look commoner than they are; any order gives the same result.
-RARITY_BUCKETS = 1 << 20
+RARITY_BUCKETS = 1 << 18
 CROWD = 8
 BITMAP_WORDS = 8
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -42,7 +43,7 @@ class Tier(NamedTuple):
     words: int
 
 
-TIERS = (Tier(1, 48, 1), Tier(49, 112, 2), Tier(113, 256, 4), Tier(257, 1 << 31, BITMAP_WORDS))
+TIERS = (Tier(1, 48, 1), Tier(49, 96, 2), Tier(97, 256, 4), Tier(257, 1 << 31, BITMAP_WORDS))
 
 
 @dataclass(frozen=True)
@@ -77,16 +78,14 @@ def first_of_their_kind(sets: DataFrame, threshold: float, crowd: int = CROWD) -
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     jaccard = Jaccard(Fraction(threshold).limit_denominator(1 << 20))
-    with _shuffles_released(sets.sparkSession):
-        sets = materialize(sets.withColumn("id", F.monotonically_increasing_id()))
-        sketches = _stored(_sketches(sets, jaccard))
+    with _shuffles_released(sets.sparkSession), Folder.scratch(sets.sparkSession, "similarity-join") as scratch:
+        sets = _stored(sets.withColumn("id", F.monotonically_increasing_id()), scratch / "sets")
+        sketches = _stored(_sketches(sets, jaccard), scratch / "sketches")
         settled = _verified(_pairs_with_leaders(sketches, crowd), sets, jaccard)
-        in_crowds = materialize(likely_among(sketches, settled).join(settled, "id", "semi").select(*sketches.columns))
-        undecided = without(sketches, settled)
-        crowd_tokens = BloomFilter.of(materialize(in_crowds.select(F.explode("prefix")).distinct()))
-        pairs = [materialize(_candidates(undecided, in_crowds, crowd_tokens, jaccard, tier)) for tier in TIERS]
+        marked, settled_tokens = _marked(sketches, settled)
+        pairs = [materialize(_candidates(marked, settled_tokens, jaccard, tier)) for tier in TIERS]
         matched = _verified(reduce(DataFrame.union, pairs), sets, jaccard)
-    return without(sketches, matched.union(settled)).select("place")
+        return materialize(without(sketches, matched.union(settled)).select("place"))
 
 
 @contextmanager
@@ -100,23 +99,24 @@ def _shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """``rows`` as a Parquet table in the shared folder, for many readers that each need a few of its columns."""
-    folder = new_run_folder(rows.sparkSession, "sketches")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` as a Parquet table. With room for a large dictionary, a token takes about four bytes, not eight."""
+    rows.write.option("parquet.dictionary.page.size", 16 << 20).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _sketches(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     """For the first of each group of equal sets: ``place``, ``id``, ``size``, the rare ``prefix`` and the bitmap."""
     key, token = ["key_high", "key_low"], F.col("token")
     exploded = sets.select(*key, F.explode("tokens").alias("token"))
-    counts = exploded.groupBy(token.bitwiseAND(RARITY_BUCKETS - 1).alias("place")).count()
-    levels = counts.select("place", (2 * F.log2("count")).cast("int").alias("value"))
-    commonness = constant_array(dense_values(levels, RARITY_BUCKETS), "bigint")
+    buckets = exploded.select(token.bitwiseAND(RARITY_BUCKETS - 1).cast("int").alias("place"), F.lit(1).alias("value"))
+    levels = dense_array(buckets, RARITY_BUCKETS, lambda ones: (2 * F.log2(F.sum(ones) + 1)).cast("int"))
+    commonness = constant_array(levels.first()[0], "bigint")
 
     def rank(hashed: Column) -> Column:
-        return F.shiftleft(commonness[hashed.bitwiseAND(RARITY_BUCKETS - 1)], 32) + F.shiftrightunsigned(hashed, 32)
+        level = commonness[hashed.bitwiseAND(RARITY_BUCKETS - 1)]
+        # Spark sorts an array without boxing its elements only if it can see that none of them is null.
+        return F.coalesce(F.shiftleft(level, 32).bitwiseOR(F.shiftrightunsigned(hashed, 32)), F.lit(0))
 
     size = F.size("tokens")
     prefix = F.slice(F.sort_array(F.transform("tokens", rank)), 1, jaccard.probe_prefix(size))
@@ -144,9 +144,16 @@ def _pairs_with_leaders(sketches: DataFrame, crowd: int) -> DataFrame:
     return materialize(paired.where(F.col("id") != F.col("leader")).select("id", "leader").toDF("x", "y"))
 
 
-def _candidates(
-    undecided: DataFrame, settled: DataFrame, settled_tokens: BloomFilter, jaccard: Jaccard, tier: Tier
-) -> DataFrame:
+def _marked(sketches: DataFrame, settled: DataFrame) -> tuple[DataFrame, BloomFilter]:
+    """The sketches with whether their ``id`` is ``settled``, and a filter of the settled sets' prefix tokens."""
+    suspect = BloomFilter.of(settled).might_contain("id")
+    checked = materialize(sketches.where(suspect).join(settled.withColumn("settled", F.lit(True)), "id", "left"))
+    tokens = materialize(checked.where("settled").select(F.explode("prefix")).distinct())
+    marked = sketches.where(~suspect).unionByName(checked, allowMissingColumns=True).fillna(False, "settled")
+    return marked, BloomFilter.of(tokens)
+
+
+def _candidates(sketches: DataFrame, settled_tokens: BloomFilter, jaccard: Jaccard, tier: Tier) -> DataFrame:
     """The ids ``x`` and ``y`` of the tier's pairs that pass all filters, where ``x`` is not the smaller set.
 
     Undecided sets are indexed under their tokens, and settled sets under the complements of theirs. Only undecided
@@ -155,17 +162,17 @@ def _candidates(
     size, token = F.col("size"), F.col("token")
     words = [f"word_{number}" for number in range(BITMAP_WORDS)]
     folded = {words[n]: reduce(Column.bitwiseOR, map(F.col, words[n :: tier.words])) for n in range(tier.words)}
-    everything = undecided.withColumn("settled", F.lit(False)).unionByName(settled.withColumn("settled", F.lit(True)))
 
     def postings(largest: int, prefix: Column) -> DataFrame:
-        chosen = everything.where(size.between(tier.least, largest)).withColumns(folded)
+        chosen = sketches.where(size.between(tier.least, largest)).withColumns(folded)
         return chosen.select("id", "place.doc_id", "settled", size, *folded, F.posexplode(prefix).alias("at", "token"))
 
     indexed = postings(tier.most, F.slice("prefix", 1, jaccard.index_prefix(size)))
     indexed = indexed.withColumn("token", F.when(F.col("settled"), F.bitwise_not(token)).otherwise(token))
-    looks_twice = ~F.col("settled") & settled_tokens.might_contain(token)
-    keys = F.when(looks_twice, F.array(token, F.bitwise_not(token))).otherwise(F.array(token))
-    probes = postings(int(tier.most / jaccard.threshold), F.col("prefix")).withColumn("token", F.explode(keys))
+    probes = postings(int(tier.most / jaccard.threshold), F.col("prefix"))
+    probes = probes.withColumn("twice", settled_tokens.might_contain(token) & ~F.col("settled"))
+    keys = F.when(F.col("twice"), F.array(token, F.bitwise_not(token))).otherwise(F.array(token))
+    probes = probes.withColumn("token", F.explode(keys)).drop("twice")
 
     x, y = ({name: F.col(f"{side}.{name}") for name in probes.columns} for side in "xy")
     differing = reduce(Column.__add__, [F.bit_count(x[name].bitwiseXOR(y[name])) for name in folded])

@@ -35,11 +35,11 @@ class Cascade:
     def of(cls, listed: DataFrame, universe: DataFrame, bits_per_key: int = BITS_PER_KEY) -> Cascade:
         """Both tables have the one column ``key``. The universe is read once, and only accepted keys are shuffled."""
         inside = materialize(listed.distinct())
-        levels = [BloomFilter.of(inside, 0, bits_per_key)]
+        levels = [BloomFilter.of(inside, 0, bits_per_key, inline=True)]
         mistaken = materialize(universe.where(levels[0].might_contain("key")).distinct().join(inside, "key", "anti"))
         while not mistaken.isEmpty():
-            levels.append(BloomFilter.of(mistaken, len(levels), bits_per_key))
-            if len(levels) > MAX_LEVELS or sum(64 * len(level.words) for level in levels) > MAX_CASCADE_BITS:
+            levels.append(BloomFilter.of(mistaken, len(levels), bits_per_key, inline=True))
+            if len(levels) > MAX_LEVELS or sum(64 * level.size for level in levels) > MAX_CASCADE_BITS:
                 raise ValueError("The list is too long for a cascade that is handed to every task; apply it in parts.")
             inside, mistaken = mistaken, materialize(inside.where(levels[-1].might_contain("key")))
         return cls(tuple(levels))
