@@ -24,7 +24,9 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, crowd:
     with the same ``doc_id`` and text are one document, and each gets that document's result.
     """
     firsts = first_of_their_kind(_word_sets(docs), threshold, crowd).select("place.*")
-    staying = firsts.groupBy(F.struct("doc_id", "content").alias("document")).agg(F.collect_list("line").alias("stay"))
+    # Joining by another key than that of this aggregate lets Spark split a document that very many rows repeat.
+    by_document = firsts.groupBy("doc_id", "content").agg(F.collect_list("line").alias("stay"))
+    staying = by_document.select(F.struct("doc_id", "content").alias("document"), "stay")
 
     document = F.struct("doc_id", _content()).alias("document")
     rows = docs.select(document, F.struct(docs.drop(*_RESULT)["*"]).alias("row"))

@@ -76,8 +76,10 @@ def write_store(
             sizes = _write_shard(folder, entry["name"], chain([opening], remaining), id_bytes, shard_tokens)
             yield pa.RecordBatch.from_pylist([{**entry, "id_bytes": id_bytes, **sizes}])
 
-    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    # The origin shares even a mass of identical rows among tasks, and unlike a row number it survives a retry.
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), "origin"]
+    origin = F.spark_partition_id().alias("origin")
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"), origin)
     in_order = texts.repartitionByRange(shuffle_width(docs.sparkSession), *order).sortWithinPartitions(*order)
     map_batches(in_order, write_part, MANIFEST).write.parquet(f"{folder}/manifest")
 
