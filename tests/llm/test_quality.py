@@ -64,7 +64,7 @@ def test_prose_of_any_script_stays_and_junk_goes(spark):
     chance = random.Random(1)
     junk = {
         "byte_fallback": " ".join(chr(chance.randrange(0x1D000, 0x1D0F0)) * 3 for _ in range(60)),
-        "short_tokens": " ".join(chance.choice("qxzj0123~^{") + chance.choice("`^~{") for _ in range(99)),
+        "short_tokens": " ".join(str(chance.randrange(10**6)) for _ in range(99)),
         "long_tokens": " ".join("=" * 16 * length for length in range(1, 30)),
         "low_entropy": " ".join(chance.choices("the of and to in is it that for was on are".split(), k=120)),
     }

@@ -46,7 +46,7 @@ class Band(NamedTuple):
 
 # Scripts that vocabularies spell letter by letter or byte by byte have short tokens, and few different ones.
 BANDS = {
-    "Latin": Band(1.3, 8.0, 0.20, 0.72),
+    "Latin": Band(1.2, 8.0, 0.20, 0.72),
     "Cyrillic": Band(1.1, 6.0, 0.20, 0.65),
     "Greek": Band(0.7, 5.0, 0.40, 0.50),
     "Hebrew": Band(0.7, 5.0, 0.40, 0.50),
@@ -92,8 +92,8 @@ def judge_quality(
     """Add the ``WordStatistics``, the main ``script``, each vocabulary's ``fertility``, and the verdict.
 
     ``base_failed`` marks texts of under ten words, and those with over a fifth of their words in five-word windows
-    that occur twice. Any other text is ``kept`` if at least one vocabulary measures it within its band, so that it
-    does not suffer for a gap in a single vocabulary. ``reason`` says why a text is not kept.
+    that occur twice. Any other text is ``kept`` if every vocabulary that covers it measures it within its band. One
+    that falls back to bytes too often has no say, and a text that none covers goes. ``reason`` names the objection.
 
     The band is that of the row's ``lang``, or else of its script; without either, a text passes. ``lang`` may be null
     or missing. A null or empty text has no words and fails. Rows are judged one by one and never shuffled, so repeated
@@ -112,9 +112,10 @@ def judge_quality(
     too_short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     band = _band_of(["lang", "script"] if "lang" in docs.columns else ["script"], bands)
-    objections = F.transform("fertility", lambda measures: _objection(measures, band))
-    outside = F.forall(objections, lambda objection: objection.isNotNull())
-    reason = first_that_applies([(too_short, "few_words"), (repetitive, "repetition"), (outside, objections[0])], None)
+    covering = F.filter("fertility", lambda found: found["fallback_share"] <= F.nvl(band.max_fallback_share, F.lit(1)))
+    objection = F.get(F.array_compact(F.transform(covering, lambda found: _objection(found, band))), 0)
+    cases = [(too_short, "few_words"), (repetitive, "repetition"), (F.size(covering) == 0, "byte_fallback")]
+    reason = first_that_applies(cases, objection)
     judged = measured.withColumns({"base_failed": too_short | repetitive, "reason": reason})
     return judged.withColumn("kept", F.col("reason").isNull())
 
@@ -220,8 +221,7 @@ def _band_of(columns: Sequence[str], bands: Mapping[str, Band]) -> Band:
 
 def _objection(measures: Column, band: Band) -> Column:
     return (
-        F.when(measures["fallback_share"] > band.max_fallback_share, "byte_fallback")
-        .when(measures["chars_per_token"] < band.min_chars_per_token, "short_tokens")
+        F.when(measures["chars_per_token"] < band.min_chars_per_token, "short_tokens")
         .when(measures["chars_per_token"] > band.max_chars_per_token, "long_tokens")
         .when(measures["entropy"] < band.min_entropy, "low_entropy")
     )
