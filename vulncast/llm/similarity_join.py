@@ -6,12 +6,12 @@ prefixes are joined, and a pair must pass the length, positional and bitmap filt
 2020). Only DataFrame functions are used.
 
 Large groups never meet themselves in that join. Equal sets are reduced to the first, and a crowd of near copies is
-compared with its first member beforehand; sets that are settled in this way are not paired with each other.
+compared with its first members beforehand; sets that are settled in this way are not paired with each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from vulncast.llm.bloom import BloomFilter, likely_among, single_bit, without
 from vulncast.llm.expressions import constant_array, dense_array
-from vulncast.operators.skew import salted_lookup
 from vulncast.session import materialize
 from vulncast.sources.filesystem import Folder
 
@@ -32,6 +31,7 @@ from vulncast.sources.filesystem import Folder
 RARITY_BUCKETS = 1 << 18
 CROWD = 8
 BITMAP_WORDS = 8
+_WORDS = [f"word_{number}" for number in range(BITMAP_WORDS)]
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -56,6 +56,12 @@ class Jaccard:
         top, bottom = self.threshold.as_integer_ratio()
         return overlap.cast("long") * (top + bottom) >= (size.cast("long") + other_size) * top
 
+    def bitmaps_allow(self, words: Sequence[str]) -> Column:
+        """Whether the sets ``x`` and ``y`` can be similar, given that each differing bit takes a differing token."""
+        size, other_size = F.col("x.size"), F.col("y.size")
+        overlap = F.least(size, other_size, F.shiftright(size + other_size - _differing_bits(words), 1))
+        return self.is_enough(overlap, size, other_size)
+
     def probe_prefix(self, size: Column) -> Column:
         """Among this many first tokens, a set shares one with any similar set."""
         return self._prefix(size, 1 - self.threshold)
@@ -78,16 +84,23 @@ def first_of_their_kind(sets: DataFrame, threshold: float, crowd: int = CROWD) -
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     jaccard = Jaccard(Fraction(threshold).limit_denominator(1 << 20))
-    with _shuffles_released(sets.sparkSession), Folder.scratch(sets.sparkSession, "similarity-join") as scratch:
+    spark = sets.sparkSession
+    with Folder.scratch(spark, "similarity-join") as scratch:
         sets = _stored(sets.withColumn("id", F.monotonically_increasing_id()), scratch / "sets")
-        sketches = _stored(_sketches(sets, jaccard), scratch / "sketches")
-        settled = _verified(_pairs_with_leaders(sketches, crowd), sets, jaccard)
+        with _shuffles_released(spark):
+            sketches = _stored(_sketches(sets, jaccard), scratch / "sketches")
+        settled = _verified(_pairs_with_witnesses(sketches, jaccard, crowd), sets, jaccard)
         marked, settled_tokens = _marked(sketches, settled)
-        pairs = [materialize(_candidates(marked, settled_tokens, jaccard, tier)) for tier in TIERS]
+        with _shuffles_released(spark):
+            pairs = [materialize(_candidates(marked, settled_tokens, jaccard, tier)) for tier in TIERS]
         matched = _verified(reduce(DataFrame.union, pairs), sets, jaccard)
         return materialize(without(sketches, matched.union(settled)).select("place"))
 
 
+def _differing_bits(words: Sequence[str]) -> Column:
+    return sum(F.bit_count(F.col(f"x.{word}").bitwiseXOR(F.col(f"y.{word}"))) for word in words)
+
+
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each step's shuffle files as soon as its result is stored, rather than at some later time."""
@@ -107,8 +120,7 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
 
 def _sketches(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     """For the first of each group of equal sets: ``place``, ``id``, ``size``, the rare ``prefix`` and the bitmap."""
-    key, token = ["key_high", "key_low"], F.col("token")
-    exploded = sets.select(*key, F.explode("tokens").alias("token"))
+    exploded, token = sets.select("id", F.explode("tokens").alias("token")), F.col("token")
     buckets = exploded.select(token.bitwiseAND(RARITY_BUCKETS - 1).cast("int").alias("place"), F.lit(1).alias("value"))
     levels = dense_array(buckets, RARITY_BUCKETS, lambda ones: (2 * F.log2(F.sum(ones) + 1)).cast("int"))
     commonness = constant_array(levels.first()[0], "bigint")
@@ -120,28 +132,40 @@ def _sketches(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
 
     size = F.size("tokens")
     prefix = F.slice(F.sort_array(F.transform("tokens", rank)), 1, jaccard.probe_prefix(size))
-    described = sets.select(*key, F.struct("place", "id", size.alias("size"), prefix.alias("prefix")).alias("set"))
-    firsts = described.groupBy(*key).agg(F.min("set").alias("set"))
+    described = sets.select("id", size.alias("size"), prefix.alias("prefix"))
+    firsts = sets.groupBy("key_high", "key_low").agg(F.min(F.struct("place", "id")).alias("first")).select("first.*")
 
+    # Each token flips one bit. Shared tokens then cancel out exactly when two bitmaps are compared.
     word = F.shiftright(token, 6).bitwiseAND(BITMAP_WORDS - 1)
-    words = {f"word_{n}": F.bit_or(F.when(word == n, single_bit(token)).otherwise(0)) for n in range(BITMAP_WORDS)}
-    bitmaps = exploded.groupBy(*key).agg(*[bits.alias(name) for name, bits in words.items()])
-    return firsts.join(bitmaps, key).select("set.*", *words)
+    flips = [F.bit_xor(F.when(word == n, single_bit(token)).otherwise(0)).alias(name) for n, name in enumerate(_WORDS)]
+    return firsts.join(described, "id").join(exploded.groupBy("id").agg(*flips), "id")
 
 
-def _pairs_with_leaders(sketches: DataFrame, crowd: int) -> DataFrame:
-    """Pair each set with the first of its crowd: over ``crowd`` sets whose prefixes end in the same two tokens.
+def _crowd_members(sketches: DataFrame, crowd: int) -> DataFrame:
+    """The sets whose prefix ends like those of over ``crowd`` others, which gives large groups of near copies away."""
+    ends = [F.try_element_at("prefix", F.lit(-back)) for back in (1, 2)]
+    anchored = sketches.withColumn("anchor", F.xxhash64(*ends))
+    crowded = materialize(anchored.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"))
+    return likely_among(anchored, crowded).join(crowded, "anchor", "semi")
+
 
-    The tokens in which near copies differ are mostly rare and come first. Two such anchors are tried for each set.
+def _pairs_with_witnesses(sketches: DataFrame, jaccard: Jaccard, crowd: int) -> DataFrame:
+    """Pair each set whose prefix shares tokens with a crowd with the closest earlier witness of those tokens.
+
+    A token's witness is the first of a share of the members that hold it. Shares differ, so a set meets several.
     """
-    ends = [F.try_element_at("prefix", F.lit(-back)) for back in (1, 2, 3, 4)]
-    anchors = F.array(F.xxhash64(*ends[:2]), F.when(ends[3].isNotNull(), F.xxhash64(*ends[2:])))
-    anchored = sketches.select("place", "id", F.explode(anchors).alias("anchor")).dropna(subset=["anchor"])
-    crowded = materialize(anchored.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"))
-    members = materialize(likely_among(anchored, crowded))
-    leaders = members.groupBy("anchor").agg(F.min_by("id", "place").alias("leader"), F.count("*").alias("count"))
-    paired = salted_lookup(members, leaders.where(F.col("count") > crowd), "anchor", spread_by="id")
-    return materialize(paired.where(F.col("id") != F.col("leader")).select("id", "leader").toDF("x", "y"))
+
+    def postings(rows: DataFrame) -> DataFrame:
+        return rows.select("place", "id", "size", *_WORDS, F.explode("prefix").alias("token"))
+
+    passed_over = (F.xxhash64("token", "id") % crowd != 0).alias("passed_over")
+    holders = postings(_crowd_members(sketches, crowd))
+    picked = F.min(F.struct(passed_over, *holders.columns)).alias("witness")
+    by_token = holders.groupBy("token").agg(picked, F.count("*").alias("holders"))
+    witnesses = materialize(by_token.where(F.col("holders") > crowd).select("witness.*"))
+    met = likely_among(postings(sketches), witnesses.select("token")).alias("x").join(witnesses.alias("y"), "token")
+    plausible = met.where(jaccard.bitmaps_allow(_WORDS) & (F.col("y.place") < F.col("x.place")))
+    return materialize(plausible.groupBy("x.id").agg(F.min_by("y.id", _differing_bits(_WORDS))).toDF("x", "y"))
 
 
 def _marked(sketches: DataFrame, settled: DataFrame) -> tuple[DataFrame, BloomFilter]:
@@ -160,8 +184,7 @@ def _candidates(sketches: DataFrame, settled_tokens: BloomFilter, jaccard: Jacca
     sets look there, so two settled sets never meet.
     """
     size, token = F.col("size"), F.col("token")
-    words = [f"word_{number}" for number in range(BITMAP_WORDS)]
-    folded = {words[n]: reduce(Column.bitwiseOR, map(F.col, words[n :: tier.words])) for n in range(tier.words)}
+    folded = {_WORDS[n]: reduce(Column.bitwiseXOR, map(F.col, _WORDS[n :: tier.words])) for n in range(tier.words)}
 
     def postings(largest: int, prefix: Column) -> DataFrame:
         chosen = sketches.where(size.between(tier.least, largest)).withColumns(folded)
@@ -175,13 +198,11 @@ def _candidates(sketches: DataFrame, settled_tokens: BloomFilter, jaccard: Jacca
     probes = probes.withColumn("token", F.explode(keys)).drop("twice")
 
     x, y = ({name: F.col(f"{side}.{name}") for name in probes.columns} for side in "xy")
-    differing = reduce(Column.__add__, [F.bit_count(x[name].bitwiseXOR(y[name])) for name in folded])
     by_length = (x["size"] > y["size"]) | ((x["size"] == y["size"]) & (x["id"] < y["id"]))
     by_length &= jaccard.is_enough(y["size"], x["size"], y["size"])
     by_position = jaccard.is_enough(F.least(x["size"] - x["at"], y["size"] - y["at"]), x["size"], y["size"])
-    by_bitmap = jaccard.is_enough(F.shiftright(x["size"] + y["size"] - differing, 1), x["size"], y["size"])
     later_is_settled = (x["settled"] & (x["doc_id"] > y["doc_id"])) | (y["settled"] & (y["doc_id"] > x["doc_id"]))
-    passing = by_length & by_position & by_bitmap & ~later_is_settled.eqNullSafe(True)
+    passing = by_length & by_position & jaccard.bitmaps_allow(list(folded)) & ~later_is_settled.eqNullSafe(True)
     joined = probes.alias("x").join(indexed.alias("y").hint("merge"), (x["token"] == y["token"]) & passing)
     return joined.select(x["id"], y["id"]).toDF("x", "y").distinct()
 
