@@ -191,11 +191,11 @@ def test_the_training_sample_is_bounded_and_ignores_the_layout(spark):
 
 
 def test_only_the_trees_see_a_sample_and_every_row_is_scored(spark):
-    texts = {"Injection": "first kind", "Logging Failures": "second kind", "No class": "neither"}
+    texts = {"Injection": "first", "Logging Failures": "second", "No class": "neither"}
     rows = records(spark, *({"impact_type": label, "description": text} for label, text in [*texts.items()] * 100))
-    rows = rows.unionByName(records(spark, {"impact_type": "Injection", "description": "first kind, rarity"}))
+    rows = rows.unionByName(records(spark, {"impact_type": "Injection", "description": "first " * 20 + "rarity"}))
     model = ForestClassifier(ForestSettings(trees=10, max_training_rows=20)).fit(rows, "impact_type")
-    assert model.features.vocabulary.terms == ["first", "kind", "rarity", "second"]
+    assert model.features.vocabulary.terms == ["first", "rarity", "second"]
     answers = Counter(rows_of(model.classify(rows), "impact_type", "predicted_idx"))
     assert (answers["Injection", 2], answers["Logging Failures", 8], answers.total()) == (101, 100, 301)
 

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from vulncast.session import for_each, materialize
 
-# Boosting runs thousands of short jobs, so a partition must be large enough to be worth a task.
-_MIN_ROWS_PER_TASK = 20_000
 _OUTPUTS = ("predictionCol", "rawPredictionCol", "probabilityCol", "leafCol")
 _LOSS_SUMS = "iteration BIGINT, loss DOUBLE, rows BIGINT"
 
@@ -37,7 +35,7 @@ class LabelEnsemble:
     @classmethod
     def fit(cls, booster: GBTClassifier, matrix: DataFrame, inputs: str, labels: int) -> LabelEnsemble:
         """Run all iterations on a ``matrix`` whose ``label`` counts from 0, for all labels side by side."""
-        stored = materialize(matrix.coalesce(max(1, matrix.count() // _MIN_ROWS_PER_TASK)))
+        stored = materialize(matrix)
         boosters = [booster.copy({booster.featuresCol: inputs}) for _ in range(labels)]
 
         def against_the_rest(label: int) -> GBTClassificationModel:
