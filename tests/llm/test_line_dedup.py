@@ -97,6 +97,12 @@ def test_large_groups_of_copies_and_near_copies_are_not_paired(spark, monkeypatc
     assert sum(compared) <= 2 * len(rows)
 
 
+def test_a_document_of_very_many_lines_with_a_filter_on_the_result(spark):
+    lines = [f"line {number % 50_000}" for number in range(100_000)]
+    result = remove_repeated_lines(documents(spark, [(1, "\n".join(lines))])).where("size(removed_lines) < n_lines")
+    assert_rows(result, [(1, "\n".join(lines[:50_000]), 100_000, list(range(50_000, 100_000)))], *RESULT)
+
+
 def test_an_empty_table(spark):
     assert_rows(remove_repeated_lines(documents(spark, [])), [])
 

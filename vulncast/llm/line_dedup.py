@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulncast.llm.corpus import WHITE_SPACE, id_order, whole_text
-from vulncast.llm.expressions import positions
+from vulncast.llm.expressions import let, positions
 from vulncast.llm.similarity_join import CROWD, first_of_their_kind
 
 THRESHOLD = 0.8
@@ -31,17 +31,30 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, crowd:
     document = F.struct("doc_id", _content()).alias("document")
     rows = docs.select(document, F.struct(docs.drop(*_RESULT)["*"]).alias("row"))
     joined = rows.join(staying.hint("shuffle_hash"), "document", "left")
-    split = joined.select("row", "stay", F.split(F.coalesce("row.text", F.lit("")), "\n").alias("lines"))
-    lines, numbers = F.col("lines"), positions(F.size("lines"))
-    worded = split.withColumn("worded", F.filter(numbers, lambda n: lines[n].rlike(f"[^{WHITE_SPACE}]")))
-    decided = worded.withColumn("removed", F.coalesce(F.array_except("worded", "stay"), "worded"))
-    remaining = F.array_join(F.transform(F.array_except(numbers, "removed"), lambda n: lines[n]), "\n")
-    text = F.when(F.size("removed") > 0, remaining).otherwise(F.col("row.text"))
+    lines = F.split(F.coalesce("row.text", F.lit("")), "\n")
+    decided = joined.select("row", let(lines, lambda each: _outcome(each, F.col("stay"))).alias("outcome"))
+    text = F.coalesce("outcome.new_text", "row.text")
     return decided.withColumn("row", F.col("row").withField("text", text)).select(
-        "row.*", F.size("worded").cast("long").alias("n_lines"), F.col("removed").alias("removed_lines")
+        "row.*", "outcome.n_lines", "outcome.removed_lines"
     )
 
 
+def _outcome(lines: Column, staying: Column) -> Column:
+    """What becomes of a document's ``lines``; ``new_text`` is null if none goes."""
+    numbers = positions(F.size(lines))
+
+    def describe(worded: Column) -> Column:
+        removed = F.coalesce(F.array_except(worded, staying), worded)
+        remaining = F.array_join(F.transform(F.array_except(numbers, removed), lambda number: lines[number]), "\n")
+        return F.struct(
+            F.size(worded).cast("long").alias("n_lines"),
+            removed.alias("removed_lines"),
+            F.when(F.size(removed) > 0, remaining).alias("new_text"),
+        )
+
+    return let(F.filter(numbers, lambda number: lines[number].rlike(f"[^{WHITE_SPACE}]")), describe)
+
+
 def _content() -> Column:
     return F.xxhash64(whole_text()).alias("content")
 
