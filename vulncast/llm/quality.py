@@ -71,6 +71,8 @@ SCRIPT_BLOCKS = {
     "Other": [(0x530, 0x58F), (0x700, 0x74F), (0x780, 0x8FF), (0xF00, 0x10FF), (0x1200, 0x1CFF)],
 }
 
+# A worker holds the word caches of all vocabularies at once, so each is smaller than a lone tokenizer's.
+_CACHE_BYTES = 20 << 20
 _RANK_FILE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NOT_WORD_CHARACTERS = WHITE_SPACE.encode() + bytes(range(0x80, 0xC0))
 _FERTILITY = "STRUCT<n_tokens: BIGINT, chars_per_token: DOUBLE, fallback_share: DOUBLE, entropy: DOUBLE>"
@@ -166,7 +168,7 @@ class _PieceModel:
 
     def __init__(self, content: bytes):
         self._model = SentencePieceProcessor(model_proto=content)
-        self._cache = WordCache(self._encode_words, marks_apart=False)
+        self._cache = WordCache(self._encode_words, marks_apart=False, max_bytes=_CACHE_BYTES)
         self.is_fallback = np.zeros(self._model.get_piece_size(), bool)
         self.is_fallback[[self._model.piece_to_id(f"<0x{byte:02X}>") for byte in range(0x80, 0x100)]] = True
 
@@ -186,7 +188,7 @@ class _RankFile:
     def __init__(self, content: bytes):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
         self._encoding = tiktoken.Encoding("ranks", pat_str=_RANK_FILE_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._cache = WordCache(self._encode_words, marks_apart=True)
+        self._cache = WordCache(self._encode_words, marks_apart=True, max_bytes=_CACHE_BYTES)
         self.is_fallback = np.zeros(self._encoding.n_vocab, bool)
         for token, rank in ranks.items():
             self.is_fallback[rank] = token.decode(errors="ignore").encode() != token
@@ -199,8 +201,9 @@ class _RankFile:
 
 
 def _fertility(vocabulary: _PieceModel | _RankFile, texts: pa.Array) -> list[tuple]:
-    found = []
-    for ids, characters in zip(vocabulary.encode(texts), pc.utf8_length(texts).to_pylist()):
+    found, encoded = [], vocabulary.encode(texts)
+    pa.default_memory_pool().release_unused()
+    for ids, characters in zip(encoded, pc.utf8_length(texts).to_pylist()):
         if not len(ids):
             found.append((0, None, None, None))
             continue
