@@ -9,6 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -86,6 +87,16 @@ def offsets_of(lengths: Sequence[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def places_in(known: pa.Array, distinct: pa.Array) -> np.ndarray:
+    """The place of each of a few ``distinct`` values among many ``known`` ones, or -1."""
+    # Hashing the few and probing with the many is cheaper than the other way round.
+    wanted_as = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+    held = np.flatnonzero(wanted_as >= 0)
+    places = np.full(len(distinct), -1)
+    places[wanted_as[held]] = held
+    return places
+
+
 @dataclass(frozen=True)
 class IdLists:
     """Lists of token ids, end to end: list ``i`` is ``ids[offsets[i]:offsets[i + 1]]``."""

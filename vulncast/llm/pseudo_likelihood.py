@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vulncast.llm.batches import bytes_of, map_batches, offsets_of, slices, with_computed
+from vulncast.llm.batches import bytes_of, map_batches, places_in, slices, with_computed
 from vulncast.llm.corpus import valid_text
 from vulncast.llm.window_network import Trainer, WindowNetwork
 from vulncast.session import materialize
@@ -46,8 +46,8 @@ class Words:
     def of(cls, texts: pa.Array) -> Words:
         parts = pc.ascii_split_whitespace(texts)
         is_word = pc.binary_length(parts.values).to_numpy() > 0
-        words = parts.values.filter(is_word).dictionary_encode()
-        return cls(words.dictionary, words.indices.to_numpy(), offsets_of(is_word)[parts.offsets.to_numpy()])
+        words, offsets = parts.values.filter(is_word).dictionary_encode(), parts.offsets.to_numpy()
+        return cls(words.dictionary, words.indices.to_numpy(), offsets - np.flatnonzero(~is_word).searchsorted(offsets))
 
     def owners(self) -> np.ndarray:
         """The number of the text that each word belongs to."""
@@ -77,8 +77,8 @@ class Lexicon:
         return cls(head["word"].combine_chunks(), counts, symbol_counts)
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's symbol, and its count or 0 if the lexicon lacks it."""
-        ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy() + 1
+        """Each distinct word's symbol, and its count or 0 if the lexicon lacks it."""
+        ranks = places_in(self.words, words) + 1
         is_named = (ranks > 0) & (ranks < _first_shape(len(self.symbol_counts)))
         symbols = np.where(is_named, ranks, _shapes(words, len(self.symbol_counts)))
         return symbols.astype(np.min_scalar_type(len(self.symbol_counts))), np.append(0, self.counts)[ranks]
@@ -107,8 +107,9 @@ class MaskedModel:
         stored = materialize(partly.drop("text").withColumn("tag", F.monotonically_increasing_id()))
 
         # Words outside the lexicon are all rarer than those in it, so none of them is a hot key.
-        rare = stored.select("tag", F.explode("rare").alias("word")).join(self.word_counts, "word", "left")
-        rest = rare.groupBy("tag").agg(F.sum(F.log(F.coalesce("count", F.lit(UNSEEN_COUNT)))).alias("rest"))
+        rare = stored.select("tag", F.explode("rare").alias("word"))
+        counted = rare.join(self.word_counts.hint("shuffle_hash"), "word", "left")
+        rest = counted.groupBy("tag").agg(F.sum(F.log(F.coalesce("count", F.lit(UNSEEN_COUNT)))).alias("rest"))
         total = F.col("partial") + F.coalesce("rest", F.lit(0.0))
         scores = (F.col("n_words"), total, F.exp(F.try_divide(-total, "n_words")))
         return stored.join(rest, "tag", "left").select("row.*", *[x.alias(name) for name, x in zip(_SCORES, scores)])
@@ -209,8 +210,8 @@ def _score(network: WindowNetwork, weights: np.ndarray, lexicon: Lexicon, texts:
     batches = _Windows(words, symbols, network.reach).batches()
     by_symbol = np.concatenate([[], *(network.log_probabilities(weights, *batch) for batch in batches)])
     partial = np.bincount(words.owners(), by_symbol + log_shares[words.indices], len(texts))
-    is_rare = (counts == 0)[words.indices]
-    rare = pa.ListArray.from_arrays(offsets_of(is_rare)[words.offsets], words.distinct.take(words.indices[is_rare]))
+    places = np.flatnonzero((counts == 0)[words.indices])
+    rare = pa.ListArray.from_arrays(places.searchsorted(words.offsets), words.distinct.take(words.indices[places]))
     return np.diff(words.offsets), partial, rare
 
 

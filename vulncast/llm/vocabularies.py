@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from vulncast.llm.batches import IdLists, binaries, bytes_of, slices
+from vulncast.llm.batches import IdLists, binaries, bytes_of, places_in, slices
 
 CACHE_BYTES = 48 << 20
 _NEW_WORD_BYTES = 64 << 10
@@ -74,11 +74,7 @@ class WordCache:
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         while self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        # Hashing the slice's words and probing with the cache's is cheaper than the other way round.
-        wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        held = np.flatnonzero(wanted_as >= 0)
-        places = np.full(len(distinct), -1)
-        places[wanted_as[held]] = held
+        places = places_in(self._words, distinct)
         new = distinct.filter(places < 0)
         if len(new):
             places[places < 0] = len(self._words) + np.arange(len(new))
