@@ -42,7 +42,7 @@ def by_brute_force(rows, threshold=Fraction(4, 5)):
 def edited_lines(seed):
     """Families of lines of every tier, whose members are about as far apart as the threshold allows."""
     chance, lines = random.Random(seed), []
-    for size in [*range(1, 12), 20, 45, 48, 50, 58, 105, 112, 120, 250, 260, 700] * 2:
+    for size in [*range(1, 12), 20, 45, 48, 50, 58, 61, 105, 112, 120, 129, 250, 260, 320, 700] * 2:
         family = [chance.sample(range(4 * size + 20), size)]
         for _ in range(14):
             words = list(chance.choice(family))

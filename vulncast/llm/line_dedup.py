@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +21,12 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, crowd:
 
     A line goes if its set of words has a Jaccard similarity of at least ``threshold`` with that of any earlier line,
     whether or not that line stays. Lines are numbered from 0 and are in the order of ``doc_id`` (null last), then of
-    their text's hash, then of their number. Words are compared by their 64-bit hashes. ``crowd`` only tunes the join.
+    their text's hash, then of their number. Words are compared exactly, case included. ``crowd`` only tunes the join.
 
     Lines without words stay, and a null text stays null. Every row is returned, even if it loses all its lines. Rows
     with the same ``doc_id`` and text are one document, and each gets that document's result.
     """
-    firsts = first_of_their_kind(_word_sets(docs), threshold, crowd).select("place.*")
+    firsts = first_of_their_kind(_worded_lines(docs), threshold, crowd).select("place.*")
     # Joining by another key than that of this aggregate lets Spark split a document that very many rows repeat.
     by_document = firsts.groupBy("doc_id", "content").agg(F.collect_list("line").alias("stay"))
     staying = by_document.select(F.struct("doc_id", "content").alias("document"), "stay")
@@ -59,17 +62,11 @@ def _content() -> Column:
     return F.xxhash64(whole_text()).alias("content")
 
 
-def _word_sets(docs: DataFrame) -> DataFrame:
+def _worded_lines(docs: DataFrame) -> DataFrame:
     # Splitting at one plain character is several times faster than splitting at a pattern.
-    text = whole_text()
-    for character in sorted(set(WHITE_SPACE) - set(" \n")):
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    texts = docs.select("doc_id", _content(), text.alias("text"))
+    text, others = whole_text(), sorted(set(WHITE_SPACE) - set(" \n"))
+    has_others = reduce(or_, map(text.contains, others))
+    spaced = F.when(has_others, F.translate(text, "".join(others), " " * len(others))).otherwise(text)
+    texts = docs.select("doc_id", _content(), spaced.alias("text"))
     lines = texts.select("doc_id", "content", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    hashes = F.transform(F.split("words", " "), lambda word: F.xxhash64(word))
-    return lines.where(F.trim("words") != "").select(
-        F.struct(*id_order(), "content", "line").alias("place"),
-        F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("tokens"),
-        F.xxhash64("words").alias("key_high"),
-        F.xxhash64(F.lit(1), "words").alias("key_low"),
-    )
+    return lines.where(F.ltrim("words") != "").select(F.struct(*id_order(), "content", "line").alias("place"), "words")

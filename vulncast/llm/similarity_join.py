@@ -1,27 +1,28 @@
-"""An exact Jaccard self-join of token sets that finds every set with a similar set before it.
+"""An exact Jaccard self-join of lines, taken as sets of tokens, that finds every line with a similar one before it.
 
 With all sets in one order of rising token frequency, two similar sets share a token among their first few. Those
 prefixes are joined, and a pair must pass the length, positional and bitmap filters before its tokens are compared
 (Xiao and others, "Efficient similarity joins for near duplicate detection", 2008; Sandes and others, "Bitmap filter",
 2020). Only DataFrame functions are used.
 
-Large groups never meet themselves in that join. Equal sets are reduced to the first, and a crowd of near copies is
+Large groups never meet themselves in that join. Equal lines are reduced to the first, and a crowd of near copies is
 compared with its first members beforehand; sets that are settled in this way are not paired with each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from operator import methodcaller
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulncast.llm.bloom import BloomFilter, likely_among, single_bit, without
+from vulncast.llm.bloom import BloomFilter, likely_among, without
 from vulncast.llm.expressions import constant_array, dense_array
 from vulncast.session import materialize
 from vulncast.sources.filesystem import Folder
@@ -32,6 +33,7 @@ RARITY_BUCKETS = 1 << 18
 CROWD = 8
 BITMAP_WORDS = 8
 _WORDS = [f"word_{number}" for number in range(BITMAP_WORDS)]
+_BITS = [*(1 << bit for bit in range(63)), -(1 << 63)]
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -42,8 +44,21 @@ class Tier(NamedTuple):
     most: int
     words: int
 
+    def bitmap_word(self, tokens: Column, number: int) -> Column:
+        """A word of the bitmap in which each token flips one bit, so that shared tokens cancel out in a comparison."""
+        if number >= self.words:
+            return F.lit(0)
+        flips = [bit * (word == number) for word in range(self.words) for bit in _BITS]
+        flip, empty = constant_array(flips, "bigint"), F.lit(0).cast("long")
+        return F.aggregate(tokens, empty, lambda bits, token: bits.bitwiseXOR(flip[token.bitwiseAND(len(flips) - 1)]))
 
-TIERS = (Tier(1, 48, 1), Tier(49, 96, 2), Tier(97, 256, 4), Tier(257, 1 << 31, BITMAP_WORDS))
+    def folded(self, side: str = "") -> list[Column]:
+        """The bitmap of a set of this or a higher tier, folded to this tier's width."""
+        words = [F.col(side + word) for word in _WORDS]
+        return [reduce(Column.bitwiseXOR, words[number :: self.words]) for number in range(self.words)]
+
+
+TIERS = (Tier(1, 60, 1), Tier(61, 128, 2), Tier(129, 320, 4), Tier(321, 1 << 31, BITMAP_WORDS))
 
 
 @dataclass(frozen=True)
@@ -56,11 +71,10 @@ class Jaccard:
         top, bottom = self.threshold.as_integer_ratio()
         return overlap.cast("long") * (top + bottom) >= (size.cast("long") + other_size) * top
 
-    def bitmaps_allow(self, words: Sequence[str]) -> Column:
-        """Whether the sets ``x`` and ``y`` can be similar, given that each differing bit takes a differing token."""
-        size, other_size = F.col("x.size"), F.col("y.size")
-        overlap = F.least(size, other_size, F.shiftright(size + other_size - _differing_bits(words), 1))
-        return self.is_enough(overlap, size, other_size)
+    def allows(self, differing: Column, size: Column, other_size: Column) -> Column:
+        """Whether two sets can be similar although ``differing`` tokens are in only one of them."""
+        top, bottom = self.threshold.as_integer_ratio()
+        return differing.cast("long") * (top + bottom) <= (size.cast("long") + other_size) * (bottom - top)
 
     def probe_prefix(self, size: Column) -> Column:
         """Among this many first tokens, a set shares one with any similar set."""
@@ -75,30 +89,37 @@ class Jaccard:
         return F.call_function("div", size.cast("long") * share.numerator, F.lit(share.denominator)).cast("int") + 1
 
 
-def first_of_their_kind(sets: DataFrame, threshold: float, crowd: int = CROWD) -> DataFrame:
-    """The ``place`` of each set that no set at an earlier place resembles with a Jaccard similarity of ``threshold``.
+def first_of_their_kind(lines: DataFrame, threshold: float, crowd: int = CROWD) -> DataFrame:
+    """The ``place`` of each line that no line at an earlier place resembles with a Jaccard similarity of ``threshold``.
 
-    ``sets`` has a ``place``, which is a struct that sorts by its field ``doc_id`` first; ``tokens``, a non-empty array
-    of distinct 64-bit hashes; and a 128-bit hash of its content in ``key_high`` and ``key_low``.
+    ``lines`` has a ``place``, which is a struct that sorts by its field ``doc_id`` first, and ``words``, a text of one
+    or more tokens between spaces.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     jaccard = Jaccard(Fraction(threshold).limit_denominator(1 << 20))
-    spark = sets.sparkSession
+    spark = lines.sparkSession
     with Folder.scratch(spark, "similarity-join") as scratch:
-        sets = _stored(sets.withColumn("id", F.monotonically_increasing_id()), scratch / "sets")
         with _shuffles_released(spark):
-            sketches = _stored(_sketches(sets, jaccard), scratch / "sketches")
-        settled = _verified(_pairs_with_witnesses(sketches, jaccard, crowd), sets, jaccard)
+            lines = _stored(_first_copies(lines), scratch / "lines")
+        # In the order of their size, so that a tier reads only its own pages.
+        sketches = _stored(_sketches(lines, jaccard).sortWithinPartitions("size"), scratch / "sketches")
+        settled = _verified(_pairs_with_witnesses(sketches, jaccard, crowd), lines, jaccard)
         marked, settled_tokens = _marked(sketches, settled)
         with _shuffles_released(spark):
             pairs = [materialize(_candidates(marked, settled_tokens, jaccard, tier)) for tier in TIERS]
-        matched = _verified(reduce(DataFrame.union, pairs), sets, jaccard)
+        matched = _verified(reduce(DataFrame.union, pairs), lines, jaccard)
         return materialize(without(sketches, matched.union(settled)).select("place"))
 
 
-def _differing_bits(words: Sequence[str]) -> Column:
-    return sum(F.bit_count(F.col(f"x.{word}").bitwiseXOR(F.col(f"y.{word}"))) for word in words)
+def _by_tier(size: Column, value: Callable[[Tier], Column]) -> Column:
+    """``value`` of the tier that ``size`` belongs to."""
+    return F.coalesce(*[F.when(size <= tier.most, value(tier)) for tier in TIERS])
+
+
+def _differing_bits(bitmap: list[Column], other: list[Column]) -> Column:
+    """No more than the number of tokens that only one of two sets holds, since each differing bit takes one."""
+    return sum(F.bit_count(word.bitwiseXOR(other_word)) for word, other_word in zip(bitmap, other))
 
 
 @contextmanager
@@ -113,32 +134,49 @@ def _shuffles_released(spark: SparkSession) -> Iterator[None]:
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
-    """``rows`` as a Parquet table. With room for a large dictionary, a token takes about four bytes, not eight."""
-    rows.write.option("parquet.dictionary.page.size", 16 << 20).parquet(path, compression="zstd")
+    """``rows`` as a Parquet table with short pages. Their values hardly repeat, so it has no dictionaries."""
+    options = {"parquet.enable.dictionary": False, "parquet.page.row.count.limit": 2000}
+    rows.write.options(**options).parquet(path, compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _sketches(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """For the first of each group of equal sets: ``place``, ``id``, ``size``, the rare ``prefix`` and the bitmap."""
-    exploded, token = sets.select("id", F.explode("tokens").alias("token")), F.col("token")
-    buckets = exploded.select(token.bitwiseAND(RARITY_BUCKETS - 1).cast("int").alias("place"), F.lit(1).alias("value"))
-    levels = dense_array(buckets, RARITY_BUCKETS, lambda ones: (2 * F.log2(F.sum(ones) + 1)).cast("int"))
+def _first_copies(lines: DataFrame) -> DataFrame:
+    """The first of each group of equal lines, with a new ``id``. Leading with the hash spares comparing texts."""
+    firsts = lines.groupBy(F.xxhash64("words"), "words").agg(F.min("place").alias("place"))
+    return firsts.select("place", "words", F.monotonically_increasing_id().alias("id"))
+
+
+def _rarity_order(lines: DataFrame) -> Callable[[Column], Column]:
+    """From a token to its rank: how common it is in ``lines`` in the highest byte, and its hash in the other seven."""
+
+    def bucket(token: Column) -> Column:
+        return F.hash(token).bitwiseAND(RARITY_BUCKETS - 1)
+
+    tokens = lines.select(F.explode(F.split("words", " ")).alias("token"))
+    counts = tokens.groupBy(bucket(F.col("token")).alias("place")).agg(F.count("*").alias("value"))
+    levels = dense_array(counts, RARITY_BUCKETS, lambda count: (2 * F.log2(F.sum(count) + 1)).cast("int"))
     commonness = constant_array(levels.first()[0], "bigint")
 
-    def rank(hashed: Column) -> Column:
-        level = commonness[hashed.bitwiseAND(RARITY_BUCKETS - 1)]
+    def rank(token: Column) -> Column:
+        ranked = F.shiftleft(commonness[bucket(token)], 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 8))
         # Spark sorts an array without boxing its elements only if it can see that none of them is null.
-        return F.coalesce(F.shiftleft(level, 32).bitwiseOR(F.shiftrightunsigned(hashed, 32)), F.lit(0))
+        return F.coalesce(ranked, F.lit(0))
+
+    return rank
 
-    size = F.size("tokens")
-    prefix = F.slice(F.sort_array(F.transform("tokens", rank)), 1, jaccard.probe_prefix(size))
-    described = sets.select("id", size.alias("size"), prefix.alias("prefix"))
-    firsts = sets.groupBy("key_high", "key_low").agg(F.min(F.struct("place", "id")).alias("first")).select("first.*")
 
-    # Each token flips one bit. Shared tokens then cancel out exactly when two bitmaps are compared.
-    word = F.shiftright(token, 6).bitwiseAND(BITMAP_WORDS - 1)
-    flips = [F.bit_xor(F.when(word == n, single_bit(token)).otherwise(0)).alias(name) for n, name in enumerate(_WORDS)]
-    return firsts.join(described, "id").join(exploded.groupBy("id").agg(*flips), "id")
+def _sketches(lines: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """For each line: ``place``, ``id``, the ``size`` of its set, 31-bit hashes of its rare ``prefix``, and a bitmap."""
+    rank, ranks, size = _rarity_order(lines), F.col("ranks"), F.size("ranks")
+    distinct = F.array_except(F.transform(F.split("words", " "), rank), F.array(rank(F.lit(""))))
+    rarest = F.slice(F.sort_array(ranks), 1, jaccard.probe_prefix(size))
+    return lines.select("place", "id", distinct.alias("ranks")).select(
+        "place",
+        "id",
+        size.alias("size"),
+        F.transform(rarest, lambda token: token.bitwiseAND((1 << 31) - 1).cast("int")).alias("prefix"),
+        *[_by_tier(size, methodcaller("bitmap_word", ranks, number)).alias(name) for number, name in enumerate(_WORDS)],
+    )
 
 
 def _crowd_members(sketches: DataFrame, crowd: int) -> DataFrame:
@@ -164,8 +202,10 @@ def _pairs_with_witnesses(sketches: DataFrame, jaccard: Jaccard, crowd: int) ->
     by_token = holders.groupBy("token").agg(picked, F.count("*").alias("holders"))
     witnesses = materialize(by_token.where(F.col("holders") > crowd).select("witness.*"))
     met = likely_among(postings(sketches), witnesses.select("token")).alias("x").join(witnesses.alias("y"), "token")
-    plausible = met.where(jaccard.bitmaps_allow(_WORDS) & (F.col("y.place") < F.col("x.place")))
-    return materialize(plausible.groupBy("x.id").agg(F.min_by("y.id", _differing_bits(_WORDS))).toDF("x", "y"))
+    size, other_size = F.col("x.size"), F.col("y.size")
+    differing = _by_tier(F.least(size, other_size), lambda tier: _differing_bits(tier.folded("x."), tier.folded("y.")))
+    plausible = met.where(jaccard.allows(differing, size, other_size) & (F.col("y.place") < F.col("x.place")))
+    return materialize(plausible.groupBy("x.id").agg(F.min_by("y.id", differing)).toDF("x", "y"))
 
 
 def _marked(sketches: DataFrame, settled: DataFrame) -> tuple[DataFrame, BloomFilter]:
@@ -184,7 +224,7 @@ def _candidates(sketches: DataFrame, settled_tokens: BloomFilter, jaccard: Jacca
     sets look there, so two settled sets never meet.
     """
     size, token = F.col("size"), F.col("token")
-    folded = {_WORDS[n]: reduce(Column.bitwiseXOR, map(F.col, _WORDS[n :: tier.words])) for n in range(tier.words)}
+    folded = dict(zip(_WORDS, tier.folded()))
 
     def postings(largest: int, prefix: Column) -> DataFrame:
         chosen = sketches.where(size.between(tier.least, largest)).withColumns(folded)
@@ -198,19 +238,23 @@ def _candidates(sketches: DataFrame, settled_tokens: BloomFilter, jaccard: Jacca
     probes = probes.withColumn("token", F.explode(keys)).drop("twice")
 
     x, y = ({name: F.col(f"{side}.{name}") for name in probes.columns} for side in "xy")
+    differing = _differing_bits([x[word] for word in folded], [y[word] for word in folded])
+    by_bitmap = jaccard.allows(differing, x["size"], y["size"])
     by_length = (x["size"] > y["size"]) | ((x["size"] == y["size"]) & (x["id"] < y["id"]))
     by_length &= jaccard.is_enough(y["size"], x["size"], y["size"])
     by_position = jaccard.is_enough(F.least(x["size"] - x["at"], y["size"] - y["at"]), x["size"], y["size"])
     later_is_settled = (x["settled"] & (x["doc_id"] > y["doc_id"])) | (y["settled"] & (y["doc_id"] > x["doc_id"]))
-    passing = by_length & by_position & jaccard.bitmaps_allow(list(folded)) & ~later_is_settled.eqNullSafe(True)
+    # Nearly all pairs fail by their bitmaps, so that filter goes first.
+    passing = by_bitmap & by_length & by_position & ~later_is_settled.eqNullSafe(True)
     joined = probes.alias("x").join(indexed.alias("y").hint("merge"), (x["token"] == y["token"]) & passing)
     return joined.select(x["id"], y["id"]).toDF("x", "y").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The ``id`` of the later set of each stored pair that is similar, by comparing all of their tokens."""
+def _verified(pairs: DataFrame, lines: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The ``id`` of the later line of each stored pair that is similar, by comparing their tokens themselves."""
     involved = pairs.select(F.explode(F.array("x", "y")).alias("id"))
-    whole = likely_among(sets, involved).select("id", F.struct("place", "tokens"))
+    tokens = F.array_except(F.split("words", " "), F.array(F.lit(""))).alias("tokens")
+    whole = likely_among(lines, involved).select("id", F.struct("place", tokens))
     both = pairs.join(whole.toDF("x", "x_set"), "x").join(whole.toDF("y", "y_set"), "y")
     overlap = F.size(F.array_intersect("x_set.tokens", "y_set.tokens"))
     similar = both.where(jaccard.is_enough(overlap, F.size("x_set.tokens"), F.size("y_set.tokens")))
