@@ -46,18 +46,18 @@ class BloomFilter:
     def might_contain(self, *key: Column | str) -> Column:
         """True for every key of the filter, given in the same types, and for few others."""
         place, mask = _place_and_mask(key, self.seed, self.size)
-        return self.words[place].bitwiseAND(mask) == mask
+        return mask.bitwiseAND(F.bitwise_not(self.words[place])) == 0
 
 
 def _place_and_mask(key: Sequence[Column | str], seed: int, words: int) -> tuple[Column, Column]:
     hashed = F.xxhash64(F.lit(seed), *key)
     mask = F.lit(0).cast("long")
     for draw in range(_BITS_SET):
-        mask = mask.bitwiseOR(single_bit(F.shiftright(hashed, 6 * draw)))
+        mask = mask.bitwiseOR(_single_bit(F.shiftright(hashed, 6 * draw)))
     return (F.shiftrightunsigned(hashed, 6 * _BITS_SET) % words).cast("int"), mask
 
 
-def single_bit(number: Column) -> Column:
+def _single_bit(number: Column) -> Column:
     """A 64-bit word with only the bit set that the lowest six bits of ``number`` name."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
 

@@ -147,18 +147,18 @@ def _first_copies(lines: DataFrame) -> DataFrame:
 
 
 def _rarity_order(lines: DataFrame) -> Callable[[Column], Column]:
-    """From a token to its rank: how common it is in ``lines`` in the highest byte, and its hash in the other seven."""
+    """From a token's hash to its rank: how common it is in ``lines``, followed by 32 bits of the hash."""
 
-    def bucket(token: Column) -> Column:
-        return F.hash(token).bitwiseAND(RARITY_BUCKETS - 1)
+    def bucket(hashed: Column) -> Column:
+        return hashed.bitwiseAND(RARITY_BUCKETS - 1)
 
     tokens = lines.select(F.explode(F.split("words", " ")).alias("token"))
-    counts = tokens.groupBy(bucket(F.col("token")).alias("place")).agg(F.count("*").alias("value"))
+    counts = tokens.groupBy(bucket(F.xxhash64("token")).cast("int").alias("place")).agg(F.count("*").alias("value"))
     levels = dense_array(counts, RARITY_BUCKETS, lambda count: (2 * F.log2(F.sum(count) + 1)).cast("int"))
     commonness = constant_array(levels.first()[0], "bigint")
 
-    def rank(token: Column) -> Column:
-        ranked = F.shiftleft(commonness[bucket(token)], 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 8))
+    def rank(hashed: Column) -> Column:
+        ranked = F.shiftleft(commonness[bucket(hashed)], 32).bitwiseOR(F.shiftrightunsigned(hashed, 32))
         # Spark sorts an array without boxing its elements only if it can see that none of them is null.
         return F.coalesce(ranked, F.lit(0))
 
@@ -166,17 +166,13 @@ def _rarity_order(lines: DataFrame) -> Callable[[Column], Column]:
 
 
 def _sketches(lines: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """For each line: ``place``, ``id``, the ``size`` of its set, 31-bit hashes of its rare ``prefix``, and a bitmap."""
-    rank, ranks, size = _rarity_order(lines), F.col("ranks"), F.size("ranks")
-    distinct = F.array_except(F.transform(F.split("words", " "), rank), F.array(rank(F.lit(""))))
-    rarest = F.slice(F.sort_array(ranks), 1, jaccard.probe_prefix(size))
-    return lines.select("place", "id", distinct.alias("ranks")).select(
-        "place",
-        "id",
-        size.alias("size"),
-        F.transform(rarest, lambda token: token.bitwiseAND((1 << 31) - 1).cast("int")).alias("prefix"),
-        *[_by_tier(size, methodcaller("bitmap_word", ranks, number)).alias(name) for number, name in enumerate(_WORDS)],
-    )
+    """For each line: ``place``, ``id``, the ``size`` of its set, the ranks of its rare ``prefix``, and the bitmap."""
+    hashes = F.transform(F.split("words", " "), lambda token: F.xxhash64(token))
+    sets = lines.select("place", "id", F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("tokens"))
+    tokens, size = F.col("tokens"), F.size("tokens")
+    prefix = F.slice(F.sort_array(F.transform(tokens, _rarity_order(lines))), 1, jaccard.probe_prefix(size))
+    bitmap = [_by_tier(size, methodcaller("bitmap_word", tokens, n)).alias(name) for n, name in enumerate(_WORDS)]
+    return sets.select("place", "id", size.alias("size"), prefix.alias("prefix"), *bitmap)
 
 
 def _crowd_members(sketches: DataFrame, crowd: int) -> DataFrame:
