@@ -19,8 +19,14 @@ from vulncast.sources import schemas
 from vulncast.sources.tables import constant_table
 
 
+def folder_named_by(variable: str) -> str:
+    if variable not in os.environ:
+        raise RuntimeError(f"These tests need the environment variable {variable}; see the README.")
+    return os.environ[variable]
+
+
 def sample_data(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    return os.path.join(folder_named_by("TEST_DATA_DIR"), scale)
 
 
 def utc(*parts: int) -> datetime:

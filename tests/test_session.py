@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from vulncast.session import for_each, new_run_folder, shared_folder
+from vulncast.session import for_each, in_own_session, in_session, new_run_folder, shared_folder
 from vulncast.sources.filesystem import Folder
 
 
@@ -12,7 +12,17 @@ def test_run_folders_are_new_and_lie_in_the_configured_folder(spark, configure,
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     configure("spark.checkpoint.dir", str(tmp_path))
     first, second = new_run_folder(spark, "job"), new_run_folder(spark, "job")
-    assert first != second and first.startswith(f"{tmp_path}/")
+    assert shared_folder(spark) == f"file:{tmp_path}"
+    assert first != second and first.startswith(f"file:{tmp_path}/")
+
+
+def test_settings_of_an_own_session_stay_there(spark):
+    width = "spark.sql.shuffle.partitions"
+    rows = in_own_session(spark.range(5), {width: 3})
+    assert (rows.sparkSession.conf.get(width), spark.conf.get(width)) == ("3", "8")
+    assert rows.sparkSession.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    returned = in_session(rows, spark)
+    assert returned.sparkSession is spark and returned.count() == 5
 
 
 def test_a_scratch_folder_removes_itself_and_nothing_else(spark):
@@ -21,7 +31,7 @@ def test_a_scratch_folder_removes_itself_and_nothing_else(spark):
             for folder in (inner, outer):
                 folder.touch("a file")
             raise ZeroDivisionError
-        assert not Path(inner.path).exists() and inner.names() == []
+        assert not Path(inner.path.removeprefix("file:")).exists() and inner.names() == []
         assert outer.names() == ["a file"]
 
 

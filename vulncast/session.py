@@ -36,7 +36,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach: ``spark.checkpoint.dir``.
+    """The `qualified` folder that every executor can reach: ``spark.checkpoint.dir``.
 
     Only a local session may do without the setting; it gets a temporary folder, which goes when Python ends.
     """
@@ -49,7 +49,13 @@ def shared_folder(spark: SparkSession) -> str:
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return qualified(spark, folder)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI that names its file system, so that Hadoop and any other reader agree on where it is."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString().rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
@@ -63,6 +69,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def in_own_session(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
+    """``rows`` in a copy of their session with other ``settings``, which no other query can then see."""
+    own = rows.sparkSession.newSession()
+    for name, value in {**rows.sparkSession.conf.getAll, **settings}.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    return in_session(rows, own)
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """``rows`` as a table or stream of another session of the same application."""
+    view = f"handed_over_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are recomputed from the lineage."""

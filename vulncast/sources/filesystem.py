@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from vulncast.session import new_run_folder
 
@@ -73,6 +73,11 @@ class Folder:
         finally:
             stream.close()
 
+    def store(self, name: str, rows: DataFrame, **options: str | int | bool) -> DataFrame:
+        """Write ``rows`` as a new Parquet table with the writer's ``options``, and read it back."""
+        rows.write.options(**options).parquet(self / name)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self / name)
+
     def create(self) -> None:
         """Create the folder itself, with any missing parents."""
         self._files.mkdirs(self._to_path(self.path))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from vulncast.session import in_own_session
 from vulncast.sources.store import KeyedTable, Versions
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -67,18 +67,5 @@ def replacing_job(totals: DataFrame, folder: str, publish: Transform = lambda ro
         table.write(publish(batch), table.latest() + 1)
 
     width = min(int(totals.sparkSession.conf.get(_PARTITIONS)), _SMALL_STATE_PARTITIONS)
-    writer = _in_own_session(totals, width).writeStream.outputMode("complete").foreachBatch(store)
+    writer = in_own_session(totals, {_PARTITIONS: width}).writeStream.outputMode("complete").foreachBatch(store)
     return StreamJob(writer, folder, table.read)
-
-
-def _in_own_session(stream: DataFrame, shuffle_partitions: int) -> DataFrame:
-    """``stream`` in a copy of its session with another shuffle width, which no other query can then see."""
-    shared, own, view = stream.sparkSession, stream.sparkSession.newSession(), f"stream_{uuid.uuid4().hex}"
-    for name, value in {**shared.conf.getAll, _PARTITIONS: shuffle_partitions}.items():
-        if own.conf.isModifiable(name):
-            own.conf.set(name, value)
-    stream.createGlobalTempView(view)
-    try:
-        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        shared.catalog.dropGlobalTempView(view)
