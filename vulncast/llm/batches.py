@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from vulncast.llm.shipping import ship_library
+from vulncast.shipping import ship_library
 
 SLICE_BYTES = 4 << 20
 ID_TYPE = np.dtype("<u4")
@@ -45,7 +45,9 @@ def with_computed(
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: str
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    columns: str | StructType,
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
     ship_library(rows.sparkSession)

@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, count
 from typing import NamedTuple
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from vulncast.llm.corpus import valid_text
 from vulncast.llm.elias_fano import EliasFano
 from vulncast.llm.vocabularies import JsonTokenizer, Shipped
 from vulncast.operators.skew import running_totals
-from vulncast.session import shuffle_width
+from vulncast.session import qualified, shuffle_width
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SHARD_TOKENS = 1 << 26
@@ -59,7 +59,7 @@ def write_store(
     system that Spark and PyArrow reach from all executors.
     """
     encoder = Shipped.read(tokenizer, JsonTokenizer)
-    folder = _absolute(folder)
+    folder = qualified(docs.sparkSession, folder)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
         for batch in batches:
@@ -86,7 +86,7 @@ def write_store(
 
 def read_store(spark: SparkSession, folder: str) -> DataFrame:
     """A row for each document: ``doc_id``, the ``start`` of its ids in the store, ``n_tokens`` and packed ``ids``."""
-    folder = _absolute(folder)
+    folder = qualified(spark, folder)
     shards = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").withColumn("end", F.col("tokens"))
     placed = running_totals(shards, [], ["part", "number"], ["end"]).repartition(shuffle_width(spark), "name")
     return map_batches(placed, partial(_read_shards, folder), _DOCUMENTS)
@@ -141,12 +141,9 @@ def _read_ids(source: pa.NativeFile, offsets: np.ndarray, id_bytes: int) -> IdLi
     return IdLists(np.frombuffer(data, f"<u{id_bytes}", wanted), offsets - offsets[0])
 
 
-def _absolute(folder: str) -> str:
-    return folder.rstrip("/") if urlparse(folder).scheme else os.path.abspath(folder)
-
-
 def _locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:
-    files, path = fs.FileSystem.from_uri(folder)
+    # Hadoop leaves characters such as spaces unescaped in its URIs.
+    files, path = fs.FileSystem.from_uri(quote(folder, "/:@") if urlparse(folder).scheme else os.path.abspath(folder))
     return files, f"{path}/shards/{name}"
 
 
