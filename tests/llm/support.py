@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import folder_named_by, rows_of
 from vulncast.llm.corpus import DOCUMENTS
 from vulncast.sources.tables import constant_table
 
@@ -87,8 +88,22 @@ def run_sql(statement: str, folder: str, table: str) -> pa.Table:
 
 
 def tokenizer_path(name: str) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+    return os.path.join(folder_named_by("TOKENIZER_DIR"), name)
 
 
 def packed(ids: Sequence[int]) -> bytes:
     return np.asarray(ids, "<u4").tobytes()
+
+
+def pieces_of(spark: SparkSession, lengths: Iterable[int | None]) -> DataFrame:
+    rows = [(doc_id, 0, length, packed([doc_id] * (length or 0))) for doc_id, length in enumerate(lengths)]
+    return constant_table(spark, rows, "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY")
+
+
+def sequence_lengths(placed: DataFrame | pa.Table) -> dict[int, int]:
+    """The length of each sequence by its id, after checking that its pieces follow each other from 0."""
+    lengths = {}
+    for sequence, offset, length in rows_of(placed, "sequence_id", "offset", "length"):
+        assert offset == lengths.get(sequence, 0)
+        lengths[sequence] = offset + length
+    return lengths

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 PAGES = "page_id BIGINT, url STRING, html STRING"
+CONVERSATIONS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
+EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT"
 
 # The characters that separate words. They are also those at which ``bytes.split`` cuts.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -20,6 +22,14 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PAGES).parquet(f"{folder}/pages.parquet")
 
 
+def read_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(CONVERSATIONS).parquet(f"{folder}/conversations.parquet")
+
+
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(EMBEDDINGS).parquet(f"{folder}/embeddings.parquet")
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -14,6 +14,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def quotient(number: Column, divisor: Column | int) -> Column:
+    """Whole-number division, without a detour through floating point."""
+    return F.call_function("div", number.cast("long"), F.lit(divisor))
+
+
 def constant_array(values: Sequence[int], element_type: str) -> Column:
     """A long constant array. It reaches Spark as one string, where ``lit`` would make a call for each element."""
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), f"array<{element_type}>")
