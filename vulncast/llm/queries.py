@@ -1,10 +1,12 @@
-"""Ready-made queries that apply one operator each to the whole ``documents`` or ``pages`` table of a folder.
+"""Ready-made queries that apply one operator each to a folder's whole ``documents``, ``pages`` or ``embeddings``.
 
 Bulky outputs such as token ids are returned as digests, which is enough to compare two runs or two tokenizers.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,17 @@ from vulncast.llm import (
     secret_scan,
     sentence_pieces,
     simhash,
+    swap_packing,
     token_store,
     url_filter,
+    vector_codes,
 )
-from vulncast.llm.corpus import read_documents, read_pages
+from vulncast.llm.corpus import read_documents, read_embeddings, read_pages
+from vulncast.llm.pieces import cut_pieces
 from vulncast.session import new_run_folder
 
 END_ID = 2
+BEST_FIT_END_ID = 0
 URL_RULES = (
     ("allow", "com", "/"),
     ("block", "example.com", "/en/"),
@@ -141,3 +147,20 @@ def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, its group of near duplicates, and whether it is the one to keep."""
     return simhash.near_duplicate_groups(read_documents(spark, data_dir))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four-byte code and its error, with its label's total error and a digest of the codebooks."""
+    vectors = read_embeddings(spark, data_dir)
+    codebooks = vector_codes.fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel())).encode()).hexdigest()
+    coded = codebooks.encode(vectors).select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label")
+    return vector_codes.with_label_errors(coded).drop("label").withColumn("codebooks_sha256", F.lit(digest))
+
+
+def best_fit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in sequences of 2,048 tokens; only those that are longer are cut."""
+    docs, tokenizer = read_documents(spark, data_dir), swap_packing.DEFAULT_TOKENIZER
+    pieces = cut_pieces(docs, BEST_FIT_END_ID, tokenizer, swap_packing.CAPACITY, short_first=True)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return swap_packing.place_uncut(pieces.select("doc_id", "piece", "start", "length", checksum))
