@@ -13,7 +13,7 @@ from tests.llm.support import (
     with_extras,
 )
 from tests.support import assert_rows
-from vulncast.llm import queries, similarity_join
+from vulncast.llm import existence_join, queries
 from vulncast.llm.line_dedup import remove_repeated_lines
 
 RESULT = ("doc_id", "text", "n_lines", "removed_lines")
@@ -75,26 +75,50 @@ def test_worked_cases(spark, assert_no_python):
     assert_no_python(result)
 
 
-@pytest.mark.parametrize("threshold, crowd", [(Fraction(4, 5), 1), (Fraction(4, 5), 1000), (Fraction(2, 3), 4)])
-def test_near_copies_and_odd_rows_against_brute_force(spark, as_on_a_cluster, threshold, crowd):
-    rows = edited_lines(crowd) + odd_rows()
-    result = remove_repeated_lines(documents(spark, rows), float(threshold), crowd)
+@pytest.mark.parametrize("threshold, block_rows", [(Fraction(4, 5), 1), (Fraction(4, 5), 1000), (Fraction(2, 3), 4)])
+def test_near_copies_and_odd_rows_against_brute_force(spark, as_on_a_cluster, threshold, block_rows):
+    rows = edited_lines(block_rows) + odd_rows()
+    result = remove_repeated_lines(documents(spark, rows), float(threshold), block_rows)
     assert_rows(result, by_brute_force(rows, threshold), *RESULT)
 
 
-def test_large_groups_of_copies_and_near_copies_are_not_paired(spark, monkeypatch):
-    compared, verify = [], similarity_join._verified
+@pytest.fixture
+def joins(monkeypatch):
+    """For each existence join: how many rows asked, and the most that asked in one block."""
+    seen, join = [], existence_join._answers
 
-    def counting(pairs, *others):
-        compared.append(pairs.count())
-        return verify(pairs, *others)
+    def counting(askers, *others):
+        seen.append(askers.groupBy("block").count().selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first())
+        return join(askers, *others)
 
-    monkeypatch.setattr(similarity_join, "_verified", counting)
+    monkeypatch.setattr(existence_join, "_answers", counting)
+    return seen
+
+
+def test_large_groups_are_shared_among_blocks_and_not_paired(spark, joins):
     shared = " ".join(map(invented_word, range(40)))
-    rows = [(n, f"the very same line\n{shared} own{n}\nposted by user{n} on day{n}") for n in range(3000)]
-    result = remove_repeated_lines(documents(spark, rows))
-    assert_rows(result, [(n, [0, 1] if n else []) for n in range(3000)], "doc_id", "removed_lines")
-    assert sum(compared) <= 2 * len(rows)
+    lines = f"the very same line\n{shared} own{{0}}\nposted by user{{0}} on day{{0}}\nall rights with user{{0}} only"
+    rows, settings = [(n, lines.format(n)) for n in range(3000)] + [(3000, "all rights with only")], spark.conf.getAll
+    result = remove_repeated_lines(documents(spark, rows), block_rows=64)
+    assert_rows(result, [(n, [0, 1] if n else []) for n in range(3000)] + [(3000, [0])], "doc_id", "removed_lines")
+    # A document has thirteen prefix tokens, and two of its lines are compared in full.
+    assert sum(asked for asked, _ in joins) <= 20 * len(rows)
+    assert max(in_one_block for _, in_one_block in joins) < 0.6 * len(rows)
+    assert spark.conf.getAll == settings
+
+
+def test_work_on_a_loose_family_grows_with_its_size(spark, joins):
+    def family(size):
+        chance = random.Random(size)
+        for doc_id in range(size):
+            edits = {place: chance.randrange(100, 150) for place in chance.sample(range(40), 4)}
+            yield doc_id, " ".join(invented_word(edits.get(place, place)) for place in range(40))
+
+    assert_rows(remove_repeated_lines(documents(spark, family(1000))), by_brute_force([*family(1000)]), *RESULT)
+    for_few = sum(asked for asked, _ in joins)
+    remove_repeated_lines(documents(spark, family(4000)))
+    # Pairing would make four times the lines sixteen times the rows.
+    assert sum(asked for asked, _ in joins) - for_few < 6 * for_few
 
 
 def test_a_document_of_very_many_lines_with_a_filter_on_the_result(spark):

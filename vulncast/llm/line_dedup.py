@@ -9,24 +9,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulncast.llm.corpus import WHITE_SPACE, id_order, whole_text
+from vulncast.llm.existence_join import BLOCK_ROWS
 from vulncast.llm.expressions import let, positions
-from vulncast.llm.similarity_join import CROWD, first_of_their_kind
+from vulncast.llm.similarity_join import first_of_their_kind
 
 THRESHOLD = 0.8
 _RESULT = ("n_lines", "removed_lines")
 
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, crowd: int = CROWD) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Take repeated lines out of ``text``, and add the original ``n_lines`` with words and the ``removed_lines``.
 
     A line goes if its set of words has a Jaccard similarity of at least ``threshold`` with that of any earlier line,
     whether or not that line stays. Lines are numbered from 0 and are in the order of ``doc_id`` (null last), then of
-    their text's hash, then of their number. Words are compared exactly, case included. ``crowd`` only tunes the join.
+    their text's hash, then of their number. Words are compared exactly, case included. ``block_rows`` only tunes the
+    join.
 
-    Lines without words stay, and a null text stays null. Every row is returned, even if it loses all its lines. Rows
-    with the same ``doc_id`` and text are one document, and each gets that document's result.
+    Lines without words stay, and a null text stays null. Texts and lines of any length are compared whole. Every row is
+    returned, even if it loses all its lines, and an empty table stays empty. Rows with the same ``doc_id`` and text are
+    one document, and each gets that document's result.
     """
-    firsts = first_of_their_kind(_worded_lines(docs), threshold, crowd).select("place.*")
+    firsts = first_of_their_kind(_worded_lines(docs), threshold, block_rows).select("place.*")
     # Joining by another key than that of this aggregate lets Spark split a document that very many rows repeat.
     by_document = firsts.groupBy("doc_id", "content").agg(F.collect_list("line").alias("stay"))
     staying = by_document.select(F.struct("doc_id", "content").alias("document"), "stay")

@@ -5,42 +5,48 @@ prefixes are joined, and a pair must pass the length, positional and bitmap filt
 (Xiao and others, "Efficient similarity joins for near duplicate detection", 2008; Sandes and others, "Bitmap filter",
 2020). Only DataFrame functions are used.
 
-Large groups never meet themselves in that join. Equal lines are reduced to the first, and a crowd of near copies is
-compared with its first members beforehand; sets that are settled in this way are not paired with each other.
+No pair is ever produced, since all that matters is whether one exists. A first existence join, on narrow rows, finds
+the lines for which some other line passes the filters. Only those get their tokens back, for a second one that stops
+at the first earlier line that is truly similar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 from operator import methodcaller
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulncast.llm.bloom import BloomFilter, likely_among, without
-from vulncast.llm.expressions import constant_array, dense_array
-from vulncast.session import materialize
+from vulncast.functions.basic import first_that_applies
+from vulncast.llm.bloom import likely_among, without
+from vulncast.llm.existence_join import BLOCK_ROWS, with_partner
+from vulncast.llm.expressions import constant_array, dense_array, quotient
+from vulncast.operators.skew import salted_lookup
+from vulncast.session import in_own_session, in_session, materialize
 from vulncast.sources.filesystem import Folder
 
 # Tokens are counted in this many hash buckets, so the table that orders them has a fixed size. Tokens that share a
 # bucket only look commoner than they are; any order gives the same result.
 RARITY_BUCKETS = 1 << 18
-CROWD = 8
 BITMAP_WORDS = 8
 _WORDS = [f"word_{number}" for number in range(BITMAP_WORDS)]
 _BITS = [*(1 << bit for bit in range(63)), -(1 << 63)]
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# All prefixes with their bitmaps would take more disk than twice the text, so they are joined a share at a time, and
+# Spark is told to free each step's shuffle files as soon as its result is stored.
+_PREFIX_TURNS = 3
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The values of the working tables hardly repeat, so dictionaries would be built in vain.
+_PLAIN_PARQUET = {"parquet.enable.dictionary": False, "compression": "snappy"}
 
 
 class Tier(NamedTuple):
-    """Pairs whose smaller set has ``least`` to ``most`` tokens, which bitmaps of ``words`` words can tell apart."""
+    """Pairs whose smaller set has up to ``most`` tokens, which bitmaps of ``words`` words can tell apart."""
 
-    least: int
     most: int
     words: int
 
@@ -52,13 +58,12 @@ class Tier(NamedTuple):
         flip, empty = constant_array(flips, "bigint"), F.lit(0).cast("long")
         return F.aggregate(tokens, empty, lambda bits, token: bits.bitwiseXOR(flip[token.bitwiseAND(len(flips) - 1)]))
 
-    def folded(self, side: str = "") -> list[Column]:
-        """The bitmap of a set of this or a higher tier, folded to this tier's width."""
-        words = [F.col(side + word) for word in _WORDS]
-        return [reduce(Column.bitwiseXOR, words[number :: self.words]) for number in range(self.words)]
+    def folded_word(self, number: int) -> Column:
+        """A word of the bitmap of a set of this or a higher tier, once that is folded to this tier's width."""
+        return reduce(Column.bitwiseXOR, map(F.col, _WORDS[number :: self.words])) if number < self.words else F.lit(0)
 
 
-TIERS = (Tier(1, 60, 1), Tier(61, 128, 2), Tier(129, 320, 4), Tier(321, 1 << 31, BITMAP_WORDS))
+TIERS = (Tier(60, 1), Tier(128, 2), Tier(320, 4), Tier(1 << 31, BITMAP_WORDS))
 
 
 @dataclass(frozen=True)
@@ -76,68 +81,50 @@ class Jaccard:
         top, bottom = self.threshold.as_integer_ratio()
         return differing.cast("long") * (top + bottom) <= (size.cast("long") + other_size) * (bottom - top)
 
-    def probe_prefix(self, size: Column) -> Column:
+    def prefix(self, size: Column) -> Column:
         """Among this many first tokens, a set shares one with any similar set."""
-        return self._prefix(size, 1 - self.threshold)
+        return (size - self.smallest_partner(size) + 1).cast("int")
 
-    def index_prefix(self, size: Column) -> Column:
-        """Among this many first tokens, a set shares one with any similar set that is no smaller."""
-        return self._prefix(size, (1 - self.threshold) / (1 + self.threshold))
+    def is_early(self, at: Column, size: Column) -> Column:
+        """Whether a token is among those first ones of which a set shares one with any similar set that is no smaller.
 
-    @staticmethod
-    def _prefix(size: Column, share: Fraction) -> Column:
-        return F.call_function("div", size.cast("long") * share.numerator, F.lit(share.denominator)).cast("int") + 1
+        So two sets need not be compared for a token that is early in neither.
+        """
+        return self.is_enough(size - at, size, size)
+
+    def smallest_partner(self, size: Column) -> Column:
+        """The fewest tokens that a similar set can have."""
+        top, bottom = self.threshold.as_integer_ratio()
+        return quotient(size.cast("long") * top + (bottom - 1), bottom)
 
 
-def first_of_their_kind(lines: DataFrame, threshold: float, crowd: int = CROWD) -> DataFrame:
+def first_of_their_kind(lines: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``place`` of each line that no line at an earlier place resembles with a Jaccard similarity of ``threshold``.
 
-    ``lines`` has a ``place``, which is a struct that sorts by its field ``doc_id`` first, and ``words``, a text of one
-    or more tokens between spaces.
+    ``lines`` has a ``place`` that orders them, and ``words``, a text of one or more tokens between spaces.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     jaccard = Jaccard(Fraction(threshold).limit_denominator(1 << 20))
     spark = lines.sparkSession
     with Folder.scratch(spark, "similarity-join") as scratch:
-        with _shuffles_released(spark):
-            lines = _stored(_first_copies(lines), scratch / "lines")
-        # In the order of their size, so that a tier reads only its own pages.
-        sketches = _stored(_sketches(lines, jaccard).sortWithinPartitions("size"), scratch / "sketches")
-        settled = _verified(_pairs_with_witnesses(sketches, jaccard, crowd), lines, jaccard)
-        marked, settled_tokens = _marked(sketches, settled)
-        with _shuffles_released(spark):
-            pairs = [materialize(_candidates(marked, settled_tokens, jaccard, tier)) for tier in TIERS]
-        matched = _verified(reduce(DataFrame.union, pairs), lines, jaccard)
-        return materialize(without(sketches, matched.union(settled)).select("place"))
-
-
-def _by_tier(size: Column, value: Callable[[Tier], Column]) -> Column:
-    """``value`` of the tier that ``size`` belongs to."""
-    return F.coalesce(*[F.when(size <= tier.most, value(tier)) for tier in TIERS])
-
+        lines = scratch.store("lines", _first_copies(in_own_session(lines, _RELEASE_SHUFFLES)), **_PLAIN_PARQUET)
+        sketches = scratch.store("sketches", _sketches(lines, jaccard), **_PLAIN_PARQUET)
+        suspects = _suspects(_postings(sketches, jaccard), jaccard, block_rows)
+        repeats = _repeats(_in_families(suspects, lines, jaccard), jaccard, block_rows)
+        return in_session(materialize(without(sketches, repeats).select("place")), spark)
 
-def _differing_bits(bitmap: list[Column], other: list[Column]) -> Column:
-    """No more than the number of tokens that only one of two sets holds, since each differing bit takes one."""
-    return sum(F.bit_count(word.bitwiseXOR(other_word)) for word, other_word in zip(bitmap, other))
 
-
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each step's shuffle files as soon as its result is stored, rather than at some later time."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+def _by_tier(size: Column, value: Callable[[Tier], Column | int]) -> Column:
+    """``value`` of the tier that ``size`` belongs to."""
+    return first_that_applies([(size <= tier.most, value(tier)) for tier in TIERS[:-1]], value(TIERS[-1]))
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    """``rows`` as a Parquet table with short pages. Their values hardly repeat, so it has no dictionaries."""
-    options = {"parquet.enable.dictionary": False, "parquet.page.row.count.limit": 2000}
-    rows.write.options(**options).parquet(path, compression="snappy")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _looks_similar(jaccard: Jaccard) -> Column:
+    """The bitmap and length filters on ``x`` and ``y``. Each differing bit takes a token that only one of them has."""
+    sizes = F.col("x.size"), F.col("y.size")
+    differing = sum(F.bit_count(F.col(f"x.{word}").bitwiseXOR(F.col(f"y.{word}"))) for word in _WORDS)
+    return jaccard.allows(differing, *sizes) & jaccard.is_enough(F.least(*sizes), *sizes)
 
 
 def _first_copies(lines: DataFrame) -> DataFrame:
@@ -170,89 +157,70 @@ def _sketches(lines: DataFrame, jaccard: Jaccard) -> DataFrame:
     hashes = F.transform(F.split("words", " "), lambda token: F.xxhash64(token))
     sets = lines.select("place", "id", F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("tokens"))
     tokens, size = F.col("tokens"), F.size("tokens")
-    prefix = F.slice(F.sort_array(F.transform(tokens, _rarity_order(lines))), 1, jaccard.probe_prefix(size))
+    prefix = F.slice(F.sort_array(F.transform(tokens, _rarity_order(lines))), 1, jaccard.prefix(size))
     bitmap = [_by_tier(size, methodcaller("bitmap_word", tokens, n)).alias(name) for n, name in enumerate(_WORDS)]
     return sets.select("place", "id", size.alias("size"), prefix.alias("prefix"), *bitmap)
 
 
-def _crowd_members(sketches: DataFrame, crowd: int) -> DataFrame:
-    """The sets whose prefix ends like those of over ``crowd`` others, which gives large groups of near copies away."""
-    ends = [F.try_element_at("prefix", F.lit(-back)) for back in (1, 2)]
-    anchored = sketches.withColumn("anchor", F.xxhash64(*ends))
-    crowded = materialize(anchored.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"))
-    return likely_among(anchored, crowded).join(crowded, "anchor", "semi")
-
-
-def _pairs_with_witnesses(sketches: DataFrame, jaccard: Jaccard, crowd: int) -> DataFrame:
-    """Pair each set whose prefix shares tokens with a crowd with the closest earlier witness of those tokens.
+def _postings(sketches: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """A row for each prefix token of each set: the ``key`` of token and tier, where the token is ``at``, and a bitmap.
 
-    A token's witness is the first of a share of the members that hold it. Shares differ, so a set meets several.
+    A pair meets in the tier of its smaller set, so a set is listed in each tier that a similar one can belong to.
     """
-
-    def postings(rows: DataFrame) -> DataFrame:
-        return rows.select("place", "id", "size", *_WORDS, F.explode("prefix").alias("token"))
-
-    passed_over = (F.xxhash64("token", "id") % crowd != 0).alias("passed_over")
-    holders = postings(_crowd_members(sketches, crowd))
-    picked = F.min(F.struct(passed_over, *holders.columns)).alias("witness")
-    by_token = holders.groupBy("token").agg(picked, F.count("*").alias("holders"))
-    witnesses = materialize(by_token.where(F.col("holders") > crowd).select("witness.*"))
-    met = likely_among(postings(sketches), witnesses.select("token")).alias("x").join(witnesses.alias("y"), "token")
-    size, other_size = F.col("x.size"), F.col("y.size")
-    differing = _by_tier(F.least(size, other_size), lambda tier: _differing_bits(tier.folded("x."), tier.folded("y.")))
-    plausible = met.where(jaccard.allows(differing, size, other_size) & (F.col("y.place") < F.col("x.place")))
-    return materialize(plausible.groupBy("x.id").agg(F.min_by("y.id", differing)).toDF("x", "y"))
-
-
-def _marked(sketches: DataFrame, settled: DataFrame) -> tuple[DataFrame, BloomFilter]:
-    """The sketches with whether their ``id`` is ``settled``, and a filter of the settled sets' prefix tokens."""
-    suspect = BloomFilter.of(settled).might_contain("id")
-    checked = materialize(sketches.where(suspect).join(settled.withColumn("settled", F.lit(True)), "id", "left"))
-    tokens = materialize(checked.where("settled").select(F.explode("prefix")).distinct())
-    marked = sketches.where(~suspect).unionByName(checked, allowMissingColumns=True).fillna(False, "settled")
-    return marked, BloomFilter.of(tokens)
-
-
-def _candidates(sketches: DataFrame, settled_tokens: BloomFilter, jaccard: Jaccard, tier: Tier) -> DataFrame:
-    """The ids ``x`` and ``y`` of the tier's pairs that pass all filters, where ``x`` is not the smaller set.
-
-    Undecided sets are indexed under their tokens, and settled sets under the complements of theirs. Only undecided
-    sets look there, so two settled sets never meet.
+    size, tier = F.col("size"), F.col("tier")
+    tiers = F.sequence(_by_tier(jaccard.smallest_partner(size), TIERS.index), _by_tier(size, TIERS.index))
+    words = [
+        first_that_applies([(tier == level, own.folded_word(number)) for level, own in enumerate(TIERS)], 0).alias(name)
+        for number, name in enumerate(_WORDS)
+    ]
+    listed = sketches.withColumn("tier", F.explode(tiers)).select("id", size, tier, "prefix", *words)
+    tokens = listed.select("*", F.posexplode("prefix").alias("at", "token"))
+    return tokens.select((F.col("token") * len(TIERS) + tier).alias("key"), "id", size, "at", *_WORDS)
+
+
+def _suspects(postings: DataFrame, jaccard: Jaccard, block_rows: int) -> DataFrame:
+    """The postings that pass all filters together with another of their key, of which at least one is early."""
+    sizes = F.col("x.size"), F.col("y.size")
+    by_position = jaccard.is_enough(F.least(sizes[0] - F.col("x.at"), sizes[1] - F.col("y.at")), *sizes)
+    # In a long list, a suspect too many costs less than a search through all blocks.
+    passes = _looks_similar(jaccard) & (by_position | (F.col("x.blocks") > 1)) & (F.col("x.id") != F.col("y.id"))
+
+    is_early = jaccard.is_early(F.col("at"), F.col("size"))
+    early = postings.where(is_early)
+    with_early = with_partner(postings, early, passes, postings.columns, block_rows, _PREFIX_TURNS)
+    late = with_early.where(~is_early)
+    beside_late = materialize(likely_among(early, late.select("key")))
+    return with_early.union(with_partner(beside_late, late, passes, postings.columns, block_rows))
+
+
+def _in_families(suspects: DataFrame, lines: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Each suspected line with its ``place`` and ``tokens``, once for each ``family`` that it belongs to.
+
+    A token's family is named after the first suspect that holds it. Near copies meet by many tokens, but those belong
+    to very few families, so even a long line is sent to few places. A line is ``early`` in a family if one of those
+    tokens is, and ``met_before`` lists the families before this one in which it is.
     """
-    size, token = F.col("size"), F.col("token")
-    folded = dict(zip(_WORDS, tier.folded()))
-
-    def postings(largest: int, prefix: Column) -> DataFrame:
-        chosen = sketches.where(size.between(tier.least, largest)).withColumns(folded)
-        return chosen.select("id", "place.doc_id", "settled", size, *folded, F.posexplode(prefix).alias("at", "token"))
-
-    indexed = postings(tier.most, F.slice("prefix", 1, jaccard.index_prefix(size)))
-    indexed = indexed.withColumn("token", F.when(F.col("settled"), F.bitwise_not(token)).otherwise(token))
-    probes = postings(int(tier.most / jaccard.threshold), F.col("prefix"))
-    probes = probes.withColumn("twice", settled_tokens.might_contain(token) & ~F.col("settled"))
-    keys = F.when(F.col("twice"), F.array(token, F.bitwise_not(token))).otherwise(F.array(token))
-    probes = probes.withColumn("token", F.explode(keys)).drop("twice")
-
-    x, y = ({name: F.col(f"{side}.{name}") for name in probes.columns} for side in "xy")
-    differing = _differing_bits([x[word] for word in folded], [y[word] for word in folded])
-    by_bitmap = jaccard.allows(differing, x["size"], y["size"])
-    by_length = (x["size"] > y["size"]) | ((x["size"] == y["size"]) & (x["id"] < y["id"]))
-    by_length &= jaccard.is_enough(y["size"], x["size"], y["size"])
-    by_position = jaccard.is_enough(F.least(x["size"] - x["at"], y["size"] - y["at"]), x["size"], y["size"])
-    later_is_settled = (x["settled"] & (x["doc_id"] > y["doc_id"])) | (y["settled"] & (y["doc_id"] > x["doc_id"]))
-    # Nearly all pairs fail by their bitmaps, so that filter goes first.
-    passing = by_bitmap & by_length & by_position & ~later_is_settled.eqNullSafe(True)
-    joined = probes.alias("x").join(indexed.alias("y").hint("merge"), (x["token"] == y["token"]) & passing)
-    return joined.select(x["id"], y["id"]).toDF("x", "y").distinct()
-
-
-def _verified(pairs: DataFrame, lines: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The ``id`` of the later line of each stored pair that is similar, by comparing their tokens themselves."""
-    involved = pairs.select(F.explode(F.array("x", "y")).alias("id"))
+    family = F.xxhash64(F.min("id"), F.col("key") % len(TIERS)).alias("family")
+    named = salted_lookup(suspects, suspects.groupBy("key").agg(family), "key", spread_by="id")
+    early = F.bool_or(jaccard.is_early(F.col("at"), F.col("size"))).alias("early")
+    memberships = named.repartition("id").groupBy("id", "family", "size", *_WORDS).agg(early)
+    before = Window.partitionBy("id").orderBy("family").rowsBetween(Window.unboundedPreceding, -1)
+    met_before = F.collect_list(F.when(F.col("early"), F.col("family"))).over(before)
+    members = materialize(memberships.withColumn("met_before", met_before))
     tokens = F.array_except(F.split("words", " "), F.array(F.lit(""))).alias("tokens")
-    whole = likely_among(lines, involved).select("id", F.struct("place", tokens))
-    both = pairs.join(whole.toDF("x", "x_set"), "x").join(whole.toDF("y", "y_set"), "y")
-    overlap = F.size(F.array_intersect("x_set.tokens", "y_set.tokens"))
-    similar = both.where(jaccard.is_enough(overlap, F.size("x_set.tokens"), F.size("y_set.tokens")))
-    later = F.when(F.col("x_set.place") > F.col("y_set.place"), F.col("x")).otherwise(F.col("y"))
-    return materialize(similar.select(later.alias("id")).distinct())
+    return materialize(likely_among(lines, members.select("id")).select("id", "place", tokens).join(members, "id"))
+
+
+def _repeats(members: DataFrame, jaccard: Jaccard, block_rows: int) -> DataFrame:
+    """The ``id`` of the members that are similar to an earlier one of their family, by their tokens themselves."""
+    counts = F.size("x.tokens"), F.size("y.tokens")
+    repeats = (
+        _looks_similar(jaccard)
+        & (F.col("y.place") < F.col("x.place"))
+        & ~F.arrays_overlap("x.met_before", "y.met_before")
+        & jaccard.is_enough(F.size(F.array_intersect("x.tokens", "y.tokens")), *counts)
+    )
+    # All members ask the early ones, and only the early ones ask the others.
+    asking = members.withColumn("asked", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("early")))))
+    askers = asking.withColumn("key", F.xxhash64("family", "asked"))
+    return with_partner(askers, members.withColumn("key", F.xxhash64("family", "early")), repeats, ["id"], block_rows)
