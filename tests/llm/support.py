@@ -55,6 +55,11 @@ def odd_rows() -> list[Row]:
     return rows + repeated + [(None, prose(5, 50)), (None, prose(3, 60)), (None, None), (None, None)]
 
 
+def long_runs() -> list[Row]:
+    """Texts with two million spaces, line breaks, letters or marks in a row."""
+    return [(doc_id, f"a b{character * 2_000_000}c end{doc_id}") for doc_id, character in enumerate(" \nq!")]
+
+
 def documents(spark: SparkSession, rows: Iterable[Row], lang: str | None = None) -> DataFrame:
     return constant_table(spark, [(doc_id, text, lang, None, None) for doc_id, text in rows], DOCUMENTS)
 

@@ -1,6 +1,7 @@
 """The texts of this module, corrupted ones included, are made up for the tests."""
 
 import base64
+import functools
 import math
 import random
 import re
@@ -8,13 +9,22 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from sentencepiece import SentencePieceProcessor
 
-from tests.llm.support import assert_extras_survive, documents, odd_rows, sample_rows, tokenizer_path, with_extras
+from tests.llm.support import (
+    assert_extras_survive,
+    documents,
+    long_runs,
+    odd_rows,
+    sample_rows,
+    tokenizer_path,
+    with_extras,
+)
 from tests.support import assert_rows, plan_of
 from vulncast.llm import queries
-from vulncast.llm.quality import BANDS, VOCABULARIES, Band, judge_quality, word_statistics
+from vulncast.llm.quality import BANDS, SCRIPT_BLOCKS, VOCABULARIES, Band, judge_quality, word_statistics
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 PROSE = {
@@ -42,7 +52,37 @@ def base_by_brute_force(doc_id, text):
 def measures(text, ids, is_fallback):
     bits = sum(count / len(ids) * math.log2(len(ids) / count) for count in Counter(ids).values())
     share = sum(map(is_fallback, ids)) / len(ids)
-    return pytest.approx((len(ids), len(text) / len(ids), share, bits / math.log2(max(2, min(len(ids), 256)))))
+    return len(ids), len(text) / len(ids), share, bits / math.log2(max(2, min(len(ids), 256)))
+
+
+@functools.cache
+def libraries():
+    with open(tokenizer_path(VOCABULARIES[1]), "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    broken = {rank for token, rank in ranks.items() if token.decode(errors="replace").encode() != token}
+    unsplit = tiktoken.Encoding("test", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    return SentencePieceProcessor(model_file=tokenizer_path(VOCABULARIES[0])), unsplit, broken
+
+
+def fertility_by_library(text):
+    """The rank file's own split rule is applied by the ``regex`` module, which takes runs of any length."""
+    pieces, unsplit, broken = libraries()
+    split = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    by_ranks = [token for word in regex.findall(split, text) for token in unsplit.encode_ordinary(word)]
+    by_pieces = measures(text, pieces.encode(text), lambda token: 131 <= token <= 258)
+    return [by_pieces, measures(text, by_ranks, lambda token: token in broken)]
+
+
+def kept_by_brute_force(text):
+    def letters(script):
+        return sum(first <= ord(character) <= last for first, last in SCRIPT_BLOCKS[script] for character in text)
+
+    if base_by_brute_force(None, text)[-1]:
+        return False
+    shortest, longest, most_fallback, least_entropy = BANDS[max(SCRIPT_BLOCKS, key=letters)]
+    covering = [found for found in fertility_by_library(text) if found[2] <= most_fallback]
+    within = [shortest <= size <= longest and entropy >= least_entropy for _, size, _, entropy in covering]
+    return bool(within) and all(within)
 
 
 def test_worked_word_statistics():
@@ -83,20 +123,22 @@ def test_odd_rows_against_brute_force_and_the_tokenizer_libraries(spark):
     result = judge_quality(with_extras(documents(spark, odd_rows()), "kept", "n_words", "script", "band"))
     assert_rows(result, [base_by_brute_force(*row) for row in odd_rows()], *BASE)
     assert_extras_survive(result, "band")
-
-    pieces = SentencePieceProcessor(model_file=tokenizer_path(VOCABULARIES[0]))
-    with open(tokenizer_path(VOCABULARIES[1]), "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    split = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-    by_bytes = tiktoken.Encoding("test", pat_str=split, mergeable_ranks=ranks, special_tokens={})
     for row in result.where("text != ''").collect():
-        text, (first, second) = row["text"], row["fertility"]
-        assert first == measures(text, pieces.encode(text), lambda token: 131 <= token <= 258)
-        assert second == measures(
-            text,
-            by_bytes.encode_ordinary(text),
-            lambda token: by_bytes.decode([token]).encode() != by_bytes.decode_bytes([token]),
-        )
+        assert row["fertility"] == list(map(pytest.approx, fertility_by_library(row["text"])))
+
+
+def test_runs_of_any_length_and_mixed_white_space_are_tokenised_in_full(spark):
+    chance, characters = random.Random(2), "a1.'s  \n\t\x1c\x85\xa0 ​　"
+    rows = long_runs() + [(n, "".join(chance.choices(characters, k=30))) for n in range(10, 500)]
+    found = dict(judge_quality(documents(spark, rows)).select("doc_id", "fertility").collect())
+    for doc_id, text in rows:
+        assert found[doc_id] == list(map(pytest.approx, fertility_by_library(text)))
+
+
+def test_the_verdict_against_brute_force(spark, sample_dir):
+    rows = [*sample_rows(sample_dir), *odd_rows(), *enumerate(PROSE.values())]
+    expected = [(doc_id, kept_by_brute_force(text)) for doc_id, text in rows]
+    assert_rows(judge_quality(documents(spark, rows)), expected, "doc_id", "kept")
 
 
 def test_an_empty_table(spark):

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -73,7 +75,11 @@ SCRIPT_BLOCKS = {
 
 # A worker holds the word caches of all vocabularies at once, so each is smaller than a lone tokenizer's.
 _CACHE_BYTES = 20 << 20
-_RANK_FILE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The rank files' split rule leaves the last character of a run of white space to what follows. As a look-ahead in the
+# library's pattern that would overflow its stack on a long run, so texts are cut at those places beforehand.
+_RANK_FILE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+_UNICODE_SPACE = "\t-\r \x85\xa0  -     　"
+_BEFORE_LAST_SPACE = re.compile(f"(?<=[{_UNICODE_SPACE}])(?=[{_UNICODE_SPACE}][^{_UNICODE_SPACE}])")
 _NOT_WORD_CHARACTERS = WHITE_SPACE.encode() + bytes(range(0x80, 0xC0))
 _FERTILITY = "STRUCT<n_tokens: BIGINT, chars_per_token: DOUBLE, fallback_share: DOUBLE, entropy: DOUBLE>"
 
@@ -98,8 +104,9 @@ def judge_quality(
     that falls back to bytes too often has no say, and a text that none covers goes. ``reason`` names the objection.
 
     The band is that of the row's ``lang``, or else of its script; without either, a text passes. ``lang`` may be null
-    or missing. A null or empty text has no words and fails. Rows are judged one by one and never shuffled, so repeated
-    rows get the same verdict. ``vocabularies`` are SentencePiece models or ``.tiktoken`` rank files.
+    or missing. A null or empty text has no words and fails. A very long text is measured whole, however long its
+    runs of one character are. Rows are judged one by one and never shuffled, so repeated rows get the same verdict and
+    an empty table stays empty. ``vocabularies`` are SentencePiece models or ``.tiktoken`` rank files.
     """
     files = [Shipped.read(path, _RankFile if path.endswith(".tiktoken") else _PieceModel) for path in vocabularies]
 
@@ -197,7 +204,12 @@ class _RankFile:
         return self._cache.encode(texts)
 
     def _encode_words(self, words: list[str]) -> IdLists:
-        return IdLists.of(list(map(self._encoding.encode_ordinary, words)))
+        return IdLists.of(list(map(self._encode_word, words)))
+
+    def _encode_word(self, word: str) -> list[int]:
+        if word[1:].isalnum():
+            return self._encoding.encode_ordinary(word)
+        return list(chain.from_iterable(map(self._encoding.encode_ordinary, _BEFORE_LAST_SPACE.split(word))))
 
 
 def _fertility(vocabulary: _PieceModel | _RankFile, texts: pa.Array) -> list[tuple]:
