@@ -1,11 +1,45 @@
+import random
+from collections import defaultdict
+
+import pytest
+from pyspark.sql import functions as F
+
 from tests.llm.support import assert_extras_survive, documents, odd_rows, run_sql, with_extras, write_table
 from tests.support import assert_rows, assert_same_rows
-from vulncast.llm import bloom, queries
+from vulncast.llm import bloom, exact_dedup, queries
 from vulncast.llm.exact_dedup import drop_exact_copies, exact_groups
+from vulncast.operators import skew
 
 RESULT = ("doc_id", "keep_id", "group_size", "kept")
 
 
+def by_brute_force(rows):
+    groups = defaultdict(list)
+    for doc_id, text in rows:
+        groups[b"".join((text or "").encode().split())].append((-len(text or ""), doc_id is None, doc_id))
+    for members in map(sorted, groups.values()):
+        yield from ((doc_id, members[0][2], len(members), not place) for place, (_, _, doc_id) in enumerate(members))
+
+
+def test_random_and_odd_rows_against_brute_force(spark):
+    chance = random.Random(1)
+    rows = odd_rows() + [(n, "".join(chance.choices("aé \n", k=chance.randrange(14)))) for n in range(200, 2000)]
+    assert_rows(exact_groups(documents(spark, rows), prefix_bytes=5), by_brute_force(rows), *RESULT)
+
+
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_only_true_survivors_get_the_full_hash_however_full_the_filters_are(spark, monkeypatch, may_broadcast):
+    def refusing(content):
+        return F.when(content.cast("string").contains("alone"), F.raise_error("hashed")).otherwise(F.sha2(content, 256))
+
+    monkeypatch.setattr(bloom, "MAX_BITS", 64)
+    monkeypatch.setattr(exact_dedup, "full_hash", refusing)
+    if not may_broadcast:
+        monkeypatch.setattr(skew, "collect_if_small", lambda *_: None)
+    rows = [(n, f"{n:04} alone" if n % 3 == 0 else f"{n // 3:04} twin{n % 2 * (n % 5)}") for n in range(900)]
+    assert_rows(exact_groups(documents(spark, rows), prefix_bytes=6), by_brute_force(rows), *RESULT)
+
+
 def test_each_step_of_the_refinement_tells_texts_apart(spark):
     texts = ["longer than the others", "Xbcdef", "abcdeX", "abcdef", "a b\tc\r\nd\x0be\x0cf", "abc def", "abc\u00a0def"]
     result = exact_groups(documents(spark, enumerate(texts)), prefix_bytes=3)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from vulncast.llm.expressions import constant_array, dense_array
 from vulncast.session import materialize
 
-# No filter exceeds 8 MB, whatever the number of keys. Beyond about five million keys it only gets less selective.
+# No filter exceeds 8 MB, so beyond about five million keys it gets less selective. It is therefore either followed by
+# an exact join, or built for a bounded share of the keys.
 MAX_BITS = 1 << 26
 BITS_PER_KEY = 12
 _BITS_SET = 4

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from vulncast.llm.bloom import BloomFilter, likely_among
 from vulncast.llm.corpus import WHITE_SPACE, id_order, whole_text
-from vulncast.operators.skew import salted_lookup
+from vulncast.operators.relational import stack
+from vulncast.operators.skew import salted_lookup, sized_lookup
 from vulncast.session import materialize
 
 PREFIX_BYTES = 256
@@ -24,21 +25,27 @@ def normalised_text() -> Column:
     return text.cast("binary")
 
 
+def full_hash(content: Column) -> Column:
+    return F.sha2(content, 256)
+
+
 def exact_groups(docs: DataFrame, leave_out: Sequence[str] = ("text",), prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
     """Add the ``keep_id`` and ``group_size`` of each row's group of equal texts, and whether the row is ``kept``.
 
     Texts are equal if they are the same without their white space; null, empty and blank texts form one group. The
     row with the most code points stays, then the one with the smallest ``doc_id``, null last. Repeated rows each
-    count and are each returned, and exactly one row of a group is kept. The columns ``leave_out`` are not returned.
+    count and are each returned, and exactly one row of a group is kept. Very long texts are compared whole, and an
+    empty table stays empty. The columns ``leave_out`` are not returned.
 
-    A first scan takes only each text's length and the hash of its prefix. Texts that are alone in either are settled.
-    The second scan computes SHA-256 for the others, and only their rows are shuffled.
+    A first scan takes only each text's length and the hash of its prefix. Texts that are alone in either are settled,
+    and exactly the others get a SHA-256. In the second scan a filter lets most settled texts pass by the join that
+    decides this; however full the filter is, it changes only how many do.
     """
     content = F.col("content")
-    shape = [F.length(content).alias("length"), F.xxhash64(F.substring(content, 1, prefix_bytes)).alias("prefix")]
-    shapes = materialize(docs.select(normalised_text().alias("content")).select(*shape))
-    same_length = likely_among(shapes, _shared(shapes, "length"))
-    survives = BloomFilter.of(_shared(same_length, "length", "prefix")).might_contain(*shape)
+    shape = F.concat_ws(":", F.length(content), F.xxhash64(F.substring(content, 1, prefix_bytes))).alias("shape")
+    contents = docs.select(normalised_text().alias("content"))
+    shapes = materialize(contents.select(F.length(content).alias("length"), shape))
+    surviving = _shared(likely_among(shapes, _shared(shapes, "length")), "shape")
 
     returned = docs.drop(*leave_out, *_RESULT)
     texts = docs.select(
@@ -46,13 +53,18 @@ def exact_groups(docs: DataFrame, leave_out: Sequence[str] = ("text",), prefix_b
         normalised_text().alias("content"),
         F.struct((-F.length(whole_text())).alias("shortness"), *id_order()).alias("claim"),
     )
-    digest = F.when(survives, F.sha2(content, 256)).alias("digest")
-    rows = materialize(texts.select("row", "claim", F.monotonically_increasing_id().alias("tag"), digest))
+    suspect = F.when(BloomFilter.of(surviving).might_contain(shape), F.struct(shape, content)).alias("suspect")
+    rows = materialize(texts.select("row", "claim", F.monotonically_increasing_id().alias("tag"), suspect))
+    suspects = rows.where(F.col("suspect").isNotNull()).select("row", "claim", "tag", "suspect.*")
+    checked = sized_lookup(suspects, surviving.withColumn("survives", F.lit(True)), "shape", spread_by="tag")
+    digest = F.when(F.col("survives"), full_hash(content)).alias("digest")
+    hashed = materialize(checked.select("row", "claim", "tag", digest))
 
     def result(table: DataFrame, *values: Column) -> DataFrame:
         return table.select("row.*", *[value.alias(name) for name, value in zip(_RESULT, values)])
 
-    settled, survivors = rows.where(F.col("digest").isNull()), rows.where(F.col("digest").isNotNull())
+    settled = stack([rows.where(F.col("suspect").isNull()), hashed.where(F.col("digest").isNull())])
+    survivors = hashed.where(F.col("digest").isNotNull())
     groups = survivors.groupBy("digest").agg(F.min(F.struct("claim", "tag")).alias("best"), F.count("*").alias("size"))
     grouped = salted_lookup(survivors, groups, "digest", spread_by="tag")
     return result(settled, F.col("claim.doc_id"), F.lit(1).cast("long"), F.lit(True)).union(
@@ -66,6 +78,6 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     return exact_groups(wrapped).where("kept").select("document.*")
 
 
-def _shared(shapes: DataFrame, *columns: str) -> DataFrame:
-    """The values of ``columns`` that more than one text has."""
-    return materialize(shapes.groupBy(*columns).count().where(F.col("count") > 1).drop("count"))
+def _shared(shapes: DataFrame, column: str) -> DataFrame:
+    """The values of ``column`` that more than one text has."""
+    return materialize(shapes.groupBy(column).count().where(F.col("count") > 1).drop("count"))
