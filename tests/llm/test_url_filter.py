@@ -8,7 +8,7 @@ from tests.llm.support import assert_extras_survive, run_sql, with_extras, write
 from tests.support import assert_rows, assert_same_rows, plan_of
 from vulncast.llm import queries
 from vulncast.llm.corpus import PAGES
-from vulncast.llm.url_filter import RULES, Cascade, judge_urls
+from vulncast.llm.url_filter import RULES, SHARD_KEYS, Cascade, judge_urls
 from vulncast.sources.tables import constant_table
 
 # The addresses are made up for the test. Each is followed by its host, path, rule and verdict.
@@ -51,7 +51,8 @@ def test_a_cascade_of_leaky_filters_is_still_exact(spark):
     assert_rows(universe.where(cascade.contains(F.col("key"))), [(key,) for key in range(0, 20_000, 40)])
 
 
-def test_many_rules_against_brute_force(spark):
+@pytest.mark.parametrize("shard_keys", [SHARD_KEYS, 150])
+def test_many_rules_against_brute_force_in_one_cascade_and_in_shards(spark, assert_no_python, shard_keys):
     chance = random.Random(1)
 
     def address():
@@ -67,9 +68,13 @@ def test_many_rules_against_brute_force(spark):
             if f".{host}".endswith(f".{domain}") and path.startswith(start)
         ]
         expected.append((f"http://{host}{path}", *max(fitting, default=(0, 0, None, "block"))[2:]))
-    listed = constant_table(spark, rules, RULES)
-    result = judge_urls(pages(spark, [row[0] for row in expected]), listed, otherwise="block", bits_per_key=4)
+    expected += [(None, None, "block"), ("", None, "block")]
+    rows = with_extras(pages(spark, [row[0] for row in expected]), "rule", "address", "row", "key", "shard")
+    result = judge_urls(rows, constant_table(spark, rules, RULES), "block", bits_per_key=4, shard_keys=shard_keys)
     assert_rows(result, expected, "url", "rule", "verdict")
+    assert ("Join" in plan_of(result)) == (shard_keys < len(rules))
+    assert_extras_survive(result, "address", "row", "key", "shard")
+    assert_no_python(result)
 
 
 def test_odd_rules_and_empty_tables(spark):

@@ -3,6 +3,8 @@
 The first level holds the listed keys. The second holds the other keys of the corpus that the first accepts by mistake,
 the third the listed keys that the second accepts by mistake, and so on until no mistake is left. For every key of that
 corpus the answer is then exact (Larisch and others, "CRLite", 2017).
+
+A cascade that would be too large to hand to every task is built in shards, by the hash of the key.
 """
 
 from __future__ import annotations
@@ -14,14 +16,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulncast.llm.bloom import BITS_PER_KEY, MAX_BITS, BloomFilter
+from vulncast.llm.bloom import BITS_PER_KEY, BloomFilter
 from vulncast.llm.expressions import constant_array, let
-from vulncast.session import materialize
+from vulncast.operators.skew import sized_lookup
+from vulncast.session import for_each, materialize
+from vulncast.sources.filesystem import Folder
+from vulncast.sources.tables import replace_table
 
 RULES = "verdict STRING, host STRING, path STRING"
 VERDICTS = ("allow", "block")
-MAX_CASCADE_BITS = 4 * MAX_BITS
-MAX_LEVELS = 32
+SHARD_KEYS = 1 << 20
+# A short list gets up to this many bits for each key, so that even a huge corpus has few keys accepted by mistake.
+MOST_BITS_PER_KEY = 1024
+# With the usual bits for each key, a level accepts fewer than one in this many other keys.
+_KEYS_PER_MISTAKE = 32
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -32,16 +40,22 @@ class Cascade:
     levels: tuple[BloomFilter, ...]
 
     @classmethod
-    def of(cls, listed: DataFrame, universe: DataFrame, bits_per_key: int = BITS_PER_KEY) -> Cascade:
-        """Both tables have the one column ``key``. The universe is read once, and only accepted keys are shuffled."""
-        inside = materialize(listed.distinct())
-        levels = [BloomFilter.of(inside, 0, bits_per_key, inline=True)]
-        mistaken = materialize(universe.where(levels[0].might_contain("key")).distinct().join(inside, "key", "anti"))
-        while not mistaken.isEmpty():
-            levels.append(BloomFilter.of(mistaken, len(levels), bits_per_key, inline=True))
-            if len(levels) > MAX_LEVELS or sum(64 * level.size for level in levels) > MAX_CASCADE_BITS:
-                raise ValueError("The list is too long for a cascade that is handed to every task; apply it in parts.")
-            inside, mistaken = mistaken, materialize(inside.where(levels[-1].might_contain("key")))
+    def of(
+        cls, listed: DataFrame, universe: DataFrame, bits_per_key: int | None = None, inline_keys: int | None = None
+    ) -> Cascade | None:
+        """Both tables have the one column ``key``. The universe is read once, and only accepted keys are shuffled.
+
+        With ``inline_keys`` the cascade can be probed inside array functions, but is None if a level has more keys.
+        """
+        held, others, levels = materialize(listed.distinct()), universe, []
+        while count := held.count():
+            if inline_keys is not None and count > inline_keys:
+                return None
+            bits = bits_per_key or min(MOST_BITS_PER_KEY, BITS_PER_KEY * max(1, SHARD_KEYS // count))
+            levels.append(BloomFilter.of(held, len(levels), bits, inline=inline_keys is not None))
+            accepted = others.where(levels[-1].might_contain("key"))
+            mistaken = accepted.distinct().join(held, "key", "anti") if len(levels) == 1 else accepted
+            held, others = materialize(mistaken), held
         return cls(tuple(levels))
 
     def contains(self, key: Column) -> Column:
@@ -53,7 +67,11 @@ class Cascade:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, otherwise: str = "allow", bits_per_key: int = BITS_PER_KEY
+    pages: DataFrame,
+    rules: DataFrame,
+    otherwise: str = "allow",
+    bits_per_key: int | None = None,
+    shard_keys: int = SHARD_KEYS,
 ) -> DataFrame:
     """Add the ``host`` and ``path`` of each row's ``url``, the ``rule`` that decides on it, and the ``verdict``.
 
@@ -61,9 +79,11 @@ def judge_urls(
     wins, then the one with the longer host; a rule that is listed both ways blocks. Without a rule, ``rule`` is null
     and the verdict is ``otherwise``. Hosts ignore the case of A to Z.
 
-    A URL that is null or lacks ``://`` has an empty host and path. Rows are judged one by one and never shuffled, so
-    repeated rows stay and a common host costs nothing extra. Rules without a host or verdict are ignored, and a
-    null path fits every path.
+    A URL that is null or lacks ``://`` has an empty host and path, and a very long one is read whole. Repeated rows
+    stay, and an empty table stays empty. Rules without a host or verdict are ignored, and a null path fits every path.
+
+    There may be any number of rules. While no level of the cascade has over ``shard_keys`` keys, rows are judged one by
+    one and never shuffled, so a common host costs nothing extra.
     """
     if otherwise not in VERDICTS:
         raise ValueError(f"A verdict is one of {VERDICTS}.")
@@ -74,11 +94,48 @@ def judge_urls(
     parsed = pages.withColumns(parts)
 
     keys = _keys_that_could_fit(*map(sorted, shapes))
-    listed = Cascade.of(rules.select("key"), parsed.select(F.explode(keys).alias("key")), bits_per_key)
+    listed = Cascade.of(rules.select("key"), parsed.select(F.explode(keys).alias("key")), bits_per_key, shard_keys)
+    if listed is None:
+        return _judged_in_shards(parsed, keys, rules, otherwise, bits_per_key, shard_keys)
+    ruled = parsed.withColumn("rule", F.get(F.filter(keys, lambda key: listed.contains(key)), 0))
+    verdict = _verdict_on(F.col("rule"), rules, bits_per_key)
+    return ruled.withColumn("verdict", F.when(F.col("rule").isNull(), otherwise).otherwise(verdict))
+
+
+def _verdict_on(listed_key: Column, rules: DataFrame, bits_per_key: int | None) -> Column:
     blocking = Cascade.of(rules.where(F.col("verdict") == "block").select("key"), rules.select("key"), bits_per_key)
-    verdict = F.when(F.col("rule").isNull(), otherwise).when(blocking.contains(F.col("rule")), "block")
-    return parsed.withColumn("rule", F.get(F.filter(keys, lambda key: listed.contains(key)), 0)).withColumn(
-        "verdict", verdict.otherwise("allow")
+    return F.when(blocking.contains(listed_key), "block").otherwise("allow")
+
+
+def _judged_in_shards(
+    parsed: DataFrame, keys: Column, rules: DataFrame, otherwise: str, bits_per_key: int | None, shard_keys: int
+) -> DataFrame:
+    """Store keys by shard and probe each shard with its own cascade, so that no task needs more than one.
+
+    A URL's keys lie in several shards. The strongest of its hits is therefore joined back to the rows.
+    """
+    spark, key, address = parsed.sparkSession, F.col("key"), F.concat("host", "path").alias("address")
+    probes = parsed.select(address, F.posexplode(keys).alias("weakness", "key"))
+    shards = max(rules.count(), probes.count() // _KEYS_PER_MISTAKE) // shard_keys + 1
+    with Folder.scratch(spark, "url-shards") as scratch:
+        probes, rules = (
+            replace_table(table.withColumn("shard", F.pmod(F.hash(key), F.lit(shards))), scratch.path, name, ["shard"])
+            for name, table in (("probes", probes), ("rules", rules.select("key", "verdict")))
+        )
+
+        def store_hits(shard: int) -> DataFrame:
+            own_probes, own_rules = (table.where(F.col("shard") == shard) for table in (probes, rules))
+            listed = Cascade.of(own_rules.select(key), own_probes.select(key), bits_per_key)
+            hit = F.struct("weakness", key, _verdict_on(key, own_rules, bits_per_key).alias("verdict")).alias("hit")
+            return scratch.store(f"hits/shard={shard}", own_probes.where(listed.contains(key)).select("address", hit))
+
+        hits = spark.read.schema(for_each(spark, range(shards), store_hits)[0].schema).parquet(scratch / "hits")
+        strongest = materialize(hits.groupBy("address").agg(F.min("hit").alias("hit")).select("address", "hit.*"))
+
+    row = F.struct(parsed.drop("rule", "verdict")["*"]).alias("row")
+    rows = parsed.select(row, address, F.spark_partition_id().alias("origin"))
+    return sized_lookup(rows, strongest, "address", spread_by="origin").select(
+        "row.*", key.alias("rule"), F.coalesce("verdict", F.lit(otherwise)).alias("verdict")
     )
 
 
