@@ -9,7 +9,10 @@ import pytest
 from tests.llm.support import assert_extras_survive, documents, invented_word, odd_rows, sample_rows, with_extras
 from tests.support import assert_rows, rows_of
 from vulncast.llm import pseudo_likelihood, queries
-from vulncast.llm.window_network import WindowNetwork
+from vulncast.llm.averaged_training import Training
+from vulncast.llm.batches import bytes_of
+from vulncast.llm.corpus import read_documents
+from vulncast.llm.window_network import WindowNetwork, Windows
 
 SMALL = WindowNetwork(reach=2, embedding=3, hidden=5, groups=3, members=4)
 
@@ -64,7 +67,7 @@ def test_the_gradient_equals_finite_differences():
 
 
 def test_held_out_words_are_predicted_from_both_sides(spark):
-    model = pseudo_likelihood.fit(documents(spark, [(n, pairs_text(n)) for n in range(2400)]).coalesce(3))
+    model = pseudo_likelihood.fit(documents(spark, [(n, pairs_text(n)) for n in range(2400)]))
     shuffled = " ".join(random.Random(1).sample(pairs_text(5000).split(), 500))
     scored = model.score(documents(spark, enumerate([pairs_text(5000), shuffled])))
     (_, in_order), (_, out_of_order) = rows_of(scored, "doc_id", "perplexity")
@@ -72,6 +75,31 @@ def test_held_out_words_are_predicted_from_both_sides(spark):
     assert in_order < 1.5 and out_of_order > 40
 
 
+def test_chunks_hold_every_window_once():
+    whole = Windows.from_texts(np.arange(1, 12), np.array([0, 1, 1, 11]), reach=2)
+    chunks = pa.array([whole.chunk(first, end) for first, end in [(0, 1), (1, 5), (5, 6), (6, 11)]])
+    [found], [expected] = Windows.from_chunks(*bytes_of(chunks), reach=2).batches(99), whole.batches(99)
+    assert all(map(np.array_equal, found, expected)) and expected[0][1].tolist() == [0, 0, 3, 4]
+
+
+@pytest.mark.parametrize("words", [0, 10**8, 10**14])
+def test_a_workers_share_is_bounded_and_stages_are_few(words):
+    stages = Training().workers_by_stage(words)
+    assert words / sum(stages) <= Training().worker_words and min(stages) > 1 and len(stages) < 30
+
+
+def test_the_model_is_the_same_for_any_partitioning(spark, larger_dir):
+    docs = read_documents(spark, larger_dir)
+    first, *others = (pseudo_likelihood.fit(docs.repartition(count)).weights for count in (1, 4, 64))
+    assert all(np.array_equal(first, weights) for weights in others)
+
+
+def test_a_mass_of_identical_rows_is_shared_among_workers(spark):
+    lexicon = pseudo_likelihood.Lexicon(pa.array(["same"]), np.ones(1), np.ones(SMALL.symbols))
+    chunks = pseudo_likelihood._chunks(documents(spark, [(1, "the same")] * 5000), lexicon, SMALL.reach)
+    assert chunks.select("lot").distinct().count() == 5000
+
+
 def test_odd_rows_and_rare_words_against_scoring_word_by_word(spark, as_on_a_cluster):
     model = pseudo_likelihood.fit(documents(spark, odd_rows()), lexicon_words=300)
     counts = Counter(word for _, text in odd_rows() for word in words_of(text))

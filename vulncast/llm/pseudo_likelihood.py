@@ -17,20 +17,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vulncast.llm.averaged_training import Training
 from vulncast.llm.batches import bytes_of, map_batches, places_in, slices, with_computed
 from vulncast.llm.corpus import valid_text
-from vulncast.llm.window_network import Trainer, WindowNetwork
+from vulncast.llm.window_network import SYMBOL_TYPE, WindowNetwork, Windows
 from vulncast.session import materialize
 
 # Tasks hold the counts of at most this many words of at most this length. The counts of all others are joined.
 LEXICON_WORDS = 1 << 18
 LEXICON_WORD_BYTES = 40
 UNSEEN_COUNT = 0.5
-BATCH_WORDS = 2048
-# An epoch deals the documents out to these ranges of their hash. Early shares are small, since tasks that start from
-# random weights drift apart quickly and must be averaged soon.
-SHARES = (0, 1, 3, 8, 20)
-EDGE = 0
+SHAPES = 256
+CHUNK_WORDS = 1 << 12
+_SCORED_AT_ONCE = 2048
+# Of the ids that have over this many rows, the commonest that many are dealt to workers row by row.
+_MASS_ROWS = 4096
 _SCORES = ("n_words", "log_likelihood", "perplexity")
 
 
@@ -81,7 +82,7 @@ class Lexicon:
         ranks = places_in(self.words, words) + 1
         is_named = (ranks > 0) & (ranks < _first_shape(len(self.symbol_counts)))
         symbols = np.where(is_named, ranks, _shapes(words, len(self.symbol_counts)))
-        return symbols.astype(np.min_scalar_type(len(self.symbol_counts))), np.append(0, self.counts)[ranks]
+        return symbols.astype(SYMBOL_TYPE), np.append(0, self.counts)[ranks]
 
 
 @dataclass(frozen=True)
@@ -97,8 +98,8 @@ class MaskedModel:
         """Add ``n_words``, the summed natural ``log_likelihood`` of all of them, and the ``perplexity`` per word.
 
         A null, empty or blank text has no words, the log-likelihood 0 and a null perplexity. Every row is scored on
-        its own, whatever its ``doc_id``. A word that the model has never met counts as seen half a time. The columns
-        ``leave_out`` are not returned.
+        its own and in full, whatever its ``doc_id`` or length, and an empty table stays empty. A word that the model
+        has never met counts as seen half a time. The columns ``leave_out`` are not returned.
         """
         network, weights, lexicon = self.network, self.weights, self.lexicon
         rows = docs.select(F.struct(docs.drop(*leave_out, *_SCORES)["*"]).alias("row"), valid_text().alias("text"))
@@ -118,42 +119,44 @@ class MaskedModel:
 def fit(
     docs: DataFrame,
     network: WindowNetwork = WindowNetwork(),
-    epochs: int = 1,
-    rate: float = 0.02,
+    training: Training = Training(),
     lexicon_words: int = LEXICON_WORDS,
-    seed: int = 0,
 ) -> MaskedModel:
-    """Count all words of ``docs``, and train on every word of every document once in each epoch.
+    """Count all words of ``docs``, and train on every word of every document, however long, once in each epoch.
 
-    For each share of the documents, all tasks train from the same weights on their own partitions, and Spark averages
-    what they reach. Texts are never shuffled, and a lost task is simply run again. The weights therefore depend a
-    little on the partitioning. Repeated rows count as often as they occur; an empty table gives an untrained model.
+    Texts are read twice and never shuffled. The model does not depend on the partitioning, unless thousands of rows
+    have the same ``doc_id`` or none. Repeated rows count as often as they occur; a table without words gives an
+    untrained model.
     """
-    texts = docs.select(valid_text().alias("text"), F.pmod(F.xxhash64("text"), F.lit(SHARES[-1])).alias("lot"))
-    word_counts = materialize(_count_words(texts.select("text"), network.symbols))
+    word_counts = materialize(_count_words(docs.select(valid_text().alias("text")), network.symbols))
     lexicon = Lexicon.of(word_counts, network.symbols, lexicon_words)
-    weights = network.initial_weights(lexicon.symbol_counts, seed)
-    shares = list(pairwise(SHARES)) * epochs
-    for done, (first, end) in enumerate(shares):
-        share = texts.where(F.col("lot").between(first, end - 1)).select("text")
-        weights = _train(share, network, weights, lexicon, rate * (1 - done / len(shares)), seed + done)
+    weights = network.initial_weights(lexicon.symbol_counts, training.seed)
+    weights = training.run(_chunks(docs, lexicon, network.reach), lexicon.symbol_counts.sum(), network, weights)
     return MaskedModel(network, weights, lexicon, word_counts)
 
 
-class _Windows:
-    """Each word's symbol with those around it. ``EDGE`` fills the places beyond the ends of its text."""
+def _chunks(docs: DataFrame, lexicon: Lexicon, reach: int) -> DataFrame:
+    """All texts as ``symbols`` in chunks of bounded length, each with a ``lot`` that even copies do not share."""
 
-    def __init__(self, words: Words, symbols: np.ndarray, reach: int):
-        self._places = np.arange(len(words.indices)) + reach * (words.owners() + 1)
-        self._padded = np.full(len(words.indices) + reach * len(words.offsets), EDGE, symbols.dtype)
-        self._padded[self._places] = symbols[words.indices]
-        self._sides = np.delete(np.arange(-reach, reach + 1), reach)[:, None]
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = iter(batch["key"].to_pylist())
+            for words in map(Words.of, slices(batch["text"])):
+                windows = Windows.from_texts(lexicon.look_up(words.distinct)[0][words.indices], words.offsets, reach)
+                chunks = [
+                    {"key": key, "start": first - start, "symbols": windows.chunk(first, min(end, first + CHUNK_WORDS))}
+                    for (start, end), key in zip(pairwise(words.offsets.tolist()), keys)
+                    for first in range(start, end, CHUNK_WORDS)
+                ]
+                if chunks:
+                    yield pa.RecordBatch.from_pylist(chunks)
 
-    def batches(self, order: np.ndarray | slice = slice(None)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Contexts and targets of all words, in batches of about equal size."""
-        if len(self._places):
-            for places in np.array_split(self._places[order], -(-len(self._places) // BATCH_WORDS)):
-                yield self._padded.take(places + self._sides).T, self._padded.take(places)
+    name = F.xxhash64("doc_id")
+    masses = docs.groupBy(name).count().where(F.col("count") > _MASS_ROWS).orderBy(F.desc("count")).take(_MASS_ROWS)
+    seat = F.when(name.isin([hashed for hashed, _ in masses]), F.monotonically_increasing_id())
+    texts = docs.select(F.xxhash64(name, "text", seat).alias("key"), valid_text().alias("text"))
+    encoded = map_batches(texts, encode, "key BIGINT, start BIGINT, symbols BINARY")
+    return encoded.select(F.xxhash64("key", "start").alias("lot"), "symbols")
 
 
 def _words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
@@ -180,34 +183,12 @@ def _least_count(word_counts: DataFrame, size: int) -> int:
     return 1
 
 
-def _train(
-    texts: DataFrame, network: WindowNetwork, weights: np.ndarray, lexicon: Lexicon, rate: float, seed: int
-) -> np.ndarray:
-    """The mean of the weights that the tasks reach, each weighted by its number of words."""
-
-    def train_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, random = Trainer(network, weights, rate), np.random.default_rng(seed)
-        for words in _words_in(batches):
-            windows = _Windows(words, lexicon.look_up(words.distinct)[0], network.reach)
-            for contexts, targets in windows.batches(random.permutation(len(words.indices))):
-                trainer.step(contexts, targets)
-        if trainer.examples:
-            examples = np.full(len(weights), float(trainer.examples))
-            yield pa.record_batch({"place": np.arange(len(weights)), "weight": trainer.weights, "examples": examples})
-
-    reached = map_batches(texts, train_task, "place BIGINT, weight FLOAT, examples DOUBLE")
-    mean = F.sum(F.col("weight") * F.col("examples")) / F.sum("examples")
-    averaged, result = reached.groupBy("place").agg(mean.alias("weight")).toArrow(), weights.copy()
-    result[averaged["place"].to_numpy()] = averaged["weight"].to_numpy()
-    return result
-
-
 def _score(network: WindowNetwork, weights: np.ndarray, lexicon: Lexicon, texts: pa.Array) -> tuple:
     """For each text: its number of words, its log-likelihood but for the counts of rare words, and those words."""
     words = Words.of(texts)
     symbols, counts = lexicon.look_up(words.distinct)
     log_shares = np.log(np.maximum(counts, 1) / np.maximum(lexicon.symbol_counts[symbols], 1))
-    batches = _Windows(words, symbols, network.reach).batches()
+    batches = Windows.from_texts(symbols[words.indices], words.offsets, network.reach).batches(_SCORED_AT_ONCE)
     by_symbol = np.concatenate([[], *(network.log_probabilities(weights, *batch) for batch in batches)])
     partial = np.bincount(words.owners(), by_symbol + log_shares[words.indices], len(texts))
     places = np.flatnonzero((counts == 0)[words.indices])
@@ -216,8 +197,8 @@ def _score(network: WindowNetwork, weights: np.ndarray, lexicon: Lexicon, texts:
 
 
 def _first_shape(symbols: int) -> int:
-    """After ``EDGE``, the first half of the symbols are words and the second half shapes."""
-    return symbols // 2
+    """After ``EDGE`` come the words that are symbols of their own, and then the shapes."""
+    return symbols - min(SHAPES, symbols // 2)
 
 
 def _shapes(words: pa.Array, symbols: int) -> np.ndarray:

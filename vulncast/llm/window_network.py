@@ -6,6 +6,7 @@ that group, so a symbol's exact probability costs two small softmaxes instead of
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from math import prod
@@ -15,6 +16,50 @@ import numpy as np
 
 from vulncast.llm.batches import offsets_of
 
+EDGE = 0
+SYMBOL_TYPE = np.dtype("<u2")
+
+
+@dataclass(frozen=True)
+class Windows:
+    """The ``places`` among some ``symbols`` that are to be predicted. Each has ``reach`` neighbours on both sides."""
+
+    symbols: np.ndarray
+    places: np.ndarray
+    reach: int
+
+    @classmethod
+    def from_texts(cls, symbols: np.ndarray, offsets: np.ndarray, reach: int) -> Windows:
+        """For texts whose symbols lie end to end. ``EDGE`` fills the places beyond the ends of each."""
+        places = np.arange(len(symbols)) + reach * np.repeat(np.arange(1, len(offsets)), np.diff(offsets))
+        padded = np.full(len(symbols) + reach * len(offsets), EDGE, SYMBOL_TYPE)
+        padded[places] = symbols
+        return cls(padded, places, reach)
+
+    @classmethod
+    def from_chunks(cls, data: np.ndarray, offsets: np.ndarray, reach: int) -> Windows:
+        """For the bytes of some results of ``chunk`` end to end."""
+        symbols, ends = data.view(SYMBOL_TYPE), offsets // SYMBOL_TYPE.itemsize
+        is_target = np.ones(len(symbols), bool)
+        is_target.put(ends[:, None] + np.arange(-reach, reach), False, mode="clip")
+        return cls(symbols, np.flatnonzero(is_target), reach)
+
+    def __len__(self) -> int:
+        return len(self.places)
+
+    def chunk(self, first: int, end: int) -> bytes:
+        """Consecutive windows of one text: their symbols, and the neighbours of the first and the last."""
+        return self.symbols[self.places[first] - self.reach : self.places[end - 1] + self.reach + 1].tobytes()
+
+    def shuffled(self, random: np.random.Generator) -> Windows:
+        return Windows(self.symbols, random.permutation(self.places), self.reach)
+
+    def batches(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Contexts and targets of all places, in batches of about ``size``."""
+        sides = np.delete(np.arange(-self.reach, self.reach + 1), self.reach)[:, None]
+        for places in np.array_split(self.places, -(-len(self) // size)) if len(self) else ():
+            yield self.symbols.take(places + sides).T, self.symbols.take(places)
+
 
 class Layers(NamedTuple):
     """Views of one flat vector of weights, or of their gradient."""
@@ -32,8 +77,12 @@ class WindowNetwork:
     reach: int = 2
     embedding: int = 8
     hidden: int = 24
-    groups: int = 16
-    members: int = 32
+    groups: int = 32
+    members: int = 40
+
+    def __post_init__(self) -> None:
+        if self.symbols > np.iinfo(SYMBOL_TYPE).max:
+            raise ValueError("A symbol must fit in 16 bits.")
 
     @property
     def symbols(self) -> int:
@@ -120,13 +169,11 @@ class Trainer:
 
     def __init__(self, network: WindowNetwork, weights: np.ndarray, rate: float):
         self.weights = weights.copy()
-        self.examples = 0
         self._network, self._rate, self._steps = network, rate, 0
         self._gradient, self._mean, self._square = np.zeros((3, len(weights)), weights.dtype)
 
     def step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
         self._network.log_probabilities(self.weights, contexts, targets, self._gradient)
-        self.examples += len(targets)
         self._steps += 1
         self._mean += 0.1 * (self._gradient - self._mean)
         self._square += 0.01 * (self._gradient**2 - self._square)
