@@ -4,12 +4,12 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, assert_same_rows, records, rows_of, utc
 from vulncast.features.state import NotFittedError
-from vulncast.models.boosted import BoostedClassifier, BoostingSettings, best_iteration
+from vulncast.models.boosted import BoostedClassifier, BoostingSettings
+from vulncast.models.boosting import Booster
 from vulncast.models.evaluation import evaluate
 from vulncast.models.forest import ForestClassifier
 from vulncast.models.labels import weakly_labelled
@@ -50,7 +50,7 @@ def boosted_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def boosted(spark, larger_dir, split, boosted_dir):
     stop_words = read_table(spark, larger_dir, "stop_words")
-    return classify.train_classifier(split[0], stop_words, boosted_dir, BoostingSettings(max_iterations=5))
+    return classify.train_classifier(split[0], stop_words, boosted_dir)
 
 
 @pytest.fixture
@@ -153,24 +153,16 @@ def test_the_saved_classifier_explains_every_record(spark, boosted, boosted_dir,
 
 def test_a_single_label_is_always_predicted(spark):
     rows = records(spark, {"impact_type": "Only"}, {"impact_type": "Only", "description": "some text"})
-    model = BoostedClassifier(BoostingSettings(max_iterations=2, selection=SMALL_FOREST)).fit(rows, [])
+    model = BoostedClassifier(BoostingSettings(Booster(max_iterations=2), SMALL_FOREST)).fit(rows, [])
     assert rows_of(model.score(rows), "predicted", "probabilities") == [("Only", [1.0])] * 2
 
 
-def test_boosting_keeps_the_best_iteration_once_patience_runs_out():
-    assert best_iteration([5, 4, 3, 2], patience=2) == 4
-    assert best_iteration([5, 4, 4, 3], patience=2) == 4
-    assert best_iteration([5, 4, 4, 6, 1], patience=2) == 2
-
-
-def test_boosting_stops_early_when_there_is_nothing_to_learn_and_fits_only_once(spark, monkeypatch, tmp_path):
-    fits, fit = [], GBTClassifier.fit
-    monkeypatch.setattr(GBTClassifier, "fit", lambda booster, rows: fits.append(booster) or fit(booster, rows))
+def test_boosting_really_stops_when_there_is_nothing_to_learn(spark, tmp_path):
     alike = records(spark, *({"impact_type": label, "description": "same text"} for label in "AB" * 10))
-    settings = BoostingSettings(max_iterations=6, patience=2, row_sampling=1.0, selection=SMALL_FOREST)
+    settings = BoostingSettings(Booster(patience=2, row_sampling=1.0), SMALL_FOREST)
     BoostedClassifier(settings).fit(alike, []).save(spark, str(tmp_path))
     model = BoostedClassifier.load(spark, str(tmp_path))
-    assert (model.iterations, len(fits)) == (1, len(model.labels))
+    assert (model.iterations, len(model.training_losses)) == (1, 3)
     assert model.training_log_loss == pytest.approx(math.log(2))
     assert rows_of(model.score(alike), "probabilities") == [([0.5, 0.5],)] * 20
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vulncast.features.text_scores import OnnxSentiment
 from vulncast.functions.tagging import Keywords
 from vulncast.models.boosted import BoostingSettings
+from vulncast.models.boosting import Booster
 from vulncast.operators.dedup import unique_records
 from vulncast.plans import backtest, classify, collect, forecast, report
 from vulncast.queries.catalog import QUERIES
@@ -69,7 +70,7 @@ def run_train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the per-record classifier on the archive's labels and save it in OUTPUT."""
     records = unique_records(read_table(spark, args.input, "vuln_records"))
     stop_words = read_table(spark, args.input, "stop_words")
-    settings = BoostingSettings(args.iterations, max_training_rows=args.max_training_rows)
+    settings = BoostingSettings(Booster(max_iterations=args.iterations), max_training_rows=args.max_training_rows)
     classify.train_classifier(records, stop_words, args.output, settings)
 
 
@@ -125,7 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
     forecasting(command("report", run_report), 2).add_argument("--show", type=int, help="print this segment's report")
     command("backtest", run_backtest).add_argument("--as-of", required=True, type=datetime.fromisoformat)
     train = command("train", run_train)
-    train.add_argument("--iterations", type=int, default=BoostingSettings.max_iterations)
+    train.add_argument("--iterations", type=int, default=Booster.max_iterations)
     train.add_argument("--max-training-rows", type=int, default=BoostingSettings.max_training_rows)
     command("classify", run_classify).add_argument("--model", required=True, help="the folder that train wrote")
     command("query", run_query).add_argument("name", choices=QUERIES, metavar="NAME")

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,45 +16,29 @@ from vulncast.features.matrices import RecordFeatures
 from vulncast.features.state import NotFittedError, latest_save, load_state, new_save, save_state
 from vulncast.functions.basic import strings
 from vulncast.functions.scores import confidence_band, leading_classes, most_probable
-from vulncast.models.label_ensemble import LabelEnsemble
+from vulncast.models.boosting import Booster
+from vulncast.models.tree_ensemble import TreeEnsemble
 from vulncast.models.trees import (
     MAX_TRAINING_ROWS,
-    SEED,
     ForestSettings,
     grow_forest,
     ranked_importances,
     training_matrix,
     training_rows,
 )
+from vulncast.session import materialize
+from vulncast.sources.tables import spread
 
 EXPLAINED_FEATURES = 10
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How the trees are grown. ``patience`` is the number of iterations without a lower log-loss that ends it."""
-
-    max_iterations: int = 200
-    patience: int = 20
-    learning_rate: float = 0.05
-    max_depth: int = 7
-    min_rows_per_leaf: int = 20
-    row_sampling: float = 0.8
-    feature_sampling: float = 0.8
-    max_training_rows: int = MAX_TRAINING_ROWS
-    selection: ForestSettings = ForestSettings()
+    """The forest that selects features, the booster that learns from them, and how many rows both may see."""
 
-    def booster(self) -> GBTClassifier:
-        """MLlib's estimator with these settings."""
-        return GBTClassifier(
-            maxIter=self.max_iterations,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_rows_per_leaf,
-            subsamplingRate=self.row_sampling,
-            featureSubsetStrategy=str(float(self.feature_sampling)),
-            seed=SEED,
-        )
+    booster: Booster = Booster()
+    selection: ForestSettings = ForestSettings()
+    max_training_rows: int = MAX_TRAINING_ROWS
 
 
 @dataclass(frozen=True)
@@ -89,16 +72,16 @@ class FeatureSelection:
 
 
 class BoostedClassifier:
-    """Predicts a record's ``impact_type`` with one `LabelEnsemble` over all labels."""
+    """Predicts a record's ``impact_type`` with one `TreeEnsemble` over all labels."""
 
     def __init__(self, settings: BoostingSettings = BoostingSettings()):
         self.settings = settings
         self.labels: list[str] = []
-        self.training_log_loss: float | None = None
+        self.training_losses: list[float] = []
         self.features: RecordFeatures | None = None
         self._selected: list[int] = []
         self._scaler: StandardScalerModel | None = None
-        self._ensemble: LabelEnsemble | None = None
+        self._ensemble: TreeEnsemble | None = None
 
     def fit(self, records: DataFrame, stop_words: Sequence[str]) -> BoostedClassifier:
         """Fit features, selection, standardisation and trees on the records that have an ``impact_type``."""
@@ -110,14 +93,11 @@ class BoostedClassifier:
         # are left in: they do not move a tree's splits, and removing them would make the matrix dense.
         narrow = self._slice(selection.matrix, self._selected, "_selected")
         self._scaler = StandardScaler(inputCol="_selected", outputCol="_scaled").fit(narrow)
-        matrix = self._scaler.transform(narrow).select("_scaled", "label")
-
-        # MLlib cannot wait several iterations before it stops. A tree depends only on those before it, so cutting
-        # off the later ones gives what stopping would have.
-        grown = LabelEnsemble.fit(self.settings.booster(), matrix, "_scaled", len(self.labels))
-        losses = grown.staged_log_losses(matrix)
-        self._ensemble = grown.as_after(best_iteration(losses, self.settings.patience))
-        self.training_log_loss = losses[self.iterations - 1]
+        # The selection's matrix has a fixed layout, so a row's place in it is the same in every run.
+        key, label = F.monotonically_increasing_id().alias("key"), F.col("label").cast("int")
+        matrix = materialize(spread(self._scaler.transform(narrow).select(key, label, "_scaled")))
+        values = matrix.withColumn("values", vector_to_array("_scaled"))
+        self._ensemble, self.training_losses = self.settings.booster.fit(values, len(self.labels), len(self._selected))
         return self
 
     def score(self, records: DataFrame) -> DataFrame:
@@ -152,19 +132,24 @@ class BoostedClassifier:
         self._require_fitted()
         return self._ensemble.iterations
 
+    @property
+    def training_log_loss(self) -> float:
+        """The log-loss of the kept trees on the rows that they were grown on."""
+        return self.training_losses[self.iterations - 1]
+
     def importances(self) -> list[tuple[str, float]]:
         """The selected features with their share of the trees' importance, most important first."""
         self._require_fitted()
-        names = self.features.names
-        return ranked_importances([names[position] for position in self._selected], self._ensemble.importances())
+        names, shares = self.features.names, self._ensemble.importances(len(self._selected))
+        return ranked_importances([names[position] for position in self._selected], shares)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the trees with all preprocessing and the label names."""
         self._require_fitted()
-        summary = {"labels": self.labels, "selected": self._selected, "training_log_loss": self.training_log_loss}
+        summary = {"labels": self.labels, "selected": self._selected, "training_losses": self.training_losses}
         with new_save(spark, path) as folder:
             self._scaler.write().overwrite().save(f"{folder}/scaler")
-            self._ensemble.save(spark, folder)
+            self._ensemble.save(spark, f"{folder}/nodes")
             self.features.save(spark, f"{folder}/features")
             save_state(spark, f"{folder}/summary", summary)
 
@@ -174,16 +159,17 @@ class BoostedClassifier:
         model, folder = cls(), latest_save(spark, path)
         summary = load_state(spark, f"{folder}/summary")
         model.labels, model._selected = summary["labels"], summary["selected"]
-        model.training_log_loss = summary["training_log_loss"]
+        model.training_losses = summary["training_losses"]
         model.features = RecordFeatures.load(spark, f"{folder}/features")
         model._scaler = StandardScalerModel.load(f"{folder}/scaler")
-        model._ensemble = LabelEnsemble.load(spark, folder, "_scaled", len(model.labels))
+        model._ensemble = TreeEnsemble.load(spark, f"{folder}/nodes")
         return model
 
     def _encode_and_score(self, records: DataFrame) -> DataFrame:
         self._require_fitted()
         narrow = self._slice(self.features.transform(records), self._selected, "_selected")
-        return self._ensemble.with_probabilities(self._scaler.transform(narrow))
+        scaled = self._scaler.transform(narrow)
+        return self._ensemble.with_probabilities(scaled, vector_to_array("_scaled"), len(self._selected))
 
     @staticmethod
     def _slice(encoded: DataFrame, positions: list[int], output: str) -> DataFrame:
@@ -192,14 +178,3 @@ class BoostedClassifier:
     def _require_fitted(self) -> None:
         if self._ensemble is None:
             raise NotFittedError("Fit or load the classifier first.")
-
-
-def best_iteration(losses: Sequence[float], patience: int) -> int:
-    """How many iterations to keep: up to the best before ``patience`` in a row brought no gain, else all."""
-    best = 0
-    for iteration, loss in enumerate(losses):
-        if loss < losses[best]:
-            best = iteration
-        elif iteration - best >= patience:
-            return best + 1
-    return len(losses)
