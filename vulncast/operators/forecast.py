@@ -22,6 +22,7 @@ UNCERTAINTY_PER_YEAR = 0.15
 MIN_CERTAINTY = 0.2
 DECAY_PER_RANK = 0.08
 NOTABLE_TREND = 0.1
+COMPARED_DECIMALS = 9
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,7 @@ class Forecaster:
         """
         first, second = (self._uniform(stream) for stream in ("radius", "angle"))
         drawn = rows.withColumns({"p_before": F.col("p"), "z": F.sqrt(-2 * F.log(first)) * F.cos(math.tau * second)})
-        return self.normalize(drawn, F.col("p") + UNCERTAINTY_PER_YEAR * self._horizon * F.col("z"))
+        return self.normalize(drawn, F.col("p") + self.noise_scale * F.col("z"))
 
     def normalize(self, rows: DataFrame, weight: Column, floor: float = PROBABILITY_FLOOR) -> DataFrame:
         """Set ``p`` to ``weight`` clipped to [floor, 1] and divided by its sum over the list."""
@@ -102,11 +103,14 @@ class Forecaster:
 
     def with_confidence(self, rows: DataFrame) -> DataFrame:
         """Add ``confidence``: ``p`` weighed by trend strength, horizon and the expectations for that year."""
-        certainty = F.greatest(F.lit(MIN_CERTAINTY), 1 - UNCERTAINTY_PER_YEAR * self._horizon)
+        return rows.withColumn("confidence", F.least(F.lit(1.0), self.weighed(F.col("p"))))
+
+    def weighed(self, p: Column) -> Column:
+        """The confidence that a row would have with the probability ``p``, before it is capped at 1."""
+        certainty = F.greatest(F.lit(MIN_CERTAINTY), 1 - self.noise_scale)
         expectations = {year: self._by_risk(table, 1.0) for year, table in self.rules.year_multipliers.items()}
         expectation = lookup(F.col("target_year"), expectations, 1.0)
-        confidence = F.col("p") * (1 + F.abs("trend") * self._trend_weight) * certainty * expectation
-        return rows.withColumn("confidence", F.least(F.lit(1.0), confidence))
+        return p * (1 + F.abs("trend") * self._trend_weight) * certainty * expectation
 
     def with_factors(self, rows: DataFrame) -> DataFrame:
         """Add ``factors``, the ordered reasons for each row; the list may be empty but is never null."""
@@ -122,7 +126,7 @@ class Forecaster:
             .otherwise(nothing)
         )
         technology = reasons(self._horizon > 3, self.rules.technology_factors)
-        long_range = reasons(self._is_long_range, self.rules.long_range_factors)
+        long_range = reasons(self.is_long_range, self.rules.long_range_factors)
         return rows.withColumn("factors", F.concat(history, technology, long_range))
 
     def rank(self, rows: DataFrame) -> DataFrame:
@@ -130,7 +134,7 @@ class Forecaster:
 
         Confidences are compared at nine decimals so that the order of summation cannot break a tie.
         """
-        order = self._each_list.orderBy(F.round("confidence", 9).desc(), "class_idx")
+        order = self._each_list.orderBy(F.round("confidence", COMPARED_DECIMALS).desc(), "class_idx")
         ranked = rows.withColumn("forecast_rank", F.row_number().over(order))
         decay = 1 - DECAY_PER_RANK * (F.col("forecast_rank") - 1)
         return ranked.withColumn("confidence", F.col("confidence") * decay)
@@ -156,9 +160,19 @@ class Forecaster:
             return F.when((F.col("_length") >= first) & ~held.between(first, rule["last"]), swapped).otherwise(ranks)
 
         rows = ranked.withColumns({"_ranks": F.array(rank, *starts), "_length": F.count("*").over(self._each_list)})
-        final = F.when(self._is_long_range, F.aggregate(F.array(*rules), "_ranks", apply_rule)[0]).otherwise(rank)
+        final = F.when(self.is_long_range, F.aggregate(F.array(*rules), "_ranks", apply_rule)[0]).otherwise(rank)
         return rows.withColumn("forecast_rank", final).drop("_ranks", "_length")
 
+    @property
+    def noise_scale(self) -> Column:
+        """The standard deviation of the noise in a row's target year."""
+        return UNCERTAINTY_PER_YEAR * self._horizon
+
+    @property
+    def is_long_range(self) -> Column:
+        """Whether pinned ranks and long-range factors apply in a row's target year."""
+        return F.col("target_year") >= self.rules.long_range_year
+
     @property
     def _this_year(self) -> int:
         return as_utc(self.as_of).year
@@ -171,10 +185,6 @@ class Forecaster:
     def _trend_weight(self) -> Column:
         return F.least(self._horizon / 2, F.lit(MAX_TREND_WEIGHT))
 
-    @property
-    def _is_long_range(self) -> Column:
-        return F.col("target_year") >= self.rules.long_range_year
-
     @property
     def _each_list(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "target_year")

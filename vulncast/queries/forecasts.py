@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulncast.operators import class_scores, rankings
+from vulncast.operators import class_scores, rankings, uncertainty
 from vulncast.operators.forecast import Forecaster
 from vulncast.plans.collect import read_history
 from vulncast.plans.forecast import forecast_from_scores
@@ -186,3 +186,8 @@ def pin_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PIN_POSITIONS_SQL = _pinned_sql(_RANKED)
+
+
+def forecast_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each forecast rank can be trusted: every risk's chance of each place under the forecast's own noise."""
+    return uncertainty.rank_chances(_base(spark, data_dir), FORECASTER)

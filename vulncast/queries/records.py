@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulncast.operators import dedup, keyword_rules, rolling, sketches, summaries
+from vulncast.operators import dedup, keyword_rules, rolling, sketches, summaries, topics
 from vulncast.operators.advisories import with_severity
 from vulncast.plans import archive
 from vulncast.queries import sql_fragments as sql
 from vulncast.queries.settings import AS_OF, TIMELINE_GRAINS
+from vulncast.rules.categories import TOPIC_PATTERNS
 from vulncast.session import new_run_folder
 from vulncast.sources.tables import read_table, spread
 
@@ -217,6 +218,33 @@ CATEGORY_TRENDS_SQL = f"""
     LEFT JOIN shares p ON p.category = m.category AND p.published_month + INTERVAL 1 MONTH = m.published_month"""
 
 
+def technology_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which technology topics go with which risk categories, within records and from month to month."""
+    return topics.topics_by_category(spread(_records(spark, data_dir)))
+
+
+TECHNOLOGY_CORRELATION_SQL = f"""
+    WITH tagged AS (
+        SELECT date_trunc('month', {sql.PUBLISHED_DAY}) AS month, {sql.CATEGORY} AS own_category, topic,
+               regexp_matches(coalesce(description, ''), pattern, 'i') AS on_topic
+        FROM ({DEDUP_RECORDS_SQL}),
+             {sql.values((name, "|".join(patterns)) for name, patterns in TOPIC_PATTERNS.items())} AS t(topic, pattern)
+        WHERE published_date IS NOT NULL
+    ), monthly AS (
+        SELECT topic, category, count(*) AS n, count_if(on_topic) AS t, count_if(own_category = category) AS c,
+               count_if(on_topic AND own_category = category) AS together
+        FROM tagged, (SELECT DISTINCT own_category AS category FROM tagged) GROUP BY topic, category, month
+    ), centred AS (
+        SELECT *, t / n - sum(t) OVER pair / sum(n) OVER pair AS x, c / n - sum(c) OVER pair / sum(n) OVER pair AS y
+        FROM monthly WINDOW pair AS (PARTITION BY topic, category)
+    )
+    SELECT topic, category, CAST(sum(together) AS BIGINT) AS records, CAST(sum(t) AS BIGINT) AS topic_records,
+           CAST(sum(c) AS BIGINT) AS category_records, sum(together) * sum(n) / (sum(t) * sum(c)) AS lift,
+           CASE WHEN min(t / n) < max(t / n) AND min(c / n) < max(c / n)
+                THEN round(sum(n * x * y) / sqrt(sum(n * x * x) * sum(n * y * y)), 9) END AS correlation
+    FROM centred GROUP BY topic, category HAVING sum(t) > 0"""
+
+
 def rolling_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its source's trailing 30-day mean severity and record count."""
     trends = rolling.source_trends(_records(spark, data_dir))

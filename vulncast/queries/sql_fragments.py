@@ -42,4 +42,6 @@ def instant(text: str) -> str:
 
 def values(rows: Iterable[Iterable]) -> str:
     """A table literal of numbers, plain strings and lists of them."""
-    return "(VALUES {})".format(", ".join("({})".format(", ".join(map(repr, row))) for row in rows))
+    listed = ", ".join("({})".format(", ".join(map(repr, row))) for row in rows)
+    # Unlike Python, SQL does not double a backslash.
+    return f"(VALUES {listed})".replace("\\\\", "\\")
