@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all rows that the stage before it kept, and but for the last
-returns the columns of ``documents``; other columns are left out. Stages accept nulls in any column, repeated rows and
-empty tables, with the results that their operators describe.
+returns the columns of ``documents``; other columns are left out. Every stage reads texts whole, however long they are,
+accepts nulls in any column, and gives an empty result for an empty table.
 """
 
 from __future__ import annotations
@@ -14,24 +14,31 @@ from vulncast.llm import line_dedup, packing, quality, secret_scan, simhash
 from vulncast.llm.corpus import read_documents
 from vulncast.llm.queries import END_ID
 from vulncast.session import new_run_folder
+from vulncast.sources.filesystem import Folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, among them those with a null or empty text."""
+    """Drop the documents that the quality rules reject, such as null or empty texts. Repeated rows fare alike."""
     return quality.judge_quality(docs.select(*COLUMNS)).where("kept").select(*COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that nearly repeat an earlier one. A document that loses all of its lines goes with them."""
+    """Take out lines that nearly repeat an earlier one. A document that loses all of its lines goes with them.
+
+    A null or blank text has no lines to lose and stays. Repeated rows are one document, and fare alike.
+    """
     cleaned = line_dedup.remove_repeated_lines(docs.select(*COLUMNS))
     emptied = (F.col("n_lines") > 0) & (F.size("removed_lines") == F.col("n_lines"))
     return _recounted(cleaned.where(~emptied))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that with the smallest ``doc_id``."""
+    """Keep one row of each group of near duplicates: that with the smallest ``doc_id``, null last.
+
+    Of repeated rows one stays, and so does one of all null, empty and blank texts.
+    """
     return simhash.drop_near_duplicates(docs.select(*COLUMNS))
 
 
@@ -41,8 +48,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every document, with their checksum and their place in a sequence."""
-    return packing.place_pieces(packing.cut_pieces(docs, END_ID)).withColumn("ids_crc32", F.crc32("ids"))
+    """The token ids of every piece of every document, with their checksum and their place in a sequence.
+
+    Every row is packed, repeated or not. A null or empty text is just the end id.
+    """
+    return packing.pack_documents(docs, END_ID)
 
 
 STAGES = [
@@ -55,12 +65,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of ``sf_dir``, storing each one's result in the shared folder."""
-    folder, docs = new_run_folder(spark, "corpus"), read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    """Apply the stages to the ``documents`` of ``sf_dir``. Only the last one's result stays in the shared folder."""
+    docs, results = read_documents(spark, sf_dir), Folder(spark, new_run_folder(spark, "corpus"))
+    with Folder.scratch(spark, "corpus-stages") as scratch:
+        for name, stage in STAGES:
+            docs = (results if name == STAGES[-1][0] else scratch).store(name, stage(spark, docs, sf_dir))
     return docs
 
 

@@ -1,11 +1,18 @@
+from collections import Counter
+
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import documents, odd_rows, packed, prose, tokenizer_path, with_extras, write_table
+from tests.llm.support import documents, long_runs, odd_rows, packed, prose, tokenizer_path, with_extras, write_table
+from tests.llm.test_line_dedup import by_brute_force as lines_by_brute_force
+from tests.llm.test_packing import ids_by_library
+from tests.llm.test_quality import kept_by_brute_force
 from tests.support import assert_rows, rows_of
 
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
+ODD_ROWS = odd_rows() + [(200 + doc_id, text) for doc_id, text in long_runs()]
 
 
 def test_the_decisions_of_every_stage_reach_the_sequences(spark, tmp_path):
@@ -27,14 +34,45 @@ def test_the_decisions_of_every_stage_reach_the_sequences(spark, tmp_path):
     assert_rows(result, expected, "doc_id", "ids")
 
 
+def applied(spark, name, rows):
+    docs = with_extras(documents(spark, rows), "kept", "secrets", "n_lines", "tag", "key", "ids")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    assert name == NAMES[-1] or result.dtypes == documents(spark, []).dtypes
+    return result.toArrow()
+
+
+def test_quality_rules_on_odd_rows(spark):
+    expected = [row for row in ODD_ROWS if kept_by_brute_force(row[1])]
+    assert_rows(applied(spark, "quality_rules", ODD_ROWS), expected, "doc_id", "text")
+
+
+def test_line_dedup_on_odd_rows(spark):
+    cleaned = [(n, text) for n, text, lines, gone in lines_by_brute_force(ODD_ROWS) if not gone or len(gone) < lines]
+    expected = [(doc_id, text, None if text is None else len(text)) for doc_id, text in cleaned]
+    assert_rows(applied(spark, "line_dedup", ODD_ROWS), expected, "doc_id", "text", "n_chars")
+
+
+def test_near_dedup_on_odd_rows(spark):
+    # No two of these texts are near each other without having the same words.
+    last_first = sorted(ODD_ROWS, key=lambda row: (row[0] is None, row[0]), reverse=True)
+    expected = {tuple((text or "").encode().split()): (doc_id, text) for doc_id, text in last_first}.values()
+    assert_rows(applied(spark, "simhash_near_dedup", ODD_ROWS), expected, "doc_id", "text")
+
+
+def test_secret_scans_on_odd_rows(spark):
+    assert_rows(applied(spark, "secret_scans", ODD_ROWS), ODD_ROWS, "doc_id", "text")
+
+
+def test_packing_on_odd_rows(spark):
+    pieces = rows_of(applied(spark, "packing", ODD_ROWS), "doc_id", "start", "ids")
+    found = [(n, start, np.frombuffer(ids, "<u4").tolist()) for n, start, ids in pieces]
+    expected = Counter((n, *placed) for n, ids in ids_by_library(ODD_ROWS) for placed in enumerate(ids))
+    assert Counter((n, *placed) for n, start, ids in found for placed in enumerate(ids, start)) == expected
+
+
 @pytest.mark.parametrize("name", NAMES)
-def test_a_stage_takes_odd_rows_and_empty_tables(spark, name):
-    stage = dict(corpus_pipeline.STAGES)[name]
-    plain = documents(spark, odd_rows())
-    result = stage(spark, with_extras(plain, "kept", "secrets", "n_lines", "tag", "ids"), "unused")
-    assert (100,) in rows_of(result, "doc_id")
-    assert name == NAMES[-1] or result.dtypes == plain.dtypes
-    assert_rows(stage(spark, documents(spark, []), "unused"), [])
+def test_a_stage_takes_an_empty_table(spark, name):
+    assert_rows(applied(spark, name, []), [])
 
 
 def test_changed_texts_are_counted_again(spark):

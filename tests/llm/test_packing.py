@@ -1,10 +1,11 @@
 import zlib
 from collections import Counter
-from itertools import groupby, product
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import (
@@ -12,41 +13,38 @@ from tests.llm.support import (
     documents,
     odd_rows,
     packed,
+    pieces_of,
     sample_rows,
+    sequence_lengths,
     tokenizer_path,
     with_extras,
+    write_table,
 )
 from tests.support import assert_rows, assert_same_rows, rows_of
 from vulncast.llm import packing, queries
-from vulncast.sources.tables import constant_table
+from vulncast.llm.pieces import assemble_sequences, cut_pieces
 
 repeatable = settings(deadline=None, database=None, derandomize=True)
 
 
-def pieces_by_library(rows, longest):
+def ids_by_library(rows):
     tokenizer = Tokenizer.from_file(tokenizer_path(packing.DEFAULT_TOKENIZER))
-    for doc_id, text in rows:
-        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
-        for start in range(0, len(ids), longest):
-            piece = ids[start : start + longest]
-            yield doc_id, start, len(piece), len(ids), packed(piece)
+    return [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in rows]
 
 
-def sequence_lengths(placed):
-    """The length of each sequence, after checking that its pieces follow each other from 0."""
-    lengths = []
-    for sequence, pieces in groupby(rows_of(placed, "sequence_id", "offset", "length"), lambda piece: piece[0]):
-        assert sequence == len(lengths)
-        lengths.append(0)
-        for _, offset, length in pieces:
-            assert offset == lengths[-1]
-            lengths[-1] += length
-    return lengths
+def fills(placed):
+    """The length of each sequence, after checking that they are numbered from 0."""
+    lengths = sequence_lengths(placed)
+    assert list(lengths) == list(range(len(lengths)))
+    return list(lengths.values())
 
 
-def pieces_of(spark, lengths):
-    rows = [(doc_id, 0, length, packed([doc_id] * (length or 0))) for doc_id, length in enumerate(lengths)]
-    return constant_table(spark, rows, "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY")
+def assert_each_id_is_in_one_piece(placed, ids_by_document):
+    covered = Counter()
+    for doc_id, start, length, checksum in rows_of(placed, "doc_id", "start", "length", "ids_crc32"):
+        assert (start, checksum) == (covered[doc_id], zlib.crc32(packed(ids_by_document[doc_id][start:][:length])))
+        covered[doc_id] += length
+    assert covered == {doc_id: len(ids) for doc_id, ids in ids_by_document.items()}
 
 
 @repeatable
@@ -61,47 +59,78 @@ def test_the_fill_is_the_best_of_all_multisets(stock, room):
 @repeatable
 @given(st.dictionaries(st.integers(1, 50), st.integers(1, 10**12)))
 def test_few_patterns_use_up_any_histogram(histogram):
-    patterns, used = list(packing.plan_patterns(histogram, 50)), Counter()
-    for copies, repeats in patterns:
-        assert sum(length * count for length, count in copies.items()) <= 50
+    patterns, used = list(packing.plan_patterns(histogram, 50, max_slack=50)), Counter()
+    for copies, repeats, cut in patterns:
+        assert sum(length * count for length, count in copies.items()) <= 50 and not cut
         used.update({length: count * repeats for length, count in copies.items()})
     assert used == Counter(histogram) and len(patterns) <= 64 * len(histogram)
 
 
-def test_it_fills_what_first_fit_decreasing_cannot(spark):
-    assert sequence_lengths(packing.place_pieces(pieces_of(spark, [5, 4, 4, 3, 2, 2]), capacity=10)) == [10, 10]
+@repeatable
+@given(st.dictionaries(st.integers(1, 50), st.integers(1, 10**12)), st.integers(0, 3))
+def test_cuts_fill_every_sequence_but_the_last_with_few_patterns(histogram, max_slack):
+    patterns = list(packing.plan_patterns(histogram, 50, max_slack))
+    filled = [(50 if cut else sum(copies.elements()), repeats) for copies, repeats, cut in patterns]
+    assert sum(fill * repeats for fill, repeats in filled) == sum(length * n for length, n in histogram.items())
+    assert sum(repeats for fill, repeats in filled if fill < 50 - max_slack) <= 1 and len(patterns) <= 64 * 50
+
+
+def test_it_fills_what_first_fit_decreasing_cannot_without_a_cut(spark):
+    placed = packing.place_pieces(pieces_of(spark, [5, 4, 4, 3, 2, 2]), capacity=10).toArrow()
+    assert (fills(placed), len(placed)) == ([10, 10], 6)
 
 
 def test_a_common_length_is_placed_alike_under_any_partitioning(spark, as_on_a_cluster):
-    pieces = pieces_of(spark, [7 if n % 2 else 1 + n % 40 for n in range(3000)])
-    placed = packing.place_pieces(pieces, capacity=64)
-    assert set(sequence_lengths(placed)[:-12]) <= {63, 64}
-    assert_same_rows(packing.place_pieces(pieces.repartition(5), capacity=64), placed)
+    lengths = [37 if n % 2 else 1 + n % 60 for n in range(3000)]
+    placed = packing.place_pieces(pieces_of(spark, lengths), capacity=64).toArrow()
+    assert set(fills(placed)[:-1]) == {64}
+    assert_each_id_is_in_one_piece(placed, {n: [n] * length for n, length in enumerate(lengths)})
+    assert all(zlib.crc32(ids) == checksum for ids, checksum in rows_of(placed, "ids", "ids_crc32"))
+    assert_same_rows(packing.place_pieces(pieces_of(spark, lengths).repartition(5), capacity=64), placed)
+
+
+@pytest.mark.parametrize("tokens", [1400, 2100])
+def test_documents_of_one_awkward_length_are_cut_to_fill(spark, tmp_path, tokens):
+    words = "the of and to in is it that for was on".split()
+    rows = [(n, " ".join(words[(n + place * place) % 11] for place in range(tokens - 1))) for n in range(200)]
+    result = queries.packed_sequences(spark, write_table(tmp_path, "documents", documents(spark, rows))).toArrow()
+    assert_each_id_is_in_one_piece(result, dict(ids_by_library(rows)))
+    assert sum(fills(result)) == 200 * tokens > 0.98 * 4096 * len(fills(result))
 
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     for lengths, expected in ([8, 4, 8], [[0] * 8, [2] * 8, [1] * 4]), ([2, 3], [[1, 1, 1, 0, 0, 9, 9, 9]]):
-        sequences = packing.assemble_sequences(packing.place_pieces(pieces_of(spark, lengths), 8), pad_id=9, capacity=8)
-        assert_rows(sequences, enumerate(map(packed, expected)), "sequence_id", "ids")
+        placed = packing.place_pieces(pieces_of(spark, lengths), 8)
+        assert_rows(assemble_sequences(placed, 9, 8), enumerate(map(packed, expected)), "sequence_id", "ids")
+    partly_null = placed.withColumn("ids", F.when(F.col("length") == 3, F.col("ids")))
+    assert_rows(assemble_sequences(partly_null, 9, 8), [(None, 5)], "ids", "n_tokens")
 
 
 def test_odd_rows(spark):
-    pieces = packing.cut_pieces(with_extras(documents(spark, odd_rows()), "start", "length"), 2, longest=128)
-    placed = packing.place_pieces(with_extras(pieces, "offset", "rank", "tag", "piece", "copies"), capacity=128)
-    assert_rows(placed, pieces_by_library(odd_rows(), 128), "doc_id", "start", "length", "doc_tokens", "ids")
-    assert max(sequence_lengths(placed)) == 128
-    assert_extras_survive(placed, "rank", "tag", "piece", "copies")
+    docs = with_extras(documents(spark, odd_rows()), "start", "length")
+    names = ("rank", "tag", "piece", "copies", "skip", "taken")
+    pieces = with_extras(cut_pieces(docs, 2, packing.DEFAULT_TOKENIZER, 128), "offset", *names)
+    placed = packing.place_pieces(pieces, capacity=128, max_padding=1)
+    expected = [
+        (doc_id, start, len(ids[start : start + 128]), len(ids), packed(ids[start : start + 128]))
+        for doc_id, ids in ids_by_library(odd_rows())
+        for start in range(0, len(ids), 128)
+    ]
+    assert_rows(placed, expected, "doc_id", "start", "length", "doc_tokens", "ids")
+    assert max(fills(placed)) == 128
+    assert_extras_survive(placed, *names)
 
 
 def test_an_empty_table_and_impossible_lengths(spark):
-    assert_rows(packing.place_pieces(packing.cut_pieces(documents(spark, []), 2)), [])
+    placed = packing.pack_documents(documents(spark, []), 2)
+    assert_rows(placed, [])
+    assert_rows(assemble_sequences(placed, 0, 8), [])
     with pytest.raises(ValueError, match="3 pieces"):
         packing.place_pieces(pieces_of(spark, [0, 3, 9, None]), capacity=8)
 
 
 def test_the_query_on_sample_documents(spark, larger_dir):
-    result = queries.packed_sequences(spark, larger_dir).toArrow()
-    expected = [(*place, zlib.crc32(ids)) for *place, ids in pieces_by_library(sample_rows(larger_dir), 4096)]
-    assert_rows(result, expected, "doc_id", "start", "length", "doc_tokens", "ids_crc32")
-    lengths = sequence_lengths(result)
-    assert max(lengths) == 4096 and sum(lengths) > 0.99 * 4096 * len(lengths)
+    result, expected = queries.packed_sequences(spark, larger_dir).toArrow(), ids_by_library(sample_rows(larger_dir))
+    assert_each_id_is_in_one_piece(result, dict(expected))
+    assert set(rows_of(result, "doc_id", "doc_tokens")) == {(doc_id, len(ids)) for doc_id, ids in expected}
+    assert max(fills(result)) == 4096 and sum(fills(result)) > 0.99 * 4096 * len(fills(result))

@@ -3,110 +3,135 @@
 Pieces of equal length are interchangeable, so the sequences are planned on the histogram of lengths, which has at most
 ``capacity`` entries at any corpus size. The plan is a list of patterns, each a multiset of lengths with a number of
 repeats. Spark numbers the pieces of each length and looks their places up in it (after Gupta and Ho, 1999, and
-Fleszar and Hindi, 2002).
+Fleszar and Hindi, 2002). Only where even the best multiset leaves too much slack is one more piece cut to fill it.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vulncast.llm.batches import ID_TYPE, SLICE_BYTES, IdLists, bytes_of, map_batches, offsets_of, runs
-from vulncast.llm.corpus import valid_text
-from vulncast.llm.vocabularies import JsonTokenizer, Shipped
+from vulncast.llm.batches import ID_TYPE
+from vulncast.llm.expressions import quotient
+from vulncast.llm.pieces import cut_pieces
 from vulncast.operators.skew import number_rows
 from vulncast.session import materialize
 from vulncast.sources.tables import constant_table
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 4096
-_PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
-_SLOTS = "slot_length BIGINT, first_rank BIGINT, last_rank BIGINT, copies BIGINT, first_sequence BIGINT, lead BIGINT"
+MAX_PADDING = 0.005
 
 
 class Pattern(NamedTuple):
-    """``repeats`` sequences that each hold ``copies[length]`` pieces of every length."""
+    """``repeats`` sequences that each hold ``copies[length]`` pieces of every length.
+
+    Unless ``cut`` is 0, the start of one more piece of that length fills each of them up.
+    """
 
     copies: Mapping[int, int]
     repeats: int
+    cut: int = 0
 
 
-def cut_pieces(docs: DataFrame, end_id: int, tokenizer: str = DEFAULT_TOKENIZER, longest: int = CAPACITY) -> DataFrame:
-    """Encode each whole text, append ``end_id``, and cut it after every ``longest`` ids.
-
-    Gives ``doc_id``, the piece's ``start`` and ``length``, the ``doc_tokens`` of its document, and its packed ``ids``.
-    Every row is a document, even with a null or repeated ``doc_id``; a null or empty text is just ``end_id``. If most
-    documents fill little more than half a sequence, a smaller ``longest`` trades more cuts for less padding.
-    """
-    encoder = Shipped.read(tokenizer, JsonTokenizer)
+class _Stock(NamedTuple):
+    """What is left after ``skip`` ids of the given pieces of the length ``source`` with these ranks."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, end in runs(bytes_of(batch["text"])[1], SLICE_BYTES):
-                whole = encoder.get().encode(batch["text"][first:end]).ending_with(end_id)
-                counts = -(-whole.lengths() // longest)
-                owner = np.repeat(np.arange(end - first), counts)
-                starts = (np.arange(len(owner)) - offsets_of(counts)[owner]) * longest
-                pieces = IdLists(whole.ids, np.append(whole.offsets[owner] + starts, len(whole.ids)))
-                place = {"doc_id": batch["doc_id"].take(first + owner), "start": starts, "length": pieces.lengths()}
-                yield pa.record_batch({**place, "doc_tokens": whole.lengths()[owner], "ids": pieces.pack()})
+    source: int
+    first_rank: int
+    last_rank: int
+    skip: int
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")), cut, _PIECES)
 
+class _Seats(NamedTuple):
+    """Seats for ``taken`` ids, ``copies`` in each sequence and ``lead`` ids into it, of which ``filled`` are in use."""
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add the ``sequence_id`` of each piece and its ``offset`` there; both count from 0 without gaps.
+    taken: int
+    copies: int
+    first_sequence: int
+    lead: int
+    filled: int = 0
 
-    Needs ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; other columns are shuffled only once. Pieces of
-    one length are dealt out in order of ``doc_id`` and ``start``, so partitioning does not change the result.
-    Repeated pieces each get a place. A length that most pieces share is numbered by many tasks.
-    """
-    carried = F.struct(pieces.drop("sequence_id", "offset")["*"]).alias("piece")
-    stored = materialize(pieces.select(carried, F.monotonically_increasing_id().alias("tag")))
-    sizes = stored.select("tag", "piece.length", "piece.doc_id", "piece.start", F.xxhash64("piece").alias("content"))
-    places = _places(materialize(sizes), capacity)
-    return stored.join(places.hint("shuffle_hash"), "tag").select("piece.*", "sequence_id", "offset")
 
+def pack_documents(
+    docs: DataFrame, end_id: int, tokenizer: str = DEFAULT_TOKENIZER, capacity: int = CAPACITY, keep_ids: bool = True
+) -> DataFrame:
+    """``cut_pieces`` and then ``place_pieces``, which say what becomes of odd rows."""
+    return place_pieces(cut_pieces(docs, end_id, tokenizer, capacity).drop("piece"), capacity, keep_ids=keep_ids)
 
-def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """A row for each ``sequence_id``: its packed ``ids``, ``n_tokens`` before padding, and its pieces' ``offsets``.
 
-    A sequence is padded to ``capacity`` unless its length is a power of two.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
-    sequences = placed.groupBy("sequence_id").agg(in_order, F.sum("length").alias("n_tokens"))
-    used = F.col("n_tokens")
-    missing = F.when(F.bit_count(used) == 1, 0).otherwise(capacity - used).cast("int")
-    padding = F.substring(F.lit(np.full(capacity, pad_id, ID_TYPE).tobytes()), 1, missing * ID_TYPE.itemsize)
-    ids = F.concat(F.aggregate("pieces.ids", F.lit(b""), lambda done, piece: F.concat(done, piece)), padding)
-    return sequences.select("sequence_id", ids.alias("ids"), used, F.col("pieces.offset").alias("offsets"))
+def place_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, max_padding: float = MAX_PADDING, keep_ids: bool = True
+) -> DataFrame:
+    """Add each piece's ``ids_crc32``, its ``sequence_id`` and its ``offset`` there; both count from 0 without gaps.
 
+    Needs ``doc_id``, ``start``, ``ids`` and a ``length`` from 1 to ``capacity``. Pieces are cut further where needed to
+    leave at most the share ``max_padding`` of any sequence but the last unused; at 1 none is. Each part then has a row
+    with its own ``start``, ``length`` and ``ids``. Other columns are shuffled once; without ``keep_ids``, only the ids
+    of lengths that get cut are.
 
-def plan_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
+    Pieces of one length are dealt out in order of ``doc_id`` and ``start``, so partitioning does not change the result.
+    Repeated pieces each get a place, null ids have a null checksum, and an empty table stays empty. A length that most
+    pieces share is numbered by many tasks.
+    """
+    carried = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("sequence_id", "offset")
+    stored = materialize(carried.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("tag")))
+    sizes = materialize(stored.select("tag", "piece.length", "piece.doc_id", "piece.start", "piece.ids_crc32"))
+    histogram = dict(sizes.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
+    patterns = list(plan_patterns(histogram, capacity, int(max_padding * capacity)))
+
+    piece = F.col("piece")
+    if not keep_ids:
+        may_be_cut = piece["length"].isin([*{pattern.cut for pattern in patterns}])
+        stored = stored.withColumn("piece", piece.withField("ids", F.when(may_be_cut, piece["ids"])))
+    placed = stored.join(_places(sizes, _slots(histogram, patterns, capacity)).hint("shuffle_hash"), "tag")
+    first_byte, size = ((F.col(name) * ID_TYPE.itemsize).cast("int") for name in ("skip", "taken"))
+    ids = F.substring(piece["ids"], first_byte + 1, size)
+    part = piece.withField("start", piece["start"] + F.col("skip")).withField("length", F.col("taken"))
+    part = part.withField("ids", ids).withField("ids_crc32", F.crc32(ids))
+    result = placed.withColumn("piece", F.when(F.col("taken") < piece["length"], part).otherwise(piece))
+    return result.select("piece.*", "sequence_id", "offset").drop(*([] if keep_ids else ["ids"]))
+
+
+def plan_patterns(histogram: Mapping[int, int], capacity: int, max_slack: int) -> Iterator[Pattern]:
     """Use up the pieces that ``histogram`` counts by length, leaving the least slack in one sequence after another.
 
     Each pattern starts with the longest piece that is left, as that is the hardest to place, and repeats while its
     lengths last. That at least halves the count of one length, so there are at most 64 patterns for each length.
+
+    Slack beyond ``max_slack`` is filled from the longest other piece. What is left of such pieces is planned in the
+    same way afterwards; there are at most half as many of them.
     """
-    left, lengths = dict(histogram), sorted(histogram)
-    while lengths:
-        longest = lengths[-1]
-        room = capacity - longest
-        fitting = reversed(lengths[: bisect_right(lengths, room)])
-        copies = Counter([longest]) + closest_fill(((n, left[n] - (n == longest)) for n in fitting), room)
-        repeats = min(left[length] // count for length, count in copies.items())
-        for length, count in copies.items():
-            left[length] -= count * repeats
-            if not left[length]:
-                lengths.remove(length)
-        yield Pattern(copies, repeats)
+    left = Counter(histogram)
+    while left:
+        lengths, offcuts = sorted(left), Counter()
+        while lengths:
+            longest = lengths[-1]
+            room = capacity - longest
+            fitting = reversed(lengths[: bisect_right(lengths, room)])
+            copies = Counter([longest]) + closest_fill(((n, left[n] - (n == longest)) for n in fitting), room)
+            slack, cut = capacity - sum(length * count for length, count in copies.items()), 0
+            if slack > max_slack:
+                cut = next((length for length in reversed(lengths) if left[length] > copies[length]), 0)
+                if offcuts and not cut:
+                    break
+            used = copies + Counter([cut] if cut else [])
+            repeats = min(left[length] // count for length, count in used.items())
+            for length, count in used.items():
+                left[length] -= count * repeats
+                if not left[length]:
+                    lengths.remove(length)
+            if cut:
+                offcuts[cut - slack] += repeats
+            yield Pattern(copies, repeats, cut)
+        left += offcuts
 
 
 def closest_fill(stock: Iterable[tuple[int, int]], room: int) -> Counter[int]:
@@ -133,29 +158,44 @@ def closest_fill(stock: Iterable[tuple[int, int]], room: int) -> Counter[int]:
     return chosen
 
 
-def _places(sizes: DataFrame, capacity: int) -> DataFrame:
-    histogram = dict(sizes.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
-    # The size of this table depends on the capacity alone; see ``plan_patterns``.
-    slots = F.broadcast(constant_table(sizes.sparkSession, _slots(plan_patterns(histogram, capacity)), _SLOTS))
-    ranked = number_rows(sizes, ["length"], ["doc_id", "start", "content", "tag"], "rank")
-    fits = (F.col("length") == F.col("slot_length")) & F.col("rank").between(F.col("first_rank"), F.col("last_rank"))
-    turn = F.col("rank") - F.col("first_rank")
-    return ranked.join(slots, fits).select(
+def _places(sizes: DataFrame, slots: Iterable[tuple[int, ...]]) -> DataFrame:
+    """For each part of each piece's ``tag``: the ids to ``skip``, how many are ``taken``, and where they go."""
+    columns = ", ".join(f"{name} BIGINT" for name in (*_Stock._fields, *_Seats._fields))
+    # The size of this table is bounded by the capacity, whatever the corpus; see ``plan_patterns``.
+    plan = F.broadcast(constant_table(sizes.sparkSession, slots, columns))
+    ranked = number_rows(sizes, ["length"], ["doc_id", "start", "ids_crc32", "tag"], "rank")
+    fits = (F.col("length") == F.col("source")) & F.col("rank").between(F.col("first_rank"), F.col("last_rank"))
+    seat = F.col("filled") + F.col("rank") - F.col("first_rank")
+    return ranked.join(plan, fits).select(
         "tag",
-        (F.col("first_sequence") + F.call_function("div", turn, F.col("copies"))).alias("sequence_id"),
-        (F.col("lead") + turn % F.col("copies") * F.col("length")).alias("offset"),
+        "skip",
+        "taken",
+        (F.col("first_sequence") + quotient(seat, F.col("copies"))).alias("sequence_id"),
+        (F.col("lead") + seat % F.col("copies") * F.col("taken")).alias("offset"),
     )
 
 
-def _slots(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
-    """For each length of each pattern: the ranks of the pieces that it takes, and where the first of them goes."""
-    taken, sequence = Counter(), 0
+def _slots(histogram: Mapping[int, int], patterns: Iterable[Pattern], capacity: int) -> Iterator[tuple[int, ...]]:
+    """Which ranks of which given pieces take the seats of each pattern."""
+    stocks = defaultdict(deque, {length: deque([_Stock(length, 1, count, 0)]) for length, count in histogram.items()})
+
+    def fill(seats: _Seats, length: int, count: int) -> Iterator[tuple[int, ...]]:
+        while seats.filled < count:
+            whole = stocks[length].popleft()
+            used = whole._replace(last_rank=min(whole.last_rank, whole.first_rank + count - seats.filled - 1))
+            if used != whole:
+                stocks[length].appendleft(whole._replace(first_rank=used.last_rank + 1))
+            if seats.taken < length:
+                stocks[length - seats.taken].append(used._replace(skip=used.skip + seats.taken))
+            yield *used, *seats
+            seats = seats._replace(filled=seats.filled + used.last_rank - used.first_rank + 1)
+
+    sequence = 0
     for pattern in patterns:
         lead = 0
         for length, copies in sorted(pattern.copies.items(), reverse=True):
-            yield length, taken[length] + 1, taken[length] + copies * pattern.repeats, copies, sequence, lead
-            taken[length] += copies * pattern.repeats
+            yield from fill(_Seats(length, copies, sequence, lead), length, copies * pattern.repeats)
             lead += copies * length
+        if pattern.cut:
+            yield from fill(_Seats(capacity - lead, 1, sequence, lead), pattern.cut, pattern.repeats)
         sequence += pattern.repeats

@@ -121,8 +121,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens."""
-    pieces = packing.cut_pieces(read_documents(spark, data_dir), END_ID).withColumn("ids_crc32", F.crc32("ids"))
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
+    placed = packing.pack_documents(read_documents(spark, data_dir), END_ID, keep_ids=False)
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

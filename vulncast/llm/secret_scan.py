@@ -77,7 +77,8 @@ def find_secrets(
 
     Places count code points from 0, and ``end`` is exclusive. Spans are ordered by start, then by kind as listed;
     those of one kind never overlap. The patterns of ``allow_list`` suppress finds by entropy, never finds by form.
-    A null or empty text has no secrets, and repeated rows are scanned like any other.
+    A null or empty text has no secrets, and a very long one is scanned to its end. Repeated rows are scanned like any
+    other, and an empty table stays empty.
     """
     found = [_by_form(form, rank) for rank, form in enumerate(forms)]
     found += [_by_entropy(kind, rank, allow_list) for rank, kind in enumerate(classes, len(forms))]

@@ -34,7 +34,8 @@ def encode(docs: DataFrame, model: str = DEFAULT_MODEL, begin_and_end: bool = Tr
     """Add the packed ``ids`` of each whole text and their number, ``n_tokens``.
 
     Every row is encoded on its own, repeated or not, and nothing is shuffled. A null or empty text has only the
-    begin and end ids. The model must be of merge type, with byte fallback and without normalisation.
+    begin and end ids, a very long one is not cut, and an empty table stays empty. The model must be of merge type,
+    with byte fallback and without normalisation.
     """
     codec = Shipped.read(model, PieceCodec)
 

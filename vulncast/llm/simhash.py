@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vulncast.functions.basic import any_of, first_that_applies, lookup
 from vulncast.llm.batches import with_computed
-from vulncast.llm.bloom import without
+from vulncast.llm.bloom import likely_among, without
 from vulncast.llm.corpus import id_order, whole_text
 from vulncast.llm.expressions import constant_array
 from vulncast.operators.aliases import connected_components
@@ -137,6 +137,7 @@ def near_duplicate_groups(
     A component is all that chains of links connect, and is named after its smallest ``doc_id``; that is null only if
     all of its ids are. Exactly one row of each component is kept, even among repeated rows. Null, empty and blank
     texts have the fingerprint zero and link like any other. Copies are reduced to one fingerprint before the search.
+    Very long texts are fingerprinted whole, and an empty table stays empty.
     """
     groups = _groups(_fingerprinted(docs.select("doc_id", "text"), shingle_words), max_distance)
     hexadecimal = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
@@ -146,10 +147,16 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with their own columns."""
-    rows = _fingerprinted(docs.select("doc_id", "text", F.struct("*").alias("row")), shingle_words)
-    dropped = _groups(materialize(rows.drop("row")), max_distance).where(~F.col("kept"))
-    return without(rows, materialize(dropped.select("tag"))).select("row.*")
+    """The rows that ``near_duplicate_groups`` keeps, with their own columns. Only keys and fingerprints are stored."""
+    key = F.struct("doc_id", F.xxhash64("text").alias("content")).alias("key")
+    groups = _groups(_fingerprinted(docs.select("doc_id", "text", key), shingle_words), max_distance)
+    fates = groups.groupBy("key").agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
+    thinned = materialize(fates.where(~F.col("all_stay")))
+    rows, repeated = docs.select(key, F.struct("*").alias("row")), thinned.where("one_stays").select("key")
+    remaining = without(rows, thinned.select("key"))
+    if not repeated.isEmpty():
+        remaining = remaining.union(likely_among(rows, repeated).join(repeated, "key", "semi").dropDuplicates(["key"]))
+    return remaining.select("row.*")
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
