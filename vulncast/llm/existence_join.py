@@ -11,75 +11,97 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulncast.operators.skew import sized_lookup
-from vulncast.session import materialize
+from vulncast.session import materialize, shuffle_width
 
 BLOCK_ROWS = 512
+# A block is named by one number: its key in these lowest bits, then whether its list is long, then its place there.
+KEY_BITS = 40
 _GROWTH = 16
 _ASKERS_PER_RESIDENT = 32
 # A list is dealt into one block for this many of its rows in a sample. That only spreads the work; all rows are joined.
 _SAMPLED_PER_BLOCK = 16
 
 
+class Turn(NamedTuple):
+    """The keys whose rows meet ``share``, and a form of the join's condition that ``fits`` them with fewer columns."""
+
+    share: Column
+    fits: Column
+
+
 def with_partner(
-    askers: DataFrame,
-    residents: DataFrame,
-    fits: Column,
-    answer: Sequence[str],
-    block_rows: int = BLOCK_ROWS,
-    turns: int = 1,
+    rows: DataFrame, fits: Column, answer: Sequence[str], block_rows: int = BLOCK_ROWS, turns: Sequence[Turn] = ()
 ) -> DataFrame:
-    """The ``answer`` columns of the askers ``x`` for which a resident ``y`` with the same ``key`` ``fits``.
+    """The ``answer`` columns of each row ``x`` that ``asks``, if a row ``y`` that ``resides`` at its ``key`` ``fits``.
 
-    An answer may be given more than once, and its other askers stop looking once it has been. ``fits`` may use
-    ``x.blocks``, the number of blocks of the list. Both tables must be cheap to compute again, and have an ``id`` that
-    is unique within a key. With several ``turns``, only that share of the rows is shuffled at a time.
+    An answer may be given more than once, and its other askers stop looking once it has been. ``rows`` must be cheap to
+    compute again. A key has ``KEY_BITS`` bits, and an ``id`` is unique within a key. If ``turns`` divide the keys among
+    them, only one turn's rows are shuffled at a time.
     """
-    busy_keys = materialize(_busy_keys(askers, residents, block_rows))
-    most_blocks = busy_keys.agg(F.max("blocks")).first()[0] or 1
-    askers, residents = (
-        sized_lookup(rows, busy_keys, "key", spread_by="id").fillna(1, ["blocks", "lanes"])
-        for rows in (askers, residents)
-    )
-    askers = askers.withColumn("lane", F.pmod(F.xxhash64("id", "key"), "lanes"))
-    residents = _in_block(residents.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))), 0)
-
-    shares = (F.pmod("block", F.lit(turns)) == turn for turn in range(turns))
-    by_turn = [_answers(_in_block(askers, 0).where(share), residents.where(share), fits, answer) for share in shares]
-    found, seen = reduce(DataFrame.union, by_turn), 1
-    while seen < most_blocks:
-        askers = materialize(askers.where(F.col("blocks") > seen).join(found, list(answer), "left_anti"))
-        if askers.isEmpty():
-            break
-        further = F.sequence(F.lit(seen), F.least("blocks", F.lit(seen * _GROWTH)) - 1)
-        visitors = _in_block(askers.withColumn("step", F.explode(further)), F.col("step"))
-        found = found.union(_answers(visitors, residents.where(F.col("blocks") > seen), fits, answer))
-        seen *= _GROWTH
-    return found
-
-
-def _busy_keys(askers: DataFrame, residents: DataFrame, block_rows: int) -> DataFrame:
+    busy_keys = materialize(_busy_keys(rows, block_rows))
+    most_blocks = busy_keys.agg(F.max("blocks")).first()[0]
+    if most_blocks:
+        rows = sized_lookup(rows, busy_keys, "key", spread_by="id").fillna(1, ["blocks", "lanes"])
+    else:
+        rows = rows.withColumns({"blocks": F.lit(1), "lanes": F.lit(1)})
+
+    shares = [(rows.where(turn.share), turn.fits) for turn in turns] or [(rows, fits)]
+    found = reduce(DataFrame.union, [_answers(_askers(share, 0), share, test, answer) for share, test in shares])
+    if most_blocks and most_blocks > 1:
+        crowded, seen = materialize(rows.where(F.col("blocks") > 1)), 1
+        while seen < most_blocks:
+            crowded = crowded.where(F.col("blocks") > seen)
+            waiting = crowded.where("asks").join(found, list(answer), "left_anti")
+            further = F.sequence(F.lit(seen), F.least("blocks", F.lit(seen * _GROWTH)) - 1)
+            visitors = _askers(waiting.withColumn("step", F.explode(further)), F.col("step"))
+            found = found.union(_answers(visitors, crowded, fits, answer))
+            seen *= _GROWTH
+    return found.coalesce(shuffle_width(found.sparkSession))
+
+
+def in_long_list() -> Column:
+    """As part of a join's condition: whether an asker that finds nobody in this block would go on to others."""
+    return F.getbit("x.block", F.lit(KEY_BITS)) == 1
+
+
+def key_of(*values: Column | str) -> Column:
+    """A hash that can serve as a key."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 64 - KEY_BITS)
+
+
+def _busy_keys(rows: DataFrame, block_rows: int) -> DataFrame:
     """The keys that need several ``blocks`` or several ``lanes``."""
     stride = max(1, block_rows // _SAMPLED_PER_BLOCK)
-    both = askers.select("key", "id", F.lit(True).alias("asks")).union(residents.select("key", "id", F.lit(False)))
-    blocks = F.greatest(F.ceil(F.count_if(~F.col("asks")) * stride / block_rows), F.lit(1))
+    blocks = F.greatest(F.ceil(F.count_if("resides") * stride / block_rows), F.lit(1))
     lanes = F.floor(F.count_if("asks") * stride / (blocks * block_rows * _ASKERS_PER_RESIDENT)) + 1
-    sized = both.where(F.xxhash64("id") % stride == 0).groupBy("key").agg(blocks.alias("blocks"), lanes.alias("lanes"))
+    sized = rows.where(F.xxhash64("id") % stride == 0).groupBy("key").agg(blocks.alias("blocks"), lanes.alias("lanes"))
     return sized.where(F.col("blocks") * F.col("lanes") > 1)
 
 
+def _askers(rows: DataFrame, step: Column | int) -> DataFrame:
+    return _in_block(rows.where("asks").withColumn("lane", F.pmod(F.hash("id"), "lanes")), step)
+
+
+def _residents(rows: DataFrame) -> DataFrame:
+    lanes = F.when(F.col("lanes") > 1, F.sequence(F.lit(0), F.col("lanes") - 1)).otherwise(F.lit([0]))
+    return _in_block(rows.where("resides").withColumn("lane", F.explode(lanes)), 0)
+
+
 def _in_block(rows: DataFrame, step: Column | int) -> DataFrame:
     """Name the ``block`` of each row's list and lane that lies ``step`` blocks after the one that its hash picks."""
-    number = F.pmod(F.shiftrightunsigned(F.xxhash64("key", "id"), 2) + step, "blocks")
-    return rows.withColumn("block", F.xxhash64("key", number * F.col("lanes") + F.col("lane")))
+    place = F.pmod(F.hash("key", "id").cast("long") + step, "blocks") * F.col("lanes") + F.col("lane")
+    return rows.withColumn("block", F.shiftleft(2 * place + (F.col("blocks") > 1).cast("int"), KEY_BITS) + F.col("key"))
 
 
-def _answers(askers: DataFrame, residents: DataFrame, fits: Column, answer: Sequence[str]) -> DataFrame:
+def _answers(askers: DataFrame, rows: DataFrame, fits: Column, answer: Sequence[str]) -> DataFrame:
     meets = (F.col("x.block") == F.col("y.block")) & fits
-    answered = askers.alias("x").join(residents.alias("y").hint("merge"), meets, "left_semi")
+    answered = askers.alias("x").join(_residents(rows).alias("y").hint("merge"), meets, "left_semi")
+    answered = answered.withColumn("key", F.col("block").bitwiseAND((1 << KEY_BITS) - 1))
     # Stored under their own names, the columns would keep constraints on ``x`` that Spark fails to carry into a union.
     return materialize(answered.select(*[F.col(name).alias(f"found_{name}") for name in answer])).toDF(*answer)

@@ -12,6 +12,7 @@ from vulncast.llm.corpus import WHITE_SPACE, id_order, whole_text
 from vulncast.llm.existence_join import BLOCK_ROWS
 from vulncast.llm.expressions import let, positions
 from vulncast.llm.similarity_join import first_of_their_kind
+from vulncast.session import in_session, materialize
 
 THRESHOLD = 0.8
 _RESULT = ("n_lines", "removed_lines")
@@ -29,10 +30,11 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, block_r
     returned, even if it loses all its lines, and an empty table stays empty. Rows with the same ``doc_id`` and text are
     one document, and each gets that document's result.
     """
-    firsts = first_of_their_kind(_worded_lines(docs), threshold, block_rows).select("place.*")
-    # Joining by another key than that of this aggregate lets Spark split a document that very many rows repeat.
-    by_document = firsts.groupBy("doc_id", "content").agg(F.collect_list("line").alias("stay"))
-    staying = by_document.select(F.struct("doc_id", "content").alias("document"), "stay")
+    with first_of_their_kind(_worded_lines(docs), threshold, block_rows) as firsts:
+        places = firsts.select("place.*").repartition("doc_id", "content")
+        by_document = places.groupBy("doc_id", "content").agg(F.collect_list("line").alias("stay"))
+        stored = materialize(by_document.select(F.struct("doc_id", "content").alias("document"), "stay"))
+    staying = in_session(stored, docs.sparkSession)
 
     document = F.struct("doc_id", _content()).alias("document")
     rows = docs.select(document, F.struct(docs.drop(*_RESULT)["*"]).alias("row"))
@@ -58,7 +60,7 @@ def _outcome(lines: Column, staying: Column) -> Column:
             F.when(F.size(removed) > 0, remaining).alias("new_text"),
         )
 
-    return let(F.filter(numbers, lambda number: lines[number].rlike(f"[^{WHITE_SPACE}]")), describe)
+    return let(F.filter(numbers, lambda number: F.ltrim(lines[number], F.lit(WHITE_SPACE)) != ""), describe)
 
 
 def _content() -> Column:

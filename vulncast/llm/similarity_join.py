@@ -12,7 +12,8 @@ at the first earlier line that is truly similar.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -23,11 +24,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulncast.functions.basic import first_that_applies
-from vulncast.llm.bloom import likely_among, without
-from vulncast.llm.existence_join import BLOCK_ROWS, with_partner
+from vulncast.llm.bloom import BloomFilter, likely_among, without
+from vulncast.llm.existence_join import BLOCK_ROWS, KEY_BITS, Turn, in_long_list, key_of, with_partner
 from vulncast.llm.expressions import constant_array, dense_array, quotient
 from vulncast.operators.skew import salted_lookup
-from vulncast.session import in_own_session, in_session, materialize
+from vulncast.session import in_own_session, materialize
 from vulncast.sources.filesystem import Folder
 
 # Tokens are counted in this many hash buckets, so the table that orders them has a fixed size. Tokens that share a
@@ -36,12 +37,15 @@ RARITY_BUCKETS = 1 << 18
 BITMAP_WORDS = 8
 _WORDS = [f"word_{number}" for number in range(BITMAP_WORDS)]
 _BITS = [*(1 << bit for bit in range(63)), -(1 << 63)]
-# All prefixes with their bitmaps would take more disk than twice the text, so they are joined a share at a time, and
-# Spark is told to free each step's shuffle files as soon as its result is stored.
-_PREFIX_TURNS = 3
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-# The values of the working tables hardly repeat, so dictionaries would be built in vain.
-_PLAIN_PARQUET = {"parquet.enable.dictionary": False, "compression": "snappy"}
+# Spark is to free each step's shuffle files as soon as its result is stored, rather than at some later time, to count
+# all buckets in the faster of its two hash tables, and to gather short lists without sorting.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": RARITY_BUCKETS.bit_length() - 1,
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 1 << 17,
+}
+# Working tables get short pages. Their values hardly repeat, so dictionaries would be built in vain.
+_PARQUET = {"parquet.enable.dictionary": False, "parquet.page.row.count.limit": 2000, "compression": "snappy"}
 
 
 class Tier(NamedTuple):
@@ -63,7 +67,7 @@ class Tier(NamedTuple):
         return reduce(Column.bitwiseXOR, map(F.col, _WORDS[number :: self.words])) if number < self.words else F.lit(0)
 
 
-TIERS = (Tier(60, 1), Tier(128, 2), Tier(320, 4), Tier(1 << 31, BITMAP_WORDS))
+TIERS = (Tier(64, 1), Tier(160, 2), Tier(384, 4), Tier(1 << 31, BITMAP_WORDS))
 
 
 @dataclass(frozen=True)
@@ -86,10 +90,7 @@ class Jaccard:
         return (size - self.smallest_partner(size) + 1).cast("int")
 
     def is_early(self, at: Column, size: Column) -> Column:
-        """Whether a token is among those first ones of which a set shares one with any similar set that is no smaller.
-
-        So two sets need not be compared for a token that is early in neither.
-        """
+        """Whether a token is among those of which a set shares one with any similar set that is no smaller."""
         return self.is_enough(size - at, size, size)
 
     def smallest_partner(self, size: Column) -> Column:
@@ -98,21 +99,23 @@ class Jaccard:
         return quotient(size.cast("long") * top + (bottom - 1), bottom)
 
 
-def first_of_their_kind(lines: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+@contextmanager
+def first_of_their_kind(lines: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS) -> Iterator[DataFrame]:
     """The ``place`` of each line that no line at an earlier place resembles with a Jaccard similarity of ``threshold``.
 
-    ``lines`` has a ``place`` that orders them, and ``words``, a text of one or more tokens between spaces.
+    ``lines`` has a ``place`` that orders them, and ``words``, a text of one or more tokens between spaces. The result
+    belongs to a session of its own, and can be read until the block ends.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     jaccard = Jaccard(Fraction(threshold).limit_denominator(1 << 20))
-    spark = lines.sparkSession
-    with Folder.scratch(spark, "similarity-join") as scratch:
-        lines = scratch.store("lines", _first_copies(in_own_session(lines, _RELEASE_SHUFFLES)), **_PLAIN_PARQUET)
-        sketches = scratch.store("sketches", _sketches(lines, jaccard), **_PLAIN_PARQUET)
-        suspects = _suspects(_postings(sketches, jaccard), jaccard, block_rows)
-        repeats = _repeats(_in_families(suspects, lines, jaccard), jaccard, block_rows)
-        return in_session(materialize(without(sketches, repeats).select("place")), spark)
+    with Folder.scratch(lines.sparkSession, "similarity-join") as scratch:
+        lines = scratch.store("lines", _first_copies(in_own_session(lines, _SETTINGS)), **_PARQUET)
+        # In the order of their size, so that a tier reads only its own pages.
+        sketches = scratch.store("sketches", _sketches(lines, jaccard).sortWithinPartitions("size"), **_PARQUET)
+        members = _in_families(_suspects(sketches, jaccard, block_rows))
+        repeats = _repeats(_in_full(members, sketches, lines), jaccard, block_rows)
+        yield without(sketches, repeats).select("place")
 
 
 def _by_tier(size: Column, value: Callable[[Tier], Column | int]) -> Column:
@@ -120,10 +123,10 @@ def _by_tier(size: Column, value: Callable[[Tier], Column | int]) -> Column:
     return first_that_applies([(size <= tier.most, value(tier)) for tier in TIERS[:-1]], value(TIERS[-1]))
 
 
-def _looks_similar(jaccard: Jaccard) -> Column:
+def _looks_similar(jaccard: Jaccard, words: int = BITMAP_WORDS) -> Column:
     """The bitmap and length filters on ``x`` and ``y``. Each differing bit takes a token that only one of them has."""
     sizes = F.col("x.size"), F.col("y.size")
-    differing = sum(F.bit_count(F.col(f"x.{word}").bitwiseXOR(F.col(f"y.{word}"))) for word in _WORDS)
+    differing = sum(F.bit_count(F.col(f"x.{word}").bitwiseXOR(F.col(f"y.{word}"))) for word in _WORDS[:words])
     return jaccard.allows(differing, *sizes) & jaccard.is_enough(F.least(*sizes), *sizes)
 
 
@@ -134,7 +137,7 @@ def _first_copies(lines: DataFrame) -> DataFrame:
 
 
 def _rarity_order(lines: DataFrame) -> Callable[[Column], Column]:
-    """From a token's hash to its rank: how common it is in ``lines``, followed by 32 bits of the hash."""
+    """From a token's hash to its rank: how common it is in ``lines``, followed by 48 bits of the hash."""
 
     def bucket(hashed: Column) -> Column:
         return hashed.bitwiseAND(RARITY_BUCKETS - 1)
@@ -145,7 +148,7 @@ def _rarity_order(lines: DataFrame) -> Callable[[Column], Column]:
     commonness = constant_array(levels.first()[0], "bigint")
 
     def rank(hashed: Column) -> Column:
-        ranked = F.shiftleft(commonness[bucket(hashed)], 32).bitwiseOR(F.shiftrightunsigned(hashed, 32))
+        ranked = F.shiftleft(commonness[bucket(hashed)], 48).bitwiseOR(F.shiftrightunsigned(hashed, 16))
         # Spark sorts an array without boxing its elements only if it can see that none of them is null.
         return F.coalesce(ranked, F.lit(0))
 
@@ -162,65 +165,94 @@ def _sketches(lines: DataFrame, jaccard: Jaccard) -> DataFrame:
     return sets.select("place", "id", size.alias("size"), prefix.alias("prefix"), *bitmap)
 
 
+def _folded(sketches: DataFrame) -> DataFrame:
+    """The sketches with their bitmaps folded to the width of their ``tier``."""
+
+    def word(number: int) -> Column:
+        cases = [(F.col("tier") == level, tier.folded_word(number)) for level, tier in enumerate(TIERS)]
+        return first_that_applies(cases, 0)
+
+    return sketches.withColumns({name: word(number) for number, name in enumerate(_WORDS)})
+
+
 def _postings(sketches: DataFrame, jaccard: Jaccard) -> DataFrame:
     """A row for each prefix token of each set: the ``key`` of token and tier, where the token is ``at``, and a bitmap.
 
     A pair meets in the tier of its smaller set, so a set is listed in each tier that a similar one can belong to.
     """
-    size, tier = F.col("size"), F.col("tier")
+    size = F.col("size")
     tiers = F.sequence(_by_tier(jaccard.smallest_partner(size), TIERS.index), _by_tier(size, TIERS.index))
-    words = [
-        first_that_applies([(tier == level, own.folded_word(number)) for level, own in enumerate(TIERS)], 0).alias(name)
-        for number, name in enumerate(_WORDS)
-    ]
-    listed = sketches.withColumn("tier", F.explode(tiers)).select("id", size, tier, "prefix", *words)
-    tokens = listed.select("*", F.posexplode("prefix").alias("at", "token"))
-    return tokens.select((F.col("token") * len(TIERS) + tier).alias("key"), "id", size, "at", *_WORDS)
+    listed = _folded(sketches.withColumn("tier", F.explode(tiers)))
+    tokens = listed.select("id", "tier", size, *_WORDS, F.posexplode("prefix").alias("at", "token"))
+    key = F.col("token").bitwiseAND((1 << KEY_BITS) - len(TIERS)) + F.col("tier")
+    return tokens.withColumn("key", key).drop("token")
 
 
-def _suspects(postings: DataFrame, jaccard: Jaccard, block_rows: int) -> DataFrame:
-    """The postings that pass all filters together with another of their key, of which at least one is early."""
-    sizes = F.col("x.size"), F.col("y.size")
+def _suspects(sketches: DataFrame, jaccard: Jaccard, block_rows: int) -> DataFrame:
+    """The ``key``, ``id`` and ``tier`` of the postings that pass all filters together with another of their key.
+
+    A posting is ``early`` if it can be that of a pair's smaller set. Two that are not need never be compared.
+    """
+    sizes, size, tier = (F.col("x.size"), F.col("y.size")), F.col("size"), F.col("key") % len(TIERS)
     by_position = jaccard.is_enough(F.least(sizes[0] - F.col("x.at"), sizes[1] - F.col("y.at")), *sizes)
-    # In a long list, a suspect too many costs less than a search through all blocks.
-    passes = _looks_similar(jaccard) & (by_position | (F.col("x.blocks") > 1)) & (F.col("x.id") != F.col("y.id"))
 
-    is_early = jaccard.is_early(F.col("at"), F.col("size"))
-    early = postings.where(is_early)
-    with_early = with_partner(postings, early, passes, postings.columns, block_rows, _PREFIX_TURNS)
-    late = with_early.where(~is_early)
-    beside_late = materialize(likely_among(early, late.select("key")))
-    return with_early.union(with_partner(beside_late, late, passes, postings.columns, block_rows))
+    def passes(words: int = BITMAP_WORDS) -> Column:
+        # In a long list, a suspect too many costs less than a search through all blocks.
+        return _looks_similar(jaccard, words) & (by_position | in_long_list()) & (F.col("x.id") != F.col("y.id"))
+
+    def is_early(level: Column) -> Column:
+        return (level == _by_tier(size, TIERS.index)) & jaccard.is_early(F.col("at"), size)
+
+    def turn(level: int) -> Turn:
+        least, most = TIERS[level - 1].most + 1 if level else 1, int(TIERS[level].most / jaccard.threshold)
+        return Turn((F.col("tier") == level) & size.between(least, most), passes(TIERS[level].words))
+
+    postings, answer = _postings(sketches, jaccard), ["key", "id", "size", "at"]
+    all_ask_early = postings.withColumns({"asks": F.lit(True), "resides": is_early(F.col("tier"))})
+    found = with_partner(all_ask_early, passes(), answer, block_rows, list(map(turn, range(len(TIERS)))))
 
+    # That leaves the early postings whose only partners are late ones.
+    late = materialize(found.where(~is_early(tier)).select("key", "id", F.lit(True).alias("resides")).distinct())
+    nearby = likely_among(postings, late.select("key")).join(late, ["key", "id"], "left")
+    early_ask_late = materialize(nearby.withColumn("asks", is_early(tier)).where("asks OR resides"))
+    found = found.union(with_partner(early_ask_late, passes(), answer, block_rows))
+    return found.select("key", "id", tier.alias("tier"), is_early(tier).alias("early"))
 
-def _in_families(suspects: DataFrame, lines: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Each suspected line with its ``place`` and ``tokens``, once for each ``family`` that it belongs to.
+
+def _in_families(suspects: DataFrame) -> DataFrame:
+    """Each suspected line's ``id`` once for each ``family`` that it belongs to.
 
     A token's family is named after the first suspect that holds it. Near copies meet by many tokens, but those belong
     to very few families, so even a long line is sent to few places. A line is ``early`` in a family if one of those
-    tokens is, and ``met_before`` lists the families before this one in which it is.
+    postings is, and ``met_before`` lists the families before this one in which it is. It ``meets_late`` members if one
+    of its early tokens is late in another line.
     """
-    family = F.xxhash64(F.min("id"), F.col("key") % len(TIERS)).alias("family")
-    named = salted_lookup(suspects, suspects.groupBy("key").agg(family), "key", spread_by="id")
-    early = F.bool_or(jaccard.is_early(F.col("at"), F.col("size"))).alias("early")
-    memberships = named.repartition("id").groupBy("id", "family", "size", *_WORDS).agg(early)
+    family, has_late = F.xxhash64(F.min("id"), F.min("tier")).alias("family"), (~F.bool_and("early")).alias("has_late")
+    named = salted_lookup(suspects, suspects.groupBy("key").agg(family, has_late), "key", spread_by="id")
+    roles = F.bool_or("early").alias("early"), F.bool_or(F.col("early") & F.col("has_late")).alias("meets_late")
+    members = named.repartition("id").groupBy("id", "family", "tier").agg(*roles)
     before = Window.partitionBy("id").orderBy("family").rowsBetween(Window.unboundedPreceding, -1)
     met_before = F.collect_list(F.when(F.col("early"), F.col("family"))).over(before)
-    members = materialize(memberships.withColumn("met_before", met_before))
-    tokens = F.array_except(F.split("words", " "), F.array(F.lit(""))).alias("tokens")
-    return materialize(likely_among(lines, members.select("id")).select("id", "place", tokens).join(members, "id"))
+    return materialize(members.withColumn("met_before", met_before))
+
+
+def _in_full(members: DataFrame, sketches: DataFrame, lines: DataFrame) -> DataFrame:
+    """The members with their ``place``, their bitmap and their ``words``."""
+    suspected = BloomFilter.of(members.select("id")).might_contain("id")
+    whole = sketches.drop("prefix").where(suspected).join(lines.where(suspected).select("id", "words"), "id")
+    return materialize(_folded(whole.join(members, "id")))
 
 
 def _repeats(members: DataFrame, jaccard: Jaccard, block_rows: int) -> DataFrame:
     """The ``id`` of the members that are similar to an earlier one of their family, by their tokens themselves."""
-    counts = F.size("x.tokens"), F.size("y.tokens")
+    shared = F.array_remove(F.array_intersect(F.split("x.words", " "), F.split("y.words", " ")), "")
     repeats = (
         _looks_similar(jaccard)
         & (F.col("y.place") < F.col("x.place"))
         & ~F.arrays_overlap("x.met_before", "y.met_before")
-        & jaccard.is_enough(F.size(F.array_intersect("x.tokens", "y.tokens")), *counts)
+        & jaccard.is_enough(F.size(shared), F.col("x.size"), F.col("y.size"))
     )
-    # All members ask the early ones, and only the early ones ask the others.
-    asking = members.withColumn("asked", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("early")))))
-    askers = asking.withColumn("key", F.xxhash64("family", "asked"))
-    return with_partner(askers, members.withColumn("key", F.xxhash64("family", "early")), repeats, ["id"], block_rows)
+    # A family has a list of its early members, which all ask, and one of its late members.
+    listed, of_early = members.withColumn("of_early", F.explode(F.lit([True, False]))), F.col("of_early")
+    roles = {"asks": of_early | F.col("meets_late"), "resides": of_early == F.col("early")}
+    return with_partner(listed.withColumns({"key": key_of("family", of_early), **roles}), repeats, ["id"], block_rows)
