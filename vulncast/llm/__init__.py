@@ -1,8 +1,9 @@
 """Preparing text corpora for language-model training: filtering, deduplicating, scoring, tokenising and packing.
 
-Operators take a table with ``doc_id`` and ``text`` (``url`` for the URL filter). A null text counts as empty, and a
-result column replaces an input column of the same name. Token ids travel as one binary value per row, little-endian
-unsigned 32-bit integers, which ``numpy.frombuffer(ids, "<u4")`` reads without a copy.
+Most operators take a table with ``doc_id`` and ``text``; ``corpus`` has the columns of pages, conversations and
+embeddings. A null text counts as empty, and a result column replaces an input column of the same name. Token ids travel
+as one binary value per row, little-endian unsigned 32-bit integers, which ``numpy.frombuffer(ids, "<u4")`` reads
+without a copy.
 
 Nothing else in the library imports this package.
 """
