@@ -58,7 +58,7 @@ class FeatureSelection:
         rows = training_rows(records.dropna(subset="impact_type"), [*RecordFeatures.inputs, "impact_type"])
         features, labels = RecordFeatures.fit(rows, stop_words), fit_labels(rows)
         matrix = training_matrix(rows, features, label_position(labels), len(labels), settings.max_training_rows)
-        importances = grow_forest(matrix, settings).featureImportances.toArray()
+        importances = grow_forest(matrix, settings).importances()
         if not importances.any():
             # Without a single split there is no evidence against any feature.
             importances = np.full(len(importances), 1 / len(importances))
@@ -149,7 +149,7 @@ class BoostedClassifier:
         summary = {"labels": self.labels, "selected": self._selected, "training_losses": self.training_losses}
         with new_save(spark, path) as folder:
             self._scaler.write().overwrite().save(f"{folder}/scaler")
-            self._ensemble.save(spark, f"{folder}/nodes")
+            self._ensemble.save(spark, folder)
             self.features.save(spark, f"{folder}/features")
             save_state(spark, f"{folder}/summary", summary)
 
@@ -162,7 +162,7 @@ class BoostedClassifier:
         model.training_losses = summary["training_losses"]
         model.features = RecordFeatures.load(spark, f"{folder}/features")
         model._scaler = StandardScalerModel.load(f"{folder}/scaler")
-        model._ensemble = TreeEnsemble.load(spark, f"{folder}/nodes")
+        model._ensemble = TreeEnsemble.load(spark, folder)
         return model
 
     def _encode_and_score(self, records: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,14 @@ from vulncast.features.state import NotFittedError, latest_save, new_save
 from vulncast.functions.basic import lookup
 from vulncast.functions.scores import confidence_band, most_probable
 from vulncast.models.labels import weakly_labelled
-from vulncast.models.trees import ForestSettings, grow_forest, ranked_importances, training_matrix, training_rows
+from vulncast.models.trees import (
+    Forest,
+    ForestSettings,
+    grow_forest,
+    ranked_importances,
+    training_matrix,
+    training_rows,
+)
 from vulncast.operators.dedup import unique_record_values
 from vulncast.operators.summaries import keyword_category
 from vulncast.rules.categories import CLASS_NAMES
@@ -24,7 +29,7 @@ class ForestClassifier:
     def __init__(self, settings: ForestSettings = ForestSettings()):
         self.settings = settings
         self.features: ForecastFeatures | None = None
-        self._forest: RandomForestClassificationModel | None = None
+        self._forest: Forest | None = None
 
     def fit(self, records: DataFrame, category: Column | str | None = None) -> ForestClassifier:
         """Fit the features and the forest on the records whose ``category`` is one of the ten.
@@ -43,9 +48,8 @@ class ForestClassifier:
     def score(self, records: DataFrame, output: str = "probabilities") -> DataFrame:
         """Add the ten probabilities by ``class_idx``. No row is dropped and nothing is shuffled or refitted."""
         self._require_fitted()
-        encoded = self.features.transform(records)
-        outputs = {self._forest.rawPredictionCol: "", self._forest.predictionCol: "", self._forest.probabilityCol: "_p"}
-        return self._forest.transform(encoded, outputs).select(*records.columns, vector_to_array("_p").alias(output))
+        scored = self._forest.with_probabilities(self.features.transform(records), output)
+        return scored.select(*records.columns, output)
 
     def classify(self, records: DataFrame) -> DataFrame:
         """`score`, and the most probable class with its ``probability`` and confidence ``band``."""
@@ -61,13 +65,13 @@ class ForestClassifier:
     def importances(self) -> list[tuple[str, float]]:
         """Every feature with its share of the forest's importance, most important first."""
         self._require_fitted()
-        return ranked_importances(self.features.names, self._forest.featureImportances.toArray())
+        return ranked_importances(self.features.names, self._forest.importances())
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the forest with its fitted features."""
         self._require_fitted()
         with new_save(spark, path) as folder:
-            self._forest.write().overwrite().save(f"{folder}/forest")
+            self._forest.save(spark, f"{folder}/forest")
             self.features.save(spark, f"{folder}/features")
 
     @classmethod
@@ -75,7 +79,7 @@ class ForestClassifier:
         """The forest last saved in ``path``."""
         model, folder = cls(), latest_save(spark, path)
         model.features = ForecastFeatures.load(spark, f"{folder}/features")
-        model._forest = RandomForestClassificationModel.load(f"{folder}/forest")
+        model._forest = Forest.load(spark, f"{folder}/forest")
         return model
 
     def _require_fitted(self) -> None:

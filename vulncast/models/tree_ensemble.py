@@ -58,12 +58,12 @@ class TreeEnsemble:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeEnsemble:
         """What `save` wrote to ``path``."""
-        table = spark.read.parquet(path).toArrow().sort_by("node")
+        table = spark.read.parquet(f"{path}/nodes").toArrow().sort_by("node")
         return cls({name: table[name].to_numpy() for name in NODE.names})
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the nodes as a Parquet table."""
-        spark.createDataFrame(pa.table(self.nodes)).write.mode("overwrite").parquet(path)
+        """Write the Parquet table ``nodes`` below ``path``."""
+        spark.createDataFrame(pa.table(self.nodes)).write.mode("overwrite").parquet(f"{path}/nodes")
 
     @property
     def iterations(self) -> int:
@@ -94,8 +94,7 @@ class TreeEnsemble:
 
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                shares = softmax(shared.value.scores(as_matrix(batch, width)))
-                yield as_arrays(shares)
+                yield as_arrays(softmax(shared.value.scores(as_matrix(batch, width))))
 
         # Spark would copy a deterministic function into every filter on its result, and then run it twice.
         return rows.withColumn("probabilities", F.arrow_udf(score, "ARRAY<DOUBLE>").asNondeterministic()(values))
