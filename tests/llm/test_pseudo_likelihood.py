@@ -12,7 +12,8 @@ from vulncast.llm import pseudo_likelihood, queries
 from vulncast.llm.averaged_training import Training
 from vulncast.llm.batches import bytes_of
 from vulncast.llm.corpus import read_documents
-from vulncast.llm.window_network import WindowNetwork, Windows
+from vulncast.llm.window_network import Trainer, WindowNetwork, Windows
+from vulncast.sources.tables import constant_table
 
 SMALL = WindowNetwork(reach=2, embedding=3, hidden=5, groups=3, members=4)
 
@@ -88,6 +89,24 @@ def test_a_workers_share_is_bounded_and_stages_are_few(words):
     assert words / sum(stages) <= Training().worker_words and min(stages) > 1 and len(stages) < 30
 
 
+def test_training_equals_averaging_the_workers_one_after_the_other(spark):
+    chance, start = np.random.default_rng(3), SMALL.initial_weights(np.ones(SMALL.symbols), 0)
+    chunks = [chance.integers(SMALL.symbols, size=4 + 1024 * (1 + lot % 3)).astype("<u2") for lot in range(8)]
+    expected = start
+    for stage in range(4):
+        reached, sizes = [], []
+        for symbols in chunks[2 * stage : 2 * stage + 2]:
+            trainer = Trainer(SMALL, expected, 0.02 * (1 - stage / 4))
+            places = np.random.default_rng([0, stage]).permutation(np.arange(2, len(symbols) - 2))
+            for batch in np.split(places, 4):
+                trainer.step(symbols[batch[:, None] + [-2, -1, 1, 2]], symbols[batch])
+            reached.append(trainer.weights)
+            sizes.append(len(places))
+        expected = np.average(reached, axis=0, weights=sizes)
+    rows = constant_table(spark, enumerate(map(bytes, chunks)), "lot BIGINT, symbols BINARY")
+    assert Training(least_steps=4).run(rows, 15 * 1024, SMALL, start) == pytest.approx(expected, abs=1e-3)
+
+
 def test_the_model_is_the_same_for_any_partitioning(spark, larger_dir):
     docs = read_documents(spark, larger_dir)
     first, *others = (pseudo_likelihood.fit(docs.repartition(count)).weights for count in (1, 4, 64))
