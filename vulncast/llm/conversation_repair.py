@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
-from itertools import batched, chain, groupby
+from itertools import accumulate, batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -208,13 +208,17 @@ def _repaired(parts: DataFrame) -> DataFrame:
 def _search(runs: pa.Array) -> list[list]:
     """For each run: the cost, the audit, and for each resulting turn the seat that it comes from and any new role."""
 
-    def step(edit: edit_search.Edit) -> tuple[int | None, str | None]:
-        return None if edit.letter == "I" else edit.done - 1, None if edit.letter == "K" else ROLES[edit.state]
+    def steps(path: list[edit_search.Edit]) -> list[tuple[int | None, str | None]]:
+        return [
+            (done - 1 if edit.turns else None, None if edit.letter == "K" else ROLES[edit.state])
+            for edit, done in zip(path, accumulate(edit.turns for edit in path))
+            if edit.letter != "D"
+        ]
 
     described = (run.split() for run in runs.to_pylist())
     paths = [edit_search.cheapest_edits(initials, faults, *map(int, ends)) for initials, faults, *ends in described]
     return [
         [sum(edit.cost for edit in path) for path in paths],
         ["".join(edit.letter for edit in path) for path in paths],
-        [[step(edit) for edit in path if edit.letter != "D"] for path in paths],
+        list(map(steps, paths)),
     ]

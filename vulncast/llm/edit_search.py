@@ -6,8 +6,8 @@ strings with a character for each turn: its role's ``initials`` and its ``faults
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Sequence
+from functools import cache, lru_cache
 from itertools import accumulate
 from math import inf
 from typing import NamedTuple
@@ -23,11 +23,11 @@ _MOVES = {(START, "s"): SYSTEM, (START, "u"): USER, (SYSTEM, "u"): USER, (USER,
 
 
 class Edit(NamedTuple):
-    """A Delete, Insert, Keep or Rerole by its ``letter``, with the turns ``done`` and the ``state`` after it."""
+    """A Delete, Insert, Keep or Rerole by its ``letter``, with the ``turns`` it uses up and the ``state`` after it."""
 
     letter: str
     cost: int
-    done: int
+    turns: int
     state: int
 
 
@@ -40,51 +40,51 @@ class Passage(NamedTuple):
 
 
 class EditSearch:
-    """Searches towards one ``goal``. What fails from one entry is remembered for the others."""
+    """Searches towards one ``goal``. Its table of failed states serves all bounds and all entries."""
 
     def __init__(self, initials: str, faults: str, goal: int):
-        self._initials, self._faults, self._goal = initials, faults, goal
-        # Nothing is cheaper for a faulty turn than deleting it, so this never overestimates what is left to pay.
-        self._estimates = list(accumulate((DELETE_COST * (fault != SOUND) for fault in faults[::-1]), initial=0))[::-1]
-        self._failed: dict[tuple[int, int], float] = {}
+        self._turns, self._goal = [*zip(initials, faults), None], goal
+        # What is left to pay from each place and state is at least this. Nothing is cheaper for a faulty turn than
+        # deleting it, and a search that fails raises the figure.
+        estimates = list(accumulate((DELETE_COST * (fault != SOUND) for fault in faults[::-1]), initial=0))[::-1]
+        self._least = [[inf if goal < min(state, USER) else estimate for state in STATES] for estimate in estimates]
 
     def cheapest(self, entry: int) -> list[Edit] | None:
         """The cheapest edits from ``entry``, and of those the first by their letters; None if there are none."""
-        while (bound := self._least_cost(0, entry)) < inf:
+        while (bound := self._least[0][entry]) < inf:
             if (path := self._descend(0, entry, bound)) is not None:
                 return path
         return None
 
     def _descend(self, done: int, state: int, budget: float) -> list[Edit] | None:
-        if self._least_cost(done, state) > budget:
-            return None
-        if done == len(self._faults) and state in ((START, ASSISTANT) if self._goal == CLOSED else (self._goal,)):
+        turn, closing = self._turns[done], self._goal == CLOSED
+        if turn is None and state in ((START, ASSISTANT) if closing else (self._goal,)):
             return []
         needed = inf
-        for edit in self._edits(done, state):
-            if (rest := self._descend(edit.done, edit.state, budget - edit.cost)) is not None:
+        for edit in _edits(state, turn, closing):
+            _, cost, turns, after = edit
+            least, left = self._least[done + turns], budget - cost
+            if least[after] <= left and (rest := self._descend(done + turns, after, left)) is not None:
                 return [edit, *rest]
-            needed = min(needed, edit.cost + self._least_cost(edit.done, edit.state))
-        self._failed[done, state] = needed
+            needed = min(needed, cost + least[after])
+        self._least[done][state] = needed
         return None
 
-    def _least_cost(self, done: int, state: int) -> float:
-        if self._goal < min(state, USER):
-            return inf
-        return self._failed.get((done, state), self._estimates[done])
-
-    def _edits(self, done: int, state: int) -> Iterator[Edit]:
-        """In the order of their letters. An insertion belongs to the turn after it, unless it ends the conversation."""
-        reply, more = ASSISTANT if state == USER else USER, done < len(self._faults)
-        if more:
-            yield Edit("D", DELETE_COST, done + 1, state)
-        if more or self._goal == CLOSED:
-            yield Edit("I", INSERT_COST, done, reply)
-        if more and self._faults[done] not in (BLANK, DUPLICATE):
-            extra = TRUNCATION_COST * (self._faults[done] == TRUNCATED)
-            if (kept := _MOVES.get((state, self._initials[done]))) is not None:
-                yield Edit("K", extra, done + 1, kept)
-            yield Edit("R", REROLE_COST + extra, done + 1, reply)
+
+@cache
+def _edits(state: int, turn: tuple[str, str] | None, closing: bool) -> list[Edit]:
+    """In the order of their letters. An insertion belongs to the turn after it, unless it ends the conversation."""
+    reply = ASSISTANT if state == USER else USER
+    insertion = Edit("I", INSERT_COST, 0, reply)
+    if turn is None:
+        return [insertion] if closing else []
+    (initial, fault), edits = turn, [Edit("D", DELETE_COST, 1, state), insertion]
+    if fault not in (BLANK, DUPLICATE):
+        extra = TRUNCATION_COST * (fault == TRUNCATED)
+        if (state, initial) in _MOVES:
+            edits.append(Edit("K", extra, 1, _MOVES[state, initial]))
+        edits.append(Edit("R", REROLE_COST + extra, 1, reply))
+    return edits
 
 
 @lru_cache(maxsize=1 << 12)
