@@ -77,6 +77,14 @@ def test_many_rules_against_brute_force_in_one_cascade_and_in_shards(spark, asse
     assert_no_python(result)
 
 
+def test_a_list_of_several_shards_with_large_filters(spark):
+    host = F.concat(F.lit("host"), "id", F.lit(".example"))
+    rules = spark.range(0, 200_000, 2).select(F.lit("block"), host, F.lit("/")).toDF("verdict", "host", "path")
+    rows = spark.range(200_000).withColumn("url", F.concat(F.lit("http://m."), host, F.lit("/a")))
+    result = judge_urls(rows, rules, shard_keys=40_000)
+    assert_rows(result.groupBy(F.col("id") % 2, "verdict").count(), [(0, "block", 100_000), (1, "allow", 100_000)])
+
+
 def test_odd_rules_and_empty_tables(spark):
     rows = pages(spark, ["http://a.example", "http://b.example/"])
     rules = constant_table(spark, [("block", "A.example", None), (None, "example", "/"), ("block", None, "/")], RULES)

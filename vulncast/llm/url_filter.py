@@ -26,8 +26,9 @@ from vulncast.sources.tables import replace_table
 RULES = "verdict STRING, host STRING, path STRING"
 VERDICTS = ("allow", "block")
 SHARD_KEYS = 1 << 20
-# A short list gets up to this many bits for each key, so that even a huge corpus has few keys accepted by mistake.
-MOST_BITS_PER_KEY = 1024
+# A short list gets more bits for each key, so that even a huge corpus has few keys accepted by mistake.
+_GENEROUS_BITS = 1 << 20
+_MOST_BITS_PER_KEY = 1024
 # With the usual bits for each key, a level accepts fewer than one in this many other keys.
 _KEYS_PER_MISTAKE = 32
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -51,7 +52,7 @@ class Cascade:
         while count := held.count():
             if inline_keys is not None and count > inline_keys:
                 return None
-            bits = bits_per_key or min(MOST_BITS_PER_KEY, BITS_PER_KEY * max(1, SHARD_KEYS // count))
+            bits = bits_per_key or min(_MOST_BITS_PER_KEY, max(BITS_PER_KEY, _GENEROUS_BITS // count))
             levels.append(BloomFilter.of(held, len(levels), bits, inline=inline_keys is not None))
             accepted = others.where(levels[-1].might_contain("key"))
             mistaken = accepted.distinct().join(held, "key", "anti") if len(levels) == 1 else accepted
