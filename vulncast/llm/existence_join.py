@@ -40,9 +40,9 @@ def with_partner(
 ) -> DataFrame:
     """The ``answer`` columns of each row ``x`` that ``asks``, if a row ``y`` that ``resides`` at its ``key`` ``fits``.
 
-    An answer may be given more than once, and its other askers stop looking once it has been. ``rows`` must be cheap to
-    compute again. A key has ``KEY_BITS`` bits, and an ``id`` is unique within a key. If ``turns`` divide the keys among
-    them, only one turn's rows are shuffled at a time.
+    An answer may be given more than once, but no long list is searched further for one that a long list has given.
+    ``rows`` must be cheap to compute again. A key has ``KEY_BITS`` bits, and an ``id`` is unique within a key. If
+    ``turns`` divide the keys among them, only one turn's rows are shuffled at a time.
     """
     busy_keys = materialize(_busy_keys(rows, block_rows))
     most_blocks = busy_keys.agg(F.max("blocks")).first()[0]
@@ -57,12 +57,12 @@ def with_partner(
         crowded, seen = materialize(rows.where(F.col("blocks") > 1)), 1
         while seen < most_blocks:
             crowded = crowded.where(F.col("blocks") > seen)
-            waiting = crowded.where("asks").join(found, list(answer), "left_anti")
+            waiting = crowded.where("asks").join(found.where("in_long_list"), list(answer), "left_anti")
             further = F.sequence(F.lit(seen), F.least("blocks", F.lit(seen * _GROWTH)) - 1)
             visitors = _askers(waiting.withColumn("step", F.explode(further)), F.col("step"))
             found = found.union(_answers(visitors, crowded, fits, answer))
             seen *= _GROWTH
-    return found.coalesce(shuffle_width(found.sparkSession))
+    return found.select(*answer).coalesce(shuffle_width(found.sparkSession))
 
 
 def in_long_list() -> Column:
@@ -96,12 +96,14 @@ def _residents(rows: DataFrame) -> DataFrame:
 def _in_block(rows: DataFrame, step: Column | int) -> DataFrame:
     """Name the ``block`` of each row's list and lane that lies ``step`` blocks after the one that its hash picks."""
     place = F.pmod(F.hash("key", "id").cast("long") + step, "blocks") * F.col("lanes") + F.col("lane")
-    return rows.withColumn("block", F.shiftleft(2 * place + (F.col("blocks") > 1).cast("int"), KEY_BITS) + F.col("key"))
+    beyond_key = F.shiftleft(2 * place + (F.col("blocks") > 1).cast("int"), KEY_BITS)
+    return rows.withColumn("block", F.col("key") + F.when(F.greatest("blocks", "lanes") > 1, beyond_key).otherwise(0))
 
 
 def _answers(askers: DataFrame, rows: DataFrame, fits: Column, answer: Sequence[str]) -> DataFrame:
     meets = (F.col("x.block") == F.col("y.block")) & fits
     answered = askers.alias("x").join(_residents(rows).alias("y").hint("merge"), meets, "left_semi")
-    answered = answered.withColumn("key", F.col("block").bitwiseAND((1 << KEY_BITS) - 1))
+    key, names = F.col("block").bitwiseAND((1 << KEY_BITS) - 1), [*answer, "in_long_list"]
+    answered = answered.withColumns({"key": key, "in_long_list": in_long_list()})
     # Stored under their own names, the columns would keep constraints on ``x`` that Spark fails to carry into a union.
-    return materialize(answered.select(*[F.col(name).alias(f"found_{name}") for name in answer])).toDF(*answer)
+    return materialize(answered.select(*[F.col(name).alias(f"found_{name}") for name in names])).toDF(*names)

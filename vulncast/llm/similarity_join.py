@@ -37,15 +37,25 @@ RARITY_BUCKETS = 1 << 18
 BITMAP_WORDS = 8
 _WORDS = [f"word_{number}" for number in range(BITMAP_WORDS)]
 _BITS = [*(1 << bit for bit in range(63)), -(1 << 63)]
-# Spark is to free each step's shuffle files as soon as its result is stored, rather than at some later time, to count
-# all buckets in the faster of its two hash tables, and to gather short lists without sorting.
 _SETTINGS = {
+    # Each step's shuffle files are freed as soon as its result is stored, rather than at some later time.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # All buckets are counted in the faster of Spark's two hash tables, and short lists are gathered without sorting.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": RARITY_BUCKETS.bit_length() - 1,
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 1 << 17,
+    # The filters multiply sizes by small numbers in 64 bits, so checking each product for overflow only takes time.
+    "spark.sql.ansi.enabled": "false",
+}
+# Working tables get short pages. Their values hardly repeat and only sizes are filtered on, so dictionaries and other
+# statistics would be built in vain.
+_PARQUET = {
+    "compression": "snappy",
+    "parquet.page.row.count.limit": 2000,
+    "parquet.enable.dictionary": False,
+    "parquet.size.statistics.enabled": False,
+    "parquet.column.statistics.enabled#words": False,
+    "parquet.column.statistics.enabled#prefix.list.element": False,
 }
-# Working tables get short pages. Their values hardly repeat, so dictionaries would be built in vain.
-_PARQUET = {"parquet.enable.dictionary": False, "parquet.page.row.count.limit": 2000, "compression": "snappy"}
 
 
 class Tier(NamedTuple):
