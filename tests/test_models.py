@@ -153,13 +153,13 @@ def test_the_saved_classifier_explains_every_record(spark, boosted, boosted_dir,
 
 def test_a_single_label_is_always_predicted(spark):
     rows = records(spark, {"impact_type": "Only"}, {"impact_type": "Only", "description": "some text"})
-    model = BoostedClassifier(BoostingSettings(Booster(max_iterations=2), SMALL_FOREST)).fit(rows, [])
+    model = BoostedClassifier(BoostingSettings(Booster(max_iterations=2), Booster(max_iterations=2))).fit(rows, [])
     assert rows_of(model.score(rows), "predicted", "probabilities") == [("Only", [1.0])] * 2
 
 
 def test_boosting_really_stops_when_there_is_nothing_to_learn(spark, tmp_path):
     alike = records(spark, *({"impact_type": label, "description": "same text"} for label in "AB" * 10))
-    settings = BoostingSettings(Booster(patience=2, row_sampling=1.0), SMALL_FOREST)
+    settings = BoostingSettings(Booster(patience=2, row_sampling=1.0), Booster(max_iterations=2))
     BoostedClassifier(settings).fit(alike, []).save(spark, str(tmp_path))
     model = BoostedClassifier.load(spark, str(tmp_path))
     assert (model.iterations, len(model.training_losses)) == (1, 3)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorSlicer
@@ -18,32 +18,28 @@ from vulncast.functions.basic import strings
 from vulncast.functions.scores import confidence_band, leading_classes, most_probable
 from vulncast.models.boosting import Booster
 from vulncast.models.tree_ensemble import TreeEnsemble
-from vulncast.models.trees import (
-    MAX_TRAINING_ROWS,
-    ForestSettings,
-    grow_forest,
-    ranked_importances,
-    training_matrix,
-    training_rows,
-)
+from vulncast.models.trees import MAX_TRAINING_ROWS, ranked_importances, training_matrix, training_rows
 from vulncast.session import materialize
 from vulncast.sources.tables import spread
 
 EXPLAINED_FEATURES = 10
 
+# Each tree sees few of the features, so that those which say the same share their importance.
+SELECTOR = Booster(max_iterations=100, feature_sampling=0.1, max_bins=4)
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The forest that selects features, the booster that learns from them, and how many rows both may see."""
+    """The booster that selects features, the one that learns from them, and how many rows both may see."""
 
     booster: Booster = Booster()
-    selection: ForestSettings = ForestSettings()
+    selection: Booster = SELECTOR
     max_training_rows: int = MAX_TRAINING_ROWS
 
 
 @dataclass(frozen=True)
 class FeatureSelection:
-    """Features fitted on labelled records, and how much each helps a forest to predict the label."""
+    """Features fitted on labelled records, and how much each helps boosted trees to predict the label."""
 
     features: RecordFeatures
     labels: list[str]
@@ -52,13 +48,17 @@ class FeatureSelection:
 
     @classmethod
     def fit(
-        cls, records: DataFrame, stop_words: Sequence[str], settings: ForestSettings = ForestSettings()
+        cls, records: DataFrame, stop_words: Sequence[str], settings: BoostingSettings = BoostingSettings()
     ) -> FeatureSelection:
         """Fit on the records that have an ``impact_type``, and keep their ``matrix`` for further training."""
         rows = training_rows(records.dropna(subset="impact_type"), [*RecordFeatures.inputs, "impact_type"])
         features, labels = RecordFeatures.fit(rows, stop_words), fit_labels(rows)
-        matrix = training_matrix(rows, features, label_position(labels), len(labels), settings.max_training_rows)
-        importances = grow_forest(matrix, settings).importances()
+        sample = training_matrix(rows, features, label_position(labels), len(labels), settings.max_training_rows)
+        # The sample has a fixed layout, so a row's place in it is the same in every run.
+        key, label = F.monotonically_increasing_id().alias("key"), F.col("label").cast("int")
+        matrix, width = materialize(spread(sample.select(key, label, "features"))), len(features.names)
+        trees, _ = settings.selection.fit(matrix.withColumn("values", vector_to_array("features")), len(labels), width)
+        importances = trees.importances(width)
         if not importances.any():
             # Without a single split there is no evidence against any feature.
             importances = np.full(len(importances), 1 / len(importances))
@@ -85,18 +85,14 @@ class BoostedClassifier:
 
     def fit(self, records: DataFrame, stop_words: Sequence[str]) -> BoostedClassifier:
         """Fit features, selection, standardisation and trees on the records that have an ``impact_type``."""
-        forest = replace(self.settings.selection, max_training_rows=self.settings.max_training_rows)
-        selection = FeatureSelection.fit(records, stop_words, forest)
+        selection = FeatureSelection.fit(records, stop_words, self.settings)
         self.labels, self.features, self._selected = selection.labels, selection.features, selection.selected
 
         # Standardising works column by column, so doing it after the selection gives the same values. The means
         # are left in: they do not move a tree's splits, and removing them would make the matrix dense.
         narrow = self._slice(selection.matrix, self._selected, "_selected")
         self._scaler = StandardScaler(inputCol="_selected", outputCol="_scaled").fit(narrow)
-        # The selection's matrix has a fixed layout, so a row's place in it is the same in every run.
-        key, label = F.monotonically_increasing_id().alias("key"), F.col("label").cast("int")
-        matrix = materialize(spread(self._scaler.transform(narrow).select(key, label, "_scaled")))
-        values = matrix.withColumn("values", vector_to_array("_scaled"))
+        values = self._scaler.transform(narrow).withColumn("values", vector_to_array("_scaled"))
         self._ensemble, self.training_losses = self.settings.booster.fit(values, len(self.labels), len(self._selected))
         return self
 
