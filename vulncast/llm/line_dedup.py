@@ -68,9 +68,9 @@ def _content() -> Column:
 
 
 def _worded_lines(docs: DataFrame) -> DataFrame:
-    # Splitting at one plain character is several times faster than splitting at a pattern.
+    # Splitting at one plain character is several times faster than at a pattern, as is searching bytes than a string.
     text, others = whole_text(), sorted(set(WHITE_SPACE) - set(" \n"))
-    has_others = reduce(or_, map(text.contains, others))
+    has_others = reduce(or_, [F.contains(text.cast("binary"), F.lit(other.encode())) for other in others])
     spaced = F.when(has_others, F.translate(text, "".join(others), " " * len(others))).otherwise(text)
     texts = docs.select("doc_id", _content(), spaced.alias("text"))
     lines = texts.select("doc_id", "content", F.posexplode(F.split("text", "\n")).alias("line", "words"))
