@@ -125,7 +125,7 @@ def first_of_their_kind(lines: DataFrame, threshold: float, block_rows: int = BL
         sketches = scratch.store("sketches", _sketches(lines, jaccard).sortWithinPartitions("size"), **_PARQUET)
         members = _in_families(_suspects(sketches, jaccard, block_rows))
         repeats = _repeats(_in_full(members, sketches, lines), jaccard, block_rows)
-        yield without(sketches, repeats).select("place")
+        yield without(lines.select("id", "place"), repeats).select("place")
 
 
 def _by_tier(size: Column, value: Callable[[Tier], Column | int]) -> Column:
@@ -166,13 +166,13 @@ def _rarity_order(lines: DataFrame) -> Callable[[Column], Column]:
 
 
 def _sketches(lines: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """For each line: ``place``, ``id``, the ``size`` of its set, the ranks of its rare ``prefix``, and the bitmap."""
+    """For each line: its ``id``, the ``size`` of its set, the ranks of its rare ``prefix``, and the bitmap."""
     hashes = F.transform(F.split("words", " "), lambda token: F.xxhash64(token))
-    sets = lines.select("place", "id", F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("tokens"))
+    sets = lines.select("id", F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("tokens"))
     tokens, size = F.col("tokens"), F.size("tokens")
     prefix = F.slice(F.sort_array(F.transform(tokens, _rarity_order(lines))), 1, jaccard.prefix(size))
     bitmap = [_by_tier(size, methodcaller("bitmap_word", tokens, n)).alias(name) for n, name in enumerate(_WORDS)]
-    return sets.select("place", "id", size.alias("size"), prefix.alias("prefix"), *bitmap)
+    return sets.select("id", size.alias("size"), prefix.alias("prefix"), *bitmap)
 
 
 def _folded(sketches: DataFrame) -> DataFrame:
@@ -249,7 +249,7 @@ def _in_families(suspects: DataFrame) -> DataFrame:
 def _in_full(members: DataFrame, sketches: DataFrame, lines: DataFrame) -> DataFrame:
     """The members with their ``place``, their bitmap and their ``words``."""
     suspected = BloomFilter.of(members.select("id")).might_contain("id")
-    whole = sketches.drop("prefix").where(suspected).join(lines.where(suspected).select("id", "words"), "id")
+    whole = sketches.drop("prefix").where(suspected).join(lines.where(suspected), "id")
     return materialize(_folded(whole.join(members, "id")))
 
 
