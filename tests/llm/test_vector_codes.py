@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import assert_extras_survive, with_extras, write_table
 from tests.support import assert_rows, rows_of
+from vulncast.features.state import NotFittedError
 from vulncast.llm import queries, vector_codes
 from vulncast.llm.corpus import EMBEDDINGS, read_embeddings
 from vulncast.sources.tables import constant_table
@@ -79,6 +80,19 @@ def test_partitioning_changes_nothing(spark, larger_dir):
     assert (first.entries == second.entries).all()
 
 
+def test_saved_codebooks_encode_and_decode_alike(spark, tmp_path):
+    with pytest.raises(NotFittedError):
+        vector_codes.Codebooks.load(spark, str(tmp_path))
+    vectors = table(spark, [(1, [-0.5, 0.25], 1), (2, [8.0, 0.0], None), (3, [1.0], 1)])
+    vector_codes.fit_codebooks(vectors.limit(0)).save(spark, str(tmp_path))
+    assert vector_codes.Codebooks.load(spark, str(tmp_path)).entries.shape == (4, 0, 0)
+
+    vector_codes.fit_codebooks(vectors, parts=2, rounds=1, scale=4).save(spark, str(tmp_path))
+    loaded = vector_codes.Codebooks.load(spark, str(tmp_path))
+    result = loaded.encode(vectors).select("vec_id", "code", loaded.decode(F.col("code")).alias("back"))
+    assert_rows(result, [(1, b"\0\0", [-0.5, 0.25]), (2, b"\1\1", [8.0, 0.0]), (3, None, None)])
+
+
 def test_an_empty_table_and_components_that_are_too_large(spark, tmp_path):
     assert_rows(queries.compressed_vectors(spark, write_table(tmp_path, "embeddings", table(spark, []))), [])
     only_empty = table(spark, [(1, [], 0)])

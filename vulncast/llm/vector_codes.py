@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulncast.features.state import latest_save, load_state, new_save, save_state
 from vulncast.llm.batches import binaries, map_batches
 from vulncast.operators.skew import sized_lookup
 from vulncast.session import materialize
@@ -37,6 +38,18 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Codebooks:
+        """The codebooks last saved in ``path``."""
+        state = load_state(spark, latest_save(spark, path))
+        return cls(np.array(state["entries"], np.int64).reshape(state["shape"]), state["scale"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the codebooks, so that a later run can decode stored codes and encode further vectors alike."""
+        state = {"entries": self.entries.ravel().tolist(), "shape": self.entries.shape, "scale": self.scale}
+        with new_save(spark, path) as folder:
+            save_state(spark, folder, state)
+
     @property
     def dimensions(self) -> int:
         return self.entries.shape[0] * self.entries.shape[2]
