@@ -26,9 +26,9 @@ def entropy_by_recounting(text, width):
     return max(sum(count / width * math.log2(width / count) for count in window.values()) for window in windows)
 
 
-def by_form(text):
+def by_form(text, whole_matches=False):
     return [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in FORMS
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -108,13 +108,21 @@ def test_an_empty_table(spark):
     assert spans_in(spark, []) == []
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f'😀 Token = "{HEX[:16]}"', f"apikey:{ACCESS}", "password = 'eleven_long'", "my_secret=twelve_chars"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    base = ["assign:2:27,hex:11:27", "assign:0:27,access:7:27", "", "assign:3:22"]
+    expected = [(doc_id, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in enumerate(base)]
+    assert_rows(queries.secret_spans(spark, str(tmp_path)), expected, "doc_id", "base_sha256")
+
+
 def test_the_query_on_sample_documents(spark, larger_dir):
     result, texts = queries.secret_spans(spark, larger_dir), dict(sample_rows(larger_dir))
     assert "Exchange" not in plan_of(result) and plan_of(result).count("regexp_extract_all") == 5
     rows = result.collect()
     assert len(rows) == len(texts) and any(row["spans"] for row in rows)
     for doc_id, *counts, digest, spans in rows:
-        base = by_form(texts[doc_id])
+        base = by_form(texts[doc_id], whole_matches=True)
         assert counts == [sum(span[0] == form[0] for span in base) for form in FORMS]
         assert digest == hashlib.sha256(",".join(in_order(base)).encode()).hexdigest()
         assert set(in_order(base)) <= set(spans.split(",")) if base else spans == ""

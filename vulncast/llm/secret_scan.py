@@ -72,6 +72,7 @@ def find_secrets(
     forms: Sequence[Form] = FORMS,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every secret in the whole text.
 
@@ -79,8 +80,11 @@ def find_secrets(
     those of one kind never overlap. The patterns of ``allow_list`` suppress finds by entropy, never finds by form.
     A null or empty text has no secrets, and a very long one is scanned to its end. Repeated rows are scanned like any
     other, and an empty table stays empty.
+
+    A span covers the secret alone, which is what redaction needs. With ``whole_matches`` it covers all that its form
+    matched, so that an assignment is reported from its name on.
     """
-    found = [_by_form(form, rank) for rank, form in enumerate(forms)]
+    found = [_by_form(form, rank, whole_matches) for rank, form in enumerate(forms)]
     found += [_by_entropy(kind, rank, allow_list) for rank, kind in enumerate(classes, len(forms))]
     in_order = F.sort_array(F.concat(F.array().cast(_SPANS), *found))
     fields = ("kind", "start", "end")
@@ -138,10 +142,10 @@ def peak_entropy(candidate: Column, kind: CharacterClass) -> Column:
     return F.round(math.log2(width) - least / (width * _PARTS_OF_A_BIT), 6)
 
 
-def _by_form(form: Form, rank: int) -> Column:
+def _by_form(form: Form, rank: int, whole_matches: bool) -> Column:
     def secret_length(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, form.pattern, form.group) if form.group else match)
-        return F.when(length >= form.min_length, length)
+        return F.when(length >= form.min_length, F.length(match) if whole_matches else length)
 
     return _spans(form.pattern, form.kind, rank, secret_length)
 
