@@ -5,7 +5,10 @@ import pickle
 import pytest
 from pyspark import RDD
 
+from tests.support import assert_rows, records
 from tests.test_boosting import LABELS, PLAIN, WIDTH, examples, matrix_of
+from vulncast.models.boosted import BoostedClassifier, BoostingSettings
+from vulncast.models.evaluation import evaluate
 
 ROWS = 4000
 
@@ -26,3 +29,10 @@ def collected_bytes(monkeypatch):
 def test_an_iteration_sends_back_less_than_a_byte_per_row(spark, collected_bytes):
     PLAIN.fit(matrix_of(spark, *examples(ROWS)), LABELS, WIDTH)
     assert len(collected_bytes) == PLAIN.max_iterations and max(collected_bytes) < ROWS
+
+
+def test_selecting_training_and_evaluating_collect_no_scores_per_row(spark, collected_bytes):
+    rows = records(spark, *({"impact_type": word, "description": word} for word in ["one", "other"] * (ROWS // 2)))
+    model = BoostedClassifier(BoostingSettings(PLAIN, PLAIN)).fit(rows, [])
+    assert_rows(evaluate(model, rows, rows), [("one", 1.0), ("other", 1.0)], "impact_type", "recall")
+    assert len(collected_bytes) == 2 * PLAIN.max_iterations and max(collected_bytes) < ROWS
