@@ -1,8 +1,10 @@
 import random
 from fractions import Fraction
+from itertools import count
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.support import (
     assert_extras_survive,
@@ -15,6 +17,7 @@ from tests.llm.support import (
 from tests.support import assert_rows
 from vulncast.llm import existence_join, queries
 from vulncast.llm.line_dedup import remove_repeated_lines
+from vulncast.sources.filesystem import Folder
 
 RESULT = ("doc_id", "text", "n_lines", "removed_lines")
 
@@ -82,6 +85,32 @@ def test_near_copies_and_odd_rows_against_brute_force(spark, as_on_a_cluster, th
     assert_rows(result, by_brute_force(rows, threshold), *RESULT)
 
 
+def test_words_whose_short_hashes_are_equal_stay_apart(spark):
+    seen = {}
+    for other in map(invented_word, count()):
+        if (one := seen.setdefault(xxhash.xxh64_intdigest(other.encode(), 42) % 2**32, other)) != other:
+            break
+    lines = [one, other, f"{one} {other} a b", f"{other} {one} a b c", f"{one} x y z", f"{other} x y z"]
+    result = remove_repeated_lines(documents(spark, [(1, "\n".join(lines))]))
+    assert_rows(result, [(6, [3])], "n_lines", "removed_lines")
+
+
+def test_counting_and_sketching_read_a_line_once_and_leave_nothing_cached(spark, monkeypatch):
+    reads, reads_until, store = spark.sparkContext.accumulator(0), {}, Folder.store
+    counted = F.udf(lambda words: reads.add(1) or words).asNondeterministic()
+
+    def counting(folder, name, rows, **options):
+        stored = store(folder, name, rows, **options)
+        reads_until[name] = reads.value
+        return stored.withColumn("words", counted("words")) if name == "lines" else stored
+
+    monkeypatch.setattr(Folder, "store", counting)
+    rows, cached = [(n, f"line {n}") for n in range(50)], set(spark._jsc.getPersistentRDDs())
+    assert_rows(remove_repeated_lines(documents(spark, rows)), by_brute_force(rows), *RESULT)
+    assert reads_until["sketches"] == len(rows)
+    assert set(spark._jsc.getPersistentRDDs()) <= cached
+
+
 @pytest.fixture
 def joins(monkeypatch):
     """For each existence join: how many rows asked, and the most that asked in one block."""
