@@ -49,7 +49,7 @@ def test_token_files(run):
 def test_secret_spans(run):
     # The credential is made up for the test.
     rows = [(n, f"{text} token=made-up-for-this-test") for n, text in ROWS]
-    expected = [(n, f"assign:{text.index('made-up')}:{len(text)}") for n, text in rows]
+    expected = [(n, f"assign:{text.index('token=')}:{len(text)}") for n, text in rows]
     assert_rows(run(queries.secret_spans, rows), expected, "doc_id", "spans")
 
 
