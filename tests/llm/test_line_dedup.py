@@ -15,7 +15,7 @@ from tests.llm.support import (
     with_extras,
 )
 from tests.support import assert_rows
-from vulncast.llm import existence_join, queries
+from vulncast.llm import existence_join, line_dedup, queries, similarity_join
 from vulncast.llm.line_dedup import remove_repeated_lines
 from vulncast.sources.filesystem import Folder
 
@@ -111,6 +111,30 @@ def test_counting_and_sketching_read_a_line_once_and_leave_nothing_cached(spark,
     assert set(spark._jsc.getPersistentRDDs()) <= cached
 
 
+def test_only_documents_that_may_lose_a_line_are_taken_apart_again(spark, monkeypatch):
+    outcome = line_dedup._outcome
+    monkeypatch.setattr(line_dedup, "_outcome", lambda *columns: outcome(*columns).withField("n_lines", F.lit(-1)))
+    rows = [(1, "a b\n\nc d\n"), (2, "e f\na b"), (3, "g h"), (3, "g h"), (4, "i j\ni j")]
+    expected = [(1, 2, []), (2, -1, [1]), (3, 1, []), (3, 1, []), (4, -1, [1])]
+    assert_rows(remove_repeated_lines(documents(spark, rows)), expected, "doc_id", "n_lines", "removed_lines")
+
+
+def test_each_token_flips_one_bit_in_the_word_that_its_low_bits_name(spark, configure):
+    def bitmap(tokens):
+        words, width = [0] * 8, next(tier.words for tier in similarity_join.TIERS if len(tokens) <= tier.most)
+        for token in tokens:
+            words[(0, 2, 1, 3, 4, 6, 5, 7)[token >> 6 & 7] % width] ^= 1 << token % 64
+        return [word - (word >> 63 << 64) for word in words]
+
+    configure("spark.sql.ansi.enabled", "false")
+    chance, sizes = random.Random(0), (1, 64, 65, 160, 161, 384, 385)
+    sets = [chance.sample(range(-(2**31), 2**31), size) for size in sizes]
+    sets += [[256 * n + byte for n in range(size)] for size in sizes for byte in (0, 63, 64, 127, 128, 191, 192, 255)]
+    found = similarity_join._with_bitmap(spark.createDataFrame(enumerate(sets), "id INT, tokens ARRAY<INT>"))
+    expected = [(number, *bitmap(tokens)) for number, tokens in enumerate(sets)]
+    assert_rows(found, expected, "id", *similarity_join._WORDS)
+
+
 @pytest.fixture
 def joins(monkeypatch):
     """For each existence join: how many rows asked, and the most that asked in one block."""

@@ -32,21 +32,33 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, block_r
     """
     with first_of_their_kind(_worded_lines(docs), threshold, block_rows) as firsts:
         places = firsts.select("place.*").repartition("doc_id", "content")
-        by_document = places.groupBy("doc_id", "content").agg(F.collect_list("line").alias("stay"))
-        stored = materialize(by_document.select(F.struct("doc_id", "content").alias("document"), "stay"))
+        intact = (F.count("*") == F.max("non_empty")).alias("intact")
+        by_document = places.groupBy("doc_id", "content").agg(F.collect_list("line").alias("stay"), intact)
+        stored = materialize(by_document.select(F.struct("doc_id", "content").alias("document"), "stay", "intact"))
     staying = in_session(stored, docs.sparkSession)
 
     document = F.struct("doc_id", _content()).alias("document")
     rows = docs.select(document, F.struct(docs.drop(*_RESULT)["*"]).alias("row"))
     joined = rows.join(staying.hint("shuffle_hash"), "document", "left")
-    lines = F.split(F.coalesce("row.text", F.lit("")), "\n")
-    decided = joined.select("row", let(lines, lambda each: _outcome(each, F.col("stay"))).alias("outcome"))
+    lines, stay = F.split(F.coalesce("row.text", F.lit("")), "\n"), F.col("stay")
+    # A document that keeps every line that is not empty need not be taken apart again.
+    outcome = F.when(F.col("intact"), _unchanged(stay)).otherwise(let(lines, lambda each: _outcome(each, stay)))
+    decided = joined.select("row", outcome.alias("outcome"))
     text = F.coalesce("outcome.new_text", "row.text")
     return decided.withColumn("row", F.col("row").withField("text", text)).select(
         "row.*", "outcome.n_lines", "outcome.removed_lines"
     )
 
 
+def _unchanged(staying: Column) -> Column:
+    """The `_outcome` of a document that loses no line."""
+    return F.struct(
+        F.size(staying).cast("long").alias("n_lines"),
+        positions(F.lit(0)).alias("removed_lines"),
+        F.lit(None).cast("string").alias("new_text"),
+    )
+
+
 def _outcome(lines: Column, staying: Column) -> Column:
     """What becomes of a document's ``lines``; ``new_text`` is null if none goes."""
     numbers = positions(F.size(lines))
@@ -72,6 +84,9 @@ def _worded_lines(docs: DataFrame) -> DataFrame:
     text, others = whole_text(), sorted(set(WHITE_SPACE) - set(" \n"))
     has_others = reduce(or_, [F.contains(text.cast("binary"), F.lit(other.encode())) for other in others])
     spaced = F.when(has_others, F.translate(text, "".join(others), " " * len(others))).otherwise(text)
-    texts = docs.select("doc_id", _content(), spaced.alias("text"))
-    lines = texts.select("doc_id", "content", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    return lines.where(F.ltrim("words") != "").select(F.struct(*id_order(), "content", "line").alias("place"), "words")
+    texts = docs.select("doc_id", _content(), F.split(spaced, "\n").alias("lines"))
+    counted = texts.withColumn("non_empty", F.size(F.array_remove("lines", "")))
+    # An inner explode would make Spark split each text once more, to see whether it has any lines.
+    lines = counted.select("*", F.posexplode_outer("lines").alias("line", "words"))
+    place = F.struct(*id_order(), "content", "line", "non_empty")
+    return lines.where(F.ltrim("words") != "").select(place.alias("place"), "words")
