@@ -112,10 +112,10 @@ def test_counting_and_sketching_read_a_line_once_and_leave_nothing_cached(spark,
 
 
 def test_only_documents_that_may_lose_a_line_are_taken_apart_again(spark, monkeypatch):
-    outcome = line_dedup._outcome
-    monkeypatch.setattr(line_dedup, "_outcome", lambda *columns: outcome(*columns).withField("n_lines", F.lit(-1)))
+    marker = F.expr("named_struct('n_lines', -1L, 'removed_lines', array(-1), 'new_text', '')")
+    monkeypatch.setattr(line_dedup, "_outcome", lambda lines, staying: marker)
     rows = [(1, "a b\n\nc d\n"), (2, "e f\na b"), (3, "g h"), (3, "g h"), (4, "i j\ni j")]
-    expected = [(1, 2, []), (2, -1, [1]), (3, 1, []), (3, 1, []), (4, -1, [1])]
+    expected = [(1, 2, []), (2, -1, [-1]), (3, 1, []), (3, 1, []), (4, -1, [-1])]
     assert_rows(remove_repeated_lines(documents(spark, rows)), expected, "doc_id", "n_lines", "removed_lines")
 
 
@@ -130,7 +130,9 @@ def test_each_token_flips_one_bit_in_the_word_that_its_low_bits_name(spark, conf
     chance, sizes = random.Random(0), (1, 64, 65, 160, 161, 384, 385)
     sets = [chance.sample(range(-(2**31), 2**31), size) for size in sizes]
     sets += [[256 * n + byte for n in range(size)] for size in sizes for byte in (0, 63, 64, 127, 128, 191, 192, 255)]
-    found = similarity_join._with_bitmap(spark.createDataFrame(enumerate(sets), "id INT, tokens ARRAY<INT>"))
+    table = spark.createDataFrame(enumerate(sets), "id INT, tokens ARRAY<INT>")
+    never_null = F.transform("tokens", lambda token: F.coalesce(token, F.lit(0)))
+    found = similarity_join._with_bitmap(table.withColumn("tokens", never_null))
     expected = [(number, *bitmap(tokens)) for number, tokens in enumerate(sets)]
     assert_rows(found, expected, "id", *similarity_join._WORDS)
 
